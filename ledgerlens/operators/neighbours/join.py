@@ -155,7 +155,8 @@ class NeighbourIndex:
 
         def by_task(rows: DataFrame, task: Column):
             tasked = rows.join(layout, "cell").withColumn("_task", task).drop("_first", "_blocks")
-            return tasked.repartitionById(int(blocks.sum()), "_task").groupBy("_task")
+            # Both sides may stem from one table; new aliases let the analyser tell their columns apart.
+            return tasked.toDF(*tasked.columns).repartitionById(int(blocks.sum()), "_task").groupBy("_task")
 
         returned = requests.select(*keys, *carried).schema
         names, k, scales = returned.names, self.k, self.scales
