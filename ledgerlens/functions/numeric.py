@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.names import column
+from ledgerlens.functions.names import column, quoted
 
 DECISION_THRESHOLD = 0.5
 
@@ -24,9 +24,10 @@ def doubles(values: Iterable[float | None]) -> Column:
 
 def finite(value: Column | str) -> Column:
     """Null in place of NaN and the infinities."""
-    value = column(value)
-    # Spark orders NaN above infinity, so one comparison rules out all three.
-    return F.when(F.abs(value) < math.inf, value)
+    # x * 0 is NaN for all three. Without a branch, Spark evaluates a costly x once instead of twice.
+    if isinstance(value, str):
+        return F.expr(f"nanvl({quoted(value)} * 0 + {quoted(value)}, NULL)")
+    return F.nanvl(value * 0 + value, F.lit(None))
 
 
 def safe_ratio(numerator: Column | str, denominator: Column | str) -> Column:

@@ -1,0 +1,226 @@
+"""Gradient-boosted trees under log loss, grown from histograms that Spark sums over all rows.
+
+Growing one level of one tree takes a pass over the rows, so 200 trees of depth 3 for three folds would
+take 1,800 passes. Here the folds share their passes, and consecutive trees overlap: each pass starts one
+tree and deepens those begun before it. That takes 202. A tree's upper splits are therefore chosen before
+its nearest predecessors are finished, which matters little at a small learning rate; its last splits and
+its leaf values, single Newton steps as in Friedman (2001), always see all earlier trees.
+"""
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerlens.functions.arrays import as_matrix
+from ledgerlens.models.passes import Passes
+from ledgerlens.models.training import Subset, TrainingRows
+from ledgerlens.operators.rows import SEED, sample_rows
+from ledgerlens.sources.files import read_json, write_json
+from ledgerlens.workspace import checkpoint
+
+_BINS = 64
+_BIN_SAMPLE_ROWS = 10_000
+# Stored margins are brought up to date this often; in between, tasks apply the newer trees themselves.
+_TREES_PER_CHECKPOINT = 20
+_ROWS, _GRADIENT, _CURVATURE = range(3)
+
+
+@dataclass(frozen=True)
+class Trees:
+    """Complete binary trees in heap order, one per row. A point goes right if it exceeds the threshold."""
+
+    feature: np.ndarray
+    threshold: np.ndarray
+    leaf_value: np.ndarray
+
+    def __getitem__(self, trees: slice) -> "Trees":
+        return Trees(self.feature[trees], self.threshold[trees], self.leaf_value[trees])
+
+    def descend(self, tree: int, points: np.ndarray, levels: int) -> np.ndarray:
+        """Each point's place, from 0, among the nodes `levels` below the root."""
+        cells, row_start = points.ravel(), np.arange(len(points)) * points.shape[1]
+        node = np.zeros(len(points), dtype=np.intp)
+        for _ in range(levels):
+            node = 2 * node + 1 + (cells[row_start + self.feature[tree][node]] > self.threshold[tree][node])
+        return node - (2**levels - 1)
+
+    def total(self, points: np.ndarray) -> np.ndarray:
+        depth = self.feature.shape[1].bit_length()
+        leaves = (values[self.descend(tree, points, depth)] for tree, values in enumerate(self.leaf_value))
+        return sum(leaves, np.zeros(len(points)))
+
+
+@dataclass(frozen=True)
+class BoostingModel:
+    """Its raw score is the log-odds of class 1."""
+
+    prior: float
+    trees: Trees
+    gains: np.ndarray
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "BoostingModel":
+        stored = read_json(spark, f"{path}/model.json")
+        trees = Trees(**{name: np.array(values) for name, values in stored["trees"].items()})
+        return cls(stored["prior"], trees, np.array(stored["gains"]))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        trees = {name: values.tolist() for name, values in vars(self.trees).items()}
+        write_json(spark, f"{path}/model.json", {"prior": self.prior, "trees": trees, "gains": self.gains.tolist()})
+
+    def importances(self) -> list[float]:
+        """Each feature's share of the impurity decrease."""
+        return (self.gains / (self.gains.sum() or 1.0)).tolist()
+
+    def score(self, rows: DataFrame, into: str) -> DataFrame:
+        prior, trees, width = self.prior, self.trees, len(self.gains)
+
+        @F.arrow_udf("double")
+        def margin(point: pa.Array) -> pa.Array:
+            return pa.array(prior + trees.total(as_matrix(point, width)))
+
+        return rows.withColumn(into, margin("point"))
+
+
+@dataclass(frozen=True)
+class Boosting:
+    """Unweighted boosting, each tree on its own random share `subsample` of the rows."""
+
+    trees: int = 200
+    learning_rate: float = 0.05
+    depth: int = 3
+    leaf_rows: int = 3
+    subsample: float = 0.8
+    seed: int = SEED
+
+    def fit(self, training: TrainingRows, subsets: Sequence[Subset]) -> list[BoostingModel]:
+        priors = [float(np.log(sizes[1] / sizes[0])) for sizes in map(training.class_sizes, subsets)]
+        edges = _bin_edges(training, self.seed)
+        layout = _Blocks([list(parts) for parts in subsets], training.width, self.depth, self.subsample, self.seed)
+        passes = Passes.over(checkpoint(training.rows.mapInArrow(partial(layout.pack, edges, priors), _Blocks.SCHEMA)))
+
+        splits, leaves = (self.trees, 2**self.depth - 1), (self.trees, 2**self.depth)
+        models = [Trees(np.zeros(splits, np.intp), np.full(splits, _BINS - 1), np.zeros(leaves)) for _ in subsets]
+        gains = np.zeros((len(subsets), training.width))
+        applied = 0
+        for newest in range(self.trees + self.depth - 1):
+            finished = max(0, newest - self.depth + 1)
+            if finished - applied >= _TREES_PER_CHECKPOINT:
+                advance = partial(layout.advance, [model[applied:finished] for model in models])
+                passes = Passes(checkpoint(passes.rows.mapInArrow(advance, _Blocks.SCHEMA)), passes.partitions)
+                applied = finished
+            growing = {tree: newest - tree for tree in range(finished, min(newest + 1, self.trees))}
+            recent = [(model[applied:finished], model[finished : newest + 1]) for model in models]
+            histograms = passes.sum(partial(layout.histograms, recent, growing)).reshape(layout.histogram_shape)
+            for model, own_histograms, own_gains in zip(models, histograms, gains):
+                for tree, level in growing.items():
+                    for node in range(2**level - 1, 2 ** (level + 1) - 1):
+                        self._split(model, tree, node, own_histograms[:, node], own_gains)
+        return [
+            BoostingModel(prior, Trees(model.feature, edges[model.feature, model.threshold], model.leaf_value), gain)
+            for prior, model, gain in zip(priors, models, gains)
+        ]
+
+    def _split(self, model: Trees, tree: int, node: int, histogram: np.ndarray, gains: np.ndarray) -> None:
+        """Take the split that most reduces the residuals' variance. Without one, all rows go left."""
+        left = histogram.cumsum(axis=-1)
+        whole = left[..., -1:]
+        right = whole - left
+        gain = sum(sign * s[_GRADIENT] ** 2 / np.maximum(s[_ROWS], 1) for sign, s in ((1, left), (1, right), (-1, whole)))
+        gain[np.minimum(left[_ROWS], right[_ROWS]) < self.leaf_rows] = 0
+        # Comparing at lower precision lets the first of equally good splits win, whatever the order of sums.
+        feature, last_bin = np.unravel_index(np.argmax(gain.astype(np.float32)), gain.shape)
+        if gain[feature, last_bin] > 1e-12:
+            model.feature[tree, node], model.threshold[tree, node] = feature, last_bin
+            gains[feature] += gain[feature, last_bin]
+        first_leaf = 2 * node + 1 - model.feature.shape[1]
+        if first_leaf >= 0:
+            for leaf, side in enumerate((left, right), first_leaf):
+                _, gradient, curvature = side[:, model.feature[tree, node], model.threshold[tree, node]]
+                model.leaf_value[tree, leaf] = self.learning_rate * gradient / curvature if curvature > 1e-12 else 0
+
+
+@dataclass(frozen=True)
+class _Blocks:
+    """The work of the tasks, on binned rows packed into one binary value per Arrow batch."""
+
+    SCHEMA = "block binary"
+
+    subsets: list[list[int]]
+    width: int
+    depth: int
+    subsample: float
+    seed: int
+
+    @property
+    def histogram_shape(self) -> tuple[int, ...]:
+        return len(self.subsets), 3, 2**self.depth - 1, self.width, _BINS
+
+    def pack(self, edges: np.ndarray, priors: list[float], batches: Iterator[pa.RecordBatch]):
+        for batch in batches:
+            block = np.empty(len(batch), self._record)
+            for name in ("id", "part", "label"):
+                block[name] = batch[name].to_numpy()
+            block["margins"] = priors
+            for feature, values in enumerate(as_matrix(batch["point"], self.width).T):
+                block["bins"][:, feature] = np.searchsorted(edges[feature], values)
+            yield pa.record_batch({"block": [block.tobytes()]})
+
+    def advance(self, finished: list[Trees], batches: Iterator[pa.RecordBatch]):
+        for block in map(np.copy, self._unpack(batches)):
+            bins = np.ascontiguousarray(block["bins"])
+            block["margins"] += np.column_stack([trees.total(bins) for trees in finished])
+            yield pa.record_batch({"block": [block.tobytes()]})
+
+    def histograms(
+        self, recent: list[tuple[Trees, Trees]], growing: dict[int, int], batches: Iterator[pa.RecordBatch]
+    ) -> np.ndarray:
+        """Rows, gradient and curvature per model, open node, feature and bin. `growing` gives trees' levels."""
+        sums = np.zeros(self.histogram_shape)
+        for block in self._unpack(batches):
+            for model, (parts, (finished, unfinished)) in enumerate(zip(self.subsets, recent)):
+                rows = np.flatnonzero(np.isin(block["part"], parts))
+                ids, bins = block["id"][rows], block["bins"][rows]
+                prob = 1 / (1 + np.exp(-(block["margins"][rows, model] + finished.total(bins))))
+                gradient, curvature = block["label"][rows] - prob, prob * (1 - prob)
+                for position, (tree, level) in enumerate(growing.items()):
+                    drawn = np.flatnonzero(self._is_drawn(ids, tree))
+                    own_bins = bins.take(drawn, axis=0)
+                    cells = unfinished.descend(position, own_bins, level) * _BINS + np.ascontiguousarray(own_bins.T)
+                    amounts = [None, gradient[drawn], curvature[drawn]][: 3 if level == self.depth - 1 else 2]
+                    nodes = sums[model, :, 2**level - 1 : 2 ** (level + 1) - 1]
+                    for kind, amount in enumerate(amounts):
+                        for feature, cell in enumerate(cells):
+                            nodes[kind, :, feature] += np.bincount(cell, amount, _BINS << level).reshape(-1, _BINS)
+        return sums
+
+    @property
+    def _record(self) -> np.dtype:
+        margins, bins = ("margins", "f8", (len(self.subsets),)), ("bins", "u1", (self.width,))
+        return np.dtype([("id", "u8"), margins, ("part", "i4"), ("label", "u1"), bins], align=True)
+
+    def _unpack(self, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        return (np.frombuffer(block.as_buffer(), self._record) for batch in batches for block in batch["block"])
+
+    def _is_drawn(self, ids: np.ndarray, tree: int) -> np.ndarray:
+        """A draw that depends on row, tree and seed alone, so that every pass and every retry repeats it."""
+        first, second, third = np.random.SeedSequence([self.seed, tree]).generate_state(3, np.uint64) | np.uint64(1)
+        mixed = (ids + first) * second
+        return ((mixed ^ (mixed >> 32)) * third) >> 40 < int(self.subsample * 2**24)
+
+
+def _bin_edges(training: TrainingRows, seed: int) -> np.ndarray:
+    """Each feature's upper bin edges: midway between a sample's quantiles and the next greater value."""
+    sample = sample_rows(training.rows, "id", _BIN_SAMPLE_ROWS, seed, sum(training.sizes.values()))
+    edges = np.full((training.width, _BINS), np.finfo(float).max)
+    for feature, values in enumerate(as_matrix(sample.select("point").toArrow()["point"]).T):
+        distinct = np.unique(values)
+        marks = np.quantile(values, np.arange(1, _BINS) / _BINS, method="lower")
+        below = np.flatnonzero(np.isin(distinct[:-1], marks) | (len(distinct) <= _BINS))
+        edges[feature, : len(below)] = distinct[below] / 2 + distinct[below + 1] / 2
+    return edges

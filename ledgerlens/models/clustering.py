@@ -1,20 +1,19 @@
-"""K-means clusters with stable numbers and exact distances to their members' mean."""
+"""K-means in few passes: the search for good centres runs on a sample, and all rows then refine them."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.names import quoted, quoted_all
-from ledgerlens.operators.joins import attach
-from ledgerlens.operators.rows import SEED
-from ledgerlens.workspace import checkpoint, partitions_for, pin, run_together
+from ledgerlens.operators.rows import SEED, sample_rows
+from ledgerlens.workspace import checkpoint, local_table
 
-_PARTITION_ROWS = (30_000, 2_000_000)
+SEEDING_ROWS = 20_000
+_STARTS = 8
+_MAX_PASSES = 300
 
 
 @dataclass(frozen=True)
@@ -25,34 +24,94 @@ class Clusters:
     centres: DataFrame
 
 
-def k_means(df: DataFrame, key: str, features: Sequence[str], k: int, starts: int = 3, seed: int = SEED) -> Clusters:
-    """Cluster complete rows, keeping the best of several starts. Numbers follow the first feature's mean."""
-    spark = df.sparkSession
-    size = df.count()
-    # Seeding depends on the partitions, so they are made from the keys alone.
-    points = checkpoint(
-        df.select(quoted(key), F.array(*quoted_all(features)).alias("point"))
-        .repartition(partitions_for(spark, size, *_PARTITION_ROWS), quoted(key))
-        .sortWithinPartitions(quoted(key))
-    )
-    if size:
-        vectors = points.withColumn("features", array_to_vector("point"))
-        learners = [KMeans(k=k, seed=seed + start, maxIter=300, tol=1e-3) for start in range(starts)]
-        models = run_together(spark, *(partial(learner.fit, vectors) for learner in learners))
-        best = min(models, key=lambda model: float(f"{model.summary.trainingCost:.9g}"))
-        assigned = best.transform(vectors).drop("features")
-    else:
-        assigned = points.withColumn("prediction", F.lit(0))
-
-    positions = range(len(features))
-    means = assigned.groupBy("prediction").agg(
-        F.array(*(F.expr(f"avg(point[{position}])") for position in positions)).alias("centre"),
-        F.count("*").alias("size"),
-    )
-    in_order = means.selectExpr("sort_array(collect_list(struct(centre, prediction, size))) AS clusters")
-    numbered = pin(in_order.selectExpr("posexplode(clusters) AS (cluster_id, found)").select("cluster_id", "found.*"))
-    squares = " + ".join(f"pow(point[{position}] - centre[{position}], 2)" for position in positions)
-    return Clusters(
-        attach(assigned, numbered, ["prediction"]).selectExpr(quoted(key), "cluster_id", f"sqrt({squares}) AS distance"),
-        numbered.selectExpr("cluster_id", "size", *(f"centre[{p}] AS {quoted(f)}" for p, f in enumerate(features))),
+def k_means(
+    df: DataFrame, key: str, features: Sequence[str], k: int, unsettled: float = 0.002, seed: int = SEED
+) -> Clusters:
+    """Divide complete rows into k non-empty clusters, or fewer if there are fewer different points.
+
+    Refining ends once at most the share `unsettled` of the rows has a nearer cluster mean than its own.
+    Clusters are numbered by their mean of the first feature, and distances are to the members' mean.
+    """
+    names = quoted_all(features)
+    rows = checkpoint(df.select(quoted(key), *names))
+    size = rows.count()
+    sample = sample_rows(rows, key, SEEDING_ROWS, seed, size).select(*names).toArrow()
+    centres = _seed_centres(np.column_stack([values.to_numpy() for values in sample.columns]), k, seed)
+
+    sizes, means, _ = _measure(rows, names, centres, centres)
+    for _ in range(_MAX_PASSES):
+        following = _with_farthest_rows(rows, names, means[sizes > 0], k)
+        next_sizes, next_means, moved = _measure(rows, names, following, centres)
+        if sizes.all() and len(following) == len(centres) and moved <= unsettled * size:
+            break
+        centres, sizes, means = following, next_sizes, next_means
+
+    order = np.lexsort(means.T[::-1])
+    members = rows.withColumn("_own", _nearest(names, centres) + 1).select(
+        quoted(key),
+        F.element_at(F.lit(np.argsort(order).tolist()).cast("array<int>"), F.col("_own")).alias("cluster_id"),
+        F.sqrt(F.element_at(_squared_distances(names, means), F.col("_own"))).alias("distance"),
     )
+    described = [(number, int(sizes[own]), *means[own].tolist()) for number, own in enumerate(order)]
+    schema = ", ".join(["cluster_id int", "size bigint", *(f"{name} double" for name in names)])
+    return Clusters(members, local_table(df.sparkSession, described, schema))
+
+
+def _squared_distances(names: Sequence[str], centres: np.ndarray) -> Column:
+    sums = (" + ".join(f"({n} - {c!r}D) * ({n} - {c!r}D)" for n, c in zip(names, centre)) for centre in centres.tolist())
+    return F.expr(f"cast(array({', '.join(sums)}) AS array<double>)")
+
+
+def _nearest(names: Sequence[str], centres: np.ndarray) -> Column:
+    distances = _squared_distances(names, centres)
+    return F.array_position(distances, F.array_min(distances)).cast("int") - 1
+
+
+def _measure(
+    rows: DataFrame, names: Sequence[str], centres: np.ndarray, earlier: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, int]:
+    """In one pass: each centre's number and mean of members, and how many rows `earlier` placed otherwise."""
+    assigned = rows.withColumns({"_own": _nearest(names, centres), "_earlier": _nearest(names, earlier)})
+    clusters = assigned.groupBy("_own").agg(F.count("*"), F.expr("count_if(_own <> _earlier)"), *map(F.avg, names))
+    sizes, means, moved = np.zeros(len(centres), dtype=np.int64), centres.copy(), 0
+    for own, size, newcomers, *mean in clusters.collect():
+        sizes[own], means[own] = size, mean
+        moved += newcomers
+    return sizes, means, moved
+
+
+def _with_farthest_rows(rows: DataFrame, names: Sequence[str], centres: np.ndarray, k: int) -> np.ndarray:
+    """Make up for missing centres with the rows that lie farthest from all present ones."""
+    while 0 < len(centres) < k:
+        gap = F.array_min(_squared_distances(names, centres))
+        farthest = np.array(rows.orderBy(gap.desc(), *names).select(*names).first())
+        if np.isclose(farthest, centres, rtol=1e-9, atol=0).all(axis=1).any():
+            break
+        centres = np.vstack([centres, farthest])
+    return centres
+
+
+def _seed_centres(sample: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """The best of several k-means++ starts, each run to rest on the sample."""
+    distinct = np.unique(sample, axis=0)
+    if len(distinct) <= k:
+        return distinct
+    random = np.random.default_rng(seed)
+
+    def gaps(centres: np.ndarray) -> np.ndarray:
+        return np.min([((sample - centre) ** 2).sum(axis=1) for centre in centres], axis=0)
+
+    def one_start() -> np.ndarray:
+        centres = sample[[random.integers(len(sample))]]
+        while len(centres) < k:
+            chances = gaps(centres)
+            centres = np.vstack([centres, random.choice(sample, p=chances / chances.sum())])
+        for _ in range(_MAX_PASSES):
+            belongs = ((centres**2).sum(axis=1) - 2 * sample @ centres.T).argmin(axis=1) == np.arange(k)[:, None]
+            sizes = belongs.sum(axis=1, keepdims=True)
+            centres, earlier = np.where(sizes > 0, belongs @ sample / np.maximum(sizes, 1), centres), centres
+            if np.array_equal(centres, earlier):
+                break
+        return centres
+
+    return min((one_start() for _ in range(_STARTS)), key=lambda centres: gaps(centres).sum())

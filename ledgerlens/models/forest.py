@@ -1,0 +1,79 @@
+"""A class-balanced random forest, trained by MLlib."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
+
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerlens.functions.names import quoted_all
+from ledgerlens.models.training import Subset, TrainingRows
+from ledgerlens.operators.rows import SEED
+from ledgerlens.operators.splits import weight_of
+from ledgerlens.workspace import run_together
+
+
+class _FittedForest(RandomForestClassificationModel):
+    # PySpark lists a model's parameters by reading every attribute that is not a plain property, which
+    # would fetch all the trees from the JVM one by one and take longer than fitting them.
+    trees = property(lambda self: super().trees)
+
+
+class _ForestLearner(RandomForestClassifier):
+    def _create_model(self, java_model) -> _FittedForest:
+        # The training summary holds the session, which cannot be sent to tasks once it has observed a query.
+        java_model.setSummary(SparkSession.active()._jvm.scala.Option.empty())
+        return _FittedForest(java_model)
+
+
+@dataclass(frozen=True)
+class ForestModel:
+    """Its raw score is the trees' mean probability of class 1."""
+
+    forest: RandomForestClassificationModel
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ForestModel":
+        return cls(RandomForestClassificationModel.read().session(spark).load(path))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        self.forest.write().session(spark).overwrite().save(path)
+
+    def importances(self) -> list[float]:
+        """Each feature's share of the impurity decrease."""
+        return self.forest.featureImportances.toArray().tolist()
+
+    def score(self, rows: DataFrame, into: str) -> DataFrame:
+        predicted = self.forest.transform(_with_vectors(rows))
+        return predicted.select(*quoted_all(rows.columns), vector_to_array("probability")[1].alias(into))
+
+
+@dataclass(frozen=True)
+class Forest:
+    """Trees on bootstrap samples, trying the square root of the feature count at each split."""
+
+    trees: int = 300
+    depth: int = 4
+    leaf_rows: int = 3
+    seed: int = SEED
+
+    def fit(self, training: TrainingRows, subsets: Sequence[Subset]) -> list[ForestModel]:
+        return run_together(training.rows.sparkSession, *(partial(self._fit, training, parts) for parts in subsets))
+
+    def _fit(self, training: TrainingRows, parts: Subset) -> ForestModel:
+        rows = training.subset(parts).withColumn("weight", weight_of("label", training.class_sizes(parts)))
+        learner = _ForestLearner(
+            numTrees=self.trees,
+            maxDepth=self.depth,
+            minInstancesPerNode=self.leaf_rows,
+            featureSubsetStrategy="sqrt",
+            weightCol="weight",
+            seed=self.seed,
+        )
+        return ForestModel(learner.fit(_with_vectors(rows)))
+
+
+def _with_vectors(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("features", array_to_vector("point"))

@@ -61,7 +61,7 @@ class TrainingRows:
         rows = points.filter(is_binary(label)).select(
             F.expr(f"bigint({quoted(key)}) AS id"),
             (F.lit(0) if part is None else part).alias("part"),
-            F.expr(f"int({quoted(label)}) AS label"),
+            F.expr(f"if({quoted(label)} = 1, 1, 0) AS label"),
             "point",
         )
         counts = rows.groupBy("part", "label").agg(F.count("*"), F.max(F.size("point"))).collect()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from ledgerlens.errors import MissingColumnsError
-from ledgerlens.functions.names import column, quoted, quoted_all
+from ledgerlens.functions.names import column, quoted_all
 from ledgerlens.functions.numeric import finite, round_half_even
 
 FLOATING_TYPES = ("double", "float")
@@ -45,10 +45,10 @@ def select_numeric(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
 
 
 def map_columns(
-    df: DataFrame, names: Iterable[str], function: Callable[[Column], Column], into: str = "{}"
+    df: DataFrame, names: Iterable[str], function: Callable[[str], Column], into: str = "{}"
 ) -> DataFrame:
-    """Apply one expression to several columns, in place or under the name pattern `into`."""
-    return df.withColumns({into.format(name): function(column(name)) for name in names})
+    """Apply a function of a column's name to several columns, in place or under the name pattern `into`."""
+    return df.withColumns({into.format(name): function(name) for name in names})
 
 
 def gaps_to_null(df: DataFrame) -> DataFrame:
@@ -58,12 +58,12 @@ def gaps_to_null(df: DataFrame) -> DataFrame:
 
 def values_to_null(df: DataFrame, names: Sequence[str], values: Sequence) -> DataFrame:
     """Turn placeholder values, such as 0 or -1, into null."""
-    return map_columns(df, names, lambda cell: F.when(~cell.isin(*values), cell))
+    return map_columns(df, names, lambda name: F.when(~column(name).isin(*values), column(name)))
 
 
 def log_features(df: DataFrame, names: Sequence[str], into: str = "log_{}") -> DataFrame:
     """Add ln(1 + x) for each column; null where x is -1 or less."""
-    return map_columns(df, names, F.log1p, into)
+    return map_columns(df, names, lambda name: F.log1p(column(name)), into)
 
 
 def round_columns(df: DataFrame, digits: Mapping[str, int]) -> DataFrame:

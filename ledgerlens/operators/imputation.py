@@ -75,7 +75,7 @@ class KnnImputer:
     def save(self, path: str) -> None:
         donors = self.index.candidates.select("id", "point")
         donors.write.mode("overwrite").parquet(f"{path}/donors")
-        settings = {"names": self.names, "means": self.means, "scales": list(self.index.scales), "k": self.index.k}
+        settings = {"names": self.names, "means": self.means, "scales": self.index.space.scales.tolist(), "k": self.index.k}
         write_json(donors.sparkSession, f"{path}/settings.json", settings)
 
     def donors(self, df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -113,13 +113,13 @@ class KnnImputer:
         return self.index.search(gaps, slack)
 
     def _measure_name(self) -> Column:
-        return F.get(F.lit(self.names), "pool").alias("measure")
+        return F.lit(self.names)[F.col("pool")].alias("measure")
 
     def _filled_value(self) -> Column:
         mean = "try_divide(aggregate(neighbours.value, 0D, (total, value) -> total + value), size(neighbours))"
         # Equal donors must give exactly their value, which a floating-point mean does not promise.
         within_donors = F.expr(f"least(greatest({mean}, array_min(neighbours.value)), array_max(neighbours.value))")
-        return F.coalesce(within_donors, F.get(doubles(self.means), "pool")).alias("filled_value")
+        return F.coalesce(within_donors, doubles(self.means)[F.col("pool")]).alias("filled_value")
 
 
 def imputation_audit(before: DataFrame, after: DataFrame, names: Sequence[str]) -> DataFrame:

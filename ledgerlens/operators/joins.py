@@ -44,7 +44,9 @@ def _hot_keys(rows: DataFrame, key_hash: Column) -> list[int]:
 
 def _join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, where: Column | None) -> DataFrame:
     aliases = {name: f"_lookup_{position}" for position, name in enumerate(on)}
-    same_key = F.expr(" AND ".join(f"{quoted(name)} <=> {alias}" for name, alias in aliases.items()))
+    # Plain equality, where no null can match anyway, lets Spark pack whole-number keys into one word.
+    equals = {name: "<=>" if lookup.schema[name].nullable else "=" for name in on}
+    same_key = F.expr(" AND ".join(f"{quoted(name)} {equals[name]} {alias}" for name, alias in aliases.items()))
     condition = same_key if where is None else same_key & where
     return rows.join(lookup.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 

@@ -1,15 +1,15 @@
 """What one task of the join does: match a block of requests against the candidates of one cell."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
-from ledgerlens.operators.neighbours.regions import Regions, rows_by_number
+from ledgerlens.operators.neighbours.regions import Reach, Regions, Space, rows_by_number
 
-_PATCH_ROWS = 384
-_TILE_PAIRS = 96_000
-_TOLERANCE = 1e-12
+_PATCH_ROWS = 320
+_TILE_PAIRS = 100_000
 
 
 class Matches(NamedTuple):
@@ -25,18 +25,21 @@ NO_MATCHES = Matches(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
 
 @dataclass(frozen=True)
 class Cell:
-    """Candidates in tie-break order, divided into patches small enough for a matrix product."""
+    """Candidates divided into patches that are small enough for a matrix product."""
 
+    ids: np.ndarray
     points: np.ndarray
-    scales: np.ndarray
+    space: Space
+    projected: np.ndarray
     patches: Regions
     members: dict[int, np.ndarray]
 
     @classmethod
-    def of(cls, points: np.ndarray, scales: np.ndarray) -> "Cell":
-        scaled = points / scales
-        patches = Regions.fit(scaled, _PATCH_ROWS)
-        return cls(points, scales, patches, rows_by_number(patches.locate(scaled)))
+    def of(cls, ids: np.ndarray, points: np.ndarray, space: Space) -> "Cell":
+        space = space.aligned_with(points)
+        projected = space.project(points)
+        patches = Regions.fit(projected, _PATCH_ROWS)
+        return cls(ids, points, space, projected, patches, rows_by_number(patches.locate(projected)))
 
     def nearest(
         self, requests: np.ndarray, radius: np.ndarray, eligible: np.ndarray, k: int, slack: float
@@ -45,93 +48,108 @@ class Cell:
 
         A matrix product screens the pairs, and only those that pass get their distance computed exactly.
         """
-        scaled = requests / self.scales
-        screen = _Screen(scaled, pooled=not (np.isnan(requests).any() or np.isnan(self.points).any()))
-        # A request with m of d coordinates cannot share more, so its gaps count at least d / m times.
-        known = np.isfinite(requests).mean(axis=1)
-        budget = np.empty(len(requests))
-        radius = self._first_radius(requests, scaled, screen, radius, eligible, k)
-
-        def tighten(best: Matches) -> None:
-            last = np.flatnonzero(_rank_in_request(best.request) == k - 1)
-            radius[best.request[last]] = best.distance[last]
-            squared = np.minimum(radius, 1e150) ** 2 * (1 + _TOLERANCE)
-            budget[:] = np.where(known > 0, squared * known / (1 + slack) ** 2, -1)
-            screen.set_limits(squared)
+        projected = self.space.project(requests)
+        radius = self._first_radius(requests, projected, radius, eligible, k)
+        reach = Reach.of(projected)
+        screen = _Screen.for_radius(projected, self.space.complete, reach.padded(radius))
+        budget = reach.budget(radius / (1 + slack))
 
         found, waiting = [NO_MATCHES], 0
-        tighten(NO_MATCHES)
-        for patch, visitors in self.patches.within_reach(scaled, budget):
+        for patch, visitors in self.patches.within_reach(projected, budget):
             for rows, members, excess in self._tiles(screen, patch, visitors, eligible):
                 row, member = np.divmod(np.flatnonzero(excess <= 0), len(members))
-                found.append(self._measure(requests, rows[row], members[member]))
-                waiting += len(row)
-            if waiting > len(requests):
-                found, waiting = [_best(found, radius, k)], 0
-                tighten(found[0])
-        return _best(found, radius, k)
-
-    def _first_radius(self, requests, scaled, screen, radius, eligible, k) -> np.ndarray:
+                if len(row):
+                    found.append(self._measure(requests, rows[row], members[member]))
+                    waiting += len(row)
+                if waiting > 2 * len(requests):
+                    best = self._best(found, radius, k)
+                    last = _rank_in_request(best.request) == k - 1
+                    radius[best.request[last]] = best.distance[last]
+                    budget[:] = reach.budget(radius / (1 + slack))
+                    screen.set_radius(reach.padded(radius))
+                    found, waiting = [best], 0
+        return self._best(found, radius, k)
+
+    def _first_radius(
+        self, requests: np.ndarray, projected: np.ndarray, radius: np.ndarray, eligible: np.ndarray, k: int
+    ) -> np.ndarray:
         """Bound each unbounded request by k close candidates from the patch that it falls in."""
         radius = radius.copy()
         unbounded = np.flatnonzero(np.isinf(radius))
-        for patch, own in rows_by_number(self.patches.locate(scaled[unbounded], guess_gaps=True)).items():
-            for rows, members, excess in self._tiles(screen, patch, unbounded[own], eligible):
+        screen = _Screen(projected[unbounded], self.space.complete, np.float64)
+        for patch, own in rows_by_number(self.patches.locate(projected[unbounded], guess_gaps=True)).items():
+            for rows, members, excess in self._tiles(screen, patch, own, eligible):
                 if len(members) >= k:
                     close = members[np.argpartition(excess, k - 1, axis=1)[:, :k]]
-                    distance = self._measure(requests, np.repeat(rows, k), close.ravel()).distance
-                    radius[rows] = np.fmin(distance.reshape(-1, k).max(axis=1), np.inf)
+                    distance = self._measure(requests, np.repeat(unbounded[rows], k), close.ravel()).distance
+                    radius[unbounded[rows]] = np.fmin(distance.reshape(-1, k).max(axis=1), np.inf)
         return radius
 
-    def _tiles(self, screen: "_Screen", patch: int, visitors: np.ndarray, eligible: np.ndarray):
-        """The screen's values for a patch's eligible members, in tiles that stay in the processor's cache."""
+    def _tiles(
+        self, screen: "_Screen", patch: int, visitors: np.ndarray, eligible: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Visitors, eligible members and the screen's values, in tiles that stay in the processor's cache."""
         members = self.members.get(patch, NO_MATCHES.candidate)
         members = members[eligible[members]]
         if len(members):
-            factors = screen.candidate_factors(self.points[members] / self.scales)
+            factors = screen.candidate_factors(self.projected.take(members, axis=0))
             step = max(1, _TILE_PAIRS // len(members))
             for start in range(0, len(visitors), step):
                 rows = visitors[start : start + step]
                 yield rows, members, screen.request_factors.take(rows, axis=0) @ factors
 
     def _measure(self, requests: np.ndarray, rows: np.ndarray, members: np.ndarray) -> Matches:
-        """sqrt(d / m * sum of squared differences) over the m shared coordinates; NaN if there are none."""
-        squares = ((requests.take(rows, axis=0) - self.points.take(members, axis=0)) / self.scales) ** 2
-        shared = ~np.isnan(squares)
-        # Adding from left to right gives a pair the same distance in whichever tile it is met.
-        total = np.where(shared, squares, 0.0).cumsum(axis=1)[:, -1]
-        with np.errstate(divide="ignore", invalid="ignore"):
-            return Matches(rows, members, np.sqrt(len(self.scales) / shared.sum(axis=1) * total))
+        distance = self.space.distances(requests.take(rows, axis=0), self.points.take(members, axis=0))
+        return Matches(rows, members, distance)
+
+    def _best(self, found: list[Matches], radius: np.ndarray, k: int) -> Matches:
+        request, candidate, distance = map(np.concatenate, zip(*found))
+        near = np.flatnonzero(distance <= radius[request])
+        order = near[np.lexsort((self.ids[candidate[near]], distance[near], request[near]))]
+        order = order[_rank_in_request(request[order]) < k]
+        return Matches(request[order], candidate[order], distance[order])
 
 
 class _Screen:
-    """Two factors whose product is at most 0 for every pair within the request's limit.
+    """Two factors whose product is at most 0 for every pair within the request's radius.
 
     With presence masks a and b, the sum of squared differences over shared coordinates is
-    x^2.b + a.y^2 - 2x.y. The squares are shrunk slightly, so cancellation can only let extra pairs pass.
-    Without any gaps, the masks and squares are `pooled` into one column each.
+    x^2.b + a.y^2 - 2x.y. The squares are shrunk by more than the product's floating-point error, so that
+    error can only let extra pairs pass. For `complete` points, one column does for the masks and squares.
     """
 
-    def __init__(self, requests: np.ndarray, pooled: bool):
-        self._pooled = pooled
+    def __init__(self, requests: np.ndarray, complete: bool, precision: type):
+        self._complete, self._precision = complete, precision
+        self._error = (3 * requests.shape[1] + 8) * float(np.finfo(precision).eps)
+        self._largest = float(np.finfo(precision).max) ** 0.4
         self._origin = np.nansum(requests, axis=0) / np.maximum(np.isfinite(requests).sum(axis=0), 1)
         values, self._squares, self._mask = self._terms(requests)
-        self.request_factors = np.hstack([self._squares, self._mask, -2 * values])
+        self.request_factors = np.hstack([self._squares, self._mask, -2 * values], dtype=precision)
 
-    def set_limits(self, squared_radius: np.ndarray) -> None:
+    @classmethod
+    def for_radius(cls, requests: np.ndarray, complete: bool, radius: np.ndarray) -> "_Screen":
+        """Single precision is twice as fast, and good enough unless its error dwarfs the usual radius."""
+        screen = cls(requests, complete, np.float32)
+        if np.mean(np.sqrt(screen._error * screen._squares.sum(axis=1)) > radius) > 0.1:
+            screen = cls(requests, complete, np.float64)
+        screen.set_radius(radius)
+        return screen
+
+    def set_radius(self, radius: np.ndarray) -> None:
         width = self._mask.shape[1]
-        self.request_factors[:, :width] = self._squares - self._mask * (squared_radius / width)[:, None]
+        limit = radius.clip(1 / self._largest, 100 * self._largest) ** 2 * (1 + self._error)
+        self.request_factors[:, :width] = self._squares - self._mask * (limit / width)[:, None]
 
     def candidate_factors(self, points: np.ndarray) -> np.ndarray:
         values, squares, mask = self._terms(points)
-        return np.ascontiguousarray(np.hstack([mask, squares, values]).T)
+        return np.vstack([mask.T, squares.T, values.T], dtype=self._precision)
 
     def _terms(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         mask = ~np.isnan(points)
         # Clipping only brings points closer together, and it keeps the squares finite.
-        values = np.where(mask, points - self._origin, 0.0).clip(-1e140, 1e140)
-        squares = values**2 * (1 - _TOLERANCE)
-        if self._pooled:
+        values = np.where(mask, points - self._origin, 0.0).clip(-self._largest, self._largest)
+        squares = values**2 * (1 - self._error)
+        if self._complete:
             return values, squares.sum(axis=1, keepdims=True), mask[:, :1]
         return values, squares, mask
 
@@ -139,11 +157,3 @@ class _Screen:
 def _rank_in_request(sorted_requests: np.ndarray) -> np.ndarray:
     sizes = np.bincount(sorted_requests)
     return np.arange(len(sorted_requests)) - (sizes.cumsum() - sizes)[sorted_requests]
-
-
-def _best(found: list[Matches], radius: np.ndarray, k: int) -> Matches:
-    request, candidate, distance = map(np.concatenate, zip(*found))
-    near = np.flatnonzero(distance <= radius[request])
-    order = near[np.lexsort((candidate[near], distance[near], request[near]))]
-    order = order[_rank_in_request(request[order]) < k]
-    return Matches(request[order], candidate[order], distance[order])

@@ -17,14 +17,15 @@ from pyspark.sql.types import StructType
 from ledgerlens.functions.arrays import as_lists, as_matrix
 from ledgerlens.functions.names import quoted_all
 from ledgerlens.operators.neighbours.cell import NO_MATCHES, Cell, Matches
-from ledgerlens.operators.neighbours.regions import Regions, rows_by_number
+from ledgerlens.operators.neighbours.regions import Reach, Regions, Space, rows_by_number
 from ledgerlens.operators.rows import sample_rows
 from ledgerlens.workspace import checkpoint, partitions_for
 
 NEIGHBOURS = 5
 
-CELL_ROWS = (20_000, 250_000)
-BLOCK_ROWS = (1_500, 200_000)
+# The least and the most rows worth a cell of candidates, and a block of requests.
+CELL_ROWS = (35_000, 250_000)
+BLOCK_ROWS = (2_000, 100_000)
 MOST_REGIONS = 4096
 _SAMPLE_ROWS_PER_REGION = 64
 
@@ -41,25 +42,23 @@ def as_point(names: Sequence[str]) -> Column:
 class _CellMap:
     """Numbers the cells. A region is one cell, none if it is empty, or several if it is too full."""
 
+    space: Space
     regions: Regions
-    scales: np.ndarray
     first_cell: np.ndarray
 
     def home(self, point: pa.Array, spread: pa.Array) -> pa.Array:
-        region = self.regions.locate(as_matrix(point, len(self.scales)) / self.scales, guess_gaps=True)
+        region = self.regions.locate(_projected(self.space, point), guess_gaps=True)
         first, after = self.first_cell[region], self.first_cell[region + 1]
-        return pa.array(first + spread.to_numpy() % (after - first), pa.int32())
+        return pa.array(first + spread.to_numpy() % np.maximum(after - first, 1), pa.int32())
 
     def in_reach(self, point: pa.Array, radius: pa.Array) -> pa.Array:
-        points = as_matrix(point, len(self.scales)) / self.scales
-        known = np.isfinite(points).mean(axis=1)
-        budget = np.where(known > 0, np.minimum(radius.to_numpy(), 1e150) ** 2 * known * (1 + 1e-12), -1)
+        projected = _projected(self.space, point)
         requests, cells = [NO_MATCHES.request], [np.empty(0, np.int32)]
-        for region, rows in self.regions.within_reach(points, budget):
+        for region, rows in self.regions.within_reach(projected, Reach.of(projected).budget(radius.to_numpy())):
             for cell in range(self.first_cell[region], self.first_cell[region + 1]):
                 requests.append(rows)
                 cells.append(np.full(len(rows), cell, np.int32))
-        return as_lists(np.concatenate(requests), pa.array(np.concatenate(cells)), len(points))
+        return as_lists(np.concatenate(requests), pa.array(np.concatenate(cells)), len(projected))
 
 
 @dataclass(frozen=True)
@@ -72,30 +71,34 @@ class NeighbourIndex:
 
     candidates: DataFrame
     k: int
-    scales: np.ndarray
+    space: Space
     cells: _CellMap | None
 
     @classmethod
-    def build(cls, candidates: DataFrame, scales: Sequence[float], k: int = NEIGHBOURS) -> "NeighbourIndex":
+    def build(
+        cls, candidates: DataFrame, scales: Sequence[float], k: int = NEIGHBOURS, complete: bool = False
+    ) -> "NeighbourIndex":
         """Index rows with a unique whole-number `id`, a `point`, and an array of doubles `offers`.
 
         A request names a pool, and a candidate belongs to pool i unless `offers[i]` is NaN. Without that
         column, the candidates offer their own coordinates. `scales` has one divisor per coordinate.
+        `complete` promises that neither candidates nor requests have gaps, which allows a faster search.
         """
-        scales = np.asarray(scales, dtype=float)
-        distinct = checkpoint(_without_surplus_copies(candidates, k))
-        size = distinct.count()
-        wanted = min(partitions_for(distinct.sparkSession, size, *CELL_ROWS), MOST_REGIONS)
+        space = Space(np.asarray(scales, dtype=float), complete)
+        distinct = _without_surplus_copies(candidates, k)
+        size = candidates.count()
+        wanted = min(partitions_for(candidates.sparkSession, size, *CELL_ROWS), MOST_REGIONS)
         if wanted == 1:
-            return cls(distinct.withColumn("cell", F.lit(0)), k, scales, None)
+            return cls(distinct.withColumn("cell", F.lit(0)), k, space, None)
 
-        sample_size = max(wanted * _SAMPLE_ROWS_PER_REGION, 4096)
-        sample = sample_rows(distinct.select("id", "point"), "id", sample_size, among=size).toArrow()
-        regions = Regions.fit(as_matrix(sample["point"], len(scales)) / scales, 4 * len(sample) // (3 * wanted))
+        drawn = sample_rows(candidates, "id", max(wanted * _SAMPLE_ROWS_PER_REGION, 4096), among=size)
+        sample = _distinct_rows(as_matrix(drawn.select("point").toArrow()["point"]))
+        aligned = space.aligned_with(sample)
+        regions = Regions.fit(aligned.project(sample), 4 * len(sample) // (3 * wanted))
 
         @F.arrow_udf("int")
         def region_of(point: pa.Array) -> pa.Array:
-            return pa.array(regions.locate(as_matrix(point, len(scales)) / scales))
+            return pa.array(regions.locate(_projected(aligned, point)))
 
         placed = checkpoint(distinct.withColumn("region", region_of("point")))
         shards = np.zeros(regions.count + 1, dtype=np.int64)
@@ -104,9 +107,9 @@ class NeighbourIndex:
         first_cell = shards.cumsum()
         numbering = _broadcast(placed, region=np.arange(regions.count), first=first_cell[:-1], shards=shards[1:])
         in_cells = placed.join(numbering, "region").selectExpr(
-            *distinct.columns, "int(first + pmod(xxhash64(id), shards)) AS cell"
+            *distinct.columns, "int(first + pmod(xxhash64(id), greatest(shards, 1))) AS cell"
         )
-        return cls(in_cells, k, scales, _CellMap(regions, scales, first_cell))
+        return cls(in_cells, k, space, _CellMap(aligned, regions, first_cell))
 
     def search(self, requests: DataFrame, slack: float = 0.0) -> DataFrame:
         """Replace each request's `point` by its `neighbours` in its `pool`: nearest first, ties by id.
@@ -159,10 +162,13 @@ class NeighbourIndex:
             return tasked.toDF(*tasked.columns).repartitionById(int(blocks.sum()), "_task").groupBy("_task")
 
         returned = requests.select(*keys, *carried).schema
-        names, k, scales = returned.names, self.k, self.scales
+        names, k, space = returned.names, self.k, self.space
 
         def match(block: pa.Table, cell: pa.Table) -> pa.Table:
-            found = _match_block(block, cell.sort_by("id"), k, scales, slack)
+            if slack:
+                # What a relaxed search skips depends on the order of the rows, which a shuffle leaves open.
+                block, cell = block.sort_by([(name, "ascending") for name in names[: len(keys)]]), cell.sort_by("id")
+            found = _match_block(block, cell, k, space, slack)
             answered = block.select(names).append_column("neighbours", found)
             return answered if keep_unmatched else answered.filter(np.diff(found.offsets) > 0)
 
@@ -182,20 +188,28 @@ def _broadcast(beside: DataFrame, **columns: Sequence[int]) -> DataFrame:
     return F.broadcast(beside.sparkSession.createDataFrame(pa.table(columns)))
 
 
-def _match_block(block: pa.Table, candidates: pa.Table, k: int, scales: np.ndarray, slack: float) -> pa.ListArray:
-    requests, points = as_matrix(block["point"], len(scales)), as_matrix(candidates["point"], len(scales))
-    pools, radius = block["pool"].to_numpy(), block["radius"].to_numpy()
+def _projected(space: Space, point: pa.Array) -> np.ndarray:
+    return space.project(as_matrix(point, space.width))
+
+
+def _distinct_rows(points: np.ndarray) -> np.ndarray:
+    return points[np.unique(np.nan_to_num(points, nan=np.inf), axis=0, return_index=True)[1]]
+
+
+def _match_block(block: pa.Table, candidates: pa.Table, k: int, space: Space, slack: float) -> pa.ListArray:
+    requests, points = as_matrix(block["point"], space.width), as_matrix(candidates["point"], space.width)
+    pools, radius, ids = block["pool"].to_numpy(), block["radius"].to_numpy(), candidates["id"].to_numpy()
     offers = as_matrix(candidates["offers"]) if "offers" in candidates.column_names else points
     found = [NO_MATCHES]
     if len(points):
-        cell = Cell.of(points, scales)
+        cell = Cell.of(ids, points, space)
         for pool, rows in rows_by_number(pools).items():
             best = cell.nearest(requests[rows], radius[rows], ~np.isnan(offers[:, pool]), k, slack)
             found.append(Matches(rows[best.request], best.candidate, best.distance))
     request, candidate, distance = map(np.concatenate, zip(*found))
     fields = {
         "distance": distance,
-        "id": candidates["id"].to_numpy()[candidate].astype(np.int64),
+        "id": ids[candidate],
         "value": offers[candidate, pools[request]],
         "n_shared": (np.isfinite(requests)[request] & np.isfinite(points)[candidate]).sum(axis=1, dtype=np.int32),
     }

@@ -1,10 +1,10 @@
-"""Median cuts that divide space into regions, and the rule for which regions a search must visit.
+"""The geometry of the join: distances, median cuts into regions, and which regions a search must visit.
 
 Points are rows of a matrix, with NaN for a missing coordinate.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import count
 
 import numpy as np
@@ -12,6 +12,59 @@ import numpy as np
 _PROBE_ROWS = 512
 
 
+@dataclass(frozen=True)
+class Space:
+    """Coordinates that count in units of `scales`. In a `complete` space, no point lacks any."""
+
+    scales: np.ndarray
+    complete: bool
+    axes: np.ndarray | None = None
+
+    @property
+    def width(self) -> int:
+        return len(self.scales)
+
+    def aligned_with(self, points: np.ndarray) -> "Space":
+        """Turn a complete space to the points' principal axes, along which cuts separate best."""
+        if not self.complete:
+            return self
+        probe = (points[:: len(points) // (4 * _PROBE_ROWS) + 1] / self.scales).clip(-1e100, 1e100)
+        offsets = probe - probe.mean(axis=0)
+        return replace(self, axes=np.linalg.eigh(offsets.T @ offsets).eigenvectors)
+
+    def project(self, points: np.ndarray) -> np.ndarray:
+        return points / self.scales if self.axes is None else points @ (self.axes / self.scales[:, None])
+
+    def distances(self, these: np.ndarray, those: np.ndarray) -> np.ndarray:
+        """Row by row, sqrt(d / m * sum of squared differences) over the m shared coordinates; NaN if m is 0."""
+        squares = ((these - those) / self.scales) ** 2
+        shared = ~np.isnan(squares)
+        # Adding from left to right gives a pair the same distance wherever it is met.
+        total = np.fmax(squares, 0.0).cumsum(axis=1)[:, -1]
+        with np.errstate(divide="ignore", invalid="ignore"):
+            return np.sqrt(self.width / shared.sum(axis=1) * total)
+
+
+@dataclass(frozen=True)
+class Reach:
+    """Turns radii into bounds on projected coordinates that never exclude a true neighbour."""
+
+    known: np.ndarray
+    noise: np.ndarray
+
+    @classmethod
+    def of(cls, projected: np.ndarray) -> "Reach":
+        return cls(np.isfinite(projected).mean(axis=1), 1e-13 * np.nansum(np.abs(projected), axis=1))
+
+    def padded(self, radius: np.ndarray) -> np.ndarray:
+        """The radius, widened by more than the floating-point error of projecting."""
+        return np.minimum(radius * (1 + 1e-12) + self.noise, 1e150)
+
+    def budget(self, radius: np.ndarray) -> np.ndarray:
+        """A limit on summed squared differences: a point with m of d coordinates shares at most m."""
+        return np.where(self.known > 0, self.padded(radius) ** 2 * self.known, -1.0)
+
+
 @dataclass(frozen=True)
 class Cut:
     """Sends a point to `low`, to `high` or, if it lacks the coordinate, to `absent`. Integers are regions."""
@@ -90,9 +143,7 @@ class Regions:
             x = coordinates[node.dim][rows]
             start, end = box.get(node.dim, (-np.inf, np.inf))
             paid = _squared_gap(x, start, end)
-            # The sides overlap by a hair, so that floating-point error never hides a region.
-            overlap = abs(node.at) * 1e-15
-            for child, side in ((node.low, (start, node.at + overlap)), (node.high, (node.at - overlap, end))):
+            for child, side in ((node.low, (start, node.at)), (node.high, (node.at, end))):
                 pending.append((child, rows, cost + (_squared_gap(x, *side) - paid), {**box, node.dim: side}))
             pending.append((node.absent, rows, cost, box))
 

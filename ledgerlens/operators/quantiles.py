@@ -1,17 +1,16 @@
 """Exact quantiles of groups of any size, without sorting or shuffling the values.
 
 Spark's `percentile` gathers all of a group's values in one task. Instead, one pass counts the values per
-magnitude bucket, which tells the bucket that holds each wanted rank. A bucket that is too full is divided
+magnitude bucket, which tells the buckets that hold the wanted ranks. A bucket that is too full is divided
 again until it is small or holds a single value. A last pass sorts just those buckets.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.names import quoted, quoted_all
-from ledgerlens.operators.columns import to_long
 from ledgerlens.operators.joins import attach
 from ledgerlens.workspace import pin
 
@@ -20,36 +19,47 @@ MEDIAN = {"median": 0.5}
 
 SORTABLE_VALUES = 100_000
 SLICES_PER_PASS = 4096
-_BUCKET_BITS = 8
+
+# Buckets are about 1% wide. The offset exceeds any double's logarithm, so their numbers keep the order.
+_BUCKET = "coalesce(int(signum(value) * (ln(abs(value)) + 750) * 100), 0) AS _bucket"
+_IS_PRESENT = "abs(value) < double('inf')"
 
 
 def quantiles(values: DataFrame, by: Sequence[str], probs: Mapping[str, float]) -> DataFrame:
-    """Exact quantiles of the finite or null column `value`, interpolated linearly at rank (n - 1) * p.
+    """Exact quantiles of the finite numbers in `value`, interpolated linearly at rank (n - 1) * p.
 
     Returns one row per group that has values: the `by` columns, `n`, and a column for each of `probs`.
     The input is read at least twice.
     """
     groups = quoted_all(by)
-    present = values.filter("value IS NOT NULL").select(*groups, "value", _magnitude_bucket().alias("_bucket"))
-    targets = pin(_locate_ranks(present, groups, probs))
-    too_full = F.expr(f"_size > {SORTABLE_VALUES} AND _low < _high")
+    ranks = [f"{end}({_position(p)})" for p in probs.values() for end in ("floor", "ceil")]
+    holds_a_rank = " OR ".join(f"{rank} BETWEEN _below AND _below + _size - 1" for rank in ranks)
+    present = values.filter(_IS_PRESENT).selectExpr(*groups, "value", _BUCKET)
+
+    def values_in(buckets: DataFrame, which: str) -> DataFrame:
+        return attach(present, buckets, [*by, "_bucket"], where=F.expr(f"{which} AND value BETWEEN _low AND _high"))
+
+    targets = pin(_count_buckets(present, groups).filter(holds_a_rank))
+    too_full = f"(_size > {SORTABLE_VALUES} AND _low < _high)"
     while not targets.filter(too_full).isEmpty():
-        narrowed = _narrow(_values_in(present, targets, by, too_full), groups)
-        targets = pin(targets.filter(~too_full).unionByName(narrowed))
-
-    identity = [*groups, "_n", "_rank"]
-    settled = targets.filter("_low = _high").selectExpr(*identity, "0L AS _offset", "_low AS value")
-    unsorted = _values_in(present, targets, by, F.expr("_low < _high")).select(*settled.columns)
-    ranked = (
-        unsorted.unionByName(settled)
+        slices = _count_slices(values_in(targets, too_full), groups).filter(holds_a_rank)
+        targets = pin(targets.filter(f"NOT {too_full}").unionByName(slices))
+
+    target = [*groups, "_n", "_below", "_size"]
+    # A bucket of equal values, however full, is stood for by one of them.
+    uniform = targets.filter("_low = _high").selectExpr(*target, "_low AS value")
+    own_ranks = f"filter(array_distinct(array({', '.join(ranks)})), r -> r BETWEEN _below AND _below + _size - 1)"
+    picked = f"transform({own_ranks}, r -> struct(r, _sorted[int(least(r - _below, size(_sorted) - 1))]))"
+    return (
+        values_in(targets, "_low < _high")
+        .select(*target, "value")
+        .unionByName(uniform)
         .repartition(*groups)
-        .groupBy(*identity, "_offset")
-        .agg(F.expr("sort_array(collect_list(value))[int(_offset)] AS value"))
+        .groupBy(*target)
+        .agg(F.expr("sort_array(collect_list(value)) AS _sorted"))
         .groupBy(*groups, "_n")
-        .agg(F.expr("map_from_entries(collect_list(struct(_rank, value))) AS _at_rank"))
-    )
-    return ranked.selectExpr(
-        *groups, "_n AS n", *(f"{_interpolated(p)} AS {quoted(name)}" for name, p in probs.items())
+        .agg(F.expr(f"map_from_entries(flatten(collect_list({picked}))) AS _at_rank"))
+        .selectExpr(*groups, "_n AS n", *(f"{_interpolated(p)} AS {quoted(name)}" for name, p in probs.items()))
     )
 
 
@@ -60,9 +70,7 @@ def approx_quantiles(
     # Merging the partitions' sketches adds error of its own, so they are built twice as fine as asked.
     estimates = F.percentile_approx("value", list(probs.values()), round(2 / rank_error))
     groups = quoted_all(by)
-    sketched = values.filter("value IS NOT NULL").groupBy(*groups).agg(
-        F.count("*").alias("n"), estimates.alias("_estimates")
-    )
+    sketched = values.filter(_IS_PRESENT).groupBy(*groups).agg(F.count("*").alias("n"), estimates.alias("_estimates"))
     return sketched.selectExpr(
         *groups, "n", *(f"_estimates[{position}] AS {quoted(name)}" for position, name in enumerate(probs))
     )
@@ -71,60 +79,39 @@ def approx_quantiles(
 def column_quantiles(
     df: DataFrame, names: Sequence[str], probs: Mapping[str, float], rank_error: float = 0.0
 ) -> dict[str, Row]:
-    """Quantiles of whole columns by name, exact unless a `rank_error` is allowed; null without values."""
-    cells = to_long(df, names)
+    """`n` and the quantiles of each whole column, exact unless a `rank_error` is allowed; null without values."""
+    row = f"cast(array({', '.join(quoted_all(names))}) AS array<double>)"
+    cells = df.selectExpr(f"posexplode({row}) AS (position, value)")
     if rank_error:
-        table = approx_quantiles(cells, ["variable"], probs, rank_error)
+        table = approx_quantiles(cells, ["position"], probs, rank_error)
     else:
-        table = quantiles(cells, ["variable"], probs)
-    found = {row.variable: row for row in table.collect()}
-    return {name: found.get(name) or Row(variable=name, n=0, **dict.fromkeys(probs)) for name in names}
-
-
-def _magnitude_bucket() -> Column:
-    """The value cut to a few significant bits (Veltkamp splitting), which keeps the order of values."""
-    value = "greatest(-1e290, least(1e290, value))"
-    spread = f"{value} * {2 ** (53 - _BUCKET_BITS) + 1}D"
-    return F.expr(f"{spread} - ({spread} - {value})")
+        table = quantiles(cells, ["position"], probs)
+    found = {names[figures.position]: figures for figures in table.collect()}
+    return {name: found.get(name, Row(n=0, **dict.fromkeys(probs))) for name in names}
 
 
 def _extent() -> list[Column]:
     return [F.expr("count(*) AS _size"), F.expr("min(value) AS _low"), F.expr("max(value) AS _high")]
 
 
-def _size_below(partition: Sequence[str]) -> Column:
-    window = Window.partitionBy(*partition).orderBy("_low").rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum("_size").over(window), F.lit(0))
+def _size_before(partition: Sequence[str]) -> str:
+    window = f"PARTITION BY {', '.join(partition)} ORDER BY _low ROWS UNBOUNDED PRECEDING"
+    return f"sum(_size) OVER ({window}) - _size"
 
 
-def _locate_ranks(present: DataFrame, groups: Sequence[str], probs: Mapping[str, float]) -> DataFrame:
-    """One row per group and wanted rank, with the bucket that holds it and its offset in there."""
+def _count_buckets(present: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Each bucket's size and extremes, with its group's size `_n` and the number of values `_below` it."""
     buckets = present.groupBy(*groups, "_bucket").agg(*_extent())
-    placed = buckets.withColumns(
-        {"_below": _size_below(groups), "_n": F.sum("_size").over(Window.partitionBy(*groups))}
-    )
-    ranks = ", ".join(f"floor({_position(p)}), ceil({_position(p)})" for p in probs.values())
-    return (
-        placed.selectExpr("*", f"explode(array_distinct(array({ranks}))) AS _rank")
-        .filter("_rank >= _below AND _rank < _below + _size")
-        .selectExpr(*groups, "_n", "_rank", "_bucket", "_size", "_low", "_high", "_rank - _below AS _offset")
-    )
-
+    group_size = f"sum(_size) OVER (PARTITION BY {', '.join(groups)})"
+    return buckets.selectExpr("*", f"{_size_before(groups)} AS _below", f"{group_size} AS _n")
 
-def _values_in(present: DataFrame, targets: DataFrame, by: Sequence[str], which: Column) -> DataFrame:
-    return attach(present, targets, [*by, "_bucket"], where=which & F.expr("value BETWEEN _low AND _high"))
 
-
-def _narrow(values: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Divide each target's range into equal slices and keep the slice that holds its rank."""
-    target = [*groups, "_n", "_rank", "_bucket"]
-    slice_no = F.expr(f"floor((value - _low) / (_high - _low) * {SLICES_PER_PASS})")
-    slices = values.groupBy(*target, "_offset", slice_no).agg(*_extent())
-    return (
-        slices.withColumn("_offset", F.col("_offset") - _size_below(target))
-        .filter("_offset >= 0 AND _offset < _size")
-        .select(*target, "_size", "_low", "_high", "_offset")
-    )
+def _count_slices(values: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """The same for equal slices of the buckets that the values have been joined to."""
+    slice_no = F.expr(f"int((value - _low) / (_high - _low) * {SLICES_PER_PASS})")
+    slices = values.groupBy(*groups, "_bucket", "_n", "_below", slice_no).agg(*_extent())
+    below = f"_below + {_size_before([*groups, '_below'])}"
+    return slices.selectExpr(*groups, "_bucket", "_size", "_low", "_high", f"{below} AS _below", "_n")
 
 
 def _position(p: float) -> str:

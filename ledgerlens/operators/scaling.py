@@ -62,9 +62,10 @@ class Scaler:
 
     def scaled_long(self, name: str = "variable") -> Column:
         """The scaled `value` of a long table whose column `name` tells which fitted column it is from."""
-        position = F.array_position(F.lit(list(self.centres)), column(name)).cast("int") - 1
+        position = F.array_position(F.lit(list(self.centres)), column(name)).cast("int")
         scales = [self.scales[fitted] or 1.0 for fitted in self.centres]
-        return (F.col("value") - F.get(doubles(self.centres.values()), position)) / F.get(doubles(scales), position)
+        centre, scale = (F.element_at(doubles(figures), position) for figures in (self.centres.values(), scales))
+        return (F.col("value") - centre) / scale
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Replace every fitted column by its scaled values."""

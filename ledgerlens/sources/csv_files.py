@@ -1,14 +1,18 @@
 """Headered UTF-8 CSV in the RFC 4180 dialect: commas, and quotes doubled inside quoted fields."""
 
+import csv
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from ledgerlens.functions.names import column
+from ledgerlens.errors import InputError
+from ledgerlens.functions.names import column, unique_names
 from ledgerlens.functions.text import missing_to_null, type_name, type_rank
 from ledgerlens.operators.columns import gaps_to_null, map_columns, to_long_text, union_reports
 from ledgerlens.operators.ordering import number_rows
+from ledgerlens.sources.files import literal_path
 
 # Spark's defaults escape with backslashes and trim text on writing.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -35,10 +39,11 @@ def read_csv(
     Spark split huge files that have no line breaks inside fields.
     """
     types = dict(types or {})
-    batches = [
-        spark.read.options(**_DIALECT, multiLine=multi_line, **options).csv(files).withColumnsRenamed(renamed or {})
-        for files, options in _files_by_header(spark, path)
-    ]
+    layouts = _files_by_header(spark, path)
+    if not layouts:
+        raise InputError(f"Found no CSV file with a header in {path}")
+    batches = [_read_text(spark, header, files, multi_line) for header, files in layouts.items()]
+    batches = [batch.withColumnsRenamed(dict(renamed or {})) for batch in batches]
     names = list(dict.fromkeys(name for batch in batches for name in batch.columns))
     if row_number and row_number not in names:
         place = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id()) AS _place"
@@ -59,14 +64,14 @@ def infer_types(text: DataFrame, names: Sequence[str]) -> dict[str, str]:
     return dict.fromkeys(names, "double") | dict(ranks.collect())
 
 
-def _typed(name: str, data_type: str):
+def _typed(name: str, data_type: str) -> Column:
     if data_type in ("int", "bigint"):
         # Tools that have no missing integers write a whole-number column with gaps as 1.0, 2.0 and so on.
         return F.regexp_replace(column(name), r"\.0*\s*\z", "").try_cast(data_type)
     return column(name).try_cast(data_type)
 
 
-def _files_by_header(spark: SparkSession, path: str) -> list[tuple[list[str], dict[str, str]]]:
+def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
     """Group the files by their first line, because one Spark scan binds all its files by position."""
     first_blocks = spark.read.text(path, lineSep="\n").filter("_metadata.file_block_start = 0")
     headers = (
@@ -78,8 +83,15 @@ def _files_by_header(spark: SparkSession, path: str) -> list[tuple[list[str], di
     layouts: dict[str, list[str]] = {}
     # This list is as long as the file listing that Spark itself has just made.
     for header, file in sorted(headers.collect(), key=lambda row: row.file):
-        layouts.setdefault(header, []).append("".join(f"\\{c}" if c in "\\*?[]{}" else c for c in file))
-    # Naming the line ending keeps the parser from rewriting carriage returns inside fields.
-    return [
-        (files, {} if header.endswith("\r") else {"lineSep": "\n"}) for header, files in layouts.items()
-    ] or [([path], {})]
+        layouts.setdefault(header, []).append(file)
+    return layouts
+
+
+def _read_text(spark: SparkSession, header: str, files: Sequence[str], multi_line: bool) -> DataFrame:
+    """Read files that share a header, with every column as text."""
+    names = unique_names(next(csv.reader([header])))
+    reader = spark.read.schema(StructType([StructField(name, StringType()) for name in names]))
+    if not header.endswith("\r"):
+        # Naming the line ending keeps the parser from rewriting carriage returns inside fields.
+        reader = reader.option("lineSep", "\n")
+    return reader.options(**_DIALECT, multiLine=multi_line).csv([literal_path(file) for file in files])

@@ -1,6 +1,7 @@
 """Small operations on whichever file system a path names, through the session's Hadoop settings."""
 
 import json
+import re
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -16,6 +17,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def literal_path(path: str) -> str:
+    """A glob pattern that matches exactly this path."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that fit a glob pattern."""
     file_system, location = _resolve(spark, pattern)

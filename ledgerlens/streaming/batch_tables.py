@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from ledgerlens.operators.rows import latest_per_key
 from ledgerlens.sources.files import matching
 from ledgerlens.sources.tables import write_table
+from ledgerlens.workspace import local_table
 
 
 @dataclass(frozen=True)
@@ -33,6 +34,8 @@ class AppendTable:
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         folders = [f"{self.path}/batch={batch}" for batch in (self.batches() if batches is None else batches)]
+        if not folders:
+            return local_table(self.spark, [], self.schema.toDDL())
         return self.spark.read.schema(self.schema).parquet(*folders)
 
 

@@ -2,12 +2,15 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 SMALL_TABLE_ROWS = 20_000
 SMALL_TABLE_BYTES = 8 << 20
@@ -38,6 +41,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows of fitted figures as a table. Going through Arrow keeps them in the plan, without a job."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
 def local_if_small(df: DataFrame) -> DataFrame | None:
     """`df` as a local table, safe to broadcast, or None if it exceeds the limits on rows or bytes."""
     if df.isLocal():
