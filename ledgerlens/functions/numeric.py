@@ -22,6 +22,11 @@ def doubles(values: Iterable[float | None]) -> Column:
     return F.expr(f"array({', '.join(cells)})")
 
 
+def integers(values: Iterable[int], kind: str = "int") -> Column:
+    """A literal array of whole numbers. It is parsed from one string, so long arrays are cheap to plan."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{kind}>")
+
+
 def finite(value: Column | str) -> Column:
     """Null in place of NaN and the infinities."""
     # x * 0 is NaN for all three. Without a branch, Spark evaluates a costly x once instead of twice.

@@ -6,6 +6,7 @@ Most take a long table with a finite or null `value` and the columns `by` that t
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,10 @@ from ledgerlens.workspace import pin
 WHISKER_FACTOR = 1.5
 DENSITY_FLOOR = 1e-12
 
+# With cells this narrow, so many terms give every kernel above the floor to about twelve digits.
+_CELLS_PER_BANDWIDTH = 16
+_SERIES_TERMS = 10
+
 
 def histogram(values: DataFrame, by: Sequence[str], bins: int = 60) -> DataFrame:
     """Counts in equal-width bins between each series' extremes. Empty bins are kept; the last is closed."""
@@ -91,15 +96,12 @@ def kernel_density(values: DataFrame, by: Sequence[str], points: int = 200, cut:
     """
     groups = quoted_all(by)
     present = values.filter("value IS NOT NULL").select(*groups, "value")
-    root_two_pi = f"{math.sqrt(2 * math.pi)!r}D"
     spread = present.groupBy(*groups).agg(
         F.expr("count(*) AS n"),
         F.expr("stddev_samp(value) * pow(count(*), -0.2D) AS bandwidth"),
         F.expr("min(value) AS _min"),
         F.expr("max(value) AS _max"),
     )
-    # Beyond `_reach` a kernel is below the square of the floor, so a value only visits nearby grid points.
-    reach = f"bandwidth * sqrt(greatest(0, -2 * ln({DENSITY_FLOOR**2!r}D * bandwidth * {root_two_pi})))"
     grids = pin(
         spread.filter("_min < _max AND bandwidth > 0").selectExpr(
             *groups,
@@ -107,21 +109,12 @@ def kernel_density(values: DataFrame, by: Sequence[str], points: int = 200, cut:
             "bandwidth",
             f"_min - {cut}D * bandwidth AS _start",
             f"(_max - _min + {2 * cut}D * bandwidth) / {points - 1} AS _step",
-            f"{reach} AS _reach",
         )
     )
-    nearest = f"int(greatest(0, least({points - 1}, floor((value - _reach - _start) / _step))))"
-    farthest = f"int(least({points - 1}, ceil((value + _reach - _start) / _step)))"
-    kernels = (
-        attach(present, grids, by)
-        .selectExpr("*", f"explode(sequence({nearest}, {farthest})) AS point_no")
-        .selectExpr(*groups, "point_no", "(_start + point_no * _step - value) / bandwidth AS z")
-        .selectExpr(*groups, "point_no", "exp(-z * z / 2) AS _mass")
-    )
     blanks = grids.selectExpr(*groups, f"explode(sequence(0, {points - 1})) AS point_no", "0D AS _mass")
-    masses = kernels.unionByName(blanks).groupBy(*groups, "point_no").agg(F.sum("_mass").alias("_mass"))
-    density = f"_mass / (n * bandwidth * {root_two_pi})"
-    return attach(masses, grids, by).selectExpr(
+    masses = _kernel_masses(present, grids, by, points).unionByName(blanks)
+    density = "_mass / (n * bandwidth * sqrt(2 * pi()))"
+    return attach(masses.groupBy(*groups, "point_no").agg(F.sum("_mass").alias("_mass")), grids, by).selectExpr(
         *groups,
         "point_no",
         "_start + point_no * _step AS x",
@@ -131,6 +124,37 @@ def kernel_density(values: DataFrame, by: Sequence[str], points: int = 200, cut:
     )
 
 
+def _kernel_masses(values: DataFrame, grids: DataFrame, by: Sequence[str], points: int) -> DataFrame:
+    """The summed kernels of each narrow cell of values at the grid points near it.
+
+    In bandwidths from the cell's centre, a value at u gives a grid point at z the kernel
+    exp(-z^2 / 2) * exp(-u^2 / 2) * sum of (z * u)^k / k!. So a few sums over u stand for all of a cell's
+    values, and no value has to be paired with the grid.
+    """
+    groups = quoted_all(by)
+    place = f"(value - _start) / bandwidth * {_CELLS_PER_BANDWIDTH}"
+    sums = (f"sum(exp(-u * u / 2){' * u' * power}) / {math.factorial(power)}" for power in range(_SERIES_TERMS))
+    cells = (
+        attach(values, grids, by)
+        .selectExpr(*groups, f"{place} AS place")
+        .selectExpr(*groups, "bigint(rint(place)) AS _cell", f"(place - rint(place)) / {_CELLS_PER_BANDWIDTH} AS u")
+        .groupBy(*groups, "_cell")
+        .agg(F.expr(f"array({', '.join(sums)}) AS _terms"))
+    )
+    centre = f"_cell / {_CELLS_PER_BANDWIDTH}"
+    # Beyond this many bandwidths, a kernel is below the square of the floor.
+    reach = f"sqrt(greatest(0, -2 * ln({DENSITY_FLOOR**2!r}D * bandwidth)))"
+    first = f"int(greatest(0, least({points - 1}, floor(({centre} - {reach}) * bandwidth / _step))))"
+    last = f"int(least({points - 1}, ceil(({centre} + {reach}) * bandwidth / _step)))"
+    series = reduce(lambda tail, power: f"_terms[{power}] + z * ({tail})", reversed(range(_SERIES_TERMS)), "0")
+    return (
+        attach(cells, grids, by)
+        .selectExpr("*", f"explode(sequence({first}, {last})) AS point_no")
+        .selectExpr("*", f"point_no * _step / bandwidth - {centre} AS z")
+        .selectExpr(*groups, "point_no", f"exp(-z * z / 2) * ({series}) AS _mass")
+    )
+
+
 def box_fences(values: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each series' `n`, quartiles, and the fences 1.5 interquartile ranges beyond them."""
     reach = f"{WHISKER_FACTOR}D * (q3 - q1)"

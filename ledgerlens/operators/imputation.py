@@ -12,22 +12,18 @@ from ledgerlens.operators.columns import to_long
 from ledgerlens.operators.neighbours import NEIGHBOURS, NeighbourIndex, as_point
 from ledgerlens.operators.quantiles import MEDIAN, column_quantiles
 from ledgerlens.operators.scaling import Scaler
-from ledgerlens.operators.summaries import moments
+from ledgerlens.operators.summaries import column_moments
 from ledgerlens.sources.files import read_json, write_json
 from ledgerlens.workspace import run_together
 
 
 def fill_gaps(df: DataFrame, fills: Mapping[str, Column]) -> DataFrame:
     """Replace each named column's missing cells by its expression, and count them per row in `n_filled`."""
-    names = quoted_all(fills)
-
-    def present() -> str:
-        return " + ".join(f"if(abs({name}) < double('inf'), 1, 0)" for name in names)
-
+    present = " + ".join(f"if(abs({name}) < double('inf'), 1, 0)" for name in quoted_all(fills))
     return (
-        df.withColumn("n_filled", F.expr(present()))
+        df.withColumn("n_filled", F.expr(present))
         .withColumns({name: F.coalesce(finite(name), fill) for name, fill in fills.items()})
-        .withColumn("n_filled", F.expr(f"{present()} - n_filled"))
+        .withColumn("n_filled", F.expr(f"{present} - n_filled"))
     )
 
 
@@ -62,9 +58,8 @@ class KnnImputer:
             points = donors.select(F.expr(f"bigint({quoted(key)}) AS id"), as_point(names).alias("point"))
             return NeighbourIndex.build(points, [spreads.get(name) or 1.0 for name in names], k)
 
-        index, measured = run_together(donors.sparkSession, build_index, moments(donors, names).collect)
-        means = {row.variable: row.mean for row in measured}
-        return cls(list(names), [means[name] for name in names], index)
+        index, measured = run_together(donors.sparkSession, build_index, lambda: column_moments(donors, names))
+        return cls(list(names), [figures.mean for figures in measured.values()], index)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "KnnImputer":

@@ -10,12 +10,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerlens.functions.arrays import as_lists, as_matrix
 from ledgerlens.functions.names import quoted_all
+from ledgerlens.functions.numeric import integers
 from ledgerlens.operators.neighbours.cell import NO_MATCHES, Cell, Matches
 from ledgerlens.operators.neighbours.regions import Reach, Regions, Space, rows_by_number
 from ledgerlens.operators.rows import sample_rows
@@ -102,13 +103,12 @@ class NeighbourIndex:
 
         placed = checkpoint(distinct.withColumn("region", region_of("point")))
         shards = np.zeros(regions.count + 1, dtype=np.int64)
-        for region, rows in placed.groupBy("region").count().collect():
-            shards[region + 1] = -(-rows // (2 * CELL_ROWS[1]))
+        for number, rows in placed.groupBy("region").count().collect():
+            shards[number + 1] = -(-rows // (2 * CELL_ROWS[1]))
         first_cell = shards.cumsum()
-        numbering = _broadcast(placed, region=np.arange(regions.count), first=first_cell[:-1], shards=shards[1:])
-        in_cells = placed.join(numbering, "region").selectExpr(
-            *distinct.columns, "int(first + pmod(xxhash64(id), greatest(shards, 1))) AS cell"
-        )
+        region = F.col("region")
+        cell = integers(first_cell)[region] + F.pmod(F.xxhash64("id"), integers(np.maximum(shards[1:], 1))[region])
+        in_cells = placed.withColumn("cell", cell.cast("int")).drop("region")
         return cls(in_cells, k, space, _CellMap(aligned, regions, first_cell))
 
     def search(self, requests: DataFrame, slack: float = 0.0) -> DataFrame:
@@ -147,19 +147,21 @@ class NeighbourIndex:
         keep_unmatched: bool = True,
     ) -> DataFrame:
         """Bring each block of a cell's requests together with a copy of that cell."""
-        demand = dict(requests.groupBy("cell").count().collect()) or {0: 1}
-        sizes = np.array([demand[cell] for cell in sorted(demand)])
-        block_rows = sizes.sum() / partitions_for(requests.sparkSession, int(sizes.sum()), *BLOCK_ROWS)
-        blocks = np.maximum(np.rint(sizes / block_rows), 1).astype(np.int64)
-        layout = _broadcast(requests, cell=sorted(demand), _first=blocks.cumsum() - blocks, _blocks=blocks)
-
-        own_task = F.expr(f"int(_first + pmod(hash({', '.join(keys)}), _blocks))")
-        every_task = F.expr("explode(sequence(int(_first), int(_first + _blocks - 1)))")
-
-        def by_task(rows: DataFrame, task: Column):
-            tasked = rows.join(layout, "cell").withColumn("_task", task).drop("_first", "_blocks")
+        demand = np.zeros(self.cells.first_cell[-1] + 1 if self.cells else 1, dtype=np.int64)
+        for number, rows in requests.groupBy("cell").count().collect():
+            demand[number] = rows
+        total = int(demand.sum())
+        shares = demand / max(total, 1) * partitions_for(requests.sparkSession, total, *BLOCK_ROWS)
+        blocks = np.maximum(np.rint(shares), demand > 0).astype(np.int64)
+        first_task, block_count = (integers(per_cell)[F.col("cell")] for per_cell in (blocks.cumsum() - blocks, blocks))
+
+        own_task = first_task + F.pmod(F.hash(*keys), block_count)
+        every_task = F.explode(F.when(block_count > 0, F.sequence(first_task, first_task + block_count - 1)))
+
+        def by_task(rows: DataFrame, task: Column) -> GroupedData:
             # Both sides may stem from one table; new aliases let the analyser tell their columns apart.
-            return tasked.toDF(*tasked.columns).repartitionById(int(blocks.sum()), "_task").groupBy("_task")
+            tasked = rows.toDF(*rows.columns).withColumn("_task", task)
+            return tasked.repartitionById(max(int(blocks.sum()), 1), "_task").groupBy("_task")
 
         returned = requests.select(*keys, *carried).schema
         names, k, space = returned.names, self.k, self.space
@@ -183,11 +185,6 @@ def _without_surplus_copies(candidates: DataFrame, k: int) -> DataFrame:
     return candidates.withColumn("_copy", F.row_number().over(copies)).filter(F.col("_copy") <= k).drop("_copy")
 
 
-def _broadcast(beside: DataFrame, **columns: Sequence[int]) -> DataFrame:
-    """A table with one row per region or cell, which is small because each stands for many thousand rows."""
-    return F.broadcast(beside.sparkSession.createDataFrame(pa.table(columns)))
-
-
 def _projected(space: Space, point: pa.Array) -> np.ndarray:
     return space.project(as_matrix(point, space.width))
 

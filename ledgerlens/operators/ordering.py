@@ -7,11 +7,14 @@ range boundary is joined back. At most one group crosses each boundary, which bo
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.names import quoted, quoted_all
+from ledgerlens.functions.numeric import integers
+from ledgerlens.operators.joins import attach
 from ledgerlens.workspace import checkpoint
 
 # `monotonically_increasing_id` keeps the position within a partition in its low 33 bits.
@@ -43,12 +46,26 @@ class Ordered:
         if self.by:
             return self.with_running_totals({name: F.lit(1)})
         # Without groups the position is already known, which saves the window's shuffle and keeps the order.
-        return self._with_carried_totals({name: F.lit(1)}, {name: F.col("_position") + 1})
+        sizes = dict(self.rows.groupBy("_range").count().collect()) if self.ranges > 1 else {}
+        starts = accumulate((sizes.get(number, 0) for number in range(self.ranges)), initial=1)
+        number = integers(starts, "bigint")[F.col("_range")] + F.col("_position")
+        return replace(self, rows=self.rows.withColumn(name, number))
 
     def with_running_totals(self, amounts: Mapping[str, Column]) -> "Ordered":
         """Sum each amount over the group's rows up to and including the current one."""
         so_far = self._within_range().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return self._with_carried_totals(amounts, {n: F.sum(a).over(so_far) for n, a in amounts.items()})
+        rows = self.rows.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
+        if self.ranges <= 1:
+            return replace(self, rows=rows)
+        subtotals = self._per_range(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        earlier = self._across_ranges().rowsBetween(Window.unboundedPreceding, -1)
+        carried = F.when(
+            F.count("*").over(earlier) > 0,
+            F.struct(*(F.sum(quoted(name)).over(earlier).alias(name) for name in amounts)),
+        )
+        totals = {name: F.expr(f"{quoted(name)} + coalesce(_carried.{quoted(name)}, 0)") for name in amounts}
+        rows = self._join_boundaries(rows, subtotals, carried)
+        return replace(self, rows=rows.withColumns(totals).drop("_carried"))
 
     def with_next(self, name: str, value: Column) -> "Ordered":
         """The following row's `value`, which must not be null; null in each group's last row."""
@@ -61,23 +78,13 @@ class Ordered:
         )
         return replace(self, rows=rows.withColumn(name, F.coalesce(quoted(name), "_carried")).drop("_carried"))
 
+    def with_group_figures(self, figures: DataFrame) -> "Ordered":
+        """Join a table with one row per group. Groups that it lacks are dropped."""
+        return replace(self, rows=attach(self.rows, figures, self.by))
+
     def result(self) -> DataFrame:
         return self.rows.drop("_range", "_position")
 
-    def _with_carried_totals(self, amounts: Mapping[str, Column], local: Mapping[str, Column]) -> "Ordered":
-        rows = self.rows.withColumns(dict(local))
-        if self.ranges <= 1:
-            return replace(self, rows=rows)
-        subtotals = self._per_range(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-        earlier = self._across_ranges().rowsBetween(Window.unboundedPreceding, -1)
-        carried = F.when(
-            F.count("*").over(earlier) > 0,
-            F.struct(*(F.sum(quoted(name)).over(earlier).alias(name) for name in amounts)),
-        )
-        totals = {name: F.expr(f"{quoted(name)} + coalesce(_carried.{quoted(name)}, 0)") for name in amounts}
-        rows = self._join_boundaries(rows, subtotals, carried)
-        return replace(self, rows=rows.withColumns(totals).drop("_carried"))
-
     def _group(self) -> Column:
         # The struct makes null keys match in a join; the constant keeps it from being empty.
         return F.struct(F.lit(0), *quoted_all(self.by))

@@ -17,6 +17,15 @@ def filter_rows(df: DataFrame, condition: Column, negate: bool = False) -> DataF
     return df.filter(~holds(condition) if negate else condition)
 
 
+def filter_derived(df: DataFrame, condition: Column) -> DataFrame:
+    """Filter on columns that are costly to compute, such as parsed text.
+
+    Spark would push a plain filter below their projection and so compute them again for every mention. It
+    does not push a filter through a generator.
+    """
+    return df.withColumn("_keep", F.explode(F.array(condition))).filter("_keep").drop("_keep")
+
+
 def filter_between(df: DataFrame, name: str, low: float, high: float) -> DataFrame:
     """Rows whose value lies in the closed range; missing values drop."""
     return df.filter(column(name).between(low, high))

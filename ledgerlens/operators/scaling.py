@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.names import column
 from ledgerlens.functions.numeric import double, doubles, finite
 from ledgerlens.operators.quantiles import QUARTILES, column_quantiles
-from ledgerlens.operators.summaries import moments
+from ledgerlens.operators.summaries import column_moments
 
 
 @dataclass(frozen=True)
@@ -27,19 +27,19 @@ class Scaler:
     @classmethod
     def standard(cls, df: DataFrame, names: Sequence[str]) -> "Scaler":
         """Fit the mean and the population deviation."""
-        found = moments(df, names).collect()
+        found = column_moments(df, names).items()
         return cls(
-            {row.variable: row.mean for row in found},
-            {row.variable: row.variance and math.sqrt(row.variance * (row.n - 1) / row.n) for row in found},
+            {name: row.mean for name, row in found},
+            {name: row.variance and math.sqrt(row.variance * (row.n - 1) / row.n) for name, row in found},
         )
 
     @classmethod
     def minmax(cls, df: DataFrame, names: Sequence[str]) -> "Scaler":
         """Fit the minimum and the range. Later values outside it are not clipped."""
-        found = moments(df, names).collect()
+        found = column_moments(df, names).items()
         return cls(
-            {row.variable: row.min_value for row in found},
-            {row.variable: row.max_value - row.min_value if row.n else None for row in found},
+            {name: row.min_value for name, row in found},
+            {name: row.max_value - row.min_value if row.n else None for name, row in found},
         )
 
     @classmethod

@@ -2,7 +2,7 @@
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.names import column, quoted
@@ -86,6 +86,12 @@ def moments(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return _for_every_variable(measured, names).fillna(0, ["n", "n_missing"])
 
 
+def column_moments(df: DataFrame, names: Sequence[str]) -> dict[str, Row]:
+    """The `moments` of each column by name."""
+    found = {row.variable: row for row in moments(df, names).collect()}
+    return {name: found[name] for name in names}
+
+
 def describe(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row per variable with its counts, mean, sample deviation, range and exact quartiles."""
     quartiles = quantiles(to_long(df, names), ["variable"], QUARTILES).drop("n")

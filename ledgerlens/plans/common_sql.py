@@ -27,12 +27,15 @@ def robustly_scaled(value: str, fitted_on: str = "true") -> str:
     return f"({value} - {quantile(0.5)}) / coalesce(nullif({quantile(0.75)} - {quantile(0.25)}, 0), 1)"
 
 
-def summary(cells: str, by: str) -> str:
-    return f"""
-        SELECT {by}, count(x) AS n, count(*) - count(x) AS n_missing, avg(x) AS mean, stddev_samp(x) AS std,
-               min(x) AS min_value, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
-               quantile_cont(x, 0.75) AS q3, max(x) AS max_value
-        FROM {cells} GROUP BY {by}"""
+_SUMMARY_FIGURES = """
+    count(x) AS n, count(*) - count(x) AS n_missing, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min_value,
+    quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median, quantile_cont(x, 0.75) AS q3,
+    max(x) AS max_value"""
+
+
+def summary(table: str, names: Sequence[str]) -> str:
+    one = f"SELECT '{{c}}' AS variable, {_SUMMARY_FIGURES} FROM (SELECT {finite('{c}::DOUBLE')} AS x FROM {table})"
+    return each(one, names, " UNION ALL ")
 
 
 def histogram(cells: str, by: str, bins: str | int) -> str:
@@ -68,7 +71,7 @@ def density(cells: str, by: str, cut: int) -> str:
 def with_fences(cells: str, by: str) -> str:
     return f"""(
         SELECT *, q1 - 1.5 * (q3 - q1) AS fence_low, q3 + 1.5 * (q3 - q1) AS fence_high
-        FROM {cells} JOIN ({summary(cells, by)}) USING ({by}) WHERE x IS NOT NULL)"""
+        FROM {cells} JOIN (SELECT {by}, {_SUMMARY_FIGURES} FROM {cells} GROUP BY {by}) USING ({by}) WHERE x IS NOT NULL)"""
 
 
 BOX_FIGURES = """

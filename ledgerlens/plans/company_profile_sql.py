@@ -4,7 +4,7 @@ from ledgerlens.plans.common_sql import BOX_FIGURES, each, histogram, long_form,
 from ledgerlens.plans.filings_sql import CLEAN
 from ledgerlens.sources.schemas import AMOUNTS, FILING_HEADERS
 
-COMPANY_SUMMARY = f"WITH {CLEAN} {summary(long_form('clean', [*AMOUNTS, 'anio_corte']), 'variable')}"
+COMPANY_SUMMARY = f"WITH {CLEAN} {summary('clean', [*AMOUNTS, 'anio_corte'])}"
 
 _FREQUENCIES = """
     SELECT '{c}' AS variable, {c} AS category, count(*) AS n,

@@ -2,26 +2,26 @@
 
 from dataclasses import asdict
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import clean_identifier, clean_integer, clean_money
 from ledgerlens.operators.encoding import BinaryEncoder, OneHotEncoder
 from ledgerlens.operators.ordering import number_rows
-from ledgerlens.operators.rows import top_k_per_group
+from ledgerlens.operators.rows import filter_derived, top_k_per_group
 from ledgerlens.sources.csv_files import write_csv
 from ledgerlens.sources.files import write_json
 from ledgerlens.sources.schemas import AMOUNTS, COMPANY_FILINGS, FILING_HEADERS
 from ledgerlens.sources.tables import read_table, write_table
-from ledgerlens.workspace import checkpoint, output_folder, run_together
+from ledgerlens.workspace import checkpoint, output_folder, run_together, spread
 
 NUMERIC_FIELDS = (*AMOUNTS, "anio_corte")
 _CLEANERS = {"nit": clean_identifier, **dict.fromkeys(AMOUNTS, clean_money), "anio_corte": clean_integer}
 
 
 def read_filings(spark: SparkSession, source: str, *columns: str) -> DataFrame:
-    """The named columns of the filings, still as text."""
-    return read_table(spark, source, COMPANY_FILINGS, columns).select(*columns)
+    """The named columns of the filings, still as text and spread out for parsing."""
+    return spread(read_table(spark, source, COMPANY_FILINGS, columns).select(*columns))
 
 
 def clean_filings(raw: DataFrame) -> DataFrame:
@@ -34,18 +34,14 @@ def staged_filings(spark: SparkSession, source: str, *columns: str) -> DataFrame
     return checkpoint(clean_filings(read_filings(spark, source, *columns)))
 
 
-def is_unreadable(name: str) -> Column:
-    """Whether a raw amount or year holds text that cleaning cannot convert."""
-    return F.isnotnull(name) & F.isnull(_CLEANERS[name](name))
+def checked_filings(raw: DataFrame) -> DataFrame:
+    """Clean the filings, keeping each one's `raw` row and naming its `unreadable_columns`.
 
-
-def unreadable_cells() -> Column:
-    """A raw filing's unreadable cells, as an array of `column_name` and `raw_value`."""
-    cells = (
-        F.when(is_unreadable(name), F.expr(f"struct('{name}' AS column_name, {name} AS raw_value)"))
-        for name in NUMERIC_FIELDS
-    )
-    return F.array_except(F.array(*cells), F.array(F.lit(None)))
+    A cell is unreadable if it holds an amount or a year as text that cannot be converted.
+    """
+    cleaned = clean_filings(raw.withColumn("raw", F.struct("*")))
+    names = ", ".join(f"if({name} IS NULL AND raw.{name} IS NOT NULL, '{name}', '')" for name in NUMERIC_FIELDS)
+    return cleaned.withColumn("unreadable_columns", F.expr(f"array_remove(array({names}), '')"))
 
 
 def filings_clean(spark: SparkSession, source: str) -> DataFrame:
@@ -55,8 +51,10 @@ def filings_clean(spark: SparkSession, source: str) -> DataFrame:
 
 def filings_unreadable_cells(spark: SparkSession, source: str) -> DataFrame:
     """Every money or year cell that holds text but cannot be converted, exactly as it is stored."""
-    raw = read_filings(spark, source, "filing_id", *NUMERIC_FIELDS)
-    return raw.select("filing_id", F.inline(unreadable_cells()))
+    checked = checked_filings(read_filings(spark, source, "filing_id", *NUMERIC_FIELDS))
+    rejected = filter_derived(checked, F.size("unreadable_columns") > 0).select("raw.*", "unreadable_columns")
+    cells = rejected.unpivot(["filing_id", "unreadable_columns"], NUMERIC_FIELDS, "column_name", "raw_value")
+    return cells.filter("array_contains(unreadable_columns, column_name)").drop("unreadable_columns")
 
 
 def filings_sorted_export(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -73,9 +71,9 @@ def industry_top_filings(spark: SparkSession, source: str) -> DataFrame:
     """The ten filings with the highest revenue in each industry and year."""
     group, shown = ["ciiu", "anio_corte"], ["filing_id", "nit", "razon_social", "ingresos_operacionales"]
     filings = clean_filings(read_filings(spark, source, *group, *shown).filter("ciiu IS NOT NULL"))
-    # Filings without revenue rank last, so dropping them afterwards changes no rank and parses them once.
-    top = top_k_per_group(filings, group, "ingresos_operacionales", "filing_id", into="revenue_rank")
-    return top.dropna(subset=["anio_corte", "ingresos_operacionales"]).select(*group, "revenue_rank", *shown)
+    complete = filter_derived(filings, F.isnotnull("anio_corte") & F.isnotnull("ingresos_operacionales"))
+    top = top_k_per_group(complete, group, "ingresos_operacionales", "filing_id", into="revenue_rank")
+    return top.select(*group, "revenue_rank", *shown)
 
 
 def industry_binary_codes(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -86,7 +84,7 @@ def industry_binary_codes(spark: SparkSession, source: str, output: str | None =
     run_together(
         spark,
         lambda: encoder.save(f"{folder}/codes"),
-        lambda: write_table(encoder.transform(filings), f"{folder}/encoded_filings"),
+        lambda: write_table(encoder.transform(spread(filings)), f"{folder}/encoded_filings"),
     )
     coded = encoder.with_codes(filings.select("filing_id", "ciiu"), "ciiu_code")
     return coded.withColumn("ciiu_bits", encoder.bit_text("ciiu_code"))
@@ -98,6 +96,6 @@ def sector_one_hot(spark: SparkSession, source: str, output: str | None = None)
     filings = read_table(spark, source, COMPANY_FILINGS, ["filing_id", "macrosector"])
     encoder = OneHotEncoder.fit(filings, "macrosector", prefix="sector")
     write_json(spark, f"{folder}/vocabulary.json", asdict(encoder))
-    write_table(encoder.transform(filings), f"{folder}/encoded_filings")
+    write_table(encoder.transform(spread(filings)), f"{folder}/encoded_filings")
     hot_column = F.concat(F.lit(f"{encoder.prefix}_"), "macrosector")
     return filings.select("filing_id", encoder.flag_text().alias("sector_flags"), hot_column.alias("hot_column"))

@@ -44,8 +44,7 @@ FROM prepared"""
 
 LEVERAGE_RATIO_SUMMARY = f"""
 WITH {_RATIOS}
-SELECT ratio, n, mean, std, min_value, median, max_value
-FROM ({summary(long_form("ratios", RATIOS, name="ratio"), "ratio")})"""
+SELECT variable AS ratio, n, mean, std, min_value, median, max_value FROM ({summary("ratios", RATIOS)})"""
 
 _FENCE_STEPS = " UNION ALL ".join(
     f"""SELECT {position + 2}, '{ratio}', max({ratio}_low), max({ratio}_high),

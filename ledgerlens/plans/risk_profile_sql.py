@@ -8,9 +8,9 @@ _LABELLED = """
 cases AS (FROM risk_cases WHERE label IN (0, 1)), panel AS (FROM unit_years WHERE label IN (0, 1))"""
 
 RISK_SUMMARY = f"""
-SELECT 'risk_cases' AS dataset, * FROM ({summary(long_form("risk_cases", [*CASE_MEASURES, "label"]), "variable")})
+SELECT 'risk_cases' AS dataset, * FROM ({summary("risk_cases", [*CASE_MEASURES, "label"])})
 UNION ALL
-SELECT 'unit_years', * FROM ({summary(long_form("unit_years", ["anio", *MEASURES, "label"]), "variable")})"""
+SELECT 'unit_years', * FROM ({summary("unit_years", ["anio", *MEASURES, "label"])})"""
 
 RISK_ROW_COUNTS = """
 WITH cells AS (

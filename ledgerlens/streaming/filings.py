@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.columns import to_long
+from ledgerlens.operators.rows import filter_derived
 from ledgerlens.operators.summaries import moment_columns
-from ledgerlens.plans.filings import clean_filings, unreadable_cells
+from ledgerlens.plans.filings import checked_filings, clean_filings
 from ledgerlens.plans.leverage import LeveragePreparation, staged_ratios, with_ratios
 from ledgerlens.sources.files import exists
 from ledgerlens.sources.schemas import AMOUNTS, COMPANY_FILINGS
@@ -22,10 +23,10 @@ def stream_filings_ingest(
 ) -> DataFrame:
     """Append cleaned filings to a table, which is returned, and quarantine those with unreadable cells."""
     folder = output_folder(spark, output, "stream_filings_ingest")
-    raw = read_stream(spark, source, COMPANY_FILINGS, files_per_batch)
-    checked = raw.withColumn("unreadable_columns", unreadable_cells().column_name)
-    accepted = clean_filings(checked.filter("size(unreadable_columns) = 0").drop("unreadable_columns"))
-    rejected = checked.filter("size(unreadable_columns) > 0")
+    checked = checked_filings(read_stream(spark, source, COMPANY_FILINGS, files_per_batch))
+    is_readable = F.size("unreadable_columns") == 0
+    accepted = filter_derived(checked, is_readable).drop("raw", "unreadable_columns")
+    rejected = filter_derived(checked, ~is_readable).select("raw.*", "unreadable_columns")
     catch_up(append_to(accepted, folder, "filings"), append_to(rejected, folder, "quarantine"))
     return spark.read.schema(accepted.schema).parquet(f"{folder}/filings")
 
@@ -36,7 +37,7 @@ def stream_latest_filings(
     """Keep each company's current statement per year: the one filed last, in whatever order they arrive."""
     folder = output_folder(spark, output, "stream_latest_filings")
     raw = read_stream(spark, source, COMPANY_FILINGS, files_per_batch).select(*STATEMENT_COLUMNS)
-    filings = clean_filings(raw).dropna(subset=STATEMENT_KEY)
+    filings = filter_derived(clean_filings(raw), F.isnotnull("nit") & F.isnotnull("anio_corte"))
     table = KeyedTable(spark, f"{folder}/statements", filings.schema, STATEMENT_KEY, ["filed_at", "filing_id"])
     catch_up(with_progress(filings, folder, "statements").foreachBatch(table.upsert))
     return table.read()

@@ -70,6 +70,15 @@ def partitions_for(spark: SparkSession, rows: int, least_rows: int, most_rows: i
     return max(1, worth_splitting, -(-rows // most_rows))
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Before costly work per row, redistribute an input that would leave most cores idle.
+
+    That is so for one file that cannot be split. Inputs with enough partitions are not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if 2 * scan.rdd.getNumPartitions() >= cores else scan.hint("rebalance")
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps at once, so that one's short stages fill the gaps left by another's."""
     with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
