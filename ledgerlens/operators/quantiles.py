@@ -2,7 +2,7 @@
 
 Spark's `percentile` gathers all of a group's values in one task. Instead, one pass counts the values per
 magnitude bucket, which tells the buckets that hold the wanted ranks. A bucket that is too full is divided
-again until it is small or holds a single value. A last pass sorts just those buckets.
+again until it is small or holds a single value. A last pass counts each value in just those buckets.
 """
 
 from collections.abc import Mapping, Sequence
@@ -17,7 +17,7 @@ from ledgerlens.workspace import pin
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 MEDIAN = {"median": 0.5}
 
-SORTABLE_VALUES = 100_000
+SORTABLE_VALUES = 500_000
 SLICES_PER_PASS = 4096
 
 # Buckets are about 1% wide. The offset exceeds any double's logarithm, so their numbers keep the order.
@@ -32,34 +32,22 @@ def quantiles(values: DataFrame, by: Sequence[str], probs: Mapping[str, float])
     The input is read at least twice.
     """
     groups = quoted_all(by)
-    ranks = [f"{end}({_position(p)})" for p in probs.values() for end in ("floor", "ceil")]
-    holds_a_rank = " OR ".join(f"{rank} BETWEEN _below AND _below + _size - 1" for rank in ranks)
+    holds_a_rank = " OR ".join(_holds(end, p) for p in probs.values() for end in ("floor", "ceil"))
     present = values.filter(_IS_PRESENT).selectExpr(*groups, "value", _BUCKET)
 
-    def values_in(buckets: DataFrame, which: str) -> DataFrame:
-        return attach(present, buckets, [*by, "_bucket"], where=F.expr(f"{which} AND value BETWEEN _low AND _high"))
+    def divide(targets: DataFrame, which: str, slice_of_value: str) -> DataFrame:
+        """Replace some of the targets by those of their slices that hold a wanted rank."""
+        in_target = F.expr(f"{which} AND value BETWEEN _low AND _high")
+        slices = _count_slices(attach(present, targets, [*by, "_bucket"], where=in_target), groups, slice_of_value)
+        return slices.filter(holds_a_rank).unionByName(targets.filter(f"NOT ({which})"))
 
     targets = pin(_count_buckets(present, groups).filter(holds_a_rank))
-    too_full = f"(_size > {SORTABLE_VALUES} AND _low < _high)"
+    too_full = f"_size > {SORTABLE_VALUES} AND _low < _high"
     while not targets.filter(too_full).isEmpty():
-        slices = _count_slices(values_in(targets, too_full), groups).filter(holds_a_rank)
-        targets = pin(targets.filter(f"NOT {too_full}").unionByName(slices))
-
-    target = [*groups, "_n", "_below", "_size"]
-    # A bucket of equal values, however full, is stood for by one of them.
-    uniform = targets.filter("_low = _high").selectExpr(*target, "_low AS value")
-    own_ranks = f"filter(array_distinct(array({', '.join(ranks)})), r -> r BETWEEN _below AND _below + _size - 1)"
-    picked = f"transform({own_ranks}, r -> struct(r, _sorted[int(least(r - _below, size(_sorted) - 1))]))"
-    return (
-        values_in(targets, "_low < _high")
-        .select(*target, "value")
-        .unionByName(uniform)
-        .repartition(*groups)
-        .groupBy(*target)
-        .agg(F.expr("sort_array(collect_list(value)) AS _sorted"))
-        .groupBy(*groups, "_n")
-        .agg(F.expr(f"map_from_entries(flatten(collect_list({picked}))) AS _at_rank"))
-        .selectExpr(*groups, "_n AS n", *(f"{_interpolated(p)} AS {quoted(name)}" for name, p in probs.items()))
+        targets = pin(divide(targets, too_full, f"int((value - _low) / (_high - _low) * {SLICES_PER_PASS})"))
+    single_values = divide(targets, "_low < _high", "value")
+    return single_values.groupBy(*groups, F.expr("_n AS n")).agg(
+        *(F.expr(f"{_interpolated(p)} AS {quoted(name)}") for name, p in probs.items())
     )
 
 
@@ -70,7 +58,9 @@ def approx_quantiles(
     # Merging the partitions' sketches adds error of its own, so they are built twice as fine as asked.
     estimates = F.percentile_approx("value", list(probs.values()), round(2 / rank_error))
     groups = quoted_all(by)
-    sketched = values.filter(_IS_PRESENT).groupBy(*groups).agg(F.count("*").alias("n"), estimates.alias("_estimates"))
+    # One task merges all of a group's sketches, so their number follows the cluster instead of the data.
+    present = values.filter(_IS_PRESENT).coalesce(2 * values.sparkSession.sparkContext.defaultParallelism)
+    sketched = present.groupBy(*groups).agg(F.count("*").alias("n"), estimates.alias("_estimates"))
     return sketched.selectExpr(
         *groups, "n", *(f"_estimates[{position}] AS {quoted(name)}" for position, name in enumerate(probs))
     )
@@ -106,10 +96,9 @@ def _count_buckets(present: DataFrame, groups: Sequence[str]) -> DataFrame:
     return buckets.selectExpr("*", f"{_size_before(groups)} AS _below", f"{group_size} AS _n")
 
 
-def _count_slices(values: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """The same for equal slices of the buckets that the values have been joined to."""
-    slice_no = F.expr(f"int((value - _low) / (_high - _low) * {SLICES_PER_PASS})")
-    slices = values.groupBy(*groups, "_bucket", "_n", "_below", slice_no).agg(*_extent())
+def _count_slices(values: DataFrame, groups: Sequence[str], slice_of_value: str) -> DataFrame:
+    """The same for slices of the buckets that the values have been joined to."""
+    slices = values.groupBy(*groups, "_bucket", "_n", "_below", F.expr(slice_of_value)).agg(*_extent())
     below = f"_below + {_size_before([*groups, '_below'])}"
     return slices.selectExpr(*groups, "_bucket", "_size", "_low", "_high", f"{below} AS _below", "_n")
 
@@ -120,8 +109,12 @@ def _position(p: float) -> str:
     return f"((_n - 1) * {float(p)!r}D)"
 
 
+def _holds(end: str, p: float) -> str:
+    """Whether a bucket holds the rank at the `floor` or the `ceil` of a quantile's position."""
+    return f"{end}({_position(p)}) BETWEEN _below AND _below + _size - 1"
+
+
 def _interpolated(p: float) -> str:
-    position = _position(p)
-    lower, upper = f"_at_rank[floor({position})]", f"_at_rank[ceil({position})]"
-    share = f"({position} - floor({position}))"
+    lower, upper = (f"max(if({_holds(end, p)}, _low, NULL))" for end in ("floor", "ceil"))
+    share = f"({_position(p)} - floor({_position(p)}))"
     return f"if({lower} = {upper}, {lower}, {lower} * (1 - {share}) + {upper} * {share})"

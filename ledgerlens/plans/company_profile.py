@@ -112,10 +112,9 @@ def approx_distinct_companies(spark: SparkSession, source: str) -> DataFrame:
     """Estimates of how many different companies filed: overall, per year and per industry."""
     filings = clean_filings(read_filings(spark, source, "nit", "anio_corte", "ciiu")).withColumn("all", F.lit("all"))
     memberships = to_long_text(filings, ["all", "anio_corte", "ciiu"], keep=["nit"]).dropna()
-    # The sketch depends on the set of ids alone. Its standard error of 0.8% leaves 5% far out of reach.
-    return memberships.groupBy("variable", "category").agg(
-        F.count("*").alias("n_filings"), F.approx_count_distinct("nit", rsd=0.01).alias("n_companies")
-    )
+    # A theta sketch depends on the set of ids alone. It is exact up to 2^14 ids, and errs by about 0.8% beyond.
+    companies = F.theta_sketch_estimate(F.theta_sketch_agg("nit", 14))
+    return memberships.groupBy("variable", "category").agg(F.count("*").alias("n_filings"), companies.alias("n_companies"))
 
 
 def _value_counts(filings: DataFrame) -> DataFrame:

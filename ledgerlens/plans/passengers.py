@@ -93,7 +93,8 @@ class EncodedPassengers:
     def correlations(self) -> DataFrame:
         """The full matrix of all numeric columns, class bits and port flags, before any column is dropped."""
         rows = self.classes.transform(self.rows)
-        return correlation_matrix(rows, {name: column(name) for name in numeric_columns(rows)} | self.ports.indicators())
+        numbers = {name: column(name) for name in numeric_columns(rows)}
+        return correlation_matrix(rows, numbers | self.ports.indicators())
 
 
 def read_passengers(spark: SparkSession, source: str, *needed: str) -> DataFrame:
