@@ -1,6 +1,5 @@
 """Arithmetic in which null is the only missing value."""
 
-import math
 from collections.abc import Iterable
 
 from pyspark.sql import Column

@@ -131,7 +131,7 @@ class Boosting:
         left = histogram.cumsum(axis=-1)
         whole = left[..., -1:]
         right = whole - left
-        gain = sum(sign * s[_GRADIENT] ** 2 / np.maximum(s[_ROWS], 1) for sign, s in ((1, left), (1, right), (-1, whole)))
+        gain = _explained(left) + _explained(right) - _explained(whole)
         gain[np.minimum(left[_ROWS], right[_ROWS]) < self.leaf_rows] = 0
         # Comparing at lower precision lets the first of equally good splits win, whatever the order of sums.
         feature, last_bin = np.unravel_index(np.argmax(gain.astype(np.float32)), gain.shape)
@@ -214,6 +214,11 @@ class _Blocks:
         return ((mixed ^ (mixed >> 32)) * third) >> 40 < int(self.subsample * 2**24)
 
 
+def _explained(sums: np.ndarray) -> np.ndarray:
+    """The part of the residuals' sum of squares that their mean accounts for."""
+    return sums[_GRADIENT] ** 2 / np.maximum(sums[_ROWS], 1)
+
+
 def _bin_edges(training: TrainingRows, seed: int) -> np.ndarray:
     """Each feature's upper bin edges: midway between a sample's quantiles and the next greater value."""
     sample = sample_rows(training.rows, "id", _BIN_SAMPLE_ROWS, seed, sum(training.sizes.values()))

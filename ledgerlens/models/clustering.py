@@ -58,8 +58,10 @@ def k_means(
 
 
 def _squared_distances(names: Sequence[str], centres: np.ndarray) -> Column:
-    sums = (" + ".join(f"({n} - {c!r}D) * ({n} - {c!r}D)" for n, c in zip(names, centre)) for centre in centres.tolist())
-    return F.expr(f"cast(array({', '.join(sums)}) AS array<double>)")
+    def squared_distance(centre: list[float]) -> str:
+        return " + ".join(f"({name} - {at!r}D) * ({name} - {at!r}D)" for name, at in zip(names, centre))
+
+    return F.expr(f"cast(array({', '.join(map(squared_distance, centres.tolist()))}) AS array<double>)")
 
 
 def _nearest(names: Sequence[str], centres: np.ndarray) -> Column:

@@ -14,6 +14,7 @@ from ledgerlens.operators.quantiles import MEDIAN, column_quantiles
 from ledgerlens.operators.scaling import Scaler
 from ledgerlens.operators.summaries import column_moments
 from ledgerlens.sources.files import read_json, write_json
+from ledgerlens.sources.tables import write_table
 from ledgerlens.workspace import run_together
 
 
@@ -69,9 +70,9 @@ class KnnImputer:
 
     def save(self, path: str) -> None:
         donors = self.index.candidates.select("id", "point")
-        donors.write.mode("overwrite").parquet(f"{path}/donors")
-        settings = {"names": self.names, "means": self.means, "scales": self.index.space.scales.tolist(), "k": self.index.k}
-        write_json(donors.sparkSession, f"{path}/settings.json", settings)
+        write_table(donors, f"{path}/donors")
+        search = {"scales": self.index.space.scales.tolist(), "k": self.index.k}
+        write_json(donors.sparkSession, f"{path}/settings.json", {"names": self.names, "means": self.means, **search})
 
     def donors(self, df: DataFrame, keys: Sequence[str]) -> DataFrame:
         """One row per gap and donor, ranked from 1, with the distance and the value donated."""

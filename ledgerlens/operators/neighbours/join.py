@@ -27,8 +27,8 @@ NEIGHBOURS = 5
 # The least and the most rows worth a cell of candidates, and a block of requests.
 CELL_ROWS = (35_000, 250_000)
 BLOCK_ROWS = (2_000, 100_000)
-MOST_REGIONS = 4096
-_SAMPLE_ROWS_PER_REGION = 64
+MOST_REGIONS = 16_384
+_SAMPLE_ROWS_PER_REGION = 32
 
 _FOUND = "neighbours array<struct<distance: double, id: bigint, value: double, n_shared: int>>"
 
@@ -93,7 +93,7 @@ class NeighbourIndex:
             return cls(distinct.withColumn("cell", F.lit(0)), k, space, None)
 
         drawn = sample_rows(candidates, "id", max(wanted * _SAMPLE_ROWS_PER_REGION, 4096), among=size)
-        sample = _distinct_rows(as_matrix(drawn.select("point").toArrow()["point"]))
+        sample, _ = _distinct_rows(as_matrix(drawn.select("point").toArrow()["point"]))
         aligned = space.aligned_with(sample)
         regions = Regions.fit(aligned.project(sample), 4 * len(sample) // (3 * wanted))
 
@@ -167,10 +167,8 @@ class NeighbourIndex:
         names, k, space = returned.names, self.k, self.space
 
         def match(block: pa.Table, cell: pa.Table) -> pa.Table:
-            if slack:
-                # What a relaxed search skips depends on the order of the rows, which a shuffle leaves open.
-                block, cell = block.sort_by([(name, "ascending") for name in names[: len(keys)]]), cell.sort_by("id")
-            found = _match_block(block, cell, k, space, slack)
+            # What a relaxed search skips depends on the candidates' order, which a shuffle leaves open.
+            found = _match_block(block, cell.sort_by("id") if slack else cell, k, space, slack)
             answered = block.select(names).append_column("neighbours", found)
             return answered if keep_unmatched else answered.filter(np.diff(found.offsets) > 0)
 
@@ -189,13 +187,19 @@ def _projected(space: Space, point: pa.Array) -> np.ndarray:
     return space.project(as_matrix(point, space.width))
 
 
-def _distinct_rows(points: np.ndarray) -> np.ndarray:
-    return points[np.unique(np.nan_to_num(points, nan=np.inf), axis=0, return_index=True)[1]]
+def _distinct_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different rows, compared bit by bit so that gaps match, and each row's position among them."""
+    as_bytes = np.ascontiguousarray(rows).view(f"V{rows.itemsize * rows.shape[1]}").ravel()
+    _, first, positions = np.unique(as_bytes, return_index=True, return_inverse=True)
+    return rows[first], positions
 
 
 def _match_block(block: pa.Table, candidates: pa.Table, k: int, space: Space, slack: float) -> pa.ListArray:
-    requests, points = as_matrix(block["point"], space.width), as_matrix(candidates["point"], space.width)
-    pools, radius, ids = block["pool"].to_numpy(), block["radius"].to_numpy(), candidates["id"].to_numpy()
+    """Each request's neighbours in one cell. Copies of a request are answered by a single search."""
+    asked = np.column_stack([block["pool"], block["radius"], as_matrix(block["point"], space.width)])
+    distinct, positions = _distinct_rows(asked)
+    pools, radius, requests = distinct[:, 0].astype(int), distinct[:, 1], distinct[:, 2:]
+    ids, points = candidates["id"].to_numpy(), as_matrix(candidates["point"], space.width)
     offers = as_matrix(candidates["offers"]) if "offers" in candidates.column_names else points
     found = [NO_MATCHES]
     if len(points):
@@ -210,4 +214,5 @@ def _match_block(block: pa.Table, candidates: pa.Table, k: int, space: Space, sl
         "value": offers[candidate, pools[request]],
         "n_shared": (np.isfinite(requests)[request] & np.isfinite(points)[candidate]).sum(axis=1, dtype=np.int32),
     }
-    return as_lists(request, pa.StructArray.from_arrays(list(fields.values()), list(fields)), len(requests))
+    neighbours = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+    return as_lists(request, neighbours, len(requests)).take(positions)

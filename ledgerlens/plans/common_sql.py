@@ -71,7 +71,8 @@ def density(cells: str, by: str, cut: int) -> str:
 def with_fences(cells: str, by: str) -> str:
     return f"""(
         SELECT *, q1 - 1.5 * (q3 - q1) AS fence_low, q3 + 1.5 * (q3 - q1) AS fence_high
-        FROM {cells} JOIN (SELECT {by}, {_SUMMARY_FIGURES} FROM {cells} GROUP BY {by}) USING ({by}) WHERE x IS NOT NULL)"""
+        FROM {cells} JOIN (SELECT {by}, {_SUMMARY_FIGURES} FROM {cells} GROUP BY {by}) USING ({by})
+        WHERE x IS NOT NULL)"""
 
 
 BOX_FIGURES = """

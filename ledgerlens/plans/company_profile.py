@@ -113,8 +113,8 @@ def approx_distinct_companies(spark: SparkSession, source: str) -> DataFrame:
     filings = clean_filings(read_filings(spark, source, "nit", "anio_corte", "ciiu")).withColumn("all", F.lit("all"))
     memberships = to_long_text(filings, ["all", "anio_corte", "ciiu"], keep=["nit"]).dropna()
     # A theta sketch depends on the set of ids alone. It is exact up to 2^14 ids, and errs by about 0.8% beyond.
-    companies = F.theta_sketch_estimate(F.theta_sketch_agg("nit", 14))
-    return memberships.groupBy("variable", "category").agg(F.count("*").alias("n_filings"), companies.alias("n_companies"))
+    companies = F.theta_sketch_estimate(F.theta_sketch_agg("nit", 14)).alias("n_companies")
+    return memberships.groupBy("variable", "category").agg(F.count("*").alias("n_filings"), companies)
 
 
 def _value_counts(filings: DataFrame) -> DataFrame:

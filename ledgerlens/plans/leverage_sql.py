@@ -1,7 +1,16 @@
 """What the exact queries of `leverage` and `leverage_profile` return, in DuckDB's SQL."""
 
 from ledgerlens.functions.finance import RATIOS
-from ledgerlens.plans.common_sql import density, each, finite, histogram, long_form, lower_triangle, robustly_scaled, summary
+from ledgerlens.plans.common_sql import (
+    density,
+    each,
+    finite,
+    histogram,
+    long_form,
+    lower_triangle,
+    robustly_scaled,
+    summary,
+)
 from ledgerlens.plans.filings_sql import CLEAN
 
 _FEATURES = [f"{ratio}_lm" for ratio in RATIOS]

@@ -25,8 +25,8 @@ from ledgerlens.operators.encoding import BinaryEncoder, LabelEncoder, OneHotEnc
 from ledgerlens.operators.fences import trim_upper_fence
 from ledgerlens.operators.imputation import impute_median
 from ledgerlens.operators.joins import attach
+from ledgerlens.operators.key_figures import key_figures
 from ledgerlens.operators.scaling import Scaler
-from ledgerlens.operators.summaries import column_mode, moment_columns
 from ledgerlens.sources.csv_files import read_csv, write_csv
 from ledgerlens.sources.files import write_json
 from ledgerlens.sources.schemas import PASSENGER_RECORDS
@@ -110,7 +110,9 @@ def passenger_encoding_job(spark: SparkSession, source: str, output: str | None
     folder = output_folder(spark, output, "passenger_encoding")
     passengers = read_passengers(spark, source, *PASSENGER_RECORDS.columns)
     trimmed = trim_upper_fence(passengers, "fare")
-    encoded, n_rows, n_kept = run_together(spark, lambda: EncodedPassengers.of(trimmed), passengers.count, trimmed.count)
+    encoded, n_rows, n_kept = run_together(
+        spark, lambda: EncodedPassengers.of(trimmed), passengers.count, trimmed.count
+    )
     write_csv(encoded.export(), f"{folder}/passengers_encoded.csv")
     write_json(spark, f"{folder}/report.json", {"input_rows": n_rows, "removed_rows": n_rows - n_kept})
     log.info("Removed %d of %d passengers; the encoded table is in %s", n_rows - n_kept, n_rows, folder)
@@ -126,7 +128,7 @@ def passenger_report_job(spark: SparkSession, source: str, output: str | None =
     fares = to_long(passengers, ["fare"], ["passenger_id"])
     bins = auto_bins(_ages_and_fares(trimmed), _SERIES)
     tables = {
-        "figures": lambda: _key_figures(passengers, fences),
+        "figures": lambda: key_figures(passengers, "age", "fare", fences),
         "fare_box": lambda: _fare_box(fares, fences),
         "fare_outliers": lambda: _fare_outliers(fares, fences),
         "histograms": lambda: auto_histogram(_ages_and_fares(trimmed), _SERIES, bins),
@@ -186,30 +188,6 @@ def _ages_and_fares(passengers: DataFrame) -> DataFrame:
     return to_long(passengers, ["age", "fare"])
 
 
-def _key_figures(passengers: DataFrame, fences: DataFrame) -> DataFrame:
-    per_variable = (
-        attach(_ages_and_fares(passengers), fences.drop("n"), _SERIES, "left")
-        .groupBy("variable", "q1", "median", "q3", "fence_high")
-        .agg(*moment_columns(), F.expr("count_if(value IS NULL OR value > fence_high) AS n_removed"))
-    )
-
-    def of(variable: str, figure: str):
-        return F.expr(f"max(if(variable = '{variable}', {figure}, NULL))")
-
-    figures = per_variable.agg(
-        F.coalesce(of("fare", "n + n_missing"), F.lit(0)).alias("n_rows"),
-        of("age", "mean").alias("age_mean"),
-        of("age", "median").alias("age_median"),
-        F.lit(None).alias("fare_mode"),
-        of("fare", "std").alias("fare_std"),
-        of("fare", "variance").alias("fare_var"),
-        *(of("fare", quartile).alias(f"fare_{quartile}") for quartile in ("q1", "median", "q3")),
-        of("fare", "fence_high").alias("fare_fence"),
-        F.coalesce(of("fare", "n_removed"), F.lit(0)).alias("n_removed"),
-    )
-    return figures.withColumn("fare_mode", column_mode(passengers, "fare").scalar())
-
-
 def _fare_box(fares: DataFrame, fences: DataFrame) -> DataFrame:
     """One row, also when there is no fare."""
     box = box_summary(fares, _SERIES, fences).drop("variable")

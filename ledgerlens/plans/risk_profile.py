@@ -1,6 +1,7 @@
 """The profile of both labelled risk tables, overall and by class. Nothing here is imputed first."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,14 +20,16 @@ PANEL_HISTOGRAMS = ("liquidez", "dias_efectivo", "cfo", "hhi_fuentes", "gp_ratio
 PANEL_BOXES = ("liquidez", "dias_efectivo", "gp_ratio", "endeudamiento")
 CASE_BINS, PANEL_BINS = 20, 12
 
+Measure = Callable[[DataFrame], DataFrame]
+
 
 def risk_profile_job(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Publish the whole profile and the audit of the panel's imputation. Returns the summary statistics."""
     cases, panel = read_cases(spark, source), read_panel(spark, source)
     tables = {
-        "summary": lambda: _of_both(lambda: _summary(cases), lambda: _summary(panel), spark),
-        "shapes": lambda: _of_both(lambda: table_shape(cases), lambda: table_shape(panel), spark),
-        "missing_cells": lambda: _of_both(lambda: null_counts(cases), lambda: null_counts(panel), spark),
+        "summary": lambda: _of_both(cases, panel, _summary),
+        "shapes": lambda: _of_both(cases, panel, table_shape),
+        "missing_cells": lambda: _of_both(cases, panel, null_counts),
         "row_counts": lambda: _row_counts(cases, panel),
         "class_histograms": lambda: _class_histograms(cases, panel),
         "class_boxes": lambda: _class_boxes(panel),
@@ -62,8 +65,10 @@ def risk_label_correlations(spark: SparkSession, source: str) -> DataFrame:
     return _label_correlations(read_panel(spark, source))
 
 
-def _of_both(of_cases: Callable[[], DataFrame], of_panel: Callable[[], DataFrame], spark: SparkSession) -> DataFrame:
-    return stack_named(dict(zip((RISK_CASES.name, UNIT_YEARS.name), run_together(spark, of_cases, of_panel))), "dataset")
+def _of_both(cases: DataFrame, panel: DataFrame, measure: Measure, of_panel: Measure | None = None) -> DataFrame:
+    """Measure both tables, the panel in its own way if one is given, and stack the results by `dataset`."""
+    results = run_together(cases.sparkSession, partial(measure, cases), partial(of_panel or measure, panel))
+    return stack_named(dict(zip((RISK_CASES.name, UNIT_YEARS.name), results)), "dataset")
 
 
 def _summary(rows: DataFrame) -> DataFrame:
@@ -72,17 +77,19 @@ def _summary(rows: DataFrame) -> DataFrame:
 
 def _row_counts(cases: DataFrame, panel: DataFrame) -> DataFrame:
     return _of_both(
-        lambda: value_counts(cases, ["label"]),
-        lambda: value_counts(panel, ["label", "anio"], in_value_order=["anio"]),
-        cases.sparkSession,
+        cases,
+        panel,
+        lambda rows: value_counts(rows, ["label"]),
+        lambda rows: value_counts(rows, ["label", "anio"], in_value_order=["anio"]),
     )
 
 
 def _class_histograms(cases: DataFrame, panel: DataFrame) -> DataFrame:
     return _of_both(
-        lambda: class_histogram(cases.filter(is_binary("label")), CASE_MEASURES, "label", CASE_BINS),
-        lambda: class_histogram(panel.filter(is_binary("label")), PANEL_HISTOGRAMS, "label", PANEL_BINS),
-        cases.sparkSession,
+        cases.filter(is_binary("label")),
+        panel.filter(is_binary("label")),
+        lambda rows: class_histogram(rows, CASE_MEASURES, "label", CASE_BINS),
+        lambda rows: class_histogram(rows, PANEL_HISTOGRAMS, "label", PANEL_BINS),
     )
 
 

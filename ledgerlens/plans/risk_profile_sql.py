@@ -1,6 +1,14 @@
 """What the queries of `risk_profile` return, in DuckDB's SQL."""
 
-from ledgerlens.plans.common_sql import BOX_FIGURES, correlations, histogram, long_form, lower_triangle, summary, with_fences
+from ledgerlens.plans.common_sql import (
+    BOX_FIGURES,
+    correlations,
+    histogram,
+    long_form,
+    lower_triangle,
+    summary,
+    with_fences,
+)
 from ledgerlens.plans.risk_profile import PANEL_BOXES, PANEL_HISTOGRAMS
 from ledgerlens.sources.schemas import CASE_MEASURES, MEASURES
 

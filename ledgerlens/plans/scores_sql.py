@@ -17,8 +17,9 @@ _HEADLINE = "roc_auc, pr_auc, brier, log_loss, f1"
 
 
 def confusion(positive: str) -> str:
-    return f"""count(*) FILTER (y_true = 0 AND NOT {positive}) AS tn, count(*) FILTER (y_true = 0 AND {positive}) AS fp,
-               count(*) FILTER (y_true = 1 AND NOT {positive}) AS fn, count(*) FILTER (y_true = 1 AND {positive}) AS tp"""
+    return f"""
+        count(*) FILTER (y_true = 0 AND NOT {positive}) AS tn, count(*) FILTER (y_true = 0 AND {positive}) AS fp,
+        count(*) FILTER (y_true = 1 AND NOT {positive}) AS fn, count(*) FILTER (y_true = 1 AND {positive}) AS tp"""
 
 
 def _measured(scores: str, by: str, positive: str = "prob >= 0.5") -> str:
@@ -97,7 +98,8 @@ PAIRED_BASELINE_COMPARISON = f"""
 WITH {_LATEST},
 pairs AS (
     SELECT modelo, b.y_true, latest.prob AS model_prob, b.prob AS baseline_prob,
-           (model_prob >= 0.5) = (b.y_true = 1) AS model_right, (baseline_prob >= 0.5) = (b.y_true = 1) AS baseline_right
+           (model_prob >= 0.5) = (b.y_true = 1) AS model_right,
+           (baseline_prob >= 0.5) = (b.y_true = 1) AS baseline_right
     FROM latest JOIN (FROM baseline_scores WHERE {USABLE}) b USING (row_id)),
 decisions AS (
     SELECT modelo, count(*) FILTER (model_right AND NOT baseline_right) AS n_only_model_right,

@@ -1,6 +1,7 @@
 """Headered UTF-8 CSV in the RFC 4180 dialect: commas, and quotes doubled inside quoted fields."""
 
 import csv
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,11 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerlens.errors import InputError
-from ledgerlens.functions.names import column, unique_names
+from ledgerlens.functions.names import column, quoted_all, unique_names
 from ledgerlens.functions.text import missing_to_null, type_name, type_rank
 from ledgerlens.operators.columns import gaps_to_null, map_columns, to_long_text, union_reports
 from ledgerlens.operators.ordering import number_rows
-from ledgerlens.sources.files import literal_path
+from ledgerlens.sources.files import decoded_path, literal_path
 
 # Spark's defaults escape with backslashes and trim text on writing.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -29,31 +30,30 @@ def read_csv(
     types: Mapping[str, str] | None = None,
     row_number: str | None = None,
     renamed: Mapping[str, str] | None = None,
-    multi_line: bool = True,
 ) -> DataFrame:
     """Read a CSV file, or a folder of them whose columns may differ in order and presence.
 
     Header names are first translated by `renamed`. Columns named in `types` get that type, with null for a
     cell that does not fit; the others get the narrowest type that holds all their values. If the files have
-    no column `row_number`, it is added with the rows' position in file order. Turn `multi_line` off to let
-    Spark split huge files that have no line breaks inside fields.
+    no column `row_number`, it is added with the rows' position in file order.
     """
-    types = dict(types or {})
-    layouts = _files_by_header(spark, path)
-    if not layouts:
+    batches = [
+        _read_text(spark, files, multi_line).withColumnsRenamed(dict(renamed or {}))
+        for (_, multi_line), files in _files_by_layout(spark, path).items()
+    ]
+    if not batches:
         raise InputError(f"Found no CSV file with a header in {path}")
-    batches = [_read_text(spark, header, files, multi_line) for header, files in layouts.items()]
-    batches = [batch.withColumnsRenamed(dict(renamed or {})) for batch in batches]
     names = list(dict.fromkeys(name for batch in batches for name in batch.columns))
     if row_number and row_number not in names:
         place = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id()) AS _place"
         placed = union_reports(batch.selectExpr("*", place) for batch in batches)
-        text = number_rows(placed, ["_place"], row_number).select(*map(column, [row_number, *names]))
+        text = number_rows(placed, ["_place"], row_number).select(*quoted_all([row_number, *names]))
     else:
         text = union_reports(batches)
     text = map_columns(text, names, missing_to_null)
-    types |= infer_types(text, [name for name in names if name not in types])
-    return gaps_to_null(text.withColumns({name: _typed(name, types[name]) for name in names}))
+    known = dict(types or {})
+    known |= infer_types(text, [name for name in names if name not in known])
+    return gaps_to_null(text.withColumns({name: _typed(name, known[name]) for name in names}))
 
 
 def infer_types(text: DataFrame, names: Sequence[str]) -> dict[str, str]:
@@ -71,27 +71,33 @@ def _typed(name: str, data_type: str) -> Column:
     return column(name).try_cast(data_type)
 
 
-def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """Group the files by their first line, because one Spark scan binds all its files by position."""
-    first_blocks = spark.read.text(path, lineSep="\n").filter("_metadata.file_block_start = 0")
-    headers = (
-        first_blocks.selectExpr("_metadata.file_path", "value", "monotonically_increasing_id() AS position")
-        .groupBy("file_path")
-        .agg(F.min_by("value", "position").alias("header"))
-        .selectExpr("header", "url_decode(replace(file_path, '+', '%2B')) AS file")
+def _files_by_layout(spark: SparkSession, path: str) -> dict[tuple[int, bool], list[str]]:
+    """Group the files by their header's hash, and by whether a quoted field in them spans lines.
+
+    One scan binds all its files by position, and it can split a large file only if no record spans lines.
+    """
+    lines = spark.read.text(path, lineSep="\n").selectExpr(
+        "_metadata.file_path",
+        "if(_metadata.file_block_start = 0, monotonically_increasing_id(), NULL) AS position",
+        "value",
+    )
+    files = lines.groupBy("file_path").agg(
+        F.expr("min_by(xxhash64(value), position) AS header"),
+        F.expr("""bool_or((octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1) AS multi_line"""),
     )
-    layouts: dict[str, list[str]] = {}
+    layouts = defaultdict(list)
     # This list is as long as the file listing that Spark itself has just made.
-    for header, file in sorted(headers.collect(), key=lambda row: row.file):
-        layouts.setdefault(header, []).append(file)
+    for file, header, multi_line in sorted(files.withColumn("file_path", decoded_path("file_path")).collect()):
+        layouts[header, multi_line].append(literal_path(file))
     return layouts
 
 
-def _read_text(spark: SparkSession, header: str, files: Sequence[str], multi_line: bool) -> DataFrame:
+def _read_text(spark: SparkSession, files: list[str], multi_line: bool) -> DataFrame:
     """Read files that share a header, with every column as text."""
+    header = spark.read.text(files[0], lineSep="\n").first().value
     names = unique_names(next(csv.reader([header])))
     reader = spark.read.schema(StructType([StructField(name, StringType()) for name in names]))
     if not header.endswith("\r"):
         # Naming the line ending keeps the parser from rewriting carriage returns inside fields.
         reader = reader.option("lineSep", "\n")
-    return reader.options(**_DIALECT, multiLine=multi_line).csv([literal_path(file) for file in files])
+    return reader.options(**_DIALECT, multiLine=multi_line).csv(files)

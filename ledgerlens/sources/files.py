@@ -4,7 +4,8 @@ import json
 import re
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -22,6 +23,11 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def decoded_path(metadata_field: str) -> Column:
+    """A file's path or name as it is spelled; a scan's metadata gives it percent-encoded."""
+    return F.expr(f"url_decode(replace({metadata_field}, '+', '%2B'))")
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that fit a glob pattern."""
     file_system, location = _resolve(spark, pattern)

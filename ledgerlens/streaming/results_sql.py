@@ -32,7 +32,8 @@ FROM {long_form("clean", AMOUNTS, keep="ciiu")} WHERE ciiu IS NOT NULL GROUP BY
 
 DAILY_SCORE_QUALITY = f"""
 WITH scores AS (
-    SELECT modelo, scored_at::DATE AS score_date, if(is_usable, y_true, NULL) AS y_true, if(is_usable, prob, NULL) AS prob
+    SELECT modelo, scored_at::DATE AS score_date,
+           if(is_usable, y_true, NULL) AS y_true, if(is_usable, prob, NULL) AS prob
     FROM (SELECT DISTINCT ON (score_id) *, {USABLE} AS is_usable FROM model_scores))
 SELECT modelo, score_date, count(prob) AS n, count(*) - count(prob) AS n_unusable, {confusion("prob >= 0.5")}, {LOSSES}
 FROM scores GROUP BY modelo, score_date"""

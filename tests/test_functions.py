@@ -83,7 +83,8 @@ def test_features_without_their_inputs_are_skipped(spark, absent, skipped):
 
 
 def test_names_that_differ_in_case_are_numbered():
-    assert unique_names(["port_M", "port_m", "port_m_2", "age"], ["Age"]) == ["port_M", "port_m_2", "port_m_2_2", "age_2"]
+    names = unique_names(["port_M", "port_m", "port_m_2", "age"], taken=["Age"])
+    assert names == ["port_M", "port_m_2", "port_m_2_2", "age_2"]
 
 
 @settings(max_examples=10, deadline=None, database=None)

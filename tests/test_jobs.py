@@ -75,6 +75,20 @@ def test_a_profile_replaces_the_tables_of_an_earlier_run(spark, empty_tables, aw
         assert_same_rows(pq.read_table(tmp_path / name), run_sql(statement, awkward_tables))
 
 
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (leverage.leverage_ratio_summary, leverage_sql.LEVERAGE_RATIO_SUMMARY),
+        (leverage.leverage_filter_audit, leverage_sql.LEVERAGE_FILTER_AUDIT),
+        (company_profile.filings_correlations, company_profile_sql.FILINGS_CORRELATIONS),
+        (passengers.passenger_fare_box, passengers_sql.PASSENGER_FARE_BOX),
+    ],
+    ids=["summary", "audit", "correlations", "box"],
+)
+def test_reports_keep_their_rows_when_a_table_is_empty(spark, empty_tables, query, statement):
+    assert_same_rows(query(spark, empty_tables), run_sql(statement, empty_tables))
+
+
 def test_the_leverage_job_goes_from_a_registry_export_to_csv(spark, small_tables, tmp_path):
     raw = pd.read_parquet(f"{small_tables}/company_filings.parquet").sort_values("filing_id")
     raw[list(reversed(FILING_HEADERS))].rename(columns=FILING_HEADERS).to_csv(tmp_path / "export.csv", index=False)
@@ -159,16 +173,18 @@ def test_leverage_profiles_are_settled_and_explain_half_the_spread(spark, medium
 
 def test_estimated_fences_and_scales_hold_their_rank_error(spark, medium_tables, tmp_path):
     found = frame_of(leverage.approx_leverage_scaling(spark, medium_tables, str(tmp_path)), "ratio").set_index("ratio")
-    ratios, clean = (run_sql(s, medium_tables).to_pandas() for s in (leverage_sql.LEVERAGE_RATIOS, filings_sql.FILINGS_CLEAN))
+    ratios = run_sql(leverage_sql.LEVERAGE_RATIOS, medium_tables).to_pandas()
+    clean = run_sql(filings_sql.FILINGS_CLEAN, medium_tables).to_pandas()
     ratios = ratios.merge(clean).query("total_activos > 0")[found.index]
     reach = 5 * (found.p99 - found.p01)
     kept = ratios[((ratios >= found.p01 - reach) & (ratios <= found.p99 + reach)).all(axis=1)]
     assert set(found.n_kept) == {len(kept)} == {len(pd.read_parquet(tmp_path / "leverage_features"))}
     compressed = np.sign(kept) * np.log1p(kept.abs())
     for ratio in RATIOS:
-        for values, probs in ((ratios, {"p01": 0.01, "p99": 0.99}), (compressed, {"q1": 0.25, "median": 0.5, "q3": 0.75})):
-            for name, p in probs.items():
-                assert_rank_within(values[ratio], found.at[ratio, name], p, 0.0005)
+        for name, p in {"p01": 0.01, "p99": 0.99}.items():
+            assert_rank_within(ratios[ratio], found.at[ratio, name], p, 0.0005)
+        for name, p in {"q1": 0.25, "median": 0.5, "q3": 0.75}.items():
+            assert_rank_within(compressed[ratio], found.at[ratio, name], p, 0.0005)
 
 
 def test_estimated_amounts_and_companies_hold_their_errors(spark, medium_tables):

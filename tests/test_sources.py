@@ -15,9 +15,17 @@ from ledgerlens.workspace import local_table
 from tests.support import assert_same_rows, rows_of, run_sql
 
 
-def test_any_text_survives_a_csv_file(spark, tmp_path):
+@pytest.fixture
+def small_blocks(spark):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 10_000)
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.mark.parametrize("line_breaks", [["\n", "\r\n"], []], ids=["records span lines", "one line each"])
+def test_any_text_survives_a_csv_file(spark, small_blocks, tmp_path, line_breaks):
     random = np.random.default_rng(14)
-    pieces = ['"', '""', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "a", "ñ", "語", "\ufeff", "\u2028", "'"]
+    pieces = ['"', '""', ",", "\\", *line_breaks, "\r", " ", "\t", "#", "a", "ñ", "語", "\ufeff", "\u2028", "'"]
     texts = ["".join(random.choice(pieces, random.integers(1, 6))) for _ in range(4000)] + [*MISSING_TOKENS, None]
     rows = [(text, number, random.normal() * 10.0 ** (number % 40), text) for number, text in enumerate(texts)]
     table = local_table(spark, rows, "first string, id int, x double, last string")
@@ -31,7 +39,7 @@ def test_files_are_bound_by_name_typed_and_numbered_in_order(spark, tmp_path):
     (tmp_path / "a [1]+50%.csv").write_bytes('\ufeffAño,x.y,name\r\n2021,1,"a, ""b"""\r\nNA,2.5,007\r\n'.encode())
     (tmp_path / "b.csv").write_text("name,Año,extra\nN/A,2023,\n", encoding="utf-8")
     table = read_csv(spark, str(tmp_path), row_number="row")
-    assert table.dtypes == [("row", "bigint"), ("Año", "bigint"), ("x.y", "double"), ("name", "string"), ("extra", "double")]
+    assert table.schema.simpleString() == "struct<row:bigint,Año:bigint,x.y:double,name:string,extra:double>"
     assert rows_of(table) == [(1, 2021, 1.0, 'a, "b"', None), (2, None, 2.5, "007", None), (3, 2023, None, None, None)]
 
 
@@ -40,14 +48,10 @@ def test_an_absent_table_is_named(spark, tmp_path):
         read_table(spark, str(tmp_path), UNIT_YEARS)
 
 
-def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path):
-    lines = ["" if number % 11 == 0 else f"line {number}" for number in range(1, 400)]
+def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, small_blocks, tmp_path):
+    lines = ["" if number % 11 == 0 else f"line {number}" for number in range(1, 5000)]
     (tmp_path / "long one.csv").write_text("\n".join(lines))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", 500)
-    try:
-        found = rows_of(read_folder_lines(spark, str(tmp_path)))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    found = rows_of(read_folder_lines(spark, str(tmp_path)))
     assert found == [("long one.csv", number, text) for number, text in enumerate(lines, 1)]
 
 
