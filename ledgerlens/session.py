@@ -1,4 +1,4 @@
-"""A Spark session with the settings that suit these jobs."""
+"""A Spark session with the settings that suit these jobs. They affect speed only; any session will do."""
 
 from collections.abc import Mapping
 
@@ -9,17 +9,29 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Recording a Python call site for every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job runs hundreds of small plans. Keep their generated classes, and compile them without the
+    # per-session class loader, which looks every name up remotely.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+# On one machine the tasks are small and many, so reusing memory matters more than short pauses.
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn400m -XX:ReservedCodeCacheSize=400m",
+    "spark.buffer.pageSize": "4m",
+    "spark.python.unix.domain.socket.enabled": "true",
 }
 
 
 def build_session(cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session: on this machine's `cores` if given, else wherever spark-submit points."""
-    builder = SparkSession.builder.appName("ledgerlens")
+    builder = SparkSession.builder.appName("ledgerlens").config(map=SETTINGS)
     if cores:
-        builder = builder.master(f"local[{cores}]").config("spark.sql.shuffle.partitions", cores)
-    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+        builder = builder.master(f"local[{cores}]").config(map=LOCAL_SETTINGS)
+        builder = builder.config("spark.sql.shuffle.partitions", cores)
+    return builder.config(map=dict(settings or {})).getOrCreate()
