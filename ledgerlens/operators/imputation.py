@@ -1,13 +1,13 @@
 """Filling gaps with medians or from the nearest rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.names import quoted, quoted_all
-from ledgerlens.functions.numeric import double, doubles, finite
+from ledgerlens.functions.numeric import count_true, double, doubles, finite
 from ledgerlens.operators.columns import to_long
 from ledgerlens.operators.neighbours import NEIGHBOURS, NeighbourIndex, as_point
 from ledgerlens.operators.quantiles import MEDIAN, column_quantiles
@@ -18,20 +18,19 @@ from ledgerlens.sources.tables import write_table
 from ledgerlens.workspace import run_together
 
 
-def fill_gaps(df: DataFrame, fills: Mapping[str, Column]) -> DataFrame:
-    """Replace each named column's missing cells by its expression, and count them per row in `n_filled`."""
-    present = " + ".join(f"if(abs({name}) < double('inf'), 1, 0)" for name in quoted_all(fills))
-    return (
-        df.withColumn("n_filled", F.expr(present))
-        .withColumns({name: F.coalesce(finite(name), fill) for name, fill in fills.items()})
-        .withColumn("n_filled", F.expr(f"{present} - n_filled"))
-    )
-
-
 def impute_median(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Fill gaps with the column's exact median. A column without any value stays null."""
-    medians = column_quantiles(df, names, MEDIAN)
-    return fill_gaps(df, {name: double(row.median) for name, row in medians.items()})
+    """Fill gaps with the column's exact median, and count them per row in `n_filled`.
+
+    A column without any value stays null.
+    """
+    medians = {name: row.median for name, row in column_quantiles(df, names, MEDIAN).items()}
+    filled = (F.isnull(finite(name)) for name, median in medians.items() if median is not None)
+    return df.withColumns(
+        {
+            **{name: F.coalesce(finite(name), double(median)) for name, median in medians.items()},
+            "n_filled": count_true(*filled),
+        }
+    )
 
 
 @dataclass(frozen=True)
@@ -97,11 +96,14 @@ class KnnImputer:
 
     def transform(self, df: DataFrame, keys: Sequence[str]) -> DataFrame:
         """`df` with its gaps filled and counted in `n_filled`. The `keys` must identify a row."""
-        per_row = self._search(df, keys).groupBy(*quoted_all(keys)).agg(
-            F.map_from_entries(F.collect_list(F.struct("pool", self._filled_value()))).alias("_fills")
+        gaps = self._search(df, keys).select(*quoted_all(keys), "pool", self._filled_value())
+        fills = ", ".join(f"max(if(pool = {pool}, filled_value, NULL))" for pool in range(len(self.names)))
+        per_row = gaps.groupBy(*quoted_all(keys)).agg(
+            F.expr(f"array({fills}) AS _fills"), F.expr("int(count(filled_value)) AS _filled")
         )
-        fills = {name: F.expr(f"_fills[{pool}]") for pool, name in enumerate(self.names)}
-        return fill_gaps(df.join(per_row, list(keys), "left"), fills).select(*quoted_all(df.columns), "n_filled")
+        filled = {name: F.coalesce(finite(name), F.expr(f"_fills[{pool}]")) for pool, name in enumerate(self.names)}
+        joined = df.join(per_row, list(keys), "left").withColumns(filled)
+        return joined.selectExpr(*quoted_all(df.columns), "coalesce(_filled, 0) AS n_filled")
 
     def _search(self, df: DataFrame, keys: Sequence[str], slack: float = 0.0) -> DataFrame:
         points = df.select(*quoted_all(keys), as_point(self.names).alias("point"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.names import quoted, quoted_all
 from ledgerlens.operators.joins import attach
-from ledgerlens.workspace import pin
+from ledgerlens.workspace import few_partitions, pin
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 MEDIAN = {"median": 0.5}
@@ -58,8 +58,7 @@ def approx_quantiles(
     # Merging the partitions' sketches adds error of its own, so they are built twice as fine as asked.
     estimates = F.percentile_approx("value", list(probs.values()), round(2 / rank_error))
     groups = quoted_all(by)
-    # One task merges all of a group's sketches, so their number follows the cluster instead of the data.
-    present = values.filter(_IS_PRESENT).coalesce(2 * values.sparkSession.sparkContext.defaultParallelism)
+    present = few_partitions(values.filter(_IS_PRESENT))
     sketched = present.groupBy(*groups).agg(F.count("*").alias("n"), estimates.alias("_estimates"))
     return sketched.selectExpr(
         *groups, "n", *(f"_estimates[{position}] AS {quoted(name)}" for position, name in enumerate(probs))

@@ -19,7 +19,7 @@ from ledgerlens.operators.summaries import (
 from ledgerlens.plans.filings import NUMERIC_FIELDS, clean_filings, read_filings, staged_filings
 from ledgerlens.sources.schemas import AMOUNTS, FILING_HEADERS
 from ledgerlens.sources.tables import publish_all
-from ledgerlens.workspace import checkpoint, output_folder, run_together
+from ledgerlens.workspace import checkpoint, few_partitions, output_folder, run_together
 
 CATEGORIES = ("anio_corte", "macrosector", "ciiu")
 DESCRIPTORS = tuple(name for name in FILING_HEADERS if name not in AMOUNTS)
@@ -111,7 +111,7 @@ def approx_amount_quantiles(spark: SparkSession, source: str) -> DataFrame:
 def approx_distinct_companies(spark: SparkSession, source: str) -> DataFrame:
     """Estimates of how many different companies filed: overall, per year and per industry."""
     filings = clean_filings(read_filings(spark, source, "nit", "anio_corte", "ciiu")).withColumn("all", F.lit("all"))
-    memberships = to_long_text(filings, ["all", "anio_corte", "ciiu"], keep=["nit"]).dropna()
+    memberships = few_partitions(to_long_text(filings, ["all", "anio_corte", "ciiu"], keep=["nit"]).dropna())
     # A theta sketch depends on the set of ids alone. It is exact up to 2^14 ids, and errs by about 0.8% beyond.
     companies = F.theta_sketch_estimate(F.theta_sketch_agg("nit", 14)).alias("n_companies")
     return memberships.groupBy("variable", "category").agg(F.count("*").alias("n_filings"), companies)

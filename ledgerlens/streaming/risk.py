@@ -1,5 +1,9 @@
 """Jobs that score unit-years, and watch the quality of delivered scores, as they arrive."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -55,7 +59,8 @@ def stream_score_monitor(
         *(F.when(is_usable(), F.col(name)).alias(name) for name in ("y_true", "prob")),
     )
     day = ["modelo", "score_date"]
-    daily = scores.dropDuplicates(["score_id"]).groupBy(*day).agg(
+    once_each = scores.mapInArrow(_thin_out_copies, scores.schema).dropDuplicates(["score_id"])
+    daily = once_each.groupBy(*day).agg(
         F.count("*").alias("n_scores"),
         F.count("prob").alias("n"),
         F.count_if(F.isnull("prob")).alias("n_unusable"),
@@ -68,3 +73,9 @@ def stream_score_monitor(
     writer = with_progress(daily, folder, "daily_quality").outputMode("update").foreachBatch(table.upsert)
     catch_up_with_large_state(spark, writer)
     return table.read().drop("n_scores")
+
+
+def _thin_out_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A stream's deduplication has no step before its shuffle, so a flood of copies would hit one task."""
+    for batch in batches:
+        yield batch.take(np.unique(batch["score_id"], return_index=True)[1])

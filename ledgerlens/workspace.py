@@ -79,6 +79,14 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan if 2 * scan.rdd.getNumPartitions() >= cores else scan.hint("rebalance")
 
 
+def few_partitions(df: DataFrame) -> DataFrame:
+    """Before a sketch aggregate, let the partitions' number follow the cluster instead of the data.
+
+    One task merges all the partial sketches of a group, and every partition contributes one.
+    """
+    return df.coalesce(2 * df.sparkSession.sparkContext.defaultParallelism)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps at once, so that one's short stages fill the gaps left by another's."""
     with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
