@@ -100,6 +100,7 @@ _QUERIES = (
     scores.score_metrics_by_unit,
     scores.score_roc_curves,
     scores.score_threshold_sweep,
+    scores.score_stored_decisions,
     scores.score_class_histograms,
     scores.approx_ranking_metrics,
     scores.score_leaderboard,

@@ -1,9 +1,13 @@
 """Passing array columns between Arrow and NumPy inside tasks."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def as_matrix(arrays: pa.Array | pa.ChunkedArray, width: int = 0) -> np.ndarray:
     """A column of equally long arrays as a matrix. `width` shapes the result when there are no rows."""

@@ -23,6 +23,7 @@ def split_fields(line: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
+    """A field without its outer quotes, and with doubled inner quotes made single."""
     inner = F.substring(field, 2, F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 

@@ -57,10 +57,12 @@ def apply_threshold(prob: Column | str, threshold: float = DECISION_THRESHOLD) -
 
 
 def is_probability(value: Column | str) -> Column:
+    """Whether the value lies in [0, 1], which NaN does not."""
     return column(value).between(0.0, 1.0)
 
 
 def is_binary(value: Column | str) -> Column:
+    """Whether the value is 0 or 1."""
     return column(value).isin(0, 1)
 
 

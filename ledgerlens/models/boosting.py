@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.arrays import as_matrix
+from ledgerlens.functions.arrays import Batches, as_matrix
 from ledgerlens.models.passes import Passes
 from ledgerlens.models.training import Subset, TrainingRows
 from ledgerlens.operators.rows import SEED, sample_rows
@@ -119,7 +119,7 @@ class Boosting:
             histograms = passes.sum(partial(layout.histograms, recent, growing)).reshape(layout.histogram_shape)
             for model, own_histograms, own_gains in zip(models, histograms, gains):
                 for tree, level in growing.items():
-                    for node in range(2**level - 1, 2 ** (level + 1) - 1):
+                    for node in range(2**self.depth)[_nodes_at(level)]:
                         self._split(model, tree, node, own_histograms[:, node], own_gains)
         return [
             BoostingModel(prior, Trees(model.feature, edges[model.feature, model.threshold], model.leaf_value), gain)
@@ -161,7 +161,8 @@ class _Blocks:
     def histogram_shape(self) -> tuple[int, ...]:
         return len(self.subsets), 3, 2**self.depth - 1, self.width, _BINS
 
-    def pack(self, edges: np.ndarray, priors: list[float], batches: Iterator[pa.RecordBatch]):
+    def pack(self, edges: np.ndarray, priors: list[float], batches: Batches) -> Batches:
+        """Bin the points, and start every model's margins at its prior."""
         for batch in batches:
             block = np.empty(len(batch), self._record)
             for name in ("id", "part", "label"):
@@ -171,16 +172,19 @@ class _Blocks:
                 block["bins"][:, feature] = np.searchsorted(edges[feature], values)
             yield pa.record_batch({"block": [block.tobytes()]})
 
-    def advance(self, finished: list[Trees], batches: Iterator[pa.RecordBatch]):
+    def advance(self, finished: list[Trees], batches: Batches) -> Batches:
+        """Add each model's newly finished trees to its stored margins."""
         for block in map(np.copy, self._unpack(batches)):
             bins = np.ascontiguousarray(block["bins"])
             block["margins"] += np.column_stack([trees.total(bins) for trees in finished])
             yield pa.record_batch({"block": [block.tobytes()]})
 
-    def histograms(
-        self, recent: list[tuple[Trees, Trees]], growing: dict[int, int], batches: Iterator[pa.RecordBatch]
-    ) -> np.ndarray:
-        """Rows, gradient and curvature per model, open node, feature and bin. `growing` gives trees' levels."""
+    def histograms(self, recent: list[tuple[Trees, Trees]], growing: dict[int, int], batches: Batches) -> np.ndarray:
+        """Rows, gradient and curvature per model, open node, feature and bin.
+
+        `recent` has each model's finished trees that the stored margins lack, and its unfinished ones.
+        `growing` maps the numbers of the unfinished trees to their open level.
+        """
         sums = np.zeros(self.histogram_shape)
         for block in self._unpack(batches):
             for model, (parts, (finished, unfinished)) in enumerate(zip(self.subsets, recent)):
@@ -191,12 +195,11 @@ class _Blocks:
                 for position, (tree, level) in enumerate(growing.items()):
                     drawn = np.flatnonzero(self._is_drawn(ids, tree))
                     own_bins = bins.take(drawn, axis=0)
-                    cells = unfinished.descend(position, own_bins, level) * _BINS + np.ascontiguousarray(own_bins.T)
-                    amounts = [None, gradient[drawn], curvature[drawn]][: 3 if level == self.depth - 1 else 2]
-                    nodes = sums[model, :, 2**level - 1 : 2 ** (level + 1) - 1]
-                    for kind, amount in enumerate(amounts):
-                        for feature, cell in enumerate(cells):
-                            nodes[kind, :, feature] += np.bincount(cell, amount, _BINS << level).reshape(-1, _BINS)
+                    amounts = {_ROWS: None, _GRADIENT: gradient[drawn]}
+                    if level == self.depth - 1:
+                        amounts[_CURVATURE] = curvature[drawn]
+                    places = unfinished.descend(position, own_bins, level)
+                    _accumulate(sums[model, :, _nodes_at(level)], places, own_bins, amounts)
         return sums
 
     @property
@@ -204,7 +207,7 @@ class _Blocks:
         margins, bins = ("margins", "f8", (len(self.subsets),)), ("bins", "u1", (self.width,))
         return np.dtype([("id", "u8"), margins, ("part", "i4"), ("label", "u1"), bins], align=True)
 
-    def _unpack(self, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    def _unpack(self, batches: Batches) -> Iterator[np.ndarray]:
         return (np.frombuffer(block.as_buffer(), self._record) for batch in batches for block in batch["block"])
 
     def _is_drawn(self, ids: np.ndarray, tree: int) -> np.ndarray:
@@ -214,6 +217,20 @@ class _Blocks:
         return ((mixed ^ (mixed >> 32)) * third) >> 40 < int(self.subsample * 2**24)
 
 
+def _nodes_at(level: int) -> slice:
+    return slice(2**level - 1, 2 ** (level + 1) - 1)
+
+
+def _accumulate(
+    histograms: np.ndarray, places: np.ndarray, bins: np.ndarray, amounts: dict[int, np.ndarray | None]
+) -> None:
+    """Add the rows' amounts to one level's histograms, indexed by kind of amount, node, feature and bin."""
+    nodes = histograms.shape[1]
+    for feature, cells in enumerate(places * _BINS + np.ascontiguousarray(bins.T)):
+        for kind, amount in amounts.items():
+            histograms[kind, :, feature] += np.bincount(cells, amount, nodes * _BINS).reshape(nodes, _BINS)
+
+
 def _explained(sums: np.ndarray) -> np.ndarray:
     """The part of the residuals' sum of squares that their mean accounts for."""
     return sums[_GRADIENT] ** 2 / np.maximum(sums[_ROWS], 1)

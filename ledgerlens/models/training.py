@@ -40,6 +40,7 @@ def with_points(df: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def sigmoid(margin: Column) -> Column:
+    """The probability that log-odds stand for."""
     return 1 / (1 + F.exp(-margin))
 
 
@@ -85,6 +86,7 @@ class TrainingRows:
 
 
 def require_classes(sizes: dict[int, int], least: int) -> None:
+    """Fail unless both classes have at least `least` rows."""
     for label in (0, 1):
         if sizes.get(label, 0) < least:
             raise NotEnoughDataError(

@@ -41,6 +41,7 @@ def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
 
 
 def select_numeric(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
+    """The table with only its `numeric_columns`."""
     return select_columns(df, numeric_columns(df, exclude))
 
 

@@ -53,6 +53,7 @@ class Fences:
 
 
 def quartile_fences(df: DataFrame, names: Sequence[str], factor: float = 1.5) -> Fences:
+    """Tukey's fences, `factor` interquartile ranges beyond the quartiles."""
     return Fences.fit(df, names, (0.25, 0.75), factor)
 
 

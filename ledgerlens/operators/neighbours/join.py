@@ -29,6 +29,7 @@ CELL_ROWS = (35_000, 250_000)
 BLOCK_ROWS = (2_000, 100_000)
 MOST_REGIONS = 16_384
 _SAMPLE_ROWS_PER_REGION = 32
+_LEAST_SAMPLE_ROWS = 4096
 
 _FOUND = "neighbours array<struct<distance: double, id: bigint, value: double, n_shared: int>>"
 
@@ -47,12 +48,34 @@ class _CellMap:
     regions: Regions
     first_cell: np.ndarray
 
-    def home(self, point: pa.Array, spread: pa.Array) -> pa.Array:
+    @classmethod
+    def divide(
+        cls, candidates: DataFrame, space: Space, sample: np.ndarray, wanted: int
+    ) -> tuple["_CellMap", DataFrame]:
+        """Cut the sample into about `wanted` regions. Returns the map, and the candidates with their `cell`."""
+        sample, _ = _distinct_rows(sample)
+        space = space.aligned_with(sample)
+        regions = Regions.fit(space.project(sample), 4 * len(sample) // (3 * wanted))
+
+        @F.arrow_udf("int")
+        def region_of(point: pa.Array) -> pa.Array:
+            return pa.array(regions.locate(_projected(space, point)))
+
+        placed = checkpoint(candidates.withColumn("region", region_of("point")))
+        cells_in_region = -(-_rows_per(placed, "region", regions.count) // (2 * CELL_ROWS[1]))
+        first_cell = np.r_[0, cells_in_region.cumsum()]
+        first, count = (integers(values)[F.col("region")] for values in (first_cell, cells_in_region))
+        in_cells = placed.withColumn("cell", first + F.pmod(F.xxhash64("id"), count).cast("int")).drop("region")
+        return cls(space, regions, first_cell), in_cells
+
+    def home(self, point: pa.Array, request_hash: pa.Array) -> pa.Array:
+        """One of the cells of the region that each request falls in."""
         region = self.regions.locate(_projected(self.space, point), guess_gaps=True)
         first, after = self.first_cell[region], self.first_cell[region + 1]
-        return pa.array(first + spread.to_numpy() % np.maximum(after - first, 1), pa.int32())
+        return pa.array(first + request_hash.to_numpy() % np.maximum(after - first, 1), pa.int32())
 
     def in_reach(self, point: pa.Array, radius: pa.Array) -> pa.Array:
+        """For each request, all cells that may hold a candidate within its radius."""
         projected = _projected(self.space, point)
         requests, cells = [NO_MATCHES.request], [np.empty(0, np.int32)]
         for region, rows in self.regions.within_reach(projected, Reach.of(projected).budget(radius.to_numpy())):
@@ -92,24 +115,9 @@ class NeighbourIndex:
         if wanted == 1:
             return cls(distinct.withColumn("cell", F.lit(0)), k, space, None)
 
-        drawn = sample_rows(candidates, "id", max(wanted * _SAMPLE_ROWS_PER_REGION, 4096), among=size)
-        sample, _ = _distinct_rows(as_matrix(drawn.select("point").toArrow()["point"]))
-        aligned = space.aligned_with(sample)
-        regions = Regions.fit(aligned.project(sample), 4 * len(sample) // (3 * wanted))
-
-        @F.arrow_udf("int")
-        def region_of(point: pa.Array) -> pa.Array:
-            return pa.array(regions.locate(_projected(aligned, point)))
-
-        placed = checkpoint(distinct.withColumn("region", region_of("point")))
-        shards = np.zeros(regions.count + 1, dtype=np.int64)
-        for number, rows in placed.groupBy("region").count().collect():
-            shards[number + 1] = -(-rows // (2 * CELL_ROWS[1]))
-        first_cell = shards.cumsum()
-        region = F.col("region")
-        cell = integers(first_cell)[region] + F.pmod(F.xxhash64("id"), integers(np.maximum(shards[1:], 1))[region])
-        in_cells = placed.withColumn("cell", cell.cast("int")).drop("region")
-        return cls(in_cells, k, space, _CellMap(aligned, regions, first_cell))
+        sample = sample_rows(candidates, "id", max(wanted * _SAMPLE_ROWS_PER_REGION, _LEAST_SAMPLE_ROWS), among=size)
+        cells, in_cells = _CellMap.divide(distinct, space, as_matrix(sample.select("point").toArrow()["point"]), wanted)
+        return cls(in_cells, k, space, cells)
 
     def search(self, requests: DataFrame, slack: float = 0.0) -> DataFrame:
         """Replace each request's `point` by its `neighbours` in its `pool`: nearest first, ties by id.
@@ -147,9 +155,7 @@ class NeighbourIndex:
         keep_unmatched: bool = True,
     ) -> DataFrame:
         """Bring each block of a cell's requests together with a copy of that cell."""
-        demand = np.zeros(self.cells.first_cell[-1] + 1 if self.cells else 1, dtype=np.int64)
-        for number, rows in requests.groupBy("cell").count().collect():
-            demand[number] = rows
+        demand = _rows_per(requests, "cell", self.cells.first_cell[-1] + 1 if self.cells else 1)
         total = int(demand.sum())
         shares = demand / max(total, 1) * partitions_for(requests.sparkSession, total, *BLOCK_ROWS)
         blocks = np.maximum(np.rint(shares), demand > 0).astype(np.int64)
@@ -183,6 +189,14 @@ def _without_surplus_copies(candidates: DataFrame, k: int) -> DataFrame:
     return candidates.withColumn("_copy", F.row_number().over(copies)).filter(F.col("_copy") <= k).drop("_copy")
 
 
+def _rows_per(df: DataFrame, number: str, count: int) -> np.ndarray:
+    """How many rows have each value from 0 to `count` - 1 in the column `number`."""
+    sizes = np.zeros(count, dtype=np.int64)
+    for value, rows in df.groupBy(number).count().collect():
+        sizes[value] = rows
+    return sizes
+
+
 def _projected(space: Space, point: pa.Array) -> np.ndarray:
     return space.project(as_matrix(point, space.width))
 

@@ -80,6 +80,8 @@ class Cut:
 
 @dataclass(frozen=True)
 class Regions:
+    """A tree of cuts whose leaves are the regions, numbered from 0 to `count` - 1."""
+
     root: Cut | int
     count: int
 

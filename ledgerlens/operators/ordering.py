@@ -106,8 +106,6 @@ class Ordered:
         return rows.join(F.broadcast(crossings), same_place, "left").drop("_of_range", "_group")
 
 
-def number_rows(
-    df: DataFrame, order: Sequence[Column | str], into: str, by: Sequence[str] = ()
-) -> DataFrame:
+def number_rows(df: DataFrame, order: Sequence[Column | str], into: str, by: Sequence[str] = ()) -> DataFrame:
     """Number the rows from 1 in `order`, over the whole table or within each group."""
     return Ordered.of(df, order, by).with_row_numbers(into).result()

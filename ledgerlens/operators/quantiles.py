@@ -29,7 +29,7 @@ def quantiles(values: DataFrame, by: Sequence[str], probs: Mapping[str, float])
     """Exact quantiles of the finite numbers in `value`, interpolated linearly at rank (n - 1) * p.
 
     Returns one row per group that has values: the `by` columns, `n`, and a column for each of `probs`.
-    The input is read at least twice.
+    The input is read at least twice. For columns without groups, use `column_quantiles`.
     """
     groups = quoted_all(by)
     holds_a_rank = " OR ".join(_holds(end, p) for p in probs.values() for end in ("floor", "ceil"))
@@ -51,9 +51,7 @@ def quantiles(values: DataFrame, by: Sequence[str], probs: Mapping[str, float])
     )
 
 
-def approx_quantiles(
-    values: DataFrame, by: Sequence[str], probs: Mapping[str, float], rank_error: float
-) -> DataFrame:
+def approx_quantiles(values: DataFrame, by: Sequence[str], probs: Mapping[str, float], rank_error: float) -> DataFrame:
     """Like `quantiles` in a single pass: each estimate is a value whose rank is within `rank_error` * n."""
     # Merging the partitions' sketches adds error of its own, so they are built twice as fine as asked.
     estimates = F.percentile_approx("value", list(probs.values()), round(2 / rank_error))

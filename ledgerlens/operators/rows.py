@@ -73,21 +73,22 @@ def sample_rows(df: DataFrame, key: str, n: int = 2000, seed: int = SEED, among:
     return df.orderBy(lot, column(key)).limit(n)
 
 
-def _ordering(by: str, key: str, ascending: bool) -> list[Column]:
+def _ordering(by: str, key: Column | str, ascending: bool) -> list[Column]:
     return [column(by).asc_nulls_last() if ascending else column(by).desc_nulls_last(), column(key)]
 
 
-def sort_rows(df: DataFrame, by: str, key: str, ascending: bool = True) -> DataFrame:
+def sort_rows(df: DataFrame, by: str, key: Column | str, ascending: bool = True) -> DataFrame:
     """Sort by one column, missing values last and ties by ascending `key`."""
     return df.orderBy(*_ordering(by, key, ascending))
 
 
-def top_k(df: DataFrame, by: str, key: str, k: int = 10) -> DataFrame:
+def top_k(df: DataFrame, by: str, key: Column | str, k: int = 10) -> DataFrame:
     """The k rows with the greatest value, ties by ascending `key`."""
     return sort_rows(df, by, key, ascending=False).limit(k)
 
 
-def best_row(df: DataFrame, by: str, key: str) -> DataFrame:
+def best_row(df: DataFrame, by: str, key: Column | str) -> DataFrame:
+    """The row with the greatest value, the first by `key` on ties."""
     return top_k(df, by, key, 1)
 
 

@@ -97,6 +97,7 @@ def describe(df: DataFrame, names: Sequence[str]) -> DataFrame:
     quartiles = quantiles(to_long(df, names), ["variable"], QUARTILES).drop("n")
     return (
         moments(df, names)
+        # The broadcast has one row per column.
         .join(F.broadcast(quartiles), "variable", "left")
         .select("variable", "n", "n_missing", "mean", "std", "min_value", *QUARTILES, "max_value")
     )
@@ -130,7 +131,7 @@ def _frequencies(df: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def _for_every_variable(per_variable: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Give a row of nulls to the variables that an aggregation saw no cell of."""
+    """Give a row of nulls to the variables that an aggregation saw no cell of. It has one row per column."""
     variables = per_variable.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(list(names))).alias("variable")
     )

@@ -1,6 +1,6 @@
 """How the logistic model would have done in each year, had it been trained on all the years before."""
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.arrays import as_matrix
+from ledgerlens.functions.arrays import Batches, as_matrix
 from ledgerlens.functions.finance import risk_feature_columns
 from ledgerlens.models.logistic import Logistic
 from ledgerlens.models.training import TrainingRows, sigmoid
@@ -37,7 +37,7 @@ def yearly_backtest(spark: SparkSession, source: str) -> DataFrame:
     models = dict(zip(pasts, Logistic().fit(training, list(pasts.values()), [scalers[year] for year in pasts])))
     n_train = {year: sum(training.class_sizes(past).values()) for year, past in pasts.items()}
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score(batches: Batches) -> Batches:
         for batch in batches:
             for year, model in models.items():
                 own = batch.filter(batch["part"].to_numpy() == year)
@@ -51,7 +51,7 @@ def yearly_backtest(spark: SparkSession, source: str) -> DataFrame:
     return measured.selectExpr("anio", "n_train", "n AS n_test", "roc_auc", "brier", "log_loss")
 
 
-def _scalers_by_year(training: TrainingRows, years: list[int]) -> dict[int, partial]:
+def _scalers_by_year(training: TrainingRows, years: list[int]) -> dict[int, Callable[[np.ndarray], np.ndarray]]:
     """For each year, the robust scaling that the rows of all earlier years give."""
     cells = (
         training.rows.withColumn("year", F.explode(F.lit(years).cast("array<int>")))

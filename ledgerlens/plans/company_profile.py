@@ -32,12 +32,12 @@ PERCENTILES = (1, 25, 50, 75, 99)
 
 def company_profile_job(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Clean the filings once and publish their whole profile. Returns the summary of amounts and years."""
-    cleaned = clean_filings(read_filings(spark, source, *FILING_HEADERS))
-    filings = checkpoint(cleaned.select("macrosector", "ciiu", *NUMERIC_FIELDS))
+    raw = read_filings(spark, source, *FILING_HEADERS)
+    filings = checkpoint(clean_filings(spread(raw.select("macrosector", "ciiu", *NUMERIC_FIELDS))))
     tables = {
         "summary": lambda: describe(filings, NUMERIC_FIELDS),
         "value_counts": lambda: _value_counts(filings),
-        "distinct_counts": lambda: distinct_counts(cleaned, DESCRIPTORS),
+        "distinct_counts": lambda: distinct_counts(clean_filings(raw), DESCRIPTORS),
         "log_histograms": lambda: log_histogram(filings, AMOUNTS),
         "sector_debt_boxes": lambda: _sector_boxes(filings),
         "correlations": lambda: correlation_matrix(filings, AMOUNTS, lower=True),

@@ -20,8 +20,8 @@ _CLEANERS = {"nit": clean_identifier, **dict.fromkeys(AMOUNTS, clean_money), "an
 
 
 def read_filings(spark: SparkSession, source: str, *columns: str) -> DataFrame:
-    """The named columns of the filings, still as text and spread out for parsing."""
-    return spread(read_table(spark, source, COMPANY_FILINGS, columns).select(*columns))
+    """The named columns of the filings, still as text."""
+    return read_table(spark, source, COMPANY_FILINGS, columns).select(*columns)
 
 
 def clean_filings(raw: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def clean_filings(raw: DataFrame) -> DataFrame:
 
 def staged_filings(spark: SparkSession, source: str, *columns: str) -> DataFrame:
     """The named columns, cleaned once for a query that passes over them several times."""
-    return checkpoint(clean_filings(read_filings(spark, source, *columns)))
+    return checkpoint(clean_filings(spread(read_filings(spark, source, *columns))))
 
 
 def checked_filings(raw: DataFrame) -> DataFrame:

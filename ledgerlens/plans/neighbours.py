@@ -16,6 +16,7 @@ SIMILARITY_SLACK = 0.8
 
 
 def audit_imputation(panel: DataFrame) -> DataFrame:
+    """Impute the panel from its own rows, and compare it before and after."""
     return imputation_audit(panel, _imputer(panel).transform(panel, ["row_id"]), MEASURES)
 
 

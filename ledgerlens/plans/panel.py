@@ -103,6 +103,7 @@ def read_panel(spark: SparkSession, source: str) -> DataFrame:
 
 
 def read_cases(spark: SparkSession, source: str) -> DataFrame:
+    """The simple risk table with whichever measures it has, except the unused share."""
     return drop_columns(read_table(spark, source, RISK_CASES, ["case_id", "label"]), [UNUSED_SHARE], strict=False)
 
 
@@ -120,6 +121,7 @@ def prepare_cases(cases: DataFrame) -> DataFrame:
 
 
 def split_summary(rows: DataFrame) -> DataFrame:
+    """Each split's years, size and rate of stress."""
     return prevalence(rows, "label", ["split"], F.min("anio").alias("first_year"), F.max("anio").alias("last_year"))
 
 

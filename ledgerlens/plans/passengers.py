@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.names import column
-from ledgerlens.operators.columns import drop_columns, gaps_to_null, numeric_columns, to_long
+from ledgerlens.operators.columns import drop_columns, gaps_to_null, log_features, numeric_columns, to_long
 from ledgerlens.operators.correlation import correlation_matrix
 from ledgerlens.operators.distributions import (
     auto_bins,
@@ -31,7 +31,7 @@ from ledgerlens.sources.csv_files import read_csv, write_csv
 from ledgerlens.sources.files import write_json
 from ledgerlens.sources.schemas import PASSENGER_RECORDS
 from ledgerlens.sources.tables import publish_all, read_table, write_table
-from ledgerlens.workspace import output_folder, run_together
+from ledgerlens.workspace import output_folder, run_together, spread
 
 log = logging.getLogger(__name__)
 
@@ -64,12 +64,9 @@ class EncodedPassengers:
             lambda: BinaryEncoder.fit(trimmed, "pclass", order="passenger_id"),
             lambda: OneHotEncoder.fit(trimmed, "embarked", prefix="port"),
         )
-        numbers = {
-            "sex_encoded": F.col("sex_encoded").cast("int"),
-            "fare_scaled": fares.scaled("fare"),
-            "fare_log": F.log1p("fare"),
-        }
-        return cls(sexes.transform(rows, "sex_encoded").withColumns(numbers), classes, ports)
+        numbers = {"sex_encoded": F.col("sex_encoded").cast("int"), "fare_scaled": fares.scaled("fare")}
+        encoded = sexes.transform(rows, "sex_encoded").withColumns(numbers)
+        return cls(log_features(encoded, ["fare"], into="{}_log"), classes, ports)
 
     def export(self) -> DataFrame:
         """A column per class bit and per port, without `NOT_EXPORTED`. Other input columns pass through."""
@@ -94,14 +91,17 @@ class EncodedPassengers:
         """The full matrix of all numeric columns, class bits and port flags, before any column is dropped."""
         rows = self.classes.transform(self.rows)
         numbers = {name: column(name) for name in numeric_columns(rows)}
-        return correlation_matrix(rows, numbers | self.ports.indicators())
+        narrow = spread(rows.select(*numbers.values(), self.ports.name))
+        return correlation_matrix(narrow, numbers | self.ports.indicators())
 
 
 def read_passengers(spark: SparkSession, source: str, *needed: str) -> DataFrame:
+    """All columns of the list, with null for every kind of gap."""
     return gaps_to_null(read_table(spark, source, PASSENGER_RECORDS, needed))
 
 
 def trimmed_passengers(spark: SparkSession, source: str, *needed: str) -> DataFrame:
+    """The passengers whose fare is present and within the upper fence."""
     return trim_upper_fence(read_passengers(spark, source, "fare", *needed), "fare")
 
 

@@ -68,6 +68,10 @@ WITH {_SCORES}
 SELECT modelo, split, threshold_pct, {confusion("prob >= threshold_pct / 100")}, {_RATES}
 FROM (SELECT *, unnest(range(101))::INT AS threshold_pct FROM scores) GROUP BY modelo, split, threshold_pct"""
 
+SCORE_STORED_DECISIONS = f"""
+SELECT modelo, split, {confusion("pred = 1")}, {_RATES}
+FROM model_scores WHERE y_true IN (0, 1) AND pred IN (0, 1) GROUP BY modelo, split"""
+
 SCORE_CLASS_HISTOGRAMS = f"""
 WITH {_SCORES}, probs AS (SELECT modelo, y_true, prob AS x FROM scores WHERE split = 'test')
 SELECT * EXCLUDE (n_bins) FROM ({histogram("probs", "modelo, y_true", 8)})"""

@@ -4,7 +4,6 @@ Every batch has a folder of its own, which a replay overwrites with the same con
 folders whose write has finished.
 """
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -12,10 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgerlens.operators.rows import latest_per_key
-from ledgerlens.sources.files import matching
+from ledgerlens.sources.files import literal_path, matching, write_json
 from ledgerlens.sources.tables import write_table
 from ledgerlens.workspace import local_table
 
+# Spark's own `_SUCCESS` marker would do, but a cluster may have turned it off.
+_FINISHED = "_finished.json"
+
 
 @dataclass(frozen=True)
 class AppendTable:
@@ -27,10 +29,11 @@ class AppendTable:
 
     def append(self, rows: DataFrame, batch: int) -> None:
         write_table(rows, f"{self.path}/batch={batch}")
+        write_json(self.spark, f"{self.path}/batch={batch}/{_FINISHED}", {"batch": batch})
 
     def batches(self) -> list[int]:
-        finished = matching(self.spark, f"{self.path}/batch=*/_SUCCESS")
-        return sorted(int(re.search(r"batch=(\d+)/_SUCCESS$", marker)[1]) for marker in finished)
+        finished = matching(self.spark, f"{literal_path(self.path)}/batch=*/{_FINISHED}")
+        return sorted(int(marker.split("/")[-2].removeprefix("batch=")) for marker in finished)
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         folders = [f"{self.path}/batch={batch}" for batch in (self.batches() if batches is None else batches)]

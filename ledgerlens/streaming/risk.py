@@ -1,13 +1,11 @@
 """Jobs that score unit-years, and watch the quality of delivered scores, as they arrive."""
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerlens.functions.arrays import Batches
 from ledgerlens.functions.numeric import apply_threshold
 from ledgerlens.operators.metrics import confusion_columns, is_usable, row_log_loss, squared_error
 from ledgerlens.plans.classifiers import RiskScorer
@@ -75,7 +73,7 @@ def stream_score_monitor(
     return table.read().drop("n_scores")
 
 
-def _thin_out_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _thin_out_copies(batches: Batches) -> Batches:
     """A stream's deduplication has no step before its shuffle, so a flood of copies would hit one task."""
     for batch in batches:
         yield batch.take(np.unique(batch["score_id"], return_index=True)[1])
