@@ -48,7 +48,7 @@ def sigmoid(margin: Column) -> Column:
 class TrainingRows:
     """Labelled points, divided into numbered parts such as folds or years.
 
-    `rows` has `id`, `part`, `label` and `point`, in a layout that depends on the ids alone, so that seeded
+    `rows` has `id`, `part`, `label` and `point`, partitioned and sorted by id, so that seeded
     learners give the same model whatever the order or division of the input.
     """
 

@@ -15,6 +15,8 @@ from ledgerlens.operators.joins import attach
 from ledgerlens.operators.ordering import number_rows
 from ledgerlens.operators.rows import drop_missing
 from ledgerlens.operators.summaries import distinct_values
+from ledgerlens.sources.files import SavedAsJson
+from ledgerlens.sources.tables import write_table
 
 ONE_HOT_COLUMNS = 5000
 
@@ -37,7 +39,7 @@ class LabelEncoder:
         return cls(codes.columns[0], codes)
 
     def save(self, path: str) -> None:
-        self.codes.write.mode("overwrite").parquet(path)
+        write_table(self.codes, path)
 
     def transform(self, df: DataFrame, into: str) -> DataFrame:
         """Add each row's code; null for missing and unknown values."""
@@ -67,7 +69,7 @@ class BinaryEncoder:
         return cls(codes.columns[0], codes, codes.count().bit_length())
 
     def save(self, path: str) -> None:
-        self.codes.write.mode("overwrite").parquet(path)
+        write_table(self.codes, path)
 
     def with_codes(self, df: DataFrame, into: str) -> DataFrame:
         """Add each row's code as a number."""
@@ -86,13 +88,12 @@ class BinaryEncoder:
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Replace the column, in place, by its bit columns."""
-        return replace_column(self.with_codes(df, "_own_code"), self.name, self.bits("_own_code")).drop(
-            "_own_code"
-        )
+        coded = self.with_codes(df, "_own_code")
+        return replace_column(coded, self.name, self.bits("_own_code")).drop("_own_code")
 
 
 @dataclass(frozen=True)
-class OneHotEncoder:
+class OneHotEncoder(SavedAsJson):
     """One indicator per sorted value, none dropped. Missing and unknown values are false in all."""
 
     name: str
@@ -125,7 +126,8 @@ class OneHotEncoder:
     def transform(self, df: DataFrame) -> DataFrame:
         """Replace the column by its indicators. Labels that differ only in case get a numeric suffix."""
         indicators = self.indicators()
-        return replace_column(df, self.name, dict(zip(unique_names(indicators, df.columns), indicators.values())))
+        names = unique_names(indicators, taken=df.columns)
+        return replace_column(df, self.name, dict(zip(names, indicators.values())))
 
 
 def replace_column(df: DataFrame, name: str, columns: dict[str, Column]) -> DataFrame:

@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame
 from ledgerlens.functions.names import column
 from ledgerlens.functions.numeric import double
 from ledgerlens.operators.quantiles import column_quantiles
+from ledgerlens.sources.files import SavedAsJson
 
 
 @dataclass(frozen=True)
-class Fences:
+class Fences(SavedAsJson):
     """For each column, two quantiles; the fences lie `factor` times their distance beyond them."""
 
     quantiles: dict[str, Sequence[float | None]]

@@ -15,10 +15,11 @@ from ledgerlens.functions.names import column
 from ledgerlens.functions.numeric import double, doubles, finite
 from ledgerlens.operators.quantiles import QUARTILES, column_quantiles
 from ledgerlens.operators.summaries import column_moments
+from ledgerlens.sources.files import SavedAsJson
 
 
 @dataclass(frozen=True)
-class Scaler:
+class Scaler(SavedAsJson):
     """Maps x to (x - centre) / scale. A zero scale counts as 1; a column fitted without values gives null."""
 
     centres: dict[str, float | None]

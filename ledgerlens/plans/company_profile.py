@@ -19,7 +19,7 @@ from ledgerlens.operators.summaries import (
 from ledgerlens.plans.filings import NUMERIC_FIELDS, clean_filings, read_filings, staged_filings
 from ledgerlens.sources.schemas import AMOUNTS, FILING_HEADERS
 from ledgerlens.sources.tables import publish_all
-from ledgerlens.workspace import checkpoint, few_partitions, output_folder, run_together
+from ledgerlens.workspace import checkpoint, few_partitions, output_folder, run_together, spread
 
 CATEGORIES = ("anio_corte", "macrosector", "ciiu")
 DESCRIPTORS = tuple(name for name in FILING_HEADERS if name not in AMOUNTS)

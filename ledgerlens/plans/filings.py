@@ -1,7 +1,5 @@
 """Cleaning, validating, ordering and encoding the companies' yearly financial statements."""
 
-from dataclasses import asdict
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +8,6 @@ from ledgerlens.operators.encoding import BinaryEncoder, OneHotEncoder
 from ledgerlens.operators.ordering import number_rows
 from ledgerlens.operators.rows import filter_derived, top_k_per_group
 from ledgerlens.sources.csv_files import write_csv
-from ledgerlens.sources.files import write_json
 from ledgerlens.sources.schemas import AMOUNTS, COMPANY_FILINGS, FILING_HEADERS
 from ledgerlens.sources.tables import read_table, write_table
 from ledgerlens.workspace import checkpoint, output_folder, run_together, spread
@@ -95,7 +92,7 @@ def sector_one_hot(spark: SparkSession, source: str, output: str | None = None)
     folder = output_folder(spark, output, "sector_one_hot")
     filings = read_table(spark, source, COMPANY_FILINGS, ["filing_id", "macrosector"])
     encoder = OneHotEncoder.fit(filings, "macrosector", prefix="sector")
-    write_json(spark, f"{folder}/vocabulary.json", asdict(encoder))
+    encoder.save(spark, f"{folder}/vocabulary.json")
     write_table(encoder.transform(spread(filings)), f"{folder}/encoded_filings")
     hot_column = F.concat(F.lit(f"{encoder.prefix}_"), "macrosector")
     return filings.select("filing_id", encoder.flag_text().alias("sector_flags"), hot_column.alias("hot_column"))

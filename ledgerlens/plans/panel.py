@@ -5,7 +5,7 @@ rows count throughout, and labels never influence a feature.
 """
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +18,6 @@ from ledgerlens.operators.columns import drop_columns, gaps_to_null, select_colu
 from ledgerlens.operators.imputation import KnnImputer
 from ledgerlens.operators.scaling import Scaler
 from ledgerlens.operators.splits import class_sizes, prevalence, stratified_fold, temporal_split, weight_of
-from ledgerlens.sources.files import read_json, write_json
 from ledgerlens.sources.schemas import CASE_MEASURES, MEASURES, RISK_CASES, UNIT_YEARS, UNUSED_SHARE
 from ledgerlens.sources.tables import read_table
 from ledgerlens.workspace import checkpoint, output_folder, partitions_for, run_together
@@ -74,11 +73,11 @@ class RiskPreparation:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "RiskPreparation":
-        return cls(KnnImputer.load(spark, f"{path}/imputer"), Scaler(**read_json(spark, f"{path}/scaler.json")))
+        return cls(KnnImputer.load(spark, f"{path}/imputer"), Scaler.load(spark, f"{path}/scaler.json"))
 
     def save(self, spark: SparkSession, path: str) -> None:
         self.imputer.save(f"{path}/imputer")
-        write_json(spark, f"{path}/scaler.json", asdict(self.scaler))
+        self.scaler.save(spark, f"{path}/scaler.json")
 
     def transform(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Replace the measures by `n_filled` and the finite `FEATURES`. No row influences another."""
@@ -149,8 +148,9 @@ def scalers_fit_on_train(spark: SparkSession, source: str, output: str | None =
     train = panel.filter(IS_TRAIN)
     fits = {"standard": Scaler.standard, "minmax": Scaler.minmax, "robust": Scaler.robust}
     scalers = dict(zip(fits, run_together(spark, *(partial(fit, train, MEASURES) for fit in fits.values()))))
-    path = f"{output_folder(spark, output, 'panel_scalers')}/scalers.json"
-    write_json(spark, path, {kind: asdict(scaler) for kind, scaler in scalers.items()})
+    folder = output_folder(spark, output, "panel_scalers")
+    for kind, scaler in scalers.items():
+        scaler.save(spark, f"{folder}/{kind}_scaler.json")
     cells = to_long(panel, MEASURES, ["row_id"], name="measure")
     scaled = (scaler.scaled_long("measure").alias(f"{kind}_scaled") for kind, scaler in scalers.items())
     return cells.select("row_id", "measure", *scaled)

@@ -2,12 +2,24 @@
 
 import json
 import re
-from typing import Any
+from dataclasses import asdict
+from typing import Any, Self
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
+class SavedAsJson:
+    """Gives a dataclass of plain fitted figures a JSON file to be kept in."""
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        write_json(spark, path, asdict(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        return cls(**read_json(spark, path))
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

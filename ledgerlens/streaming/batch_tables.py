@@ -17,6 +17,7 @@ from ledgerlens.workspace import local_table
 
 # Spark's own `_SUCCESS` marker would do, but a cluster may have turned it off.
 _FINISHED = "_finished.json"
+_DEFINITION = "definition.json"
 
 
 @dataclass(frozen=True)
@@ -57,6 +58,19 @@ class KeyedTable:
     version: Sequence[str]
     merge_every: int = 20
 
+    @classmethod
+    def declare(
+        cls, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], version: Sequence[str]
+    ) -> "KeyedTable":
+        """Record the table's definition in its folder, so that a reader needs only the path."""
+        write_json(spark, f"{path}/{_DEFINITION}", {"schema": schema.jsonValue(), "keys": keys, "version": version})
+        return cls(spark, path, schema, keys, version)
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "KeyedTable":
+        stored = read_json(spark, f"{path}/{_DEFINITION}")
+        return cls(spark, path, StructType.fromJson(stored["schema"]), stored["keys"], stored["version"])
+
     def upsert(self, rows: DataFrame, batch: int) -> None:
         if batch % self.merge_every:
             self._changes.append(self._current(rows), batch)

@@ -38,7 +38,7 @@ def stream_latest_filings(
     folder = output_folder(spark, output, "stream_latest_filings")
     raw = read_stream(spark, source, COMPANY_FILINGS, files_per_batch).select(*STATEMENT_COLUMNS)
     filings = filter_derived(clean_filings(raw), F.isnotnull("nit") & F.isnotnull("anio_corte"))
-    table = KeyedTable(spark, f"{folder}/statements", filings.schema, STATEMENT_KEY, ["filed_at", "filing_id"])
+    table = KeyedTable.declare(spark, f"{folder}/statements", filings.schema, STATEMENT_KEY, ["filed_at", "filing_id"])
     catch_up(with_progress(filings, folder, "statements").foreachBatch(table.upsert))
     return table.read()
 
@@ -76,6 +76,6 @@ def stream_industry_moments(
     cells = to_long(clean_filings(raw.filter("ciiu IS NOT NULL")), AMOUNTS, ["ciiu"])
     # A group's number of filings only grows, so it tells a newer state of the figures from an older one.
     figures = cells.groupBy(*group).agg(*moment_columns(), F.count("*").alias("n_filings"))
-    table = KeyedTable(spark, f"{folder}/moments", figures.schema, group, ["n_filings"])
+    table = KeyedTable.declare(spark, f"{folder}/moments", figures.schema, group, ["n_filings"])
     catch_up(with_progress(figures, folder, "moments").outputMode("update").foreachBatch(table.upsert))
     return table.read().drop("n_filings")

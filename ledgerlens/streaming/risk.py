@@ -67,7 +67,7 @@ def stream_score_monitor(
         F.avg(F.when(F.isnotnull("prob"), row_log_loss())).alias("log_loss"),
     )
     # A day's number of scores only grows, so it tells a newer state of the figures from an older one.
-    table = KeyedTable(spark, f"{folder}/daily_quality", daily.schema, day, ["n_scores"])
+    table = KeyedTable.declare(spark, f"{folder}/daily_quality", daily.schema, day, ["n_scores"])
     writer = with_progress(daily, folder, "daily_quality").outputMode("update").foreachBatch(table.upsert)
     catch_up_with_large_state(spark, writer)
     return table.read().drop("n_scores")

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 SMALL_TABLE_ROWS = 20_000
 SMALL_TABLE_BYTES = 8 << 20
+MERGEABLE_SKETCHES = 8192
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -80,11 +81,11 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def few_partitions(df: DataFrame) -> DataFrame:
-    """Before a sketch aggregate, let the partitions' number follow the cluster instead of the data.
+    """Before a sketch aggregate, keep the number of partitions from growing with the data.
 
     One task merges all the partial sketches of a group, and every partition contributes one.
     """
-    return df.coalesce(2 * df.sparkSession.sparkContext.defaultParallelism)
+    return df.coalesce(max(MERGEABLE_SKETCHES, df.sparkSession.sparkContext.defaultParallelism))
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
