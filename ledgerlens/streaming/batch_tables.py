@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgerlens.operators.rows import latest_per_key
-from ledgerlens.sources.files import literal_path, matching, write_json
+from ledgerlens.sources.files import literal_path, matching, read_json, write_json
 from ledgerlens.sources.tables import write_table
 from ledgerlens.workspace import local_table
 
