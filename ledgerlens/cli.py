@@ -12,12 +12,23 @@ from ledgerlens.errors import InputError
 from ledgerlens.session import build_session
 from ledgerlens.sources.tables import publish
 
+_SETTINGS = {
+    "pick_on": {"choices": ["valid", "test"], "help": "risk jobs: the split that decides the winner"},
+    "leak_free": {"action": "store_true", "help": "risk jobs: impute from the training years only"},
+    "deliveries": {"help": "score_new_deliveries: the folder of delivered files, if not the source"},
+    "files_per_batch": {"type": int, "help": "streams: the most files to take in one micro-batch"},
+}
 
-def run(spark: SparkSession, name: str, source: str, output: str) -> DataFrame:
+
+def run(spark: SparkSession, name: str, source: str, output: str, **settings) -> DataFrame:
     """Run a query, and store what it returns as the table `result` beside whatever else it writes."""
     query = QUERIES[name]
-    writes_more = "output" in inspect.signature(query).parameters
-    result = query(spark, source, output) if writes_more else query(spark, source)
+    parameters = inspect.signature(query).parameters
+    if unknown := settings.keys() - parameters.keys():
+        raise InputError(f"{name} has no setting {', '.join(sorted(unknown))}")
+    if "output" in parameters:
+        settings["output"] = output
+    result = query(spark, source, **settings)
     # A stream's result is a table that it maintains itself, and copying that at every start would be wasteful.
     return result if name.startswith("stream_") else publish(result, f"{output}/result")
 
@@ -31,6 +42,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     runner.add_argument("source", help="the folder that holds the input tables, or a single table")
     runner.add_argument("output", help="the folder to write to")
     runner.add_argument("--cores", type=int, help="run on this machine with so many cores")
+    for name, description in _SETTINGS.items():
+        runner.add_argument(f"--{name.replace('_', '-')}", default=argparse.SUPPRESS, **description)
     options = parser.parse_args(arguments)
 
     if options.command == "list":
@@ -39,7 +52,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("ledgerlens").setLevel(logging.INFO)
+    settings = {name: value for name, value in vars(options).items() if name in _SETTINGS}
     try:
-        run(build_session(options.cores), options.query, options.source, options.output).show()
+        run(build_session(options.cores), options.query, options.source, options.output, **settings).show()
     except InputError as error:
         parser.exit(1, f"ledgerlens: {error}\n")

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.numeric import apply_threshold
 from ledgerlens.models.voting import nearest_labelled, neighbour_vote
 from ledgerlens.operators.imputation import KnnImputer, imputation_audit
-from ledgerlens.operators.splits import temporal_split
-from ledgerlens.plans.panel import FEATURES, IS_TRAIN, prepared_points, read_panel
+from ledgerlens.plans.panel import FEATURES, IS_TRAIN, prepared_points, read_panel, training_years
 from ledgerlens.sources.schemas import MEASURES
 
 # A fill is right only if all five donors are, so imputation can afford less slack than a plain search.
@@ -40,8 +39,7 @@ def knn_impute_audit(spark: SparkSession, source: str) -> DataFrame:
 def knn_impute_train_only(spark: SparkSession, source: str) -> DataFrame:
     """Leak-free fills: only training years donate, and scaled distances keep money from dominating."""
     panel = read_panel(spark, source)
-    train = temporal_split(panel, "anio").filter(IS_TRAIN)
-    return KnnImputer.fit(train, "row_id", MEASURES, scaled=True).fills(panel, ["row_id"])
+    return KnnImputer.fit(training_years(panel), "row_id", MEASURES, scaled=True).fills(panel, ["row_id"])
 
 
 def approx_knn_impute(spark: SparkSession, source: str) -> DataFrame:

@@ -56,15 +56,18 @@ class RiskPreparation:
     scaler: Scaler
 
     @classmethod
-    def fit_transform(cls, panel: DataFrame) -> tuple["RiskPreparation", DataFrame]:
+    def fit_transform(cls, panel: DataFrame, leak_free: bool = False) -> tuple["RiskPreparation", DataFrame]:
         """Fit on the panel and return its prepared rows too, each with its `split`.
 
-        Rows of all years donate to the imputation, while the scaler sees the training years only.
+        The scaler sees the training years only. Rows of all years donate to the imputation, unless it is to
+        be `leak_free`.
         """
         spark = panel.sparkSession
-        imputer, split, size = run_together(
-            spark, lambda: KnnImputer.fit(panel, "row_id", MEASURES), lambda: temporal_split(panel, "anio"), panel.count
-        )
+
+        def fit_imputer() -> KnnImputer:
+            return KnnImputer.fit(training_years(panel) if leak_free else panel, "row_id", MEASURES)
+
+        imputer, split, size = run_together(spark, fit_imputer, lambda: temporal_split(panel, "anio"), panel.count)
         filled = imputer.transform(split.withColumn("label", binary_label("label")), ["row_id"])
         # Scoring costs far more per row than reading, so even a small panel is spread over the cores.
         unscaled = checkpoint(_derive(filled).repartition(partitions_for(spark, size, *_PARTITION_ROWS), "row_id"))
@@ -106,6 +109,11 @@ def read_cases(spark: SparkSession, source: str) -> DataFrame:
     return drop_columns(read_table(spark, source, RISK_CASES, ["case_id", "label"]), [UNUSED_SHARE], strict=False)
 
 
+def training_years(panel: DataFrame) -> DataFrame:
+    """The rows outside the two latest years, labelled or not."""
+    return temporal_split(panel, "anio").filter(IS_TRAIN)
+
+
 def prepared_points(panel: DataFrame) -> tuple[RiskPreparation, DataFrame]:
     """The fitted preparation, and each unit-year's `row_id`, `split`, `label` and features as a `point`."""
     preparation, matrix = RiskPreparation.fit_transform(panel)
@@ -144,8 +152,8 @@ def risk_derived_features(spark: SparkSession, source: str) -> DataFrame:
 
 def scalers_fit_on_train(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Every cell on the standard, min-max and robust scales of the training years. Writes the scalers."""
-    panel = temporal_split(read_panel(spark, source), "anio")
-    train = panel.filter(IS_TRAIN)
+    panel = read_panel(spark, source)
+    train = training_years(panel)
     fits = {"standard": Scaler.standard, "minmax": Scaler.minmax, "robust": Scaler.robust}
     scalers = dict(zip(fits, run_together(spark, *(partial(fit, train, MEASURES) for fit in fits.values()))))
     folder = output_folder(spark, output, "panel_scalers")
@@ -166,7 +174,7 @@ def split_prevalence(spark: SparkSession, source: str, output: str | None = None
 
 def stratified_folds(spark: SparkSession, source: str) -> DataFrame:
     """Each labelled training row's fold, of three unshuffled stratified ones, and its class-balancing weight."""
-    train = temporal_split(read_panel(spark, source), "anio").filter(F.expr(IS_TRAIN) & is_binary("label"))
+    train = training_years(read_panel(spark, source)).filter(is_binary("label"))
     sizes = class_sizes(train, "label", "row_id")
     fold = stratified_fold(train, "label", "row_id", sizes)
     return train.select("row_id", "label", fold.alias("fold"), weight_of("label", sizes).alias("weight"))

@@ -15,8 +15,14 @@ from ledgerlens.operators.columns import gaps_to_null, map_columns, to_long_text
 from ledgerlens.operators.ordering import number_rows
 from ledgerlens.sources.files import decoded_path, literal_path
 
-# Spark's defaults escape with backslashes and trim text on writing.
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Spark's defaults escape with backslashes, trim text on writing, and swallow NUL characters on reading.
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -26,6 +26,7 @@ from ledgerlens.plans import (
     passengers_sql,
     risk_profile,
     risk_profile_sql,
+    scores,
 )
 from ledgerlens.sources.schemas import FILING_HEADERS, PASSENGER_RECORDS
 from tests.support import assert_same_rows, frame_of, read_csv_folder, run_sql, write_parts
@@ -206,6 +207,13 @@ def test_estimated_amounts_and_companies_hold_their_errors(spark, medium_tables)
         assert abs(row.n_companies - ids.nunique()) <= max(2, 0.05 * ids.nunique())
 
 
+def test_scans_read_only_what_they_need(spark, small_tables, capsys):
+    scores.score_class_histograms(spark, small_tables).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "ReadSchema: struct<modelo:string,split:string,y_true:int,prob:double>" in plan
+    assert "EqualTo(split,test)" in plan and "In(y_true, [0,1])" in plan
+
+
 def test_the_command_line_lists_and_runs_queries(spark, small_tables, tmp_path, capsys):
     cli.main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
@@ -214,3 +222,6 @@ def test_the_command_line_lists_and_runs_queries(spark, small_tables, tmp_path,
     with pytest.raises(SystemExit):
         cli.main(["run", "filings_clean", str(tmp_path), str(tmp_path)])
     assert "no table company_filings" in capsys.readouterr().err
+    with pytest.raises(SystemExit):
+        cli.main(["run", "filings_clean", small_tables, str(tmp_path), "--leak-free"])
+    assert "no setting leak_free" in capsys.readouterr().err

@@ -26,6 +26,7 @@ def small_blocks(spark):
 def test_any_text_survives_a_csv_file(spark, small_blocks, tmp_path, line_breaks):
     random = np.random.default_rng(14)
     pieces = ['"', '""', ",", "\\", *line_breaks, "\r", " ", "\t", "#", "a", "ñ", "語", "\ufeff", "\u2028", "'"]
+    pieces = np.array([*pieces, "\0"], dtype=object)
     texts = ["".join(random.choice(pieces, random.integers(1, 6))) for _ in range(4000)] + [*MISSING_TOKENS, None]
     rows = [(text, number, random.normal() * 10.0 ** (number % 40), text) for number, text in enumerate(texts)]
     table = local_table(spark, rows, "first string, id int, x double, last string")
