@@ -12,7 +12,7 @@ from ledgerlens.errors import InputError
 from ledgerlens.functions.names import column, quoted_all, unique_names
 from ledgerlens.functions.text import missing_to_null, type_name, type_rank
 from ledgerlens.operators.columns import gaps_to_null, map_columns, to_long_text, union_reports
-from ledgerlens.operators.ordering import number_rows
+from ledgerlens.sources.file_order import number_in_file_order, with_place
 from ledgerlens.sources.files import decoded_path, literal_path
 
 # Spark's defaults escape with backslashes, trim text on writing, and swallow NUL characters on reading.
@@ -51,9 +51,8 @@ def read_csv(
         raise InputError(f"Found no CSV file with a header in {path}")
     names = list(dict.fromkeys(name for batch in batches for name in batch.columns))
     if row_number and row_number not in names:
-        place = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id()) AS _place"
-        placed = union_reports(batch.selectExpr("*", place) for batch in batches)
-        text = number_rows(placed, ["_place"], row_number).select(*quoted_all([row_number, *names]))
+        placed = union_reports(map(with_place, batches))
+        text = number_in_file_order(placed, row_number).select(*quoted_all([row_number, *names]))
     else:
         text = union_reports(batches)
     text = map_columns(text, names, missing_to_null)

@@ -44,6 +44,12 @@ def test_files_are_bound_by_name_typed_and_numbered_in_order(spark, tmp_path):
     assert rows_of(table) == [(1, 2021, 1.0, 'a, "b"', None), (2, None, 2.5, "007", None), (3, 2023, None, None, None)]
 
 
+def test_rows_are_numbered_through_blocks_and_files(spark, at_any_size, small_blocks, tmp_path):
+    for name, numbers in (("a.csv", range(1, 50)), ("b.csv", range(50, 20_000)), ("c.csv", range(20_000, 20_010))):
+        (tmp_path / name).write_text("\n".join(["written", *map(str, numbers)]))
+    assert rows_of(read_csv(spark, str(tmp_path), row_number="row")) == [(n, n) for n in range(1, 20_010)]
+
+
 def test_an_absent_table_is_named(spark, tmp_path):
     with pytest.raises(InputError, match="no table unit_years"):
         read_table(spark, str(tmp_path), UNIT_YEARS)
