@@ -12,7 +12,7 @@ from ledgerlens.operators.columns import to_long
 from ledgerlens.operators.neighbours import NEIGHBOURS, NeighbourIndex, as_point
 from ledgerlens.operators.quantiles import MEDIAN, column_quantiles
 from ledgerlens.operators.scaling import Scaler
-from ledgerlens.operators.summaries import column_moments
+from ledgerlens.operators.summaries import column_means
 from ledgerlens.sources.files import read_json, write_json
 from ledgerlens.sources.tables import write_table
 from ledgerlens.workspace import run_together
@@ -58,8 +58,8 @@ class KnnImputer:
             points = donors.select(F.expr(f"bigint({quoted(key)}) AS id"), as_point(names).alias("point"))
             return NeighbourIndex.build(points, [spreads.get(name) or 1.0 for name in names], k)
 
-        index, measured = run_together(donors.sparkSession, build_index, lambda: column_moments(donors, names))
-        return cls(list(names), [figures.mean for figures in measured.values()], index)
+        index, means = run_together(donors.sparkSession, build_index, lambda: column_means(donors, names))
+        return cls(list(names), means, index)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "KnnImputer":

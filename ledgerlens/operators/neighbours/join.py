@@ -10,9 +10,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from ledgerlens.functions.arrays import as_lists, as_matrix
 from ledgerlens.functions.names import quoted_all
@@ -30,8 +32,10 @@ BLOCK_ROWS = (2_000, 100_000)
 MOST_REGIONS = 16_384
 _SAMPLE_ROWS_PER_REGION = 32
 _LEAST_SAMPLE_ROWS = 4096
+# A task works through its requests in chunks, whose arrays are small enough for the allocator to reuse.
+_CHUNK_ROWS = 12_000
 
-_FOUND = "neighbours array<struct<distance: double, id: bigint, value: double, n_shared: int>>"
+_NEIGHBOUR = pa.struct({"distance": pa.float64(), "id": pa.int64(), "value": pa.float64(), "n_shared": pa.int32()})
 
 
 def as_point(names: Sequence[str]) -> Column:
@@ -171,14 +175,17 @@ class NeighbourIndex:
 
         returned = requests.select(*keys, *carried).schema
         names, k, space = returned.names, self.k, self.space
+        key_order = [(name, "ascending") for name in names if name not in carried]
 
-        def match(block: pa.Table, cell: pa.Table) -> pa.Table:
-            # What a relaxed search skips depends on the candidates' order, which a shuffle leaves open.
-            found = _match_block(block, cell.sort_by("id") if slack else cell, k, space, slack)
+        def match(block: pa.Table, candidates: pa.Table) -> pa.Table:
+            # What a relaxed search skips depends on the rows' order, which a shuffle leaves open.
+            if slack:
+                block, candidates = block.sort_by(key_order), candidates.sort_by("id")
+            found = _match_block(block, candidates, k, space, slack)
             answered = block.select(names).append_column("neighbours", found)
-            return answered if keep_unmatched else answered.filter(np.diff(found.offsets) > 0)
+            return answered if keep_unmatched else answered.filter(pc.greater(pc.list_value_length(found), 0))
 
-        schema = StructType([*returned.fields, *StructType.fromDDL(_FOUND).fields])
+        schema = StructType([*returned.fields, StructField("neighbours", ArrayType(from_arrow_type(_NEIGHBOUR)))])
         return by_task(requests, own_task).cogroup(by_task(self.candidates, every_task)).applyInArrow(match, schema)
 
 
@@ -208,25 +215,27 @@ def _distinct_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return rows[first], positions
 
 
-def _match_block(block: pa.Table, candidates: pa.Table, k: int, space: Space, slack: float) -> pa.ListArray:
-    """Each request's neighbours in one cell. Copies of a request are answered by a single search."""
-    asked = np.column_stack([block["pool"], block["radius"], as_matrix(block["point"], space.width)])
-    distinct, positions = _distinct_rows(asked)
-    pools, radius, requests = distinct[:, 0].astype(int), distinct[:, 1], distinct[:, 2:]
+def _match_block(block: pa.Table, candidates: pa.Table, k: int, space: Space, slack: float) -> pa.Array:
+    """Each request's neighbours in one cell. Copies within a chunk of requests share a single search."""
     ids, points = candidates["id"].to_numpy(), as_matrix(candidates["point"], space.width)
+    if not len(points) or not len(block):
+        return pa.array([[]] * len(block), pa.list_(_NEIGHBOUR))
     offers = as_matrix(candidates["offers"]) if "offers" in candidates.column_names else points
-    found = [NO_MATCHES]
-    if len(points):
-        cell = Cell.of(ids, points, space)
-        for pool, rows in rows_by_number(pools).items():
-            best = cell.nearest(requests[rows], radius[rows], ~np.isnan(offers[:, pool]), k, slack)
-            found.append(Matches(rows[best.request], best.candidate, best.distance))
-    request, candidate, distance = map(np.concatenate, zip(*found))
-    fields = {
-        "distance": distance,
-        "id": ids[candidate],
-        "value": offers[candidate, pools[request]],
-        "n_shared": (np.isfinite(requests)[request] & np.isfinite(points)[candidate]).sum(axis=1, dtype=np.int32),
-    }
-    neighbours = pa.StructArray.from_arrays(list(fields.values()), list(fields))
-    return as_lists(request, neighbours, len(requests)).take(positions)
+    cell, radii, asked = Cell.of(ids, points, space), block["radius"].to_numpy(), as_matrix(block["point"])
+    answers, answered = [], []
+    for pool, rows in rows_by_number(block["pool"].to_numpy()).items():
+        for chunk in np.array_split(rows, -(-len(rows) // _CHUNK_ROWS)):
+            distinct, positions = _distinct_rows(np.column_stack([radii[chunk], asked[chunk]]))
+            radius, requests = distinct[:, 0], np.ascontiguousarray(distinct[:, 1:])
+            best = cell.nearest(requests, radius, ~np.isnan(offers[:, pool]), k, slack)
+            answers.append(_as_neighbours(best, requests, ids, points, offers[:, pool]).take(positions))
+            answered.append(chunk)
+    return pa.concat_arrays(answers).take(np.argsort(np.concatenate(answered)))
+
+
+def _as_neighbours(
+    best: Matches, requests: np.ndarray, ids: np.ndarray, points: np.ndarray, offered: np.ndarray
+) -> pa.ListArray:
+    shared = np.isfinite(requests)[best.request] & np.isfinite(points)[best.candidate]
+    fields = [best.distance, ids[best.candidate], offered[best.candidate], shared.sum(axis=1, dtype=np.int32)]
+    return as_lists(best.request, pa.StructArray.from_arrays(fields, fields=list(_NEIGHBOUR)), len(requests))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.names import column, quoted
+from ledgerlens.functions.numeric import finite
 from ledgerlens.operators.columns import gaps_to_null, to_long, to_long_text
 from ledgerlens.operators.ordering import number_rows
 from ledgerlens.operators.quantiles import MEDIAN, QUARTILES, quantiles
@@ -92,6 +93,12 @@ def column_moments(df: DataFrame, names: Sequence[str]) -> dict[str, Row]:
     return {name: found[name] for name in names}
 
 
+def column_means(df: DataFrame, names: Sequence[str]) -> list[float | None]:
+    """Just the means, for less than `moments` costs. Floating-point error never takes one out of its range."""
+    values = df.select(*(finite(name).cast("double").alias(f"x{position}") for position, name in enumerate(names)))
+    return list(values.selectExpr(*(f"least(greatest(avg({x}), min({x})), max({x}))" for x in values.columns)).first())
+
+
 def describe(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """One row per variable with its counts, mean, sample deviation, range and exact quartiles."""
     quartiles = quantiles(to_long(df, names), ["variable"], QUARTILES).drop("n")

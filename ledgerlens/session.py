@@ -24,6 +24,7 @@ LOCAL_SETTINGS = {
     "spark.driver.memory": "4g",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn400m -XX:ReservedCodeCacheSize=400m",
     "spark.buffer.pageSize": "4m",
+    "spark.executorEnv.NUMPY_MADVISE_HUGEPAGE": "0",
     "spark.python.unix.domain.socket.enabled": "true",
 }
 
