@@ -56,7 +56,8 @@ class Cell:
 
         found, waiting = [NO_MATCHES], 0
         for patch, visitors in self.patches.within_reach(projected, budget):
-            for rows, members, excess in self._tiles(screen, patch, visitors, eligible):
+            members = self._members(patch, eligible)
+            for rows, excess in self._tiles(screen, visitors, members):
                 row, member = np.divmod(np.flatnonzero(excess <= 0), len(members))
                 if len(row):
                     found.append(self._measure(requests, rows[row], members[member]))
@@ -73,30 +74,41 @@ class Cell:
     def _first_radius(
         self, requests: np.ndarray, projected: np.ndarray, radius: np.ndarray, eligible: np.ndarray, k: int
     ) -> np.ndarray:
-        """Bound each unbounded request by k close candidates from the patch that it falls in."""
+        """Tighten radii by a first look at an even sample of the cell and at each request's own patch.
+
+        Otherwise a walk that approaches a request from afar would find every patch better than the last.
+        A radius from another cell needs no such help, unless gaps make this cell's distances much shorter.
+        """
         radius = radius.copy()
-        unbounded = np.flatnonzero(np.isinf(radius))
-        screen = _Screen(projected[unbounded], self.space.complete, np.float64)
-        for patch, own in rows_by_number(self.patches.locate(projected[unbounded], guess_gaps=True)).items():
-            for rows, members, excess in self._tiles(screen, patch, own, eligible):
-                if len(members) >= k:
-                    close = members[np.argpartition(excess, k - 1, axis=1)[:, :k]]
-                    distance = self._measure(requests, np.repeat(unbounded[rows], k), close.ravel()).distance
-                    radius[unbounded[rows]] = np.fmin(distance.reshape(-1, k).max(axis=1), np.inf)
+        loose = np.flatnonzero(np.isinf(radius) | (not self.space.complete))
+        screen = _Screen(projected[loose], self.space.complete, np.float64)
+        everyone = np.flatnonzero(eligible)
+        looks = [(np.arange(len(loose)), everyone[:: len(everyone) // _PATCH_ROWS + 1])]
+        for patch, own in rows_by_number(self.patches.locate(projected[loose], guess_gaps=True)).items():
+            looks.append((own, self._members(patch, eligible)))
+        for visitors, members in looks:
+            if len(members) < k:
+                continue
+            for rows, excess in self._tiles(screen, visitors, members):
+                close = members[np.argpartition(excess, k - 1, axis=1)[:, :k]]
+                distance = self._measure(requests, np.repeat(loose[rows], k), close.ravel()).distance
+                radius[loose[rows]] = np.fmin(radius[loose[rows]], distance.reshape(-1, k).max(axis=1))
         return radius
 
-    def _tiles(
-        self, screen: "_Screen", patch: int, visitors: np.ndarray, eligible: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Visitors, eligible members and the screen's values, in tiles that stay in the processor's cache."""
+    def _members(self, patch: int, eligible: np.ndarray) -> np.ndarray:
         members = self.members.get(patch, NO_MATCHES.candidate)
-        members = members[eligible[members]]
+        return members[eligible[members]]
+
+    def _tiles(
+        self, screen: "_Screen", visitors: np.ndarray, members: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Visitors with the screen's values for the members, in tiles that stay in the processor's cache."""
         if len(members):
             factors = screen.candidate_factors(self.projected.take(members, axis=0))
             step = max(1, _TILE_PAIRS // len(members))
             for start in range(0, len(visitors), step):
                 rows = visitors[start : start + step]
-                yield rows, members, screen.request_factors.take(rows, axis=0) @ factors
+                yield rows, screen.request_factors.take(rows, axis=0) @ factors
 
     def _measure(self, requests: np.ndarray, rows: np.ndarray, members: np.ndarray) -> Matches:
         distance = self.space.distances(requests.take(rows, axis=0), self.points.take(members, axis=0))

@@ -6,7 +6,8 @@ cell's requests are spread over as many tasks as their number calls for, so no t
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,7 @@ BLOCK_ROWS = (2_000, 100_000)
 MOST_REGIONS = 16_384
 _SAMPLE_ROWS_PER_REGION = 32
 _LEAST_SAMPLE_ROWS = 4096
+_MOST_TAILORED_INDEXES = 32
 # A task works through its requests in chunks, whose arrays are small enough for the allocator to reuse.
 _CHUNK_ROWS = 12_000
 
@@ -98,6 +100,7 @@ class NeighbourIndex:
     """
 
     candidates: DataFrame
+    size: int
     k: int
     space: Space
     cells: _CellMap | None
@@ -113,15 +116,17 @@ class NeighbourIndex:
         `complete` promises that neither candidates nor requests have gaps, which allows a faster search.
         """
         space = Space(np.asarray(scales, dtype=float), complete)
+        return cls._divided(candidates, candidates.count(), k, space)
+
+    @classmethod
+    def _divided(cls, candidates: DataFrame, size: int, k: int, space: Space) -> "NeighbourIndex":
         distinct = _without_surplus_copies(candidates, k)
-        size = candidates.count()
         wanted = min(partitions_for(candidates.sparkSession, size, *CELL_ROWS), MOST_REGIONS)
         if wanted == 1:
-            return cls(distinct.withColumn("cell", F.lit(0)), k, space, None)
-
+            return cls(distinct.withColumn("cell", F.lit(0)), size, k, space, None)
         sample = sample_rows(candidates, "id", max(wanted * _SAMPLE_ROWS_PER_REGION, _LEAST_SAMPLE_ROWS), among=size)
         cells, in_cells = _CellMap.divide(distinct, space, as_matrix(sample.select("point").toArrow()["point"]), wanted)
-        return cls(in_cells, k, space, cells)
+        return cls(in_cells, size, k, space, cells)
 
     def search(self, requests: DataFrame, slack: float = 0.0) -> DataFrame:
         """Replace each request's `point` by its `neighbours` in its `pool`: nearest first, ties by id.
@@ -130,6 +135,27 @@ class NeighbourIndex:
         and number of coordinates `n_shared`. The search is exact unless `slack` is given, which skips
         places that cannot improve on the current radius by a factor of 1 + `slack`.
         """
+        found = []
+        for gaps in self._costly_gaps(requests):
+            has_them = _gaps() == F.lit(gaps)
+            candidates = self.candidates.drop("cell")
+            tailored = self._divided(candidates, candidates.count(), self.k, replace(self.space, hidden=gaps))
+            found.append(tailored._search(requests.filter(has_them), slack))
+            requests = requests.filter(~has_them)
+        return reduce(DataFrame.unionByName, found, self._search(requests, slack))
+
+    def _costly_gaps(self, requests: DataFrame) -> list[list[bool]]:
+        """Patterns of gaps that deserve cells of their own, cut only on coordinates that their requests have.
+
+        A request must visit both sides of every cut on a coordinate that it lacks. When a whole source
+        lacks the leading columns, that moves more rows than dividing the candidates again.
+        """
+        if self.cells is None or self.space.complete:
+            return []
+        commonest = requests.groupBy(_gaps()).count().orderBy(F.desc("count")).limit(_MOST_TAILORED_INDEXES).collect()
+        return [gaps for gaps, rows in commonest if rows * (self.cells.regions.fan_out(gaps) - 1) > self.size]
+
+    def _search(self, requests: DataFrame, slack: float) -> DataFrame:
         keys = quoted_all(name for name in requests.columns if name != "point")
         requests = requests.withColumn("radius", F.lit(float("inf")))
         if self.cells is None:
@@ -189,6 +215,10 @@ class NeighbourIndex:
         return by_task(requests, own_task).cogroup(by_task(self.candidates, every_task)).applyInArrow(match, schema)
 
 
+def _gaps() -> Column:
+    return F.transform("point", lambda coordinate: F.isnan(coordinate))
+
+
 def _without_surplus_copies(candidates: DataFrame, k: int) -> DataFrame:
     """Of identical candidates only the k with the smallest ids can ever be among the k nearest."""
     content = [name for name in candidates.columns if name != "id"]

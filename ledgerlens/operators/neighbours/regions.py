@@ -3,7 +3,7 @@
 Points are rows of a matrix, with NaN for a missing coordinate.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import count
 
@@ -14,10 +14,14 @@ _PROBE_ROWS = 512
 
 @dataclass(frozen=True)
 class Space:
-    """Coordinates that count in units of `scales`. In a `complete` space, no point lacks any."""
+    """Coordinates that count in units of `scales`. In a `complete` space, no point lacks any.
+
+    Coordinates marked as `hidden`, which no request may have, are left out of projections and so never cut.
+    """
 
     scales: np.ndarray
     complete: bool
+    hidden: Sequence[bool] | bool = False
     axes: np.ndarray | None = None
 
     @property
@@ -33,7 +37,9 @@ class Space:
         return replace(self, axes=np.linalg.eigh(offsets.T @ offsets).eigenvectors)
 
     def project(self, points: np.ndarray) -> np.ndarray:
-        return points / self.scales if self.axes is None else points @ (self.axes / self.scales[:, None])
+        if self.axes is None:
+            return points / np.where(self.hidden, np.nan, self.scales)
+        return points @ (self.axes / self.scales[:, None])
 
     def distances(self, these: np.ndarray, those: np.ndarray) -> np.ndarray:
         """Row by row, sqrt(d / m * sum of squared differences) over the m shared coordinates; NaN if m is 0."""
@@ -126,6 +132,17 @@ class Regions:
                 pending += [(node.low, rows[~high & ~absent]), (node.high, rows[high]), (node.absent, rows[absent])]
         return region
 
+    def fan_out(self, gaps: Sequence[bool]) -> int:
+        """How many regions a point with these gaps may lie in, however small its radius."""
+
+        def below(node: Cut | int) -> int:
+            if isinstance(node, int):
+                return 1
+            sides = below(node.low), below(node.high)
+            return sum(sides) if gaps[node.dim] else max(sides)
+
+        return below(self.root)
+
     def within_reach(self, points: np.ndarray, budget: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each region with the points whose squared distance to it does not exceed their `budget`.
 

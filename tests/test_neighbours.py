@@ -41,6 +41,15 @@ def test_one_cell_is_searched_exactly(kind):
         assert list(zip(found.distance[own], ids[found.candidate[own]])) == expected
 
 
+def test_a_needlessly_wide_radius_does_not_make_the_search_measure_all_pairs(monkeypatch):
+    points, measured = np.random.default_rng(16).normal(size=(20_000, 2)) * [25, 1], []
+    distances = Space.distances
+    monkeypatch.setattr(Space, "distances", lambda *arguments: measured.append(distances(*arguments)) or measured[-1])
+    cell = Cell.of(np.arange(20_000), points, Space(np.ones(2), complete=False))
+    cell.nearest(points[:100], np.full(100, 1e8), np.ones(20_000, dtype=bool), 5, 0.0)
+    assert sum(map(len, measured)) < 100 * 50
+
+
 @pytest.mark.parametrize("kind", ["copies", "gaps and copies", "lattice"])
 def test_the_join_is_exact(spark, at_any_size, kind):
     points, ids = make_points(kind, 450), np.random.default_rng(6).permutation(450)
@@ -53,6 +62,17 @@ def test_the_join_is_exact(spark, at_any_size, kind):
         assert [(neighbour.distance, neighbour.id) for neighbour in found[point_id].neighbours] == expected
 
 
+def test_a_source_without_the_leading_columns_gets_cells_of_its_own(spark, as_if_huge):
+    points, ids = np.random.default_rng(15).normal(size=(300, 4)) * [1e11, 1e10, 1, 1], np.arange(300)
+    points[::2, :2] = np.nan
+    points[1::10, 3] = np.nan
+    table = local_table(spark, zip(ids.tolist(), points.tolist()), "id bigint, point array<double>")
+    index, requests = NeighbourIndex.build(table, [1.0] * 4), table.selectExpr("*", "0 AS pool")
+    assert index._costly_gaps(requests) == [[True, True, False, False]]
+    found = {row.id: [(each.distance, each.id) for each in row.neighbours] for row in index.search(requests).collect()}
+    assert found == {n: brute_force.nearest(points[n], points, ids, ~np.isnan(points[:, 0])) for n in ids}
+
+
 def test_distances_are_rescaled_for_missing_coordinates(spark):
     table = local_table(spark, [(1, 3.0, None, 5.0), (2, 1.0, 0.0, 0.0)], "id int, a double, b double, c double")
     donors = KnnImputer.fit(table, "id", ["a", "b", "c"]).donors(table, ["id"])
