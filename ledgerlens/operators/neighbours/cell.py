@@ -58,7 +58,10 @@ class Cell:
         for patch, visitors in self.patches.within_reach(projected, budget):
             members = self._members(patch, eligible)
             for rows, excess in self._tiles(screen, visitors, members):
-                row, member = np.divmod(np.flatnonzero(excess <= 0), len(members))
+                passed = np.flatnonzero(excess <= 0)
+                if len(passed) > 4 * k * len(rows):
+                    passed = self._screen_close_up(projected[rows], reach.padded(radius)[rows], members)
+                row, member = np.divmod(passed, len(members))
                 if len(row):
                     found.append(self._measure(requests, rows[row], members[member]))
                     waiting += len(row)
@@ -110,6 +113,13 @@ class Cell:
                 rows = visitors[start : start + step]
                 yield rows, screen.request_factors.take(rows, axis=0) @ factors
 
+    def _screen_close_up(self, projected: np.ndarray, radius: np.ndarray, members: np.ndarray) -> np.ndarray:
+        """Screen a tile again from within its patch, which tells apart near-copies that blur from afar."""
+        points = self.projected[members]
+        screen = _Screen(projected, self.space.complete, np.float64, around=points)
+        screen.set_radius(radius)
+        return np.flatnonzero(screen.request_factors @ screen.candidate_factors(points) <= 0)
+
     def _measure(self, requests: np.ndarray, rows: np.ndarray, members: np.ndarray) -> Matches:
         distance = self.space.distances(requests.take(rows, axis=0), self.points.take(members, axis=0))
         return Matches(rows, members, distance)
@@ -130,11 +140,11 @@ class _Screen:
     error can only let extra pairs pass. For `complete` points, one column does for the masks and squares.
     """
 
-    def __init__(self, requests: np.ndarray, complete: bool, precision: type):
+    def __init__(self, requests: np.ndarray, complete: bool, precision: type, around: np.ndarray | None = None):
         self._complete, self._precision = complete, precision
         self._error = (3 * requests.shape[1] + 8) * float(np.finfo(precision).eps)
         self._largest = float(np.finfo(precision).max) ** 0.4
-        self._origin = np.nansum(requests, axis=0) / np.maximum(np.isfinite(requests).sum(axis=0), 1)
+        self._origin = _middle(requests if around is None else around)
         values, self._squares, self._mask = self._terms(requests)
         self.request_factors = np.hstack([self._squares, self._mask, -2 * values], dtype=precision)
 
@@ -166,6 +176,12 @@ class _Screen:
         return values, squares, mask
 
 
+def _middle(points: np.ndarray) -> np.ndarray:
+    """Roughly each coordinate's median; 0 for one that no point has."""
+    ordered = np.sort(np.vstack([points[:: len(points) // _PATCH_ROWS + 1], np.zeros(points.shape[1])]), axis=0)
+    return ordered[(np.isfinite(ordered).sum(axis=0) - 1) // 2, np.arange(points.shape[1])]
+
+
 def _rank_in_request(sorted_requests: np.ndarray) -> np.ndarray:
     sizes = np.bincount(sorted_requests)
     return np.arange(len(sorted_requests)) - (sizes.cumsum() - sizes)[sorted_requests]

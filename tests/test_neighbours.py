@@ -21,6 +21,8 @@ def make_points(kind: str, size: int) -> np.ndarray:
     if kind == "wide range":
         return points * 10.0 ** random.integers(-30, 60, size=(size, 1))
     points[: size // 3] = points[0]
+    if kind == "near-copies":
+        points += 1e-10 * random.normal(size=(size, 4))
     if kind == "gaps and copies":
         points *= [1e11, 1e9, 1, 0.01]
         points[size // 4 :][random.random((size - size // 4, 4)) < 0.25] = np.nan
@@ -28,7 +30,7 @@ def make_points(kind: str, size: int) -> np.ndarray:
     return points
 
 
-@pytest.mark.parametrize("kind", ["copies", "gaps and copies", "lattice", "far clusters", "wide range"])
+@pytest.mark.parametrize("kind", ["copies", "near-copies", "gaps and copies", "lattice", "far clusters", "wide range"])
 def test_one_cell_is_searched_exactly(kind):
     points = make_points(kind, 1500)
     ids, eligible = np.random.default_rng(6).permutation(1500), np.arange(1500) % 7 > 0
