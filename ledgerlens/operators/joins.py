@@ -5,41 +5,44 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.names import quoted, quoted_all
-from ledgerlens.workspace import local_if_small
+from ledgerlens.functions.names import column, quoted, quoted_all
+from ledgerlens.workspace import checkpoint, fits_broadcast
 
 HOT_KEY_ROWS = 250_000
-HOT_KEY_COUNT = 1000
+HOT_KEY_COUNT = 10_000
+_SAMPLED_PER_HOT_KEY = 50
 
 
 def attach(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", where: Column | None = None
 ) -> DataFrame:
-    """Join `rows` to a `lookup` that has few rows per key. Null keys match; `how` is inner or left.
+    """Join `rows` to a `lookup` that has few rows per key. Null keys match; `how` is inner, left, semi or anti.
 
-    A lookup that measures small is broadcast. Otherwise only its entries for the most frequent keys are,
-    and the remaining rows are shuffled, so that no task receives a dominant key's rows.
+    The lookup is computed once, and broadcast if it measures small. Otherwise both sides are shuffled, and
+    the rows of frequent keys are salted over many tasks, each of which gets a copy of the key's entries.
     """
-    small = local_if_small(lookup)
-    if small is not None:
-        return _join(rows, F.broadcast(small), on, how, where)
+    lookup = lookup if lookup.isLocal() else checkpoint(lookup)
+    if fits_broadcast(lookup):
+        return _join(rows, F.broadcast(lookup), on, how, where)
     key_hash = F.xxhash64(*quoted_all(on))
-    hot = _hot_keys(rows, key_hash)
-    if not hot:
-        return _join(rows, lookup, on, how, where)
-    is_hot = key_hash.isin(hot)
-    hot_entries = local_if_small(lookup.filter(is_hot))
-    if hot_entries is None:
-        # Adaptive execution still splits the oversized partitions of this join.
-        return _join(rows, lookup, on, how, where)
-    return _join(rows.filter(is_hot), F.broadcast(hot_entries), on, how, where).unionByName(
-        _join(rows.filter(~is_hot), lookup, on, how, where)
-    )
-
-
-def _hot_keys(rows: DataFrame, key_hash: Column) -> list[int]:
-    sizes = rows.groupBy(key_hash.alias("key_hash")).count().filter(F.col("count") > HOT_KEY_ROWS)
-    return [row.key_hash for row in sizes.orderBy(F.desc("count")).limit(HOT_KEY_COUNT).collect()]
+    salts = _salts(rows, key_hash)
+    own_salt = F.pmod(F.xxhash64(*quoted_all(name for name, kind in rows.dtypes if "map<" not in kind)), salts)
+    # Equal keys only hash alike if they have the same type.
+    same_types = {name: column(name).try_cast(rows.schema[name].dataType) for name in on}
+    copies = lookup.withColumns(same_types).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return _join(rows.withColumn("_salt", own_salt), copies.hint("merge"), [*on, "_salt"], how, where).drop("_salt")
+
+
+def _salts(rows: DataFrame, key_hash: Column) -> Column:
+    """Over how many tasks a key is spread: a power of two, judged from a sample. It affects no result."""
+    share = min(1.0, _SAMPLED_PER_HOT_KEY / HOT_KEY_ROWS)
+    sampled = rows.select(key_hash.alias("key_hash")).sample(share, seed=0)
+    sizes = sampled.groupBy("key_hash").agg(F.ceil(F.log2(F.count("*") / share / HOT_KEY_ROWS)).alias("doublings"))
+    hottest = sizes.filter("doublings > 0").orderBy(F.desc("doublings")).limit(HOT_KEY_COUNT)
+    salts = F.lit(1)
+    for doublings, keys in hottest.groupBy("doublings").agg(F.collect_list("key_hash")).collect():
+        salts = F.when(key_hash.isin(keys), 1 << doublings).otherwise(salts)
+    return salts.cast("long")
 
 
 def _join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, where: Column | None) -> DataFrame:

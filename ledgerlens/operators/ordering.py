@@ -44,8 +44,11 @@ class Ordered:
     def with_row_numbers(self, name: str) -> "Ordered":
         """Number each group's rows from 1."""
         if self.by:
-            return self.with_running_totals({name: F.lit(1)})
-        # Without groups the position is already known, which saves the window's shuffle and keeps the order.
+            parts = self._per_range(F.min("_position").alias("_first"), F.count("*").alias("_rows"))
+            shift = F.sum("_rows").over(self._across_ranges()) - F.col("_rows") - F.col("_first") + 1
+            shifts = parts.select(F.col("_of_range").alias("_range"), *quoted_all(self.by), shift.alias("_shift"))
+            rows = attach(self.rows, shifts, ["_range", *self.by])
+            return replace(self, rows=rows.withColumn(name, F.expr("_position + _shift")).drop("_shift"))
         sizes = dict(self.rows.groupBy("_range").count().collect()) if self.ranges > 1 else {}
         starts = accumulate((sizes.get(number, 0) for number in range(self.ranges)), initial=1)
         number = integers(starts, "bigint")[F.col("_range")] + F.col("_position")

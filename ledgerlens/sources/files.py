@@ -30,6 +30,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    """Have a scratch folder that this run has just created removed when the application ends."""
+    file_system, location = _resolve(spark, own_folder)
+    file_system.deleteOnExit(location)
+
+
 def literal_path(path: str) -> str:
     """A glob pattern that matches exactly this path."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

@@ -8,14 +8,21 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+
+from ledgerlens.functions.names import column
+from ledgerlens.sources.files import remove_at_exit
 
 SMALL_TABLE_ROWS = 20_000
 SMALL_TABLE_BYTES = 8 << 20
+BROADCAST_BYTES = 32 << 20
 MERGEABLE_SKETCHES = 8192
 
+_HASH_ENTRY_BYTES = 48
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`."""
@@ -36,10 +43,30 @@ def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
 
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute `df` once into the shared folder, where it outlives the loss of any executor."""
+    if vars(df).get("_is_stored"):
+        return df
     context = df.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(df.sparkSession))
-    return df.checkpoint()
+    return _stored(df.checkpoint())
+
+
+def stage(df: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as Parquet: later steps read only the columns that they use, in any order of rows.
+
+    The table gets a new folder of its own, which is removed when the application ends.
+    """
+    spark = df.sparkSession
+    folder = f"{shared_folder(spark)}/staged/{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    remove_at_exit(spark, folder)
+    return _stored(spark.read.schema(df.schema).parquet(folder))
+
+
+def _stored(df: DataFrame) -> DataFrame:
+    """Mark a table as read straight from the shared folder, so that it is not written there again."""
+    df._is_stored = True
+    return df
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -49,20 +76,48 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def local_if_small(df: DataFrame) -> DataFrame | None:
-    """`df` as a local table, safe to broadcast, or None if it exceeds the limits on rows or bytes."""
+def pin(df: DataFrame) -> DataFrame:
+    """Compute a table of statistics once for several steps. If it measures small, it comes back as a local table."""
     if df.isLocal():
         return df
-    head = df.limit(SMALL_TABLE_ROWS + 1).toArrow()
-    if head.num_rows > SMALL_TABLE_ROWS or head.nbytes > SMALL_TABLE_BYTES:
-        return None
-    return df.sparkSession.createDataFrame(head.combine_chunks(), df.schema)
-
-
-def pin(df: DataFrame) -> DataFrame:
-    """Fix a table of statistics that several steps read: locally if it is small, else as a checkpoint."""
-    local = local_if_small(df)
-    return checkpoint(df) if local is None else local
+    fixed = checkpoint(df)
+    is_small = (F.count("*") <= SMALL_TABLE_ROWS) & (_total_bytes(fixed) <= SMALL_TABLE_BYTES)
+    rows = fixed.limit(SMALL_TABLE_ROWS + 1).agg(F.when(is_small, F.collect_list(F.struct("*")))).toArrow()[0][0]
+    return df.sparkSession.createDataFrame(pa.Table.from_struct_array(rows.values), df.schema) if rows.is_valid else fixed
+
+
+def fits_broadcast(fixed: DataFrame) -> bool:
+    """Measure a local, checkpointed or staged table on the executors against `BROADCAST_BYTES`."""
+    if fixed.isLocal():
+        return True
+    return fixed.agg(_total_bytes(fixed) + F.count("*") * _HASH_ENTRY_BYTES).first()[0] <= BROADCAST_BYTES
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Compute one side of a join once. It will be broadcast if it measures small, and shuffled otherwise."""
+    fixed = checkpoint(df)
+    return F.broadcast(fixed) if fits_broadcast(fixed) else fixed.hint("merge")
+
+
+def _total_bytes(df: DataFrame) -> Column:
+    return F.coalesce(F.sum(sum(_bytes(column(field.name), field.dataType) for field in df.schema)), F.lit(0))
+
+
+def _bytes(value: Column, kind: DataType) -> Column:
+    """Roughly what a value takes in one of Spark's rows."""
+    slot = F.lit(8).cast("long")
+    match kind:
+        case StringType() | BinaryType():
+            content = F.octet_length(value)
+        case ArrayType():
+            content = F.aggregate(value, slot, lambda total, element: total + _bytes(element, kind.elementType))
+        case MapType():
+            content = F.octet_length(value.cast("string"))
+        case StructType():
+            content = sum(_bytes(value[field.name], field.dataType) for field in kind)
+        case _:
+            return slot
+    return F.coalesce(slot + content, slot)
 
 
 def partitions_for(spark: SparkSession, rows: int, least_rows: int, most_rows: int) -> int:

@@ -22,6 +22,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001, sf0.01 and sf0.1.", 4)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -56,6 +58,7 @@ def empty_tables(small_tables, tmp_path_factory) -> str:
 def as_if_huge(spark, monkeypatch):
     """Lower every size limit, so that a few hundred rows take the paths meant for billions."""
     monkeypatch.setattr(workspace, "SMALL_TABLE_ROWS", 6)
+    monkeypatch.setattr(workspace, "BROADCAST_BYTES", 600)
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 50)
     monkeypatch.setattr(quantiles, "SORTABLE_VALUES", 10)
     monkeypatch.setattr(quantiles, "SLICES_PER_PASS", 16)

@@ -27,7 +27,7 @@ def test_only_tables_within_both_limits_become_local(spark):
     assert workspace.pin(spark.range(workspace.SMALL_TABLE_ROWS)).isLocal()
     many_rows = workspace.pin(spark.range(workspace.SMALL_TABLE_ROWS + 7))
     assert not many_rows.isLocal() and many_rows.count() == workspace.SMALL_TABLE_ROWS + 7
-    assert workspace.local_if_small(spark.range(9).selectExpr(f"repeat('x', {1 << 20})")) is None
+    assert not workspace.pin(spark.range(9).selectExpr(f"repeat('x', {1 << 20})")).isLocal()
 
 
 def test_partitions_use_all_cores_and_stay_bounded(spark):
