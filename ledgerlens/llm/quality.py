@@ -6,7 +6,7 @@ not separate.
 """
 
 from dataclasses import dataclass
-from functools import partial
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +38,9 @@ STATISTICS = (
     "word_length",
     "words",
 )
+PRIOR_WORDS = 100
 
+_TERMS = len(STATISTICS) + 2
 _LEAST_VARIANCE = 1e-6
 
 
@@ -52,14 +54,19 @@ def text_statistics(text: Column | str) -> Column:
 
 @dataclass(frozen=True)
 class QualityModel(SavedAsJson):
-    """For the labels 0 and 1: the log prior, the mean, and the Cholesky factor of the shrunken covariance."""
+    """For the labels 0 and 1: the log prior, the features' mean, and the Cholesky factor of their covariance.
 
+    The features are the statistics' departures from those of a `typical` good text. In a short text they are
+    mostly chance, so they are damped by the root of words / (words + `PRIOR_WORDS`).
+    """
+
+    typical: list[float]
     log_priors: list[float]
     means: list[list[float]]
     factors: list[list[list[float]]]
 
     @classmethod
-    def fit(cls, measured: DataFrame, labels: DataFrame, pooling: float = 0.1, shrinkage: float = 0.1) -> "QualityModel":
+    def fit(cls, measured: DataFrame, labels: DataFrame, pooling: float = 0.1, shrinkage: float = 0.1) -> Self:
         """Learn from every row of `measured` (`doc_id`, `statistics`) that has a `quality` of 0 or 1 in `labels`.
 
         Each class's covariance moves by `pooling` towards the common one, then by `shrinkage` towards its own
@@ -70,29 +77,35 @@ class QualityModel(SavedAsJson):
         verdicts = usable.groupBy("doc_id").agg(F.avg("quality").alias("label")).filter("label IN (0, 1)")
         examples = attach(measured.select("doc_id", "statistics"), verdicts, ["doc_id"]).drop("doc_id")
         partial_sums = examples.mapInArrow(_moment_sums, "cell long, total double")
-        width = len(STATISTICS)
-        moments = np.zeros((2, width + 1, width + 1))
+        sums = np.zeros((2, _TERMS, _TERMS))
         for cell, total in partial_sums.groupBy("cell").sum("total").collect():
-            moments.flat[cell] = total
+            sums.flat[cell] = total
 
-        counts = moments[:, 0, 0]
+        counts, identity = sums[:, 0, 0], np.eye(len(STATISTICS))
+        typical = sums[1, 1, 2:-1] / (sums[1, 1, 1] or 1)
         log_priors = np.log((counts + 1) / (counts.sum() + 2)).tolist()
         if not counts.all():
-            return cls(log_priors, np.zeros((2, width)).tolist(), [np.eye(width).tolist()] * 2)
-        means = moments[:, 0, 1:] / counts[:, None]
-        own = moments[:, 1:, 1:] / counts[:, None, None] - means[:, :, None] * means[:, None, :]
+            return cls(typical.tolist(), log_priors, [[0.0] * len(STATISTICS)] * 2, [identity.tolist()] * 2)
+        to_features, moments = _feature_map(typical), sums / counts[:, None, None]
+        means = moments[:, 0] @ to_features
+        own = to_features.T @ moments @ to_features - means[:, :, None] * means[:, None, :]
         blended = (1 - pooling) * own + pooling * np.average(own, axis=0, weights=counts)
-        shrunken = (1 - shrinkage) * blended + (shrinkage * blended + _LEAST_VARIANCE) * np.eye(width)
-        return cls(log_priors, means.tolist(), np.linalg.cholesky(shrunken).tolist())
+        shrunken = (1 - shrinkage) * blended + (shrinkage * blended + _LEAST_VARIANCE) * identity
+        return cls(typical.tolist(), log_priors, means.tolist(), np.linalg.cholesky(shrunken).tolist())
 
     def score(self, statistics: Column | str) -> Column:
         """The probability of label 1, given an array from `text_statistics`."""
-        factors = np.array(self.factors)
+        factors, to_features = np.array(self.factors), _feature_map(np.array(self.typical))
         constants = np.array(self.log_priors) - np.log(np.diagonal(factors, axis1=1, axis2=2)).sum(axis=1)
-        posterior = partial(_posterior, constants, np.array(self.means), np.linalg.inv(factors))
+        classes = list(zip(constants, np.array(self.means), np.linalg.inv(factors), strict=True))
 
         def quality_score(rows: pa.Array) -> pa.Array:
-            return pa.array(posterior(as_matrix(rows, len(STATISTICS))))
+            features = _terms(rows) @ to_features
+            bad, good = (
+                constant - np.square((features - mean) @ whitener.T).sum(axis=1) / 2
+                for constant, mean, whitener in classes
+            )
+            return pa.array(np.exp(-np.logaddexp(0, bad - good)))
 
         return F.arrow_udf(quality_score, "double")(statistics)
 
@@ -107,21 +120,25 @@ def keep_good_documents(docs: DataFrame, model: QualityModel, threshold: float)
     return docs.filter(model.score(text_statistics("text")) >= threshold)
 
 
-def _posterior(constants: np.ndarray, means: np.ndarray, whiteners: np.ndarray, points: np.ndarray) -> np.ndarray:
-    bad, good = (
-        constant - 0.5 * np.square((points - mean) @ whitener.T).sum(axis=1)
-        for constant, mean, whitener in zip(constants, means, whiteners, strict=True)
-    )
-    return np.exp(-np.logaddexp(0, bad - good))
+def _terms(rows: pa.Array) -> np.ndarray:
+    """1, the damping, the damped statistics and the length. Features are linear in these, so one pass fits them."""
+    statistics = as_matrix(rows, len(STATISTICS))
+    words = np.expm1(statistics[:, -1:])
+    damping = np.sqrt(words / (words + PRIOR_WORDS))
+    return np.hstack([np.ones_like(words), damping, damping * statistics[:, :-1], statistics[:, -1:]])
+
+
+def _feature_map(typical: np.ndarray) -> np.ndarray:
+    return np.vstack([np.zeros(len(STATISTICS)), np.append(-typical, 0), np.eye(len(STATISTICS))])
 
 
 def _moment_sums(batches: Batches) -> Batches:
-    """One partition's counts, sums and sums of products per class, as the cells of two square matrices."""
-    sums = np.zeros((2, len(STATISTICS) + 1, len(STATISTICS) + 1))
+    """One partition's sums of products of terms per class, as the cells of two square matrices."""
+    sums = np.zeros((2, _TERMS, _TERMS))
     for batch in batches:
-        points = np.column_stack([np.ones(len(batch)), as_matrix(batch["statistics"], len(STATISTICS))])
+        terms = _terms(batch["statistics"])
         for label in (0, 1):
-            members = points[batch["label"].to_numpy() == label]
+            members = terms[batch["label"].to_numpy() == label]
             sums[label] += members.T @ members
     yield pa.record_batch({"cell": np.flatnonzero(sums), "total": sums[sums != 0]})
 
