@@ -32,8 +32,8 @@ def pack_documents(
     tokenizer_path: str,
     capacity: int = 2048,
     end_id: int = 0,
-    groups: int = 256,
-    large_share: float = 0.25,
+    groups: int = 512,
+    large_share: float = 0.3,
 ) -> DataFrame:
     """One row per piece: `doc_id`, `piece`, `start`, `length`, `ids`, `sequence_id` and `offset`.
 
