@@ -57,6 +57,10 @@ class Ragged(NamedTuple):
         sizes = self.offsets[rows + 1] - self.offsets[rows]
         return Ragged(self.values[ranges(self.offsets[rows], sizes)], offsets_of(sizes))
 
+    def followed_by(self, other: "Ragged") -> "Ragged":
+        offsets = np.concatenate([self.offsets, other.offsets[1:] + len(self.values)])
+        return Ragged(np.concatenate([self.values, other.values]), offsets)
+
     def reduce(self, operation: np.ufunc, dtype: type = np.float64) -> np.ndarray:
         """One figure per row; 0 for an empty row."""
         filled = self.sizes > 0

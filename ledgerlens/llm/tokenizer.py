@@ -2,6 +2,7 @@
 
 import json
 import os
+from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
@@ -10,13 +11,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from ledgerlens.errors import InputError
 from ledgerlens.llm.corpus import byte_lengths, slices
 from ledgerlens.llm.ragged import Ragged, offsets_of
 
-REMEMBERED_SEGMENT_BYTES = 4 << 20
-_CALL_BYTES = 32 << 10
+REMEMBERED_SEGMENT_BYTES = 16 << 20
+_CALL_BYTES = 1 << 10
+_WORDS_PER_CALL = 64
+_PLAIN_WORD = r"^[ \n][\pL\pN\pP\pS]+$"
+_STOPS = ".,"
 
 # The bytes of ASCII white space, and the first bytes of all other white space in UTF-8, by its length.
 _ASCII_SPACES = b"\t\n\v\f\r "
@@ -43,16 +48,20 @@ class TextEncoder:
         self.longest_added_token = max((len(token["content"]) for token in settings["added_tokens"]), default=0)
         self._encodes_words_alone = _encodes_words_alone(settings)
         self._settings = spark.sparkContext.broadcast(json.dumps(settings))
-        self._tokenizer: Tokenizer | None = None
         self._forget()
 
-    @property
+    @cached_property
     def tokenizer(self) -> Tokenizer:
-        if self._tokenizer is None:
-            # Spark already runs one task per core.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            self._tokenizer = Tokenizer.from_str(self._settings.value)
-        return self._tokenizer
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        return Tokenizer.from_str(self._settings.value)
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """How many bytes of text each id stands for. A byte-level vocabulary spells each byte as one character."""
+        sizes = {number: len(token) for token, number in self.tokenizer.get_vocab().items()}
+        sizes |= {n: len(token.content.encode()) for n, token in self.tokenizer.get_added_tokens_decoder().items()}
+        return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text, exactly as the library gives them.
@@ -64,7 +73,7 @@ class TextEncoder:
         content = Ragged.of_bytes(texts)
         cuts = _word_ends(content)
         segments = pc.dictionary_encode(Ragged(content.values, cuts).as_binaries())
-        ids = self._recall(segments.dictionary).take(segments.indices.to_numpy())
+        ids = self._recall(segments.dictionary.cast(pa.string())).take(segments.indices.to_numpy())
         return Ragged(ids.values, ids.offsets[np.searchsorted(cuts, content.offsets)])
 
     def _encode_each(self, texts: pa.Array) -> Ragged:
@@ -76,39 +85,53 @@ class TextEncoder:
             sizes += map(len, ids)
         return Ragged(np.concatenate(values), offsets_of(sizes))
 
+    def _encode_words(self, words: pa.Array) -> Ragged:
+        """Encode words that each begin with white space as running text, which spares most of the calls."""
+        content = Ragged.of_bytes(words)
+        lines = Ragged(content.values, np.append(content.offsets[:-1:_WORDS_PER_CALL], content.offsets[-1]))
+        ids = self._encode_each(lines.as_binaries().cast(pa.string())).values
+        return Ragged(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), content.offsets))
+
     def _recall(self, segments: pa.Array) -> Ragged:
         if self._known.nbytes > REMEMBERED_SEGMENT_BYTES:
             self._forget()
         places = np.full(len(segments) + 1, -1)
         places[pc.index_in(self._known, segments).fill_null(len(segments)).to_numpy()] = np.arange(len(self._known))
         new = np.flatnonzero(places[:-1] < 0)
-        places[new] = len(self._known) + np.arange(len(new))
-        old, added = self._known_ids, self._encode_each(segments.take(new).cast(pa.string()))
-        self._known = pa.concat_arrays([self._known, segments.take(new)])
-        self._known_ids = Ragged(
-            np.concatenate([old.values, added.values]), np.concatenate([old.offsets, added.offsets[1:] + len(old.values)])
-        )
+        is_word = pc.match_substring_regex(segments.take(new), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        for rows, encode in ((new[is_word], self._encode_words), (new[~is_word], self._encode_each)):
+            places[rows] = len(self._known) + np.arange(len(rows))
+            self._known = pa.concat_arrays([self._known, segments.take(rows)])
+            self._known_ids = self._known_ids.followed_by(encode(segments.take(rows)))
         return self._known_ids.take(places[:-1])
 
     def _forget(self) -> None:
-        self._known = pa.array([], pa.binary())
+        self._known = pa.array([], pa.string())
         self._known_ids = Ragged(np.zeros(0, "<u4"), offsets_of([]))
 
 
 def _encodes_words_alone(settings: dict) -> bool:
-    """Whether this is a plain byte-level tokenizer, whose split pattern always cuts where white space begins."""
-    splitter = settings["pre_tokenizer"] or {}
+    """Whether this is plain byte-level BPE, whose split pattern cuts at all the `_word_ends`."""
+    splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
+
+    def may_cross_a_cut(token: dict) -> bool:
+        has_cut = any(char.isspace() or char in _STOPS for char in token["content"])
+        return has_cut or token["lstrip"] or token["rstrip"] or token["single_word"]
+
     return (
         settings["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(token["rstrip"] or any(map(str.isspace, token["content"])) for token in settings["added_tokens"])
+        and model.get("type") == "BPE"
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix") or model.get("dropout"))
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
+        and not any(map(may_cross_a_cut, settings["added_tokens"]))
     )
 
 
 def _word_ends(content: Ragged) -> np.ndarray:
-    """The texts' own offsets, and those of ASCII white space that cannot follow other white space."""
+    """The offsets of texts, of ASCII white space that cannot follow other white space, and of stops after a-z."""
     padded = np.concatenate([np.zeros(3, np.uint8), content.values])
     candidates = np.flatnonzero((padded[3:] <= ord(" ")) & (padded[2:-1] > ord(" ")))
     safe = np.isin(content.values[candidates], list(_ASCII_SPACES))
@@ -116,4 +139,6 @@ def _word_ends(content: Ragged) -> np.ndarray:
         safe &= ~np.isin(padded[candidates + 3 - length], list(leads))
     is_cut = np.zeros(len(content.values) + 1, bool)
     is_cut[candidates[safe]] = is_cut[content.offsets] = True
+    for stop in _STOPS.encode():
+        is_cut[:-1] |= (padded[3:] == stop) & (padded[2:-1] >= ord("a")) & (padded[2:-1] <= ord("z"))
     return np.flatnonzero(is_cut)
