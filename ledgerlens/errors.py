@@ -1,4 +1,4 @@
-"""Errors that a user can put right by changing the input."""
+"""Errors that a user can put right by changing the input, and warnings about fits."""
 
 
 class InputError(ValueError):
@@ -9,5 +9,13 @@ class MissingColumnsError(InputError):
     """A table lacks columns that a step needs."""
 
 
+class MalformedRecordError(InputError):
+    """A CSV record is damaged; the message names its file and line."""
+
+
 class NotEnoughDataError(InputError):
     """There are too few years or labelled rows to fit a model."""
+
+
+class ConvergenceWarning(UserWarning):
+    """A fit reached a limit before it had settled, so its result may be inexact."""

@@ -41,12 +41,6 @@ def clean_identifier(text: Column | str) -> Column:
     return F.regexp_substr(_without(text, ","), F.lit(rf"(?s)[^{_ANY_SPACE}](?:.*[^{_ANY_SPACE}])?"))
 
 
-def missing_to_null(text: Column | str) -> Column:
-    """Null in place of any spelling of a missing value."""
-    text = column(text)
-    return F.when(~text.isin(*MISSING_TOKENS), text)
-
-
 def parse_as(text: Column | str, data_type: str) -> Column:
     """A plain CSV field as the given type. Numbers may have outer spaces but no other formatting."""
     text = column(text)

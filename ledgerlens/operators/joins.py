@@ -1,6 +1,6 @@
 """Joins that bring statistics, codes or aligned columns to the rows of a large table."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ def attach(
     salts = _salts(rows, key_hash)
     own_salt = F.pmod(F.xxhash64(*quoted_all(name for name, kind in rows.dtypes if "map<" not in kind)), salts)
     # Equal keys only hash alike if they have the same type.
-    same_types = {name: column(name).try_cast(rows.schema[name].dataType) for name in on}
+    same_types = {name: column(name).try_cast(kind) for name, kind in {*rows.dtypes} - {*lookup.dtypes} if name in on}
     copies = lookup.withColumns(same_types).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return _join(rows.withColumn("_salt", own_salt), copies.hint("merge"), [*on, "_salt"], how, where).drop("_salt")
 
@@ -58,9 +58,3 @@ def attach_columns(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
     """Align two tables one to one on a unique key. Columns that both have are taken from `other`."""
     replaced = [name for name in other.columns if name != key]
     return df.drop(*replaced).join(other, key)
-
-
-def with_statistics(df: DataFrame, statistics: Mapping[str, Column]) -> DataFrame:
-    """Add whole-table aggregates to every row, through one scalar subquery."""
-    figures = df.agg(F.struct(*(value.alias(name) for name, value in statistics.items())))
-    return df.withColumn("_figures", figures.scalar()).select("*", "_figures.*").drop("_figures")

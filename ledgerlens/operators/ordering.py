@@ -1,20 +1,25 @@
-"""Row numbers, running totals and look-ahead over ordered groups of any size.
+"""Row numbers, running totals and neighbouring rows over ordered groups of any size.
 
 A plain window sends each group to one task. Here the rows are range-partitioned on group and order, so a
-large group spreads over many ranges. Each range is processed alone, and what a group carries across a
-range boundary is joined back. At most one group crosses each boundary, which bounds that broadcast.
+large group spreads over many ranges, and that is their only shuffle. A window cannot be told to stay inside
+a partition, so Arrow batches are accumulated instead. Each range starts from one row of its neighbour.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import accumulate
+from functools import partial
+from itertools import accumulate, chain, pairwise
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
+from ledgerlens.functions.arrays import Batches
 from ledgerlens.functions.names import quoted, quoted_all
 from ledgerlens.functions.numeric import integers
-from ledgerlens.operators.joins import attach
 from ledgerlens.workspace import checkpoint
 
 # `monotonically_increasing_id` keeps the position within a partition in its low 33 bits.
@@ -31,7 +36,7 @@ class Ordered:
 
     @classmethod
     def of(cls, df: DataFrame, order: Sequence[Column | str], by: Sequence[str] = ()) -> "Ordered":
-        """Lay `df` out by `order`, which must have no ties within a group."""
+        """Lay `df` out by `order`. Rows that tie within a group come in any order."""
         key = [*quoted_all(by), *(quoted(part) if isinstance(part, str) else part for part in order)]
         # Range bounds come from a sample, so the layout is fixed before two plans rely on it.
         rows = checkpoint(
@@ -44,71 +49,92 @@ class Ordered:
     def with_row_numbers(self, name: str) -> "Ordered":
         """Number each group's rows from 1."""
         if self.by:
-            parts = self._per_range(F.min("_position").alias("_first"), F.count("*").alias("_rows"))
-            shift = F.sum("_rows").over(self._across_ranges()) - F.col("_rows") - F.col("_first") + 1
-            shifts = parts.select(F.col("_of_range").alias("_range"), *quoted_all(self.by), shift.alias("_shift"))
-            rows = attach(self.rows, shifts, ["_range", *self.by])
-            return replace(self, rows=rows.withColumn(name, F.expr("_position + _shift")).drop("_shift"))
+            return self.with_running_totals({name: F.lit(1)})
         sizes = dict(self.rows.groupBy("_range").count().collect()) if self.ranges > 1 else {}
         starts = accumulate((sizes.get(number, 0) for number in range(self.ranges)), initial=1)
         number = integers(starts, "bigint")[F.col("_range")] + F.col("_position")
         return replace(self, rows=self.rows.withColumn(name, number))
 
     def with_running_totals(self, amounts: Mapping[str, Column]) -> "Ordered":
-        """Sum each amount over the group's rows up to and including the current one."""
-        so_far = self._within_range().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        rows = self.rows.withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
-        if self.ranges <= 1:
-            return replace(self, rows=rows)
-        subtotals = self._per_range(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-        earlier = self._across_ranges().rowsBetween(Window.unboundedPreceding, -1)
-        carried = F.when(
-            F.count("*").over(earlier) > 0,
-            F.struct(*(F.sum(quoted(name)).over(earlier).alias(name) for name in amounts)),
-        )
-        totals = {name: F.expr(f"{quoted(name)} + coalesce(_carried.{quoted(name)}, 0)") for name in amounts}
-        rows = self._join_boundaries(rows, subtotals, carried)
-        return replace(self, rows=rows.withColumns(totals).drop("_carried"))
+        """Sum each whole-number amount over the group's rows up to and including the current one."""
+        rows = self.rows.withColumns({name: F.coalesce(n.cast("long"), F.lit(0)) for name, n in amounts.items()})
+        by, names = list(self.by), list(amounts)
+        on_their_own = rows.mapInArrow(partial(_running_totals, by, names, None), rows.schema)
+        ends = self._edge_rows(on_their_own, names, F.max_by)
+        true_ends = _summed_by_group(ends, by, names) if ends else None
+        return replace(self, rows=rows.mapInArrow(partial(_running_totals, by, names, true_ends), rows.schema))
+
+    def with_neighbours(self, value: Column, before: str, after: str) -> "Ordered":
+        """The `value` of the row before and of the row after; null beyond the ends of a group."""
+        rows = self.rows.withColumn("_value", value)
+        kind = rows.schema["_value"].dataType
+        schema = StructType([*self.rows.schema, StructField(before, kind), StructField(after, kind)]).toNullable()
+        edges = self._edge_rows(rows, ["_value"], F.min_by, F.max_by)
+        return replace(self, rows=rows.mapInArrow(partial(_neighbours, list(self.by), before, after, edges), schema))
+
+    def result(self) -> DataFrame:
+        return self.rows.drop("_range", "_position")
 
-    def with_next(self, name: str, value: Column) -> "Ordered":
-        """The following row's `value`, which must not be null; null in each group's last row."""
-        following = F.lead(value).over(self._within_range())
+    def _edge_rows(self, rows: DataFrame, names: Sequence[str], *picks) -> pa.Table | None:
+        """In order, the group, the `names` and the `_range` of each range's first or last row."""
         if self.ranges <= 1:
-            return replace(self, rows=self.rows.withColumn(name, following))
-        heads = self._per_range(F.min_by(value, "_position").alias("_head"))
-        rows = self._join_boundaries(
-            self.rows.withColumn(name, following), heads, F.lead("_head").over(self._across_ranges())
-        )
-        return replace(self, rows=rows.withColumn(name, F.coalesce(quoted(name), "_carried")).drop("_carried"))
+            return None
+        row = F.struct(*quoted_all([*self.by, *names]), "_range", "_position")
+        edges = rows.groupBy("_range").agg(F.array(*(pick(row, "_position") for pick in picks)).alias("rows"))
+        return edges.select(F.inline("rows")).toArrow().sort_by([("_range", "ascending"), ("_position", "ascending")])
 
-    def with_group_figures(self, figures: DataFrame) -> "Ordered":
-        """Join a table with one row per group. Groups that it lacks are dropped."""
-        return replace(self, rows=attach(self.rows, figures, self.by))
 
-    def result(self) -> DataFrame:
-        return self.rows.drop("_range", "_position")
+def number_rows(df: DataFrame, order: Sequence[Column | str], into: str, by: Sequence[str] = ()) -> DataFrame:
+    """Number the rows from 1 in `order`, over the whole table or within each group."""
+    return Ordered.of(df, order, by).with_row_numbers(into).result()
 
-    def _group(self) -> Column:
-        # The struct makes null keys match in a join; the constant keeps it from being empty.
-        return F.struct(F.lit(0), *quoted_all(self.by))
 
-    def _within_range(self) -> WindowSpec:
-        return Window.partitionBy("_range", *quoted_all(self.by)).orderBy("_position")
+def _running_totals(by: list[str], names: list[str], ends: pa.Table | None, batches: Batches) -> Batches:
+    previous = None
+    for rows in map(pa.table, batches):
+        previous = _outside(ends, rows)[0] if previous is None else previous
+        summed = _summed_by_group(_stacked([*by, *names], previous, rows), by, names).slice(len(previous))
+        previous = summed[-1:]
+        yield from _replaced(rows, {name: summed[name] for name in names}).to_batches()
 
-    @staticmethod
-    def _across_ranges() -> WindowSpec:
-        return Window.partitionBy("_group").orderBy("_of_range")
 
-    def _per_range(self, *aggregates: Column) -> DataFrame:
-        summary = self.rows.groupBy(F.col("_range").alias("_of_range"), *quoted_all(self.by)).agg(*aggregates)
-        return summary.withColumn("_group", self._group())
+def _neighbours(by: list[str], before: str, after: str, edges: pa.Table | None, batches: Batches) -> Batches:
+    previous = None
+    for rows, upcoming in pairwise(chain(map(pa.table, batches), [None])):
+        previous = _outside(edges, rows)[0] if previous is None else previous
+        around = _stacked([*by, "_value"], previous, rows, upcoming[:1] if upcoming else _outside(edges, rows)[1])
+        own, starts = len(previous) + np.arange(len(rows)), np.append(_group_starts(around, by), True)
+        earlier, later = pa.array(own - 1, mask=starts[own]), pa.array(own + 1, mask=starts[own + 1])
+        previous, values = rows[-1:], around["_value"]
+        yield from _replaced(rows.drop("_value"), {before: values.take(earlier), after: values.take(later)}).to_batches()
 
-    def _join_boundaries(self, rows: DataFrame, per_range: DataFrame, carried: Column) -> DataFrame:
-        crossings = per_range.select("_of_range", "_group", carried.alias("_carried")).dropna(subset="_carried")
-        same_place = (F.col("_range") == F.col("_of_range")) & (self._group() == F.col("_group"))
-        return rows.join(F.broadcast(crossings), same_place, "left").drop("_of_range", "_group")
 
+def _outside(edges: pa.Table | None, rows: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """The last edge row before the range of `rows` and the first one after it, if there are any."""
+    if not edges:
+        return rows[:0], rows[:0]
+    own = rows["_range"][0].as_py()
+    start, end = np.searchsorted(edges["_range"], [own, own + 1])
+    return edges[max(start - 1, 0) : start], edges[end : end + 1]
 
-def number_rows(df: DataFrame, order: Sequence[Column | str], into: str, by: Sequence[str] = ()) -> DataFrame:
-    """Number the rows from 1 in `order`, over the whole table or within each group."""
-    return Ordered.of(df, order, by).with_row_numbers(into).result()
+
+def _stacked(names: list[str], *parts: pa.Table) -> pa.Table:
+    return pa.concat_tables([part.select(names) for part in parts], promote_options="permissive")
+
+
+def _replaced(rows: pa.Table, columns: Mapping[str, pa.ChunkedArray | np.ndarray]) -> pa.Table:
+    return pa.table(dict(zip(rows.column_names, rows.columns)) | dict(columns))
+
+
+def _summed_by_group(rows: pa.Table, by: list[str], names: list[str]) -> pa.Table:
+    first_row = np.maximum.accumulate(np.arange(len(rows)) * _group_starts(rows, by))
+    totals = {name: np.concatenate([[0], np.cumsum(rows[name])]) for name in names}
+    return _replaced(rows, {name: total[1:] - total[first_row] for name, total in totals.items()})
+
+
+def _group_starts(rows: pa.Table, by: list[str]) -> np.ndarray:
+    starts = np.arange(len(rows)) == 0
+    for name in by:
+        codes = pc.dictionary_encode(rows[name].combine_chunks(), null_encoding="encode").indices.to_numpy()
+        starts[1:] |= codes[1:] != codes[:-1]
+    return starts

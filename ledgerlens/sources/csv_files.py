@@ -1,33 +1,44 @@
-"""Headered UTF-8 CSV in the RFC 4180 dialect: commas, and quotes doubled inside quoted fields."""
+"""Headered UTF-8 CSV in the RFC 4180 dialect: commas, and quotes doubled inside quoted fields.
+
+Spark's own reader repairs damaged records in silence, binds fields by position, and gives a whole file to one
+task if its records may span lines. So files are read as lines, in blocks. A record that spans lines begins and
+ends with a line that has an odd number of quotes, and only those records' lines are brought together.
+"""
 
-import csv
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from ledgerlens.errors import InputError
+from ledgerlens.errors import InputError, MalformedRecordError
+from ledgerlens.functions.csv_fields import split_fields, unquote
 from ledgerlens.functions.names import column, quoted_all, unique_names
-from ledgerlens.functions.text import missing_to_null, type_name, type_rank
-from ledgerlens.operators.columns import gaps_to_null, map_columns, to_long_text, union_reports
-from ledgerlens.sources.file_order import number_in_file_order, with_place
-from ledgerlens.sources.files import decoded_path, literal_path
-
-# Spark's defaults escape with backslashes, trim text on writing, and swallow NUL characters on reading.
+from ledgerlens.functions.text import MISSING_TOKENS, type_name, type_rank
+from ledgerlens.operators.columns import gaps_to_null, to_long_text, values_to_null
+from ledgerlens.operators.joins import attach
+from ledgerlens.operators.ordering import number_rows
+from ledgerlens.sources.file_order import number_lines
+from ledgerlens.sources.files import decoded_path
+from ledgerlens.workspace import checkpoint, local_table, stage
+
+# A quote that stays open for more lines than this is taken for damage.
+RECORD_LINES = 100_000
+
+# Spark's defaults escape with backslashes and trim text.
 _DIALECT = {
     "header": True,
+    "lineSep": "\n",
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_FAULTS_SHOWN = 5
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Replace the folder `path` with CSV files. Missing values of every kind become empty fields."""
-    gaps_to_null(df).write.mode("overwrite").options(**_DIALECT, lineSep="\n").csv(path)
+    gaps_to_null(df).write.mode("overwrite").options(**_DIALECT).csv(path)
 
 
 def read_csv(
@@ -37,28 +48,28 @@ def read_csv(
     row_number: str | None = None,
     renamed: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Read a CSV file, or a folder of them whose columns may differ in order and presence.
+    """Read every record of a CSV file, or of a folder of them whose columns may differ in order and presence.
+
+    Blank lines are skipped. A record with broken quoting, or with more or fewer fields than its header, raises
+    `MalformedRecordError` with its file and line.
 
     Header names are first translated by `renamed`. Columns named in `types` get that type, with null for a
     cell that does not fit; the others get the narrowest type that holds all their values. If the files have
     no column `row_number`, it is added with the rows' position in file order.
     """
-    batches = [
-        _read_text(spark, files, multi_line).withColumnsRenamed(dict(renamed or {}))
-        for (_, multi_line), files in _files_by_layout(spark, path).items()
-    ]
-    if not batches:
+    records = _records(number_lines(spark.read.text(path, lineSep="\n")))
+    names, headers = _headers(records, renamed or {})
+    if headers.isEmpty():
         raise InputError(f"Found no CSV file with a header in {path}")
-    names = list(dict.fromkeys(name for batch in batches for name in batch.columns))
+    cells = stage(_bind(records, headers, names))
+    _refuse_faults(cells)
     if row_number and row_number not in names:
-        placed = union_reports(map(with_place, batches))
-        text = number_in_file_order(placed, row_number).select(*quoted_all([row_number, *names]))
-    else:
-        text = union_reports(batches)
-    text = map_columns(text, names, missing_to_null)
+        cells = number_rows(cells, ["_file", "_line"], row_number)
+    text = values_to_null(cells, names, MISSING_TOKENS)
     known = dict(types or {})
     known |= infer_types(text, [name for name in names if name not in known])
-    return gaps_to_null(text.withColumns({name: _typed(name, known[name]) for name in names}))
+    added = [row_number] if row_number and row_number not in names else []
+    return gaps_to_null(text.select(*quoted_all(added), *(_typed(name, known[name]).alias(name) for name in names)))
 
 
 def infer_types(text: DataFrame, names: Sequence[str]) -> dict[str, str]:
@@ -76,33 +87,62 @@ def _typed(name: str, data_type: str) -> Column:
     return column(name).try_cast(data_type)
 
 
-def _files_by_layout(spark: SparkSession, path: str) -> dict[tuple[int, bool], list[str]]:
-    """Group the files by their header's hash, and by whether a quoted field in them spans lines.
-
-    One scan binds all its files by position, and it can split a large file only if no record spans lines.
-    """
-    lines = spark.read.text(path, lineSep="\n").selectExpr(
-        "_metadata.file_path",
-        "if(_metadata.file_block_start = 0, monotonically_increasing_id(), NULL) AS position",
-        "value",
+def _records(lines: DataFrame) -> DataFrame:
+    """The `file`, first `line_no` and whole text `value` of every record, headers included."""
+    odd = lines.filter("""(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1""").drop("value")
+    odd = checkpoint(odd)
+    if not odd.isEmpty():
+        pairs = number_rows(odd, ["line_no"], "n", by=["file"]).groupBy("file", F.expr("(n - 1) DIV 2"))
+        spans = pairs.agg(F.min("line_no").alias("opens"), F.max("line_no").alias("closes"))
+        inside = spans.filter(f"closes - opens < {RECORD_LINES}").selectExpr(
+            "file", "opens", "explode(sequence(opens, closes)) AS line_no"
+        )
+        marked = attach(lines, inside, ["file", "line_no"], "left")
+        parts = marked.filter("opens IS NOT NULL").groupBy("file", "opens")
+        joined = parts.agg(F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "value"))).value, "\n"))
+        lines = marked.filter("opens IS NULL").drop("opens").unionByName(joined.toDF("file", "line_no", "value"))
+    return lines.filter(~F.col("value").isin("", "\r"))
+
+
+def _headers(records: DataFrame, renamed: Mapping[str, str]) -> tuple[list[str], DataFrame]:
+    """All column names, and per file its header's line and width and the `positions` of those names."""
+    firsts = checkpoint(records.groupBy("file").agg(F.min(F.struct("line_no", "value")).alias("first")))
+    firsts = firsts.selectExpr("file", "first.line_no AS header_line", "first.value AS header")
+    different = firsts.groupBy("header").agg(F.min("file").alias("file"))
+    fields = F.transform(split_fields(_without_return("header")), unquote)
+    layouts = {
+        header: unique_names(renamed.get(name, name) for name in own or [])
+        for _, header, own in sorted(different.select("file", "header", fields).collect())
+    }
+    names = list(dict.fromkeys(name for own in layouts.values() for name in own))
+    places = {header: {name: place for place, name in enumerate(own)} for header, own in layouts.items()}
+    rows = [(header, len(own), [own.get(name) for name in names]) for header, own in places.items()]
+    bindings = local_table(records.sparkSession, rows, "header string, width int, positions array<int>")
+    return names, checkpoint(attach(firsts, bindings, ["header"]))
+
+
+def _bind(records: DataFrame, headers: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The records' fields under their names, with their `_file`, `_line` and, if they have one, `_fault`."""
+    # A carriage return at the end of a record belongs to the last field, unless the header has one too.
+    text = F.when(F.col("header").endswith("\r"), _without_return("value")).otherwise(F.col("value"))
+    split = attach(records, headers, ["file"]).withColumn("fields", F.explode(F.array(split_fields(text))))
+    fault = F.when(F.col("fields").isNull(), "broken quoting").when(
+        F.size("fields") != F.col("width"), F.format_string("%d fields instead of %d", F.size("fields"), "width")
     )
-    files = lines.groupBy("file_path").agg(
-        F.expr("min_by(xxhash64(value), position) AS header"),
-        F.expr("""bool_or((octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1) AS multi_line"""),
+    return split.filter((F.col("line_no") > F.col("header_line")) | fault.isNotNull()).select(
+        F.col("file").alias("_file"),
+        F.col("line_no").alias("_line"),
+        fault.alias("_fault"),
+        *(unquote(F.get("fields", F.col("positions")[place])).alias(name) for place, name in enumerate(names)),
     )
-    layouts = defaultdict(list)
-    # This list is as long as the file listing that Spark itself has just made.
-    for file, header, multi_line in sorted(files.withColumn("file_path", decoded_path("file_path")).collect()):
-        layouts[header, multi_line].append(literal_path(file))
-    return layouts
-
-
-def _read_text(spark: SparkSession, files: list[str], multi_line: bool) -> DataFrame:
-    """Read files that share a header, with every column as text."""
-    header = spark.read.text(files[0], lineSep="\n").first().value
-    names = unique_names(next(csv.reader([header])))
-    reader = spark.read.schema(StructType([StructField(name, StringType()) for name in names]))
-    if not header.endswith("\r"):
-        # Naming the line ending keeps the parser from rewriting carriage returns inside fields.
-        reader = reader.option("lineSep", "\n")
-    return reader.options(**_DIALECT, multiLine=multi_line).csv(files)
+
+
+def _without_return(name: str) -> Column:
+    return F.regexp_replace(name, r"\r\z", "")
+
+
+def _refuse_faults(cells: DataFrame) -> None:
+    faults = cells.filter("_fault IS NOT NULL").select(decoded_path("_file").alias("file"), "_line", "_fault")
+    if first := faults.orderBy("file", "_line").take(_FAULTS_SHOWN):
+        shown = "; ".join(f"{file}, line {line}: {fault}" for file, line, fault in first)
+        raise MalformedRecordError(f"Found malformed CSV records, first of all: {shown}")

@@ -1,39 +1,24 @@
-"""Numbering rows in the order in which files hold them, without shuffling the rows.
+"""Numbering the lines of files without shuffling them.
 
-A scan reads files in blocks and keeps the order within each. So a row's number is its position in its block
+A scan reads files in blocks and keeps the order within each. So a line's number is its position in its block
 plus the sizes of the blocks before it.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.joins import attach
-from ledgerlens.operators.ordering import Ordered
 from ledgerlens.workspace import checkpoint
 
-_BLOCK = ["_file", "_block"]
+_BLOCK = ["file", "block"]
 
 
-def with_place(scan: DataFrame) -> DataFrame:
-    """Note where each row of a file scan comes from. Apply this before any union or other step."""
-    return scan.selectExpr(
-        "*",
-        "_metadata.file_path AS _file",
-        "_metadata.file_block_start AS _block",
-        "monotonically_increasing_id() AS _sequence",
-    )
-
-
-def number_in_file_order(placed: DataFrame, into: str, per_file: bool = False) -> DataFrame:
-    """Number rows that have their place from 1, in each file or through all files by name. `_file` stays."""
+def number_lines(scan: DataFrame) -> DataFrame:
+    """The percent-encoded `file` path, the `line_no` from 1 and the `value` of each line of a text scan."""
+    place = "_metadata.file_path AS file", "_metadata.file_block_start AS block"
     # How files are cut into blocks depends on the cluster's size at the time, so it is fixed first.
-    rows = checkpoint(placed)
-    blocks = rows.groupBy(*_BLOCK).agg(F.count("*").alias("_size"), F.min("_sequence").alias("_first"))
-    in_order = Ordered.of(blocks, ["_block"], by=["_file"]) if per_file else Ordered.of(blocks, _BLOCK)
-    shifts = (
-        in_order.with_running_totals({"_last": F.col("_size")})
-        .result()
-        .selectExpr(*_BLOCK, "_last - _size + 1 - _first AS _shift")
-    )
-    numbered = attach(rows, shifts, _BLOCK).withColumn(into, F.expr("_sequence + _shift"))
-    return numbered.drop("_block", "_sequence", "_shift")
+    lines = checkpoint(scan.selectExpr(*place, "monotonically_increasing_id() AS sequence", "value"))
+    blocks = lines.groupBy(*_BLOCK).agg(F.count("*").alias("size"), F.max("sequence").alias("last"))
+    shift = F.sum("size").over(Window.partitionBy("file").orderBy("block")) - F.col("last")
+    shifted = attach(lines, blocks.select(*_BLOCK, shift.alias("shift")), _BLOCK)
+    return shifted.selectExpr("file", "sequence + shift AS line_no", "value")

@@ -30,6 +30,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def remove(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder that this run has itself created."""
+    file_system, location = _resolve(spark, own_folder)
+    file_system.delete(location, True)
+
+
 def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
     """Have a scratch folder that this run has just created removed when the application ends."""
     file_system, location = _resolve(spark, own_folder)

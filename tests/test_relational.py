@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from ledgerlens.errors import MissingColumnsError
 from ledgerlens.operators import columns, rows
-from ledgerlens.operators.joins import attach, attach_columns, with_statistics
+from ledgerlens.operators.joins import attach, attach_columns
 from ledgerlens.operators.ordering import Ordered, number_rows
-from ledgerlens.workspace import local_table
+from ledgerlens.workspace import local_table, pin
 from tests.support import frame_of, rows_of
 
 
@@ -85,11 +85,6 @@ def test_aligned_columns_replace_their_namesakes(spark, mixed):
     assert rows_of(attach_columns(mixed, other, "id")) == [(1, 2.0, True, "z", 9)]
 
 
-def test_whole_table_statistics_reach_every_row(mixed):
-    enriched = with_statistics(mixed, {"top": F.max("`x.y`"), "n": F.count("name")})
-    assert rows_of(enriched.select("id", "top", "n")) == [(number, 7.0, 4) for number in range(1, 6)]
-
-
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_lookups_reach_dominant_and_null_keys(spark, at_any_size, how):
     keys = ["hot"] * 200 + [None] * 100 + [str(number) for number in range(60)]
@@ -99,16 +94,40 @@ def test_lookups_reach_dominant_and_null_keys(spark, at_any_size, how):
     assert rows_of(joined) == [(n, key, codes.get(key)) for n, key in enumerate(keys) if how == "left" or key in codes]
 
 
-def test_ordered_groups_may_span_many_ranges(spark, at_any_size):
+@pytest.mark.parametrize("size", [3, 30_000])
+def test_measuring_a_table_does_not_compute_it_again(spark, at_any_size, size):
+    computed = spark.sparkContext.accumulator(0)
+    table = spark.range(size).mapInArrow(lambda batches: (computed.add(len(b)) or b for b in batches), "id bigint")
+    assert pin(table).count() == size == computed.value
+    assert attach(spark.range(size), table, ["id"]).count() == size == computed.value / 2
+
+
+def test_a_dominant_key_is_spread_over_tasks(spark, as_if_huge):
+    skewed = spark.range(6000).selectExpr("id", "if(id % 3 = 0, id, 0) AS key")
+    joined = attach(skewed, spark.range(6000).selectExpr("int(id) AS key", "-id AS code"), ["key"])
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 6000 and max(sizes) < 1500
+
+
+@pytest.fixture
+def small_batches(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 16)
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_ordered_groups_may_span_many_ranges(spark, at_any_size, small_batches):
     random = np.random.default_rng(1)
     groups = random.choice(np.array(["big", None, "a", "b", "c"]), 900, p=[0.55, 0.4, 0.02, 0.02, 0.01])
     frame = pd.DataFrame({"id": np.arange(900), "group": groups, "amount": random.integers(-5, 9, 900)})
     table = spark.createDataFrame(frame).repartition(4)
 
-    ordered = Ordered.of(table, ["id"], ["group"]).with_next("next", F.col("amount")).with_row_numbers("number")
+    ordered = Ordered.of(table, ["id"], ["group"]).with_neighbours(F.col("amount"), "previous", "next")
+    ordered = ordered.with_row_numbers("number")
     found = frame_of(ordered.with_running_totals({"total": F.col("amount")}).result(), "id")
     expected = frame.groupby("group", dropna=False).amount
     np.testing.assert_array_equal(found.total, expected.cumsum())
     np.testing.assert_array_equal(found.number, expected.cumcount() + 1)
+    np.testing.assert_array_equal(found.previous, expected.shift(1))
     np.testing.assert_array_equal(found.next, expected.shift(-1))
     np.testing.assert_array_equal(frame_of(number_rows(table, [F.desc("id")], "n"), "id").n, 900 - frame.id)

@@ -1,10 +1,12 @@
 """CSV files, folders of deliveries, and finding tables. The file contents are made up for the tests."""
 
+import gzip
+
 import numpy as np
 import pandas as pd
 import pytest
 
-from ledgerlens.errors import InputError
+from ledgerlens.errors import InputError, MalformedRecordError
 from ledgerlens.functions.text import MISSING_TOKENS
 from ledgerlens.plans import deliveries, deliveries_sql
 from ledgerlens.sources.csv_files import read_csv, write_csv
@@ -50,6 +52,41 @@ def test_rows_are_numbered_through_blocks_and_files(spark, at_any_size, small_bl
     assert rows_of(read_csv(spark, str(tmp_path), row_number="row")) == [(n, n) for n in range(1, 20_010)]
 
 
+@pytest.mark.parametrize(
+    ("damage", "fault"),
+    [
+        ({12: '12,"cut sho'}, "line 12: broken quoting"),
+        ({12: '12,"cut sho', 700: '700,"and ag'}, "line 12: broken quoting"),
+        ({1000: '1000,"at the very e'}, "line 1000: broken quoting"),
+        ({40: "40,name,1,surplus"}, "line 40: 4 fields instead of 3"),
+        ({41: "41,short"}, "line 41: 2 fields instead of 3"),
+        ({1: 'id,"name,size'}, "line 1: broken quoting"),
+    ],
+    ids=["cut quote", "two cut quotes", "cut last line", "surplus field", "short line", "cut header"],
+)
+def test_a_damaged_record_is_reported_with_its_place(spark, small_blocks, tmp_path, damage, fault):
+    lines = {1: "id,name,size"} | {number: f"{number},plain name,7" for number in range(2, 1001)} | damage
+    (tmp_path / "some units.csv").write_text("\n".join(lines.values()))
+    with pytest.raises(MalformedRecordError, match=f"first of all: file:[^;]*some units.csv, {fault}"):
+        read_csv(spark, str(tmp_path))
+
+
+def test_a_file_whose_records_span_lines_is_read_in_blocks(spark, small_blocks, tmp_path):
+    notes = [f'line one\n\n"{number}", end' if number % 3 else "plain" for number in range(3000)]
+    pd.DataFrame({"note": notes, "n": range(3000)}).to_csv(tmp_path / "notes.csv", index=False, lineterminator="\r\n")
+    assert read_csv(spark, str(tmp_path)).rdd.getNumPartitions() > 1
+    assert rows_of(read_csv(spark, str(tmp_path), row_number="row")) == [(n + 1, notes[n], n) for n in range(3000)]
+
+
+def test_files_are_read_whatever_their_ending(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("n\n1\n\n")
+    (tmp_path / "B.CSV").write_text("n\n2\n")
+    (tmp_path / "c.csv.gz").write_bytes(gzip.compress(b"n\n3\n"))
+    assert rows_of(read_csv(spark, str(tmp_path))) == [(1,), (2,), (3,)]
+    audit = deliveries.csv_file_audit(spark, str(tmp_path)).select("file_name", "n_records")
+    assert rows_of(audit) == [("B.CSV", 1), ("a.csv", 1), ("c.csv.gz", 1)]
+
+
 def test_an_absent_table_is_named(spark, tmp_path):
     with pytest.raises(InputError, match="no table unit_years"):
         read_table(spark, str(tmp_path), UNIT_YEARS)

@@ -30,6 +30,16 @@ def test_only_tables_within_both_limits_become_local(spark):
     assert not workspace.pin(spark.range(9).selectExpr(f"repeat('x', {1 << 20})")).isLocal()
 
 
+def test_a_staged_table_is_read_by_column(spark, capsys):
+    workspace.stage(spark.range(9).selectExpr("id", "repeat('x', 99) AS name")).select("id").explain("formatted")
+    assert "ReadSchema: struct<id:bigint>" in capsys.readouterr().out
+
+
+def test_nested_values_count_towards_a_broadcast(spark):
+    nested = spark.range(40).selectExpr(f"array(struct(id, repeat('x', {1 << 20}) AS text)) AS notes")
+    assert workspace.fits_broadcast(nested.limit(3)) and not workspace.fits_broadcast(nested)
+
+
 def test_partitions_use_all_cores_and_stay_bounded(spark):
     cores = spark.sparkContext.defaultParallelism
     counts = [workspace.partitions_for(spark, rows, 10, 1000) for rows in (0, 25, 1000, 10**9 + 1)]
