@@ -74,7 +74,7 @@ class Decontaminator:
         return unpack(with_findings(docs, findings).filter(F.col("count").isNull()))
 
     def matches(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-        """Per document (`key`, its `row_key`) and `item_id` that it holds: `matched_tokens` and `changed_slots`."""
+        """Per document (`key`, its `row_key`) and `item_id`: `matched_tokens`, and the longest passage's `changed_slots`."""
         texts = docs.select(row_key().alias("key"), "text")
         passages = self._passages(texts, benchmark).groupBy("key").agg(F.collect_list("passage").alias("passages"))
         suspects = _tokenised(texts.join(broadcast_if_small(passages), "key"))
@@ -82,7 +82,7 @@ class Decontaminator:
         items = checked.filter("consistent").groupBy("key", "item_id")
         covered = items.agg(
             F.size(_union("covered")).alias("matched_tokens"),
-            F.max("changed").alias("changed_slots"),
+            F.expr("max_by(changed, struct(size(covered), -changed))").alias("changed_slots"),
             F.min("needed").alias("needed"),
         )
         return covered.filter("matched_tokens >= needed").drop("needed")
