@@ -20,28 +20,37 @@ BLOCKS = 64
 
 _CONTEXT = np.dtype([("word", np.int32), ("other", np.int32), ("follows", np.int8), ("n", np.int64)])
 _LEAST_GAIN_PER_TOKEN = 1e-3
+_FIRST_SHARE = 0.75
+
+# The commonest words shape their classes, so they share a block and see each other's moves.
+_LEADING_WORDS = 32
 
 
 def exchange_classes(bigrams: DataFrame, words: int, classes: int, rounds: int) -> tuple[np.ndarray, np.ndarray]:
     """The class of each word and the class bigram counts, from `bigrams` (`first`, `second`, `n`).
 
     Words are numbered from 0, frequent ones first. Word 0 marks the ends of texts and has class 0 to itself.
-    Of the assignments that the rounds go through, the likeliest is returned.
+    Blocks cannot see each other's moves, so only some of the words may move in a round. If a round still lowers
+    the likelihood, it is undone and fewer move in the next.
     """
-    blocks = _blocks(bigrams)
+    blocks, random, share = _blocks(bigrams), np.random.default_rng(0), _FIRST_SHARE
     assigned = np.concatenate([[0], 1 + np.arange(words - 1) % (classes - 1)])
     counts = _class_bigrams(blocks, assigned, classes)
-    best = assigned, counts
-    for number in range(rounds):
-        moves = blocks.mapInArrow(partial(_exchange, assigned, counts, number), "word long, to long").toArrow()
-        assigned, before = assigned.copy(), log_likelihood(counts)
-        assigned[moves["word"].to_numpy()] = moves["to"].to_numpy()
-        counts = _class_bigrams(blocks, assigned, classes)
-        if log_likelihood(counts) > log_likelihood(best[1]):
-            best = assigned, counts
-        if number and abs(log_likelihood(counts) - before) <= _LEAST_GAIN_PER_TOKEN * counts.sum():
+    for _ in range(rounds):
+        may_move = random.random(words) < share
+        may_move[:_LEADING_WORDS], may_move[0] = True, False
+        moves = blocks.mapInArrow(partial(_exchange, assigned, counts, may_move), "word long, to long").toArrow()
+        proposed = assigned.copy()
+        proposed[moves["word"].to_numpy()] = moves["to"].to_numpy()
+        recounted = _class_bigrams(blocks, proposed, classes)
+        gain = log_likelihood(recounted) - log_likelihood(counts)
+        if gain > 0:
+            assigned, counts = proposed, recounted
+        else:
+            share /= 2
+        if abs(gain) <= _LEAST_GAIN_PER_TOKEN * counts.sum():
             break
-    return best
+    return assigned, counts
 
 
 def log_likelihood(counts: np.ndarray) -> float:
@@ -58,7 +67,8 @@ def _blocks(bigrams: DataFrame) -> DataFrame:
 
     both_ways = bigrams.selectExpr("stack(2, first, second, 0, second, first, 1) AS (word, other, follows)", "n")
     tasks = min(BLOCKS, bigrams.sparkSession.sparkContext.defaultParallelism)
-    dealt = both_ways.withColumn("block", (F.col("word") % BLOCKS).cast("int")).repartitionById(tasks, "block")
+    block = F.expr(f"int(if(word < {_LEADING_WORDS}, 0, 1 + word % {BLOCKS - 1}))")
+    dealt = both_ways.withColumn("block", block).repartitionById(tasks, "block")
     return checkpoint(dealt.groupBy("block").applyInArrow(pack, "contexts binary"))
 
 
@@ -77,14 +87,13 @@ def _class_bigrams(blocks: DataFrame, assigned: np.ndarray, classes: int) -> np.
     return as_matrix(per_block, classes**2).sum(axis=0).reshape(classes, classes)
 
 
-def _exchange(shared_classes: np.ndarray, shared_counts: np.ndarray, round_number: int, batches: Batches) -> Batches:
+def _exchange(shared_classes: np.ndarray, shared_counts: np.ndarray, may_move: np.ndarray, batches: Batches) -> Batches:
     classes = len(shared_counts)
     for contexts in _unpack(batches):
         assigned, counts = shared_classes.copy(), shared_counts.copy()
         words, starts = np.unique(contexts["word"], return_index=True)
         for word, own in zip(words, np.split(contexts, starts[1:]), strict=True):
-            # If all blocks moved all their words at once, words would keep swapping places.
-            if (word + round_number) % 3 == 0:
+            if not may_move[word]:
                 continue
             is_loop = own["other"] == word
             sides = own["follows"].astype(int) * classes + assigned[own["other"]]
