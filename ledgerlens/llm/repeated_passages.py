@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.corpus import digest, row_key, text_function, unpack, whole_text, with_findings
@@ -23,6 +23,8 @@ from ledgerlens.llm.words import WORD, Words, minhashes, mix
 from ledgerlens.operators.joins import attach
 from ledgerlens.workspace import broadcast_if_small, checkpoint, stage
 
+TEXTS_PER_LOT = 2048
+
 _ALL_WORDS = (1 << 31) - 1
 _SPAN = pa.struct({"start": pa.int32(), "end": pa.int32()})
 _CUT = pa.struct({"text": pa.string(), "removed_words": pa.int64(), "removed_spans": pa.list_(_SPAN)})
@@ -115,14 +117,30 @@ class PassageDeduplicator:
         copies = marked.filter("is_copy").select("key").distinct().withColumn("word_spans", everything)
 
         held = marked.filter("NOT is_copy").select("key", F.explode("anchors").alias("anchor"))
-        colliding = attach(held, _keys_in_several_rows(held, "anchor"), ["anchor"], "semi")
-        suspects = texts.join(broadcast_if_small(colliding.groupBy("key").agg(F.collect_set("anchor").alias("anchors"))), "key")
-        windows_at = text_function(self._windows_at, "array<struct<start: int, window: long>>")
-        windows = stage(suspects.select("key", F.inline(windows_at("text", "anchors"))))
-        repeated = windows.groupBy("window").agg(*_first_and_last()).filter("first < last").drop("last")
-        later = attach(windows, repeated, ["window"], "semi", F.expr("key.id > first"))
-        starts = later.groupBy("key").agg(F.sort_array(F.collect_set("start")).alias("starts"))
-        return copies.unionByName(starts.select("key", self._merge_windows(F.col("starts")).alias("word_spans")))
+        starts = self._repeated_windows(texts, held).groupBy("key").agg(F.sort_array(F.collect_set("start")).alias("at"))
+        return copies.unionByName(starts.select("key", self._merge_windows(F.col("at")).alias("word_spans")))
+
+    def _repeated_windows(self, texts: DataFrame, held: DataFrame) -> DataFrame:
+        """`key` and `start` of the repeated windows, looking only at those whose anchor several texts hold.
+
+        The holders of a common anchor are compared in lots, and then only each lot's first with the others'.
+        """
+        lots = F.ceil(F.count("*") / TEXTS_PER_LOT).alias("lots")
+        shared = checkpoint(held.groupBy("anchor").agg(F.count("*").alias("n"), lots).filter("n > 1").drop("n"))
+        colliding = attach(held, shared, ["anchor"], "semi").groupBy("key").agg(F.collect_set("anchor").alias("anchors"))
+        windows_at = text_function(self._windows_at, "array<struct<start: int, window: long, anchor: long>>")
+        windows = texts.join(broadcast_if_small(colliding), "key").select("key", F.inline(windows_at("text", "anchors")))
+
+        dealt = attach(windows, shared.filter("lots > 1"), ["anchor"], "left")
+        dealt = dealt.select("key", "start", "window", F.pmod(F.xxhash64("key"), "lots").alias("lot"))
+        judged = dealt.withColumn("is_later", F.col("key.id") > F.min("key.id").over(Window.partitionBy("window", "lot")))
+        judged = judged.filter("is_later OR lot IS NOT NULL")
+        judged = stage(judged.selectExpr("key", "start", "if(is_later, NULL, window) AS undecided"))
+
+        leaders = judged.filter("undecided IS NOT NULL")
+        firsts = leaders.groupBy("undecided").agg(*_first_and_last()).filter("first < last")
+        later = attach(leaders, firsts, ["undecided"], "semi", F.expr("key.id > first"))
+        return judged.filter("undecided IS NULL").unionByName(later)
 
     def _anchors(self, words: Words) -> Ragged:
         """Each window's smallest shingle. Neighbouring windows mostly share it, so a text has few different ones."""
@@ -139,7 +157,8 @@ class PassageDeduplicator:
         anchors, windows = self._anchors(words), words.shingles(self.min_words)
         wanted = pc.is_in(anchors.values, colliding.flatten()).to_numpy(zero_copy_only=False)
         starts = anchors.with_values(ranges(np.zeros(len(texts), np.int64), anchors.sizes)).where(wanted)
-        found = struct_of(start=starts.values.astype(np.int32), window=windows.values[wanted].view(np.int64))
+        hashes = windows.values[wanted].view(np.int64)
+        found = struct_of(start=starts.values.astype(np.int32), window=hashes, anchor=anchors.values[wanted])
         return starts.with_values(found).as_lists()
 
     def _merge_windows(self, starts: Column) -> Column:
