@@ -87,8 +87,8 @@ class LineDeduplicator:
         busy = attach(paths, reach.filter(F.col("n_documents") >= self.min_documents), ["leaf"], "semi")
         wanted = busy.groupBy("key").agg(F.collect_set(F.struct("number", "leaf", "width")).alias("wanted"))
         revisited = attach(keyed, wanted, ["key"]).withColumn("lines", F.split("text", "\n"))
-        revisited = revisited.select("key", "lines", F.inline("wanted"))
-        shaped = stage(revisited.select("key", "number", "leaf", "width", _shape(F.expr("lines[number]")).alias("shape")))
+        picked = F.transform("wanted", lambda place: place.withField("line", F.get("lines", place.number)))
+        shaped = stage(revisited.select("key", F.inline(picked)).withColumn("shape", _shape(F.col("line"))).drop("line"))
 
         templates = self._generalise(checkpoint(shaped.select("leaf", "width", "shape").distinct()))
         parsed = attach(shaped, templates, ["shape"], "left")
