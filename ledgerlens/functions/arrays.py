@@ -15,6 +15,11 @@ def as_matrix(arrays: pa.Array | pa.ChunkedArray, width: int = 0) -> np.ndarray:
     return cells.reshape(len(arrays), -1 if len(arrays) else width)
 
 
+def as_arrays(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as a column of arrays."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
+
+
 def as_lists(owners: np.ndarray, items: pa.Array, rows: int) -> pa.ListArray:
     """One list per row from 0 to `rows` - 1, holding the items that it owns in their given order."""
     offsets = np.concatenate([[0], np.bincount(owners, minlength=rows).cumsum()])

@@ -1,19 +1,21 @@
-"""K-means in few passes: the search for good centres runs on a sample, and all rows then refine them."""
+"""K-means by MLlib: the best of several starts, each run on all rows."""
 
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.errors import ConvergenceWarning
 from ledgerlens.functions.names import quoted, quoted_all
-from ledgerlens.operators.rows import SEED, sample_rows
-from ledgerlens.workspace import checkpoint, local_table
-
-SEEDING_ROWS = 20_000
-_STARTS = 8
-_MAX_PASSES = 300
+from ledgerlens.models.training import fixed_layout
+from ledgerlens.operators.rows import SEED
+from ledgerlens.workspace import local_table, run_together
 
 
 @dataclass(frozen=True)
@@ -25,95 +27,40 @@ class Clusters:
 
 
 def k_means(
-    df: DataFrame, key: str, features: Sequence[str], k: int, unsettled: float = 0.002, seed: int = SEED
+    df: DataFrame, key: str, features: Sequence[str], k: int, starts: int = 4, max_passes: int = 300, seed: int = SEED
 ) -> Clusters:
     """Divide complete rows into k non-empty clusters, or fewer if there are fewer different points.
 
-    Refining ends once at most the share `unsettled` of the rows has a nearer cluster mean than its own.
-    Clusters are numbered by their mean of the first feature, and distances are to the members' mean.
+    Clusters are numbered by their mean of the first feature, and distances are to the members' mean. If the
+    best start's centres still move after `max_passes`, a `ConvergenceWarning` says so.
     """
-    names = quoted_all(features)
-    rows = checkpoint(df.select(quoted(key), *names))
-    size = rows.count()
-    sample = sample_rows(rows, key, SEEDING_ROWS, seed, size).select(*names).toArrow()
-    centres = _seed_centres(np.column_stack([values.to_numpy() for values in sample.columns]), k, seed)
-
-    sizes, means, _ = _measure(rows, names, centres, centres)
-    for _ in range(_MAX_PASSES):
-        following = _with_farthest_rows(rows, names, means[sizes > 0], k)
-        next_sizes, next_means, moved = _measure(rows, names, following, centres)
-        if sizes.all() and len(following) == len(centres) and moved <= unsettled * size:
-            break
-        centres, sizes, means = following, next_sizes, next_means
-
-    order = np.lexsort(means.T[::-1])
-    members = rows.withColumn("_own", _nearest(names, centres) + 1).select(
-        quoted(key),
-        F.element_at(F.lit(np.argsort(order).tolist()).cast("array<int>"), F.col("_own")).alias("cluster_id"),
-        F.sqrt(F.element_at(_squared_distances(names, means), F.col("_own"))).alias("distance"),
-    )
-    described = [(number, int(sizes[own]), *means[own].tolist()) for number, own in enumerate(order)]
-    schema = ", ".join(["cluster_id int", "size bigint", *(f"{name} double" for name in names)])
-    return Clusters(members, local_table(df.sparkSession, described, schema))
-
-
-def _squared_distances(names: Sequence[str], centres: np.ndarray) -> Column:
-    def squared_distance(centre: list[float]) -> str:
-        return " + ".join(f"({name} - {at!r}D) * ({name} - {at!r}D)" for name, at in zip(names, centre))
-
-    return F.expr(f"cast(array({', '.join(map(squared_distance, centres.tolist()))}) AS array<double>)")
-
-
-def _nearest(names: Sequence[str], centres: np.ndarray) -> Column:
+    names, size = quoted_all(features), df.count()
+    rows = fixed_layout(df.select(quoted(key), *names), key, size)
+    centres = _best_centres(rows, names, k, range(seed, seed + starts), max_passes) if size else []
     distances = _squared_distances(names, centres)
-    return F.array_position(distances, F.array_min(distances)).cast("int") - 1
-
-
-def _measure(
-    rows: DataFrame, names: Sequence[str], centres: np.ndarray, earlier: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, int]:
-    """In one pass: each centre's number and mean of members, and how many rows `earlier` placed otherwise."""
-    assigned = rows.withColumns({"_own": _nearest(names, centres), "_earlier": _nearest(names, earlier)})
-    clusters = assigned.groupBy("_own").agg(F.count("*"), F.expr("count_if(_own <> _earlier)"), *map(F.avg, names))
-    sizes, means, moved = np.zeros(len(centres), dtype=np.int64), centres.copy(), 0
-    for own, size, newcomers, *mean in clusters.collect():
-        sizes[own], means[own] = size, mean
-        moved += newcomers
-    return sizes, means, moved
+    assigned = rows.withColumn("_own", F.array_position(distances, F.array_min(distances)))
+    found = sorted(assigned.groupBy("_own").agg(F.count("*"), *map(F.avg, names)).collect(), key=lambda row: row[2:])
 
-
-def _with_farthest_rows(rows: DataFrame, names: Sequence[str], centres: np.ndarray, k: int) -> np.ndarray:
-    """Make up for missing centres with the rows that lie farthest from all present ones."""
-    while 0 < len(centres) < k:
-        gap = F.array_min(_squared_distances(names, centres))
-        farthest = np.array(rows.orderBy(gap.desc(), *names).select(*names).first())
-        if np.isclose(farthest, centres, rtol=1e-9, atol=0).all(axis=1).any():
-            break
-        centres = np.vstack([centres, farthest])
-    return centres
+    number = F.array_position(F.lit([row[0] for row in found]).cast("array<bigint>"), F.col("_own")).cast("int")
+    distance = F.sqrt(F.element_at(_squared_distances(names, [row[2:] for row in found]), number))
+    members = assigned.select(quoted(key), (number - 1).alias("cluster_id"), distance.alias("distance"))
+    schema = ", ".join(["cluster_id int", "size bigint", *(f"{name} double" for name in names)])
+    return Clusters(members, local_table(df.sparkSession, [(n, *row[1:]) for n, row in enumerate(found)], schema))
 
 
-def _seed_centres(sample: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """The best of several k-means++ starts, each run to rest on the sample."""
-    distinct = np.unique(sample, axis=0)
-    if len(distinct) <= k:
-        return distinct
-    random = np.random.default_rng(seed)
+def _best_centres(rows: DataFrame, names: Sequence[str], k: int, seeds: range, max_passes: int) -> list[list[float]]:
+    points = rows.select(array_to_vector(F.array(*names)).alias("features"))
+    learners = [KMeans(k=k, seed=seed, initSteps=k, maxIter=max_passes) for seed in seeds]
+    models = run_together(rows.sparkSession, *(partial(learner.fit, points) for learner in learners))
+    # Starts that reach the same optimum differ only by rounding, which must not decide between them.
+    best = min(models, key=lambda m: (-np.count_nonzero(m.summary.clusterSizes), np.float32(m.summary.trainingCost)))
+    if best.summary.numIter >= max_passes:
+        warnings.warn(f"K-means had not come to rest after {max_passes} passes", ConvergenceWarning, stacklevel=3)
+    return [centre.tolist() for centre in best.clusterCenters()]
 
-    def gaps(centres: np.ndarray) -> np.ndarray:
-        return np.min([((sample - centre) ** 2).sum(axis=1) for centre in centres], axis=0)
 
-    def one_start() -> np.ndarray:
-        centres = sample[[random.integers(len(sample))]]
-        while len(centres) < k:
-            chances = gaps(centres)
-            centres = np.vstack([centres, random.choice(sample, p=chances / chances.sum())])
-        for _ in range(_MAX_PASSES):
-            belongs = ((centres**2).sum(axis=1) - 2 * sample @ centres.T).argmin(axis=1) == np.arange(k)[:, None]
-            sizes = belongs.sum(axis=1, keepdims=True)
-            centres, earlier = np.where(sizes > 0, belongs @ sample / np.maximum(sizes, 1), centres), centres
-            if np.array_equal(centres, earlier):
-                break
-        return centres
+def _squared_distances(names: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
+    def squared_distance(centre: Sequence[float]) -> str:
+        return " + ".join(f"({name} - {at!r}D) * ({name} - {at!r}D)" for name, at in zip(names, centre))
 
-    return min((one_start() for _ in range(_STARTS)), key=lambda centres: gaps(centres).sum())
+    return F.expr(f"cast(array({', '.join(map(squared_distance, centres))}) AS array<double>)")

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from ledgerlens.errors import NotEnoughDataError
 from ledgerlens.functions.names import quoted, quoted_all
 from ledgerlens.functions.numeric import is_binary
-from ledgerlens.workspace import checkpoint, partitions_for
+from ledgerlens.workspace import checkpoint
 
+# The least and the most rows in a partition, and the number of partitions aimed for within those limits.
 PARTITION_ROWS = (4_000, 500_000)
+USUAL_PARTITIONS = 64
 
 Subset = Collection[int]
 
@@ -44,12 +46,21 @@ def sigmoid(margin: Column) -> Column:
     return 1 / (1 + F.exp(-margin))
 
 
+def fixed_layout(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """Lay `size` rows out by their unique key and their number alone.
+
+    Seeded learners draw per partition. This way they give the same model on any cluster and for any input order.
+    """
+    least, most = PARTITION_ROWS
+    partitions = max(1, min(size // least, USUAL_PARTITIONS), -(-size // most))
+    return checkpoint(rows.repartition(partitions, quoted(key)).sortWithinPartitions(quoted(key)))
+
+
 @dataclass(frozen=True)
 class TrainingRows:
     """Labelled points, divided into numbered parts such as folds or years.
 
-    `rows` has `id`, `part`, `label` and `point`, partitioned and sorted by id, so that seeded
-    learners give the same model whatever the order or division of the input.
+    `rows` has `id`, `part`, `label` and `point`, in their `fixed_layout`.
     """
 
     rows: DataFrame
@@ -67,9 +78,7 @@ class TrainingRows:
         )
         counts = rows.groupBy("part", "label").agg(F.count("*"), F.max(F.size("point"))).collect()
         sizes = {(part_no, value): size for part_no, value, size, _ in counts}
-        partitions = partitions_for(rows.sparkSession, sum(sizes.values()), *PARTITION_ROWS)
-        laid_out = checkpoint(rows.repartition(partitions, "id").sortWithinPartitions("id"))
-        return cls(laid_out, max((row[3] for row in counts), default=0), sizes)
+        return cls(fixed_layout(rows, "id", sum(sizes.values())), max((row[3] for row in counts), default=0), sizes)
 
     @property
     def parts(self) -> list[int]:
