@@ -1,8 +1,9 @@
 """The k-nearest-neighbour join, after Lu, Shen, Chen and Ooi (VLDB 2012).
 
-Candidates are divided into cells of bounded size by median cuts fitted on a sample. A request first meets
-its own cell, which gives it a radius, and is then sent only to the other cells within that radius. Each
-cell's requests are spread over as many tasks as their number calls for, so no task grows with the data.
+Candidates are divided into cells of bounded size by median cuts fitted on a sample. A request first meets its
+own cell, which gives it a radius. It then visits the other cells whose bounding boxes lie within that radius,
+nearest first and in a few rounds, between which the radius shrinks. Each cell's requests are spread over as
+many tasks as their number calls for, so no task grows with the data.
 """
 
 from collections.abc import Sequence
@@ -12,16 +13,17 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from ledgerlens.functions.arrays import as_lists, as_matrix
+from ledgerlens.functions.arrays import as_arrays, as_lists, as_matrix
 from ledgerlens.functions.names import quoted_all
 from ledgerlens.functions.numeric import integers
 from ledgerlens.operators.neighbours.cell import NO_MATCHES, Cell, Matches
-from ledgerlens.operators.neighbours.regions import Reach, Regions, Space, rows_by_number
+from ledgerlens.operators.neighbours.regions import Reach, Regions, Space, rows_by_number, squared_gap
 from ledgerlens.operators.rows import sample_rows
 from ledgerlens.workspace import checkpoint, partitions_for
 
@@ -30,7 +32,11 @@ NEIGHBOURS = 5
 # The least and the most rows worth a cell of candidates, and a block of requests.
 CELL_ROWS = (35_000, 250_000)
 BLOCK_ROWS = (2_000, 100_000)
-MOST_REGIONS = 16_384
+REGIONS_PER_SAMPLE = 1024
+# An approximate search probes as many cells as this share of a sample of its requests needs for exact answers.
+PROBE_COVERAGE = 0.97
+_PROBE_SAMPLE_ROWS = 1000
+_FIRST_ROUND_CELLS, _ROUND_GROWTH = 2, 8
 _SAMPLE_ROWS_PER_REGION = 32
 _LEAST_SAMPLE_ROWS = 4096
 _MOST_TAILORED_INDEXES = 32
@@ -48,31 +54,36 @@ def as_point(names: Sequence[str]) -> Column:
 
 @dataclass(frozen=True)
 class _CellMap:
-    """Numbers the cells. A region is one cell, none if it is empty, or several if it is too full."""
+    """Numbers the cells. A region is one cell, none if it is empty, or several if it is too full.
+
+    `boxes` holds the least and the greatest projected coordinates of each region's candidates, or NaN for a
+    coordinate that one of them lacks.
+    """
 
     space: Space
     regions: Regions
     first_cell: np.ndarray
+    boxes: np.ndarray
 
     @classmethod
-    def divide(
-        cls, candidates: DataFrame, space: Space, sample: np.ndarray, wanted: int
-    ) -> tuple["_CellMap", DataFrame]:
-        """Cut the sample into about `wanted` regions. Returns the map, and the candidates with their `cell`."""
-        sample, _ = _distinct_rows(sample)
-        space = space.aligned_with(sample)
-        regions = Regions.fit(space.project(sample), 4 * len(sample) // (3 * wanted))
-
-        @F.arrow_udf("int")
-        def region_of(point: pa.Array) -> pa.Array:
-            return pa.array(regions.locate(_projected(space, point)))
-
-        placed = checkpoint(candidates.withColumn("region", region_of("point")))
-        cells_in_region = -(-_rows_per(placed, "region", regions.count) // (2 * CELL_ROWS[1]))
+    def divide(cls, candidates: DataFrame, space: Space, wanted: int) -> tuple["_CellMap", DataFrame]:
+        """Cut the space into about `wanted` regions. Returns the map, and the candidates with their `cell`."""
+        candidates = checkpoint(candidates)
+        space, regions = _fit_regions(candidates, space, wanted)
+        placed = checkpoint(candidates.withColumn("region", _region(space, regions)))
+
+        projected = F.arrow_udf(lambda point: as_arrays(_projected(space, point)), "array<double>")("point")
+        coordinates = placed.select("region", F.posexplode(projected).alias("dim", "x")).groupBy("region", "dim")
+        extents = coordinates.agg(F.count("*"), F.min("x"), F.max("x")).toArrow()
+        region, dim, rows, low, high = map(np.array, extents.columns)
+        boxes, cells_in_region = np.full((regions.count, 2, space.width), np.nan), np.zeros(regions.count, np.int64)
+        boxes[region, 0, dim], boxes[region, 1, dim] = np.minimum(low, high), high
+        cells_in_region[region] = -(-rows // (2 * CELL_ROWS[1]))
+
         first_cell = np.r_[0, cells_in_region.cumsum()]
         first, count = (integers(values)[F.col("region")] for values in (first_cell, cells_in_region))
         in_cells = placed.withColumn("cell", first + F.pmod(F.xxhash64("id"), count).cast("int")).drop("region")
-        return cls(space, regions, first_cell), in_cells
+        return cls(space, regions, first_cell, boxes), in_cells
 
     def home(self, point: pa.Array, request_hash: pa.Array) -> pa.Array:
         """One of the cells of the region that each request falls in."""
@@ -81,14 +92,18 @@ class _CellMap:
         return pa.array(first + request_hash.to_numpy() % np.maximum(after - first, 1), pa.int32())
 
     def in_reach(self, point: pa.Array, radius: pa.Array) -> pa.Array:
-        """For each request, all cells that may hold a candidate within its radius."""
+        """For each request, the cells that may hold a candidate within its radius, nearest first."""
         projected = _projected(self.space, point)
-        requests, cells = [NO_MATCHES.request], [np.empty(0, np.int32)]
-        for region, rows in self.regions.within_reach(projected, Reach.of(projected).budget(radius.to_numpy())):
+        budget = Reach.of(projected).budget(radius.to_numpy())
+        visits = [(NO_MATCHES.request, np.empty(0, np.int32), NO_MATCHES.distance)]
+        for region, rows in self.regions.within_reach(projected, budget):
+            gaps = squared_gap(projected[rows], *self.boxes[region]).sum(axis=1)
+            going = gaps <= budget[rows]
             for cell in range(self.first_cell[region], self.first_cell[region + 1]):
-                requests.append(rows)
-                cells.append(np.full(len(rows), cell, np.int32))
-        return as_lists(np.concatenate(requests), pa.array(np.concatenate(cells)), len(projected))
+                visits.append((rows[going], np.full(going.sum(), cell, np.int32), gaps[going]))
+        requests, cells, gaps = map(np.concatenate, zip(*visits))
+        order = np.lexsort((cells, gaps))
+        return as_lists(requests[order], pa.array(cells[order]), len(projected))
 
 
 @dataclass(frozen=True)
@@ -121,19 +136,19 @@ class NeighbourIndex:
     @classmethod
     def _divided(cls, candidates: DataFrame, size: int, k: int, space: Space) -> "NeighbourIndex":
         distinct = _without_surplus_copies(candidates, k)
-        wanted = min(partitions_for(candidates.sparkSession, size, *CELL_ROWS), MOST_REGIONS)
+        wanted = partitions_for(candidates.sparkSession, size, *CELL_ROWS)
         if wanted == 1:
             return cls(distinct.withColumn("cell", F.lit(0)), size, k, space, None)
-        sample = sample_rows(candidates, "id", max(wanted * _SAMPLE_ROWS_PER_REGION, _LEAST_SAMPLE_ROWS), among=size)
-        cells, in_cells = _CellMap.divide(distinct, space, as_matrix(sample.select("point").toArrow()["point"]), wanted)
+        cells, in_cells = _CellMap.divide(distinct, space, wanted)
         return cls(in_cells, size, k, space, cells)
 
     def search(self, requests: DataFrame, slack: float = 0.0) -> DataFrame:
         """Replace each request's `point` by its `neighbours` in its `pool`: nearest first, ties by id.
 
         The other columns must identify the request. A neighbour has its `distance`, `id`, offered `value`
-        and number of coordinates `n_shared`. The search is exact unless `slack` is given, which skips
-        places that cannot improve on the current radius by a factor of 1 + `slack`.
+        and number of coordinates `n_shared`. The search is exact unless `slack` is given. Then a request
+        probes only a measured number of its nearest cells, and inside them skips the places that cannot
+        improve on its radius by a factor of 1 + `slack`.
         """
         found = []
         for gaps in self._costly_gaps(requests):
@@ -162,19 +177,44 @@ class NeighbourIndex:
             return self._meet(requests.withColumn("cell", F.lit(0)), keys, slack)
 
         home = F.arrow_udf(self.cells.home, "int")("point", F.xxhash64(*keys))
-        at_home = self._meet(checkpoint(requests.withColumn("cell", home)), keys, slack, ["point", "cell"])
+        requests = checkpoint(requests.withColumn("cell", home))
+        left = self._probes_needed(requests, keys) if slack else int(self.cells.first_cell[-1])
+        state, answered = self._at_home(requests, keys, slack), []
+        per_round = left if slack else _FIRST_ROUND_CELLS
+        while left > 0:
+            state = checkpoint(self._with_route(state).withColumn("route", F.slice("route", 1, per_round)))
+            going_on = state.filter(F.size("route") > 0)
+            if going_on.isEmpty():
+                break
+            answered.append(state.filter(F.size("route") == 0))
+            travelling = going_on.select(*keys, "point", "radius", F.explode("route").alias("cell"))
+            found = going_on.unionByName(self._meet(travelling, keys, slack, keep_unmatched=False), True)
+            visited = F.any_value(F.concat("visited", "route"), True).alias("visited")
+            state = found.groupBy(*keys).agg(F.any_value("point", True).alias("point"), visited, self._nearest_found())
+            left, per_round = left - per_round, per_round * _ROUND_GROWTH
+        return reduce(DataFrame.union, (rows.select(*keys, "neighbours") for rows in [*answered, state]))
+
+    def _at_home(self, requests: DataFrame, keys: Sequence[str], slack: float) -> DataFrame:
+        return self._meet(requests, keys, slack, ["point", "cell"]).withColumn("visited", F.array("cell")).drop("cell")
+
+    def _with_route(self, state: DataFrame) -> DataFrame:
+        """Add the `radius` that the neighbours so far give, and the `route` through the unvisited cells within it."""
         radius = F.expr(f"coalesce(get(neighbours, {self.k - 1}).distance, double('inf'))")
-        reached = F.arrow_udf(self.cells.in_reach, "array<int>")("point", radius / (1 + slack))
-        bounded = checkpoint(at_home.withColumns({"radius": radius, "away": F.array_remove(reached, F.col("cell"))}))
-
-        travelling = bounded.select(*keys, "point", "radius", F.explode("away").alias("cell"))
-        elsewhere = self._meet(travelling, keys, slack, keep_unmatched=False)
-        return (
-            bounded.select(*keys, "neighbours")
-            .unionByName(elsewhere)
-            .groupBy(*keys)
-            .agg(F.slice(F.sort_array(F.flatten(F.collect_list("neighbours"))), 1, self.k).alias("neighbours"))
-        )
+        reached = F.arrow_udf(self.cells.in_reach, "array<int>")("point", radius)
+        return state.withColumns({"radius": radius, "route": F.array_except(reached, "visited")})
+
+    def _nearest_found(self) -> Column:
+        return F.slice(F.sort_array(F.flatten(F.collect_list("neighbours"))), 1, self.k).alias("neighbours")
+
+    def _probes_needed(self, requests: DataFrame, keys: Sequence[str]) -> int:
+        """Search a sample of the requests exactly, and see how far along their routes the neighbours lie."""
+        sample = sample_rows(requests.withColumn("_lot", F.xxhash64(*keys)), "_lot", _PROBE_SAMPLE_ROWS).drop("_lot")
+        routed = checkpoint(self._with_route(self._at_home(checkpoint(sample), keys, 0.0)))
+        travelling = routed.select(*keys, "point", "radius", F.posexplode("route").alias("_stop", "cell"))
+        found = routed.unionByName(self._meet(travelling, [*keys, "_stop"], 0.0), True)
+        tag = F.expr("transform(neighbours, neighbour -> struct(neighbour, nvl(_stop + 1, 0) AS probes))")
+        nearest = found.withColumn("neighbours", tag).groupBy(*keys).agg(self._nearest_found())
+        return nearest.agg(F.ceil(F.percentile(F.array_max("neighbours.probes"), PROBE_COVERAGE))).first()[0] or 0
 
     def _meet(
         self,
@@ -215,6 +255,30 @@ class NeighbourIndex:
         return by_task(requests, own_task).cogroup(by_task(self.candidates, every_task)).applyInArrow(match, schema)
 
 
+def _fit_regions(candidates: DataFrame, space: Space, wanted: int) -> tuple[Space, Regions]:
+    """Fit the upper cuts on one bounded sample. For more regions, tasks add cuts from samples of their own."""
+    size, coarse = candidates.count(), min(wanted, REGIONS_PER_SAMPLE)
+    sample = sample_rows(candidates, "id", max(coarse * _SAMPLE_ROWS_PER_REGION, _LEAST_SAMPLE_ROWS), among=size)
+    points, _ = _distinct_rows(as_matrix(sample.select("point").toArrow()["point"]))
+    space = space.aligned_with(points)
+    regions = Regions.fit(space.project(points), 4 * len(points) // (3 * coarse))
+    if coarse == wanted:
+        return space, regions
+    one_in = max(1, size // (wanted * _SAMPLE_ROWS_PER_REGION))
+
+    def subdivide(rows: pa.Table) -> pa.Table:
+        finer = Regions.fit(_projected(space, rows.sort_by("id")["point"]), 4 * size // (3 * wanted * one_in))
+        return pa.table({"region": rows["region"][:1], "finer": [cloudpickle.dumps(finer)]})
+
+    samples = candidates.filter(F.xxhash64("id") % one_in == 0).withColumn("region", _region(space, regions))
+    trees = samples.groupBy("region").applyInArrow(subdivide, "region int, finer binary")
+    return space, regions.grafted({region: cloudpickle.loads(finer) for region, finer in trees.collect()})
+
+
+def _region(space: Space, regions: Regions) -> Column:
+    return F.arrow_udf(lambda point: pa.array(regions.locate(_projected(space, point))), "int")("point")
+
+
 def _gaps() -> Column:
     return F.transform("point", lambda coordinate: F.isnan(coordinate))
 

@@ -3,7 +3,7 @@
 Points are rows of a matrix, with NaN for a missing coordinate.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import count
 
@@ -115,6 +115,17 @@ class Regions:
         root = divide(np.arange(len(points)))
         return cls(root, next(numbers))
 
+    def grafted(self, finer: Mapping[int, "Regions"]) -> "Regions":
+        """The tree with some regions replaced by trees of their own, and all regions numbered anew."""
+        numbers = count()
+
+        def copy(node: Cut | int, grafts: Mapping[int, Regions]) -> Cut | int:
+            if isinstance(node, int):
+                return copy(grafts[node].root, {}) if node in grafts else next(numbers)
+            return replace(node, **{side: copy(getattr(node, side), grafts) for side in ("low", "high", "absent")})
+
+        return Regions(copy(self.root, finer), next(numbers))
+
     def locate(self, points: np.ndarray, guess_gaps: bool = False) -> np.ndarray:
         """Each point's region. With `guess_gaps`, a point's other coordinates stand in for a missing one."""
         region = np.empty(len(points), dtype=np.int32)
@@ -161,9 +172,9 @@ class Regions:
                 continue
             x = coordinates[node.dim][rows]
             start, end = box.get(node.dim, (-np.inf, np.inf))
-            paid = _squared_gap(x, start, end)
+            paid = squared_gap(x, start, end)
             for child, side in ((node.low, (start, node.at)), (node.high, (node.at, end))):
-                pending.append((child, rows, cost + (_squared_gap(x, *side) - paid), {**box, node.dim: side}))
+                pending.append((child, rows, cost + (squared_gap(x, *side) - paid), {**box, node.dim: side}))
             pending.append((node.absent, rows, cost, box))
 
 
@@ -174,6 +185,6 @@ def rows_by_number(numbers: np.ndarray) -> dict[int, np.ndarray]:
     return dict(zip(distinct.tolist(), np.split(order, starts[1:])))
 
 
-def _squared_gap(x: np.ndarray, start: float, end: float) -> np.ndarray:
+def squared_gap(x: np.ndarray, start: float | np.ndarray, end: float | np.ndarray) -> np.ndarray:
     """Squared distance from x to an interval; 0 where x is missing."""
     return np.fmax(np.fmax(start - x, x - end), 0.0) ** 2

@@ -64,7 +64,7 @@ def as_if_huge(spark, monkeypatch):
     monkeypatch.setattr(quantiles, "SLICES_PER_PASS", 16)
     monkeypatch.setattr(neighbour_join, "CELL_ROWS", (10, 25))
     monkeypatch.setattr(neighbour_join, "BLOCK_ROWS", (50, 400))
-    monkeypatch.setattr(neighbour_join, "MOST_REGIONS", 6)
+    monkeypatch.setattr(neighbour_join, "REGIONS_PER_SAMPLE", 4)
     monkeypatch.setattr(training, "PARTITION_ROWS", (20, 100))
     monkeypatch.setattr(passes, "FAN_IN", 3)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from ledgerlens.operators.imputation import KnnImputer
-from ledgerlens.operators.neighbours import NeighbourIndex
+from ledgerlens.operators.neighbours import NeighbourIndex, join
 from ledgerlens.operators.neighbours.cell import Cell
 from ledgerlens.operators.neighbours.regions import Space
 from ledgerlens.plans import neighbours, panel_sql
@@ -75,6 +75,26 @@ def test_a_source_without_the_leading_columns_gets_cells_of_its_own(spark, as_if
     assert found == {n: brute_force.nearest(points[n], points, ids, ~np.isnan(points[:, 0])) for n in ids}
 
 
+def test_copies_per_request_do_not_follow_the_number_of_cells(spark, monkeypatch):
+    sent, meet, cells, copies = [], NeighbourIndex._meet, [], []
+
+    def counting(index, requests, *settings, **named):
+        sent.append(requests.count())
+        return meet(index, requests, *settings, **named)
+
+    monkeypatch.setattr(join, "CELL_ROWS", (250, 250))
+    monkeypatch.setattr(NeighbourIndex, "_meet", counting)
+    for size in (4_000, 40_000):
+        points = np.random.default_rng(18).normal(size=(size, 4))
+        table = local_table(spark, enumerate(points.tolist()), "id bigint, point array<double>")
+        index = NeighbourIndex.build(table, [1.0] * 4, complete=True)
+        assert index.search(table.selectExpr("*", "0 AS pool")).filter("size(neighbours) = 5").count() == size
+        cells.append(index.cells.first_cell[-1])
+        copies.append(sum(sent) / size)
+        sent.clear()
+    assert cells[1] >= 8 * cells[0] and copies[1] <= 1.5 * copies[0] and copies[1] <= 0.04 * cells[1]
+
+
 def test_distances_are_rescaled_for_missing_coordinates(spark):
     table = local_table(spark, [(1, 3.0, None, 5.0), (2, 1.0, 0.0, 0.0)], "id int, a double, b double, c double")
     donors = KnnImputer.fit(table, "id", ["a", "b", "c"]).donors(table, ["id"])
@@ -102,16 +122,20 @@ def test_many_cells_give_the_same_panel_results(spark, as_if_huge, awkward_table
     assert_same_rows(query(spark, awkward_tables), run_sql(statement, awkward_tables))
 
 
-def test_relaxed_imputation_mostly_finds_the_exact_fill(spark, medium_tables):
+@pytest.mark.parametrize("cell_rows", [join.CELL_ROWS, (100, 100)], ids=["one cell", "many cells"])
+def test_relaxed_imputation_mostly_finds_the_exact_fill(spark, medium_tables, monkeypatch, cell_rows):
     exact = frame_of(neighbours.knn_impute(spark, medium_tables), "row_id").set_index("row_id")
+    monkeypatch.setattr(join, "CELL_ROWS", cell_rows)
     fills = neighbours.approx_knn_impute(spark, medium_tables).collect()
     assert len(fills) == exact.n_filled.sum()
     assert np.mean([exact.at[row.row_id, row.measure] == row.filled_value for row in fills]) >= 0.9
 
 
-def test_the_relaxed_search_is_repeatable_and_mostly_right(spark, medium_tables):
+@pytest.mark.parametrize("cell_rows", [join.CELL_ROWS, (100, 100)], ids=["one cell", "many cells"])
+def test_the_relaxed_search_is_repeatable_and_mostly_right(spark, medium_tables, monkeypatch, cell_rows):
     key = ("row_id", "neighbour_rank")
     exact = frame_of(neighbours.nearest_train_neighbours(spark, medium_tables), *key)
+    monkeypatch.setattr(join, "CELL_ROWS", cell_rows)
     found = frame_of(neighbours.approx_train_neighbours(spark, medium_tables), *key)
     assert (found.groupby("row_id").neighbour_id.nunique() == 5).all()
     assert (found.distance <= found.row_id.map(exact.groupby("row_id").distance.max())).mean() >= 0.9
