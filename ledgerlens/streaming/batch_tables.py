@@ -1,19 +1,17 @@
-"""Parquet tables that micro-batches write to idempotently.
-
-Every batch has a folder of its own, which a replay overwrites with the same content. Readers see only
-folders whose write has finished.
-"""
+"""Parquet tables that micro-batches write to idempotently. Readers see only writes that have finished."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerlens.functions.names import quoted_all
 from ledgerlens.operators.rows import latest_per_key
-from ledgerlens.sources.files import literal_path, matching, read_json, write_json
+from ledgerlens.sources.files import exists, literal_path, matching, read_json, remove, write_json
 from ledgerlens.sources.tables import write_table
-from ledgerlens.workspace import local_table
+from ledgerlens.workspace import checkpoint, local_table
 
 # Spark's own `_SUCCESS` marker would do, but a cluster may have turned it off.
 _FINISHED = "_finished.json"
@@ -22,7 +20,7 @@ _DEFINITION = "definition.json"
 
 @dataclass(frozen=True)
 class AppendTable:
-    """All rows of all batches."""
+    """All rows of all batches. Every batch has a folder of its own, which a replay writes again."""
 
     spark: SparkSession
     path: str
@@ -32,23 +30,20 @@ class AppendTable:
         write_table(rows, f"{self.path}/batch={batch}")
         write_json(self.spark, f"{self.path}/batch={batch}/{_FINISHED}", {"batch": batch})
 
-    def batches(self) -> list[int]:
-        finished = matching(self.spark, f"{literal_path(self.path)}/batch=*/{_FINISHED}")
-        return sorted(int(marker.split("/")[-2].removeprefix("batch=")) for marker in finished)
-
-    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
-        folders = [f"{self.path}/batch={batch}" for batch in (self.batches() if batches is None else batches)]
-        if not folders:
-            return local_table(self.spark, [], self.schema.toDDL())
-        return self.spark.read.schema(self.schema).parquet(*folders)
+    def read(self) -> DataFrame:
+        batches = _numbered(self.spark, self.path, "batch=*", _FINISHED)
+        return _read(self.spark, self.schema, [f"{self.path}/batch={batch}" for (batch,) in batches])
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """One current row per key: the one with the greatest `version` columns among all that have arrived.
 
-    Rewriting a huge table for every batch would cost far more than the batch itself. So a batch stores only
-    its own changes, and every `merge_every` batches they are merged with the last snapshot into a new one.
+    Keys are hashed into `buckets`. An upsert writes the buckets that it touches anew, as the next generation, and
+    leaves the others alone. A reader takes each bucket's latest generation and needs no shuffle.
+
+    Superseded buckets that this object wrote are removed at once. Those of an earlier run are only listed by
+    `superseded`, for a retention policy to remove.
     """
 
     spark: SparkSession
@@ -56,48 +51,85 @@ class KeyedTable:
     schema: StructType
     keys: Sequence[str]
     version: Sequence[str]
-    merge_every: int = 20
+    buckets: int
+    _written: dict[int, set[int]] = field(default_factory=dict, init=False)
 
     @classmethod
     def declare(
-        cls, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], version: Sequence[str]
+        cls,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        version: Sequence[str],
+        buckets: int | None = None,
     ) -> "KeyedTable":
-        """Record the table's definition in its folder, so that a reader needs only the path."""
-        write_json(spark, f"{path}/{_DEFINITION}", {"schema": schema.jsonValue(), "keys": keys, "version": version})
-        return cls(spark, path, schema, keys, version)
+        """Open the table, first defining it if it is new. `buckets` defaults to the session's shuffle partitions."""
+        if not exists(spark, f"{path}/{_DEFINITION}"):
+            buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+            definition = {"schema": schema.toNullable().jsonValue(), "keys": keys, "version": version}
+            write_json(spark, f"{path}/{_DEFINITION}", definition | {"buckets": buckets})
+        return cls.open(spark, path)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "KeyedTable":
         stored = read_json(spark, f"{path}/{_DEFINITION}")
-        return cls(spark, path, StructType.fromJson(stored["schema"]), stored["keys"], stored["version"])
-
-    def upsert(self, rows: DataFrame, batch: int) -> None:
-        if batch % self.merge_every:
-            self._changes.append(self._current(rows), batch)
-        else:
-            snapshot, changes = self._stored(before=batch)
-            self._snapshots.append(self._current(rows.unionByName(self._read(snapshot, changes))), batch)
+        return cls(spark, path, StructType.fromJson(stored.pop("schema")), **stored)
+
+    def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Merge rows into the table. Merging them again changes nothing, so the `batch` number is not needed."""
+        bucket = F.pmod(F.xxhash64(*quoted_all(self.keys)), F.lit(self.buckets)).cast("int").alias("_bucket")
+        rows = checkpoint(rows.to(self.schema))
+        touched = {number for (number,) in rows.select(bucket).distinct().collect()}
+        if not touched:
+            return
+        stored = _read(self.spark, self.schema, [folder for n, folder in self._current().items() if n in touched])
+        # The first pass thins out a hot key before its whole bucket meets in one task.
+        merged = latest_per_key(rows, self.keys, self.version).unionByName(stored).select("*", bucket)
+        merged = latest_per_key(merged.repartitionById(self.buckets, "_bucket"), ["_bucket", *self.keys], self.version)
+
+        generation = 1 + max(_numbered(self.spark, self.path, "generation=*"), default=(0,))[0]
+        merged.write.partitionBy("_bucket").parquet(self._folder(generation))
+        write_json(self.spark, f"{self._folder(generation)}/{_FINISHED}", {"batch": batch})
+        self._retire(touched)
+        self._written[generation] = touched
 
     def read(self) -> DataFrame:
-        snapshot, changes = self._stored(before=float("inf"))
-        rows = self._read(snapshot, changes)
-        return self._current(rows) if changes else rows
+        return _read(self.spark, self.schema, list(self._current().values()))
+
+    def superseded(self) -> list[str]:
+        """The folders that no reader uses any more."""
+        return sorted({self._folder(*place) for place in self._finished()} - set(self._current().values()))
+
+    def _finished(self) -> list[tuple[int, ...]]:
+        generations = set(_numbered(self.spark, self.path, "generation=*", _FINISHED))
+        places = _numbered(self.spark, self.path, "generation=*", "_bucket=*")
+        return [place for place in places if place[:1] in generations]
+
+    def _current(self) -> dict[int, str]:
+        return {bucket: self._folder(generation, bucket) for generation, bucket in self._finished()}
+
+    def _retire(self, replaced: set[int]) -> None:
+        for generation, live in list(self._written.items()):
+            if live <= replaced:
+                remove(self.spark, self._folder(generation))
+                del self._written[generation]
+                continue
+            for bucket in live & replaced:
+                remove(self.spark, self._folder(generation, bucket))
+            live -= replaced
 
-    @property
-    def _snapshots(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.path}/snapshots", self.schema)
+    def _folder(self, generation: int, bucket: int | None = None) -> str:
+        return f"{self.path}/generation={generation}" + ("" if bucket is None else f"/_bucket={bucket}")
 
-    @property
-    def _changes(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.path}/changes", self.schema)
 
-    def _stored(self, before: float) -> tuple[list[int], list[int]]:
-        """The last snapshot, if any, and the changes since, as batch numbers."""
-        snapshot = [batch for batch in self._snapshots.batches() if batch < before][-1:]
-        return snapshot, [batch for batch in self._changes.batches() if max(snapshot, default=-1) < batch < before]
+def _numbered(spark: SparkSession, path: str, *levels: str) -> list[tuple[int, ...]]:
+    """In ascending order, the numbers in the names `<name>=<number>` of all paths that fit the pattern's levels."""
+    found = (match.split("/")[-len(levels) :] for match in matching(spark, "/".join([literal_path(path), *levels])))
+    return sorted(tuple(int(name.partition("=")[2]) for name in names if "=" in name) for names in found)
 
-    def _read(self, snapshot: list[int], changes: list[int]) -> DataFrame:
-        return self._snapshots.read(snapshot).unionByName(self._changes.read(changes))
 
-    def _current(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self.keys, self.version)
+def _read(spark: SparkSession, schema: StructType, folders: Sequence[str]) -> DataFrame:
+    if not folders:
+        return local_table(spark, [], schema.toDDL())
+    return spark.read.schema(schema).parquet(*folders)

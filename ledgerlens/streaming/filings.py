@@ -10,7 +10,7 @@ from ledgerlens.plans.filings import checked_filings, clean_filings
 from ledgerlens.plans.leverage import LeveragePreparation, staged_ratios, with_ratios
 from ledgerlens.sources.files import exists
 from ledgerlens.sources.schemas import AMOUNTS, COMPANY_FILINGS
-from ledgerlens.streaming.batch_tables import KeyedTable
+from ledgerlens.streaming.batch_tables import AppendTable, KeyedTable
 from ledgerlens.streaming.running import append_to, catch_up, read_stream, with_progress
 from ledgerlens.workspace import output_folder
 
@@ -25,10 +25,21 @@ def stream_filings_ingest(
     folder = output_folder(spark, output, "stream_filings_ingest")
     checked = checked_filings(read_stream(spark, source, COMPANY_FILINGS, files_per_batch))
     is_readable = F.size("unreadable_columns") == 0
-    accepted = filter_derived(checked, is_readable).drop("raw", "unreadable_columns")
-    rejected = filter_derived(checked, ~is_readable).select("raw.*", "unreadable_columns")
-    catch_up(append_to(accepted, folder, "filings"), append_to(rejected, folder, "quarantine"))
-    return spark.read.schema(accepted.schema).parquet(f"{folder}/filings")
+
+    def sort_out(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        accepted = rows.filter(is_readable).drop("raw", "unreadable_columns")
+        return accepted, rows.filter(~is_readable).select("raw.*", "unreadable_columns")
+
+    outputs = zip(("filings", "quarantine"), sort_out(checked))
+    tables = [AppendTable(spark, f"{folder}/{name}", part.schema) for name, part in outputs]
+
+    def append_batch(rows: DataFrame, batch: int) -> None:
+        for table, part in zip(tables, sort_out(rows.persist())):
+            table.append(part, batch)
+        rows.unpersist()
+
+    catch_up(with_progress(checked, folder, "filings").foreachBatch(append_batch))
+    return tables[0].read()
 
 
 def stream_latest_filings(

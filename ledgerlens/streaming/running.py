@@ -37,17 +37,13 @@ def with_progress(rows: DataFrame, folder: str, name: str) -> DataStreamWriter:
     return rows.writeStream.option("checkpointLocation", f"{folder}/progress/{name}").trigger(availableNow=True)
 
 
-def catch_up(*writers: DataStreamWriter) -> None:
-    """Run the writers side by side until each has processed all that has arrived."""
-    running = []
+def catch_up(writer: DataStreamWriter) -> None:
+    """Run the writer until it has processed all that has arrived."""
+    query = writer.start()
     try:
-        for writer in writers:
-            running.append(writer.start())
-        for query in running:
-            query.awaitTermination()
+        query.awaitTermination()
     finally:
-        for query in running:
-            query.stop()
+        query.stop()
 
 
 def catch_up_with_large_state(spark: SparkSession, writer: DataStreamWriter) -> None:
