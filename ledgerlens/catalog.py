@@ -44,6 +44,7 @@ _QUERIES = (
     leverage.leverage_median_fill,
     leverage.leverage_apply_to_latest_year,
     leverage.approx_leverage_scaling,
+    leverage_profile.leverage_profile_job,
     leverage_profile.leverage_feature_histograms,
     leverage_profile.leverage_feature_correlations,
     leverage_profile.leverage_feature_density,

@@ -15,6 +15,7 @@ from ledgerlens.sources.tables import publish
 _SETTINGS = {
     "pick_on": {"choices": ["valid", "test"], "help": "risk jobs: the split that decides the winner"},
     "leak_free": {"action": "store_true", "help": "risk jobs: impute from the training years only"},
+    "threshold": {"type": float, "help": "risk jobs, score_metric_report: the least probability that predicts 1"},
     "deliveries": {"help": "score_new_deliveries: the folder of delivered files, if not the source"},
     "files_per_batch": {"type": int, "help": "streams: the most files to take in one micro-batch"},
 }

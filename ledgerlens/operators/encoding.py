@@ -1,15 +1,15 @@
 """Encoders for categorical columns. Text is compared exactly and ordered by code point.
 
-Label and binary codes stay in a Spark table, so the number of categories has no limit. One-hot encoding
-makes a column per category and is therefore limited to a vocabulary that can be a schema.
+Label and binary codes stay in a Spark table. One-hot encoding makes a column per category, so its vocabulary
+becomes part of the schema; for very many categories the other two are far cheaper.
 """
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.errors import InputError
 from ledgerlens.functions.names import column, quoted, quoted_all, unique_names
 from ledgerlens.operators.joins import attach
 from ledgerlens.operators.ordering import number_rows
@@ -18,8 +18,6 @@ from ledgerlens.operators.summaries import distinct_values
 from ledgerlens.sources.files import SavedAsJson
 from ledgerlens.sources.tables import write_table
 
-ONE_HOT_COLUMNS = 5000
-
 
 @dataclass(frozen=True)
 class LabelEncoder:
@@ -102,32 +100,27 @@ class OneHotEncoder(SavedAsJson):
 
     @classmethod
     def fit(cls, df: DataFrame, name: str, prefix: str) -> "OneHotEncoder":
-        vocabulary = [row[0] for row in distinct_values(df, name).limit(ONE_HOT_COLUMNS + 1).collect()]
-        if len(vocabulary) > ONE_HOT_COLUMNS:
-            raise InputError(
-                f"{name} has over {ONE_HOT_COLUMNS} values, too many for a column each; "
-                "use the label or binary encoder"
-            )
-        return cls(name, prefix, vocabulary)
-
-    def indicators(self) -> dict[str, Column]:
-        """The boolean indicators, labelled `<prefix>_<value>`."""
-        cell = column(self.name)
-        return {f"{self.prefix}_{value}": cell.eqNullSafe(value) for value in self.vocabulary}
+        return cls(name, prefix, [row[0] for row in distinct_values(df, name).collect()])
+
+    @property
+    def labels(self) -> list[str]:
+        return [f"{self.prefix}_{value}" for value in self.vocabulary]
+
+    def position(self) -> Column:
+        """Which indicator is true, counting from 1; 0 if none is."""
+        kind = {bool: "boolean", int: "bigint", float: "double"}.get(type(next(iter(self.vocabulary), "")), "string")
+        values = F.from_json(F.lit(json.dumps(self.vocabulary, default=str)), f"array<{kind}>")
+        return F.coalesce(F.array_position(values, column(self.name).cast(kind)).cast("int"), F.lit(0))
 
     def flag_text(self) -> Column:
         """All indicators as one digit each."""
-        if not self.vocabulary:
-            return F.lit("")
-        position = F.array_position(F.lit(self.vocabulary), column(self.name)).cast("int")
-        up_to_own = F.coalesce(F.lpad(F.lit("1"), position, "0"), F.lit(""))
-        return F.rpad(up_to_own, len(self.vocabulary), "0")
+        return F.rpad(F.lpad(F.lit("1"), self.position(), "0"), len(self.vocabulary), "0")
 
     def transform(self, df: DataFrame) -> DataFrame:
-        """Replace the column by its indicators. Labels that differ only in case get a numeric suffix."""
-        indicators = self.indicators()
-        names = unique_names(indicators, taken=df.columns)
-        return replace_column(df, self.name, dict(zip(names, indicators.values())))
+        """Replace the column by boolean indicators. `labels` that differ only in case get a numeric suffix."""
+        names = unique_names(self.labels, taken=df.columns)
+        indicators = {name: F.expr(f"_hot = {position}") for position, name in enumerate(names, 1)}
+        return replace_column(df.withColumn("_hot", self.position()), self.name, indicators).drop("_hot")
 
 
 def replace_column(df: DataFrame, name: str, columns: dict[str, Column]) -> DataFrame:

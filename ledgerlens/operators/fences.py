@@ -68,8 +68,3 @@ def percentile_fences(
 def trim_upper_fence(df: DataFrame, name: str, factor: float = 1.5) -> DataFrame:
     """Keep rows up to Q3 + factor * IQR. There is no lower fence; missing values drop."""
     return df.filter(quartile_fences(df, [name], factor).under(name))
-
-
-def trim_percentile_fences(df: DataFrame, names: Sequence[str], factor: float = 5.0) -> DataFrame:
-    """Keep rows that lie within the `percentile_fences` of every column; missing values drop."""
-    return df.filter(percentile_fences(df, names, factor).within_all())

@@ -105,8 +105,8 @@ def _neighbours(by: list[str], before: str, after: str, edges: pa.Table | None,
         around = _stacked([*by, "_value"], previous, rows, upcoming[:1] if upcoming else _outside(edges, rows)[1])
         own, starts = len(previous) + np.arange(len(rows)), np.append(_group_starts(around, by), True)
         earlier, later = pa.array(own - 1, mask=starts[own]), pa.array(own + 1, mask=starts[own + 1])
-        previous, values = rows[-1:], around["_value"]
-        yield from _replaced(rows.drop("_value"), {before: values.take(earlier), after: values.take(later)}).to_batches()
+        previous, found = rows[-1:], {before: around["_value"].take(earlier), after: around["_value"].take(later)}
+        yield from _replaced(rows.drop("_value"), found).to_batches()
 
 
 def _outside(edges: pa.Table | None, rows: pa.Table) -> tuple[pa.Table, pa.Table]:

@@ -31,24 +31,25 @@ def quantiles(values: DataFrame, by: Sequence[str], probs: Mapping[str, float])
     Returns one row per group that has values: the `by` columns, `n`, and a column for each of `probs`.
     The input is read at least twice. For columns without groups, use `column_quantiles`.
     """
-    groups = quoted_all(by)
-    holds_a_rank = " OR ".join(_holds(end, p) for p in probs.values() for end in ("floor", "ceil"))
-    present = values.filter(_IS_PRESENT).selectExpr(*groups, "value", _BUCKET)
+    present = values.filter(_IS_PRESENT).selectExpr(*quoted_all(by), "value", _BUCKET)
+    return _select(present, present.groupBy(*quoted_all(by), "_bucket").agg(*_extent()), by, by, "true", probs)
 
-    def divide(targets: DataFrame, which: str, slice_of_value: str) -> DataFrame:
-        """Replace some of the targets by those of their slices that hold a wanted rank."""
-        in_target = F.expr(f"{which} AND value BETWEEN _low AND _high")
-        slices = _count_slices(attach(present, targets, [*by, "_bucket"], where=in_target), groups, slice_of_value)
-        return slices.filter(holds_a_rank).unionByName(targets.filter(f"NOT ({which})"))
 
-    targets = pin(_count_buckets(present, groups).filter(holds_a_rank))
-    too_full = f"_size > {SORTABLE_VALUES} AND _low < _high"
-    while not targets.filter(too_full).isEmpty():
-        targets = pin(divide(targets, too_full, f"int((value - _low) / (_high - _low) * {SLICES_PER_PASS})"))
-    single_values = divide(targets, "_low < _high", "value")
-    return single_values.groupBy(*groups, F.expr("_n AS n")).agg(
-        *(F.expr(f"{_interpolated(p)} AS {quoted(name)}") for name, p in probs.items())
+def quantiles_before(
+    values: DataFrame, by: Sequence[str], period: str, cutoffs: Sequence[int], probs: Mapping[str, float]
+) -> DataFrame:
+    """Like `quantiles`, for each `cutoff` and group over the rows whose `period` lies before the cutoff.
+
+    Values are counted once per period and the counts are accumulated, so rows are not copied for each cutoff.
+    """
+    groups, is_before = quoted_all(by), f"{quoted(period)} < cutoff"
+    present = values.filter(_IS_PRESENT).selectExpr(*groups, quoted(period), "value", _BUCKET)
+    per_period = present.groupBy(*groups, quoted(period), "_bucket").agg(*_extent())
+    reaching = per_period.withColumn("cutoff", F.explode(F.lit(list(cutoffs)).cast("array<int>"))).filter(is_before)
+    buckets = reaching.groupBy(*groups, "cutoff", "_bucket").agg(
+        F.expr("sum(_size) AS _size"), F.expr("min(_low) AS _low"), F.expr("max(_high) AS _high")
     )
+    return _select(present, buckets, by, [*by, "cutoff"], is_before, probs)
 
 
 def approx_quantiles(values: DataFrame, by: Sequence[str], probs: Mapping[str, float], rank_error: float) -> DataFrame:
@@ -77,6 +78,34 @@ def column_quantiles(
     return {name: found.get(name, Row(n=0, **dict.fromkeys(probs))) for name in names}
 
 
+def _select(
+    present: DataFrame,
+    buckets: DataFrame,
+    on: Sequence[str],
+    by: Sequence[str],
+    belongs: str,
+    probs: Mapping[str, float],
+) -> DataFrame:
+    """Narrow the buckets of the groups `by` down to single values. A value is in those groups that it `belongs` to."""
+    groups = quoted_all(by)
+    holds_a_rank = " OR ".join(_holds(end, p) for p in probs.values() for end in ("floor", "ceil"))
+
+    def divide(targets: DataFrame, which: str, slice_of_value: str) -> DataFrame:
+        """Replace some of the targets by those of their slices that hold a wanted rank."""
+        in_target = F.expr(f"{belongs} AND {which} AND value BETWEEN _low AND _high")
+        slices = _count_slices(attach(present, targets, [*on, "_bucket"], where=in_target), groups, slice_of_value)
+        return slices.filter(holds_a_rank).unionByName(targets.filter(f"NOT ({which})"))
+
+    targets = pin(_rank_buckets(buckets, groups).filter(holds_a_rank))
+    too_full = f"_size > {SORTABLE_VALUES} AND _low < _high"
+    while not targets.filter(too_full).isEmpty():
+        targets = pin(divide(targets, too_full, f"int((value - _low) / (_high - _low) * {SLICES_PER_PASS})"))
+    single_values = divide(targets, "_low < _high", "value")
+    return single_values.groupBy(*groups, F.expr("_n AS n")).agg(
+        *(F.expr(f"{_interpolated(p)} AS {quoted(name)}") for name, p in probs.items())
+    )
+
+
 def _extent() -> list[Column]:
     return [F.expr("count(*) AS _size"), F.expr("min(value) AS _low"), F.expr("max(value) AS _high")]
 
@@ -86,9 +115,8 @@ def _size_before(partition: Sequence[str]) -> str:
     return f"sum(_size) OVER ({window}) - _size"
 
 
-def _count_buckets(present: DataFrame, groups: Sequence[str]) -> DataFrame:
+def _rank_buckets(buckets: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Each bucket's size and extremes, with its group's size `_n` and the number of values `_below` it."""
-    buckets = present.groupBy(*groups, "_bucket").agg(*_extent())
     group_size = f"sum(_size) OVER (PARTITION BY {', '.join(groups)})"
     return buckets.selectExpr("*", f"{_size_before(groups)} AS _below", f"{group_size} AS _n")
 

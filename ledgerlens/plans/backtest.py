@@ -1,22 +1,22 @@
 """How the logistic model would have done in each year, had it been trained on all the years before."""
 
-from collections.abc import Callable
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.arrays import Batches, as_matrix
 from ledgerlens.functions.finance import risk_feature_columns
+from ledgerlens.functions.numeric import double, finite
 from ledgerlens.models.logistic import Logistic
 from ledgerlens.models.training import TrainingRows, sigmoid
 from ledgerlens.operators.columns import gaps_to_null
+from ledgerlens.operators.joins import attach
 from ledgerlens.operators.metrics import evaluate
 from ledgerlens.operators.neighbours import as_point
-from ledgerlens.operators.quantiles import QUARTILES, quantiles
-from ledgerlens.plans.panel import FEATURES, read_panel
+from ledgerlens.operators.quantiles import QUARTILES, quantiles_before
+from ledgerlens.plans.panel import features_of, read_panel
+from ledgerlens.workspace import local_table
 
 
 def yearly_backtest(spark: SparkSession, source: str) -> DataFrame:
@@ -26,7 +26,8 @@ def yearly_backtest(spark: SparkSession, source: str) -> DataFrame:
     years' scalers share their passes over the panel, and so do all years' models.
     """
     panel = gaps_to_null(read_panel(spark, source))
-    points = panel.withColumns(risk_feature_columns(panel.columns)).withColumn("point", as_point(FEATURES))
+    derived = panel.withColumns(risk_feature_columns(panel.columns))
+    points = derived.withColumn("point", as_point(features_of(derived)))
     training = TrainingRows.of(points, "row_id", "label", part=F.col("anio"))
     pasts = {
         year: [earlier for earlier in training.parts if earlier < year]
@@ -34,38 +35,27 @@ def yearly_backtest(spark: SparkSession, source: str) -> DataFrame:
         if {label for earlier, label in training.sizes if earlier < year} == {0, 1}
     }
     scalers = _scalers_by_year(training, list(pasts))
-    models = dict(zip(pasts, Logistic().fit(training, list(pasts.values()), [scalers[year] for year in pasts])))
-    n_train = {year: sum(training.class_sizes(past).values()) for year, past in pasts.items()}
-
-    def score(batches: Batches) -> Batches:
-        for batch in batches:
-            for year, model in models.items():
-                own = batch.filter(batch["part"].to_numpy() == year)
-                scaled = scalers[year](as_matrix(own["point"], len(FEATURES)))
-                margin = (scaled * model.weights).sum(axis=1) + model.intercept
-                size = np.full(len(own), n_train[year])
-                yield pa.record_batch({"anio": own["part"], "n_train": size, "y_true": own["label"], "margin": margin})
-
-    scored = training.rows.mapInArrow(score, "anio int, n_train bigint, y_true int, margin double")
-    measured = evaluate(scored.withColumn("prob", sigmoid(F.col("margin"))), ["anio", "n_train"])
+    models = Logistic().fit(training, list(pasts.values()), [partial(_scale, *scalers[year]) for year in pasts])
+
+    years = [(year, sum(training.class_sizes(past).values()), *scalers[year].tolist()) for year, past in pasts.items()]
+    fitted = local_table(spark, years, "part int, n_train bigint, centres array<double>, scales array<double>")
+    scaled = F.transform("point", lambda x, i: F.nvl(finite((x - F.get("centres", i)) / F.get("scales", i)), F.lit(0)))
+    rows = attach(training.rows, fitted, ["part"]).withColumn("point", scaled)
+    margins = (F.when(F.col("part") == year, model.margin()) for year, model in zip(pasts, models))
+    margin = F.coalesce(*margins, double(None))
+    scored = rows.withColumns({"anio": F.col("part"), "y_true": F.col("label"), "prob": sigmoid(margin)})
+    measured = evaluate(scored, ["anio", "n_train"])
     return measured.selectExpr("anio", "n_train", "n AS n_test", "roc_auc", "brier", "log_loss")
 
 
-def _scalers_by_year(training: TrainingRows, years: list[int]) -> dict[int, Callable[[np.ndarray], np.ndarray]]:
-    """For each year, the robust scaling that the rows of all earlier years give."""
-    cells = (
-        training.rows.withColumn("year", F.explode(F.lit(years).cast("array<int>")))
-        .filter("part < year")
-        .selectExpr("year", "posexplode(point) AS (feature, value)")
-        .filter("NOT isnan(value)")
-    )
-    centres = {year: np.full(len(FEATURES), np.nan) for year in years}
-    scales = {year: np.ones(len(FEATURES)) for year in years}
-    for row in quantiles(cells, ["year", "feature"], QUARTILES).collect():
-        centres[row.year][row.feature] = row.median
-        scales[row.year][row.feature] = (row.q3 - row.q1) or 1.0
-    return {year: partial(_scale, centres=centres[year], scales=scales[year]) for year in years}
+def _scalers_by_year(training: TrainingRows, years: list[int]) -> dict[int, np.ndarray]:
+    """For each year, the features' medians and interquartile ranges over all earlier years, as two rows."""
+    cells = training.rows.selectExpr("part", "posexplode(point) AS (feature, value)")
+    scalers = {year: np.array([[np.nan], [1.0]]).repeat(training.width, axis=1) for year in years}
+    for row in quantiles_before(cells, ["feature"], "part", years, QUARTILES).collect():
+        scalers[row.cutoff][:, row.feature] = row.median, (row.q3 - row.q1) or 1.0
+    return scalers
 
 
-def _scale(points: np.ndarray, centres: np.ndarray, scales: np.ndarray) -> np.ndarray:
+def _scale(centres: np.ndarray, scales: np.ndarray, points: np.ndarray) -> np.ndarray:
     return np.nan_to_num((points - centres) / scales, posinf=0.0, neginf=0.0)

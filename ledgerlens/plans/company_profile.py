@@ -19,7 +19,7 @@ from ledgerlens.operators.summaries import (
 from ledgerlens.plans.filings import NUMERIC_FIELDS, clean_filings, read_filings, staged_filings
 from ledgerlens.sources.schemas import AMOUNTS, FILING_HEADERS
 from ledgerlens.sources.tables import publish_all
-from ledgerlens.workspace import checkpoint, few_partitions, output_folder, run_together, spread
+from ledgerlens.workspace import few_partitions, output_folder, run_together, spread, stage
 
 CATEGORIES = ("anio_corte", "macrosector", "ciiu")
 DESCRIPTORS = tuple(name for name in FILING_HEADERS if name not in AMOUNTS)
@@ -33,7 +33,7 @@ PERCENTILES = (1, 25, 50, 75, 99)
 def company_profile_job(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Clean the filings once and publish their whole profile. Returns the summary of amounts and years."""
     raw = read_filings(spark, source, *FILING_HEADERS)
-    filings = checkpoint(clean_filings(spread(raw.select("macrosector", "ciiu", *NUMERIC_FIELDS))))
+    filings = stage(clean_filings(spread(raw.select("macrosector", "ciiu", *NUMERIC_FIELDS))))
     tables = {
         "summary": lambda: describe(filings, NUMERIC_FIELDS),
         "value_counts": lambda: _value_counts(filings),

@@ -10,7 +10,7 @@ from ledgerlens.operators.rows import filter_derived, top_k_per_group
 from ledgerlens.sources.csv_files import write_csv
 from ledgerlens.sources.schemas import AMOUNTS, COMPANY_FILINGS, FILING_HEADERS
 from ledgerlens.sources.tables import read_table, write_table
-from ledgerlens.workspace import checkpoint, output_folder, run_together, spread
+from ledgerlens.workspace import output_folder, run_together, spread, stage
 
 NUMERIC_FIELDS = (*AMOUNTS, "anio_corte")
 _CLEANERS = {"nit": clean_identifier, **dict.fromkeys(AMOUNTS, clean_money), "anio_corte": clean_integer}
@@ -28,7 +28,7 @@ def clean_filings(raw: DataFrame) -> DataFrame:
 
 def staged_filings(spark: SparkSession, source: str, *columns: str) -> DataFrame:
     """The named columns, cleaned once for a query that passes over them several times."""
-    return checkpoint(clean_filings(spread(read_filings(spark, source, *columns))))
+    return stage(clean_filings(spread(read_filings(spark, source, *columns))))
 
 
 def checked_filings(raw: DataFrame) -> DataFrame:

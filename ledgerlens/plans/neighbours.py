@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.numeric import apply_threshold
 from ledgerlens.models.voting import nearest_labelled, neighbour_vote
 from ledgerlens.operators.imputation import KnnImputer, imputation_audit
-from ledgerlens.plans.panel import FEATURES, IS_TRAIN, prepared_points, read_panel, training_years
-from ledgerlens.sources.schemas import MEASURES
+from ledgerlens.plans.panel import IS_TRAIN, RiskPreparation, measures_of, prepared_points, read_panel, training_years
 
 # A fill is right only if all five donors are, so imputation can afford less slack than a plain search.
 IMPUTATION_SLACK = 0.5
@@ -16,7 +15,7 @@ SIMILARITY_SLACK = 0.8
 
 def audit_imputation(panel: DataFrame) -> DataFrame:
     """Impute the panel from its own rows, and compare it before and after."""
-    return imputation_audit(panel, _imputer(panel).transform(panel, ["row_id"]), MEASURES)
+    return imputation_audit(panel, _imputer(panel).transform(panel, ["row_id"]), measures_of(panel))
 
 
 def knn_impute(spark: SparkSession, source: str) -> DataFrame:
@@ -39,7 +38,7 @@ def knn_impute_audit(spark: SparkSession, source: str) -> DataFrame:
 def knn_impute_train_only(spark: SparkSession, source: str) -> DataFrame:
     """Leak-free fills: only training years donate, and scaled distances keep money from dominating."""
     panel = read_panel(spark, source)
-    return KnnImputer.fit(training_years(panel), "row_id", MEASURES, scaled=True).fills(panel, ["row_id"])
+    return KnnImputer.fit(training_years(panel), "row_id", measures_of(panel), scaled=True).fills(panel, ["row_id"])
 
 
 def approx_knn_impute(spark: SparkSession, source: str) -> DataFrame:
@@ -50,31 +49,31 @@ def approx_knn_impute(spark: SparkSession, source: str) -> DataFrame:
 
 def nearest_train_neighbours(spark: SparkSession, source: str) -> DataFrame:
     """The five most similar labelled training rows of every unit-year, exactly."""
-    _, points = prepared_points(read_panel(spark, source))
-    return _ranked(_among_training_rows(points.select("row_id", "point"), points))
+    preparation, points = prepared_points(read_panel(spark, source))
+    return _ranked(_among_training_rows(points.select("row_id", "point"), points, preparation))
 
 
 def approx_train_neighbours(spark: SparkSession, source: str) -> DataFrame:
     """Five near training rows for every validation and test row, trading a little recall for speed."""
-    _, points = prepared_points(read_panel(spark, source))
+    preparation, points = prepared_points(read_panel(spark, source))
     held_out = points.filter(f"NOT {IS_TRAIN}").select("row_id", "point")
-    return _ranked(_among_training_rows(held_out, points, SIMILARITY_SLACK)).drop("neighbour_label")
+    return _ranked(_among_training_rows(held_out, points, preparation, SIMILARITY_SLACK)).drop("neighbour_label")
 
 
 def knn_vote_scores(spark: SparkSession, source: str) -> DataFrame:
     """Every unit-year's uncalibrated stress score from a distance-weighted vote of five training rows."""
-    _, points = prepared_points(read_panel(spark, source))
-    voted = _among_training_rows(points, points).withColumn("prob", neighbour_vote(F.col("neighbours")))
+    preparation, points = prepared_points(read_panel(spark, source))
+    voted = _among_training_rows(points, points, preparation).withColumn("prob", neighbour_vote(F.col("neighbours")))
     return voted.select("row_id", "split", "label", "prob", apply_threshold("prob").alias("pred"))
 
 
 def _imputer(panel: DataFrame) -> KnnImputer:
-    return KnnImputer.fit(panel, "row_id", MEASURES)
+    return KnnImputer.fit(panel, "row_id", measures_of(panel))
 
 
-def _among_training_rows(rows: DataFrame, points: DataFrame, slack: float = 0.0) -> DataFrame:
+def _among_training_rows(rows: DataFrame, points: DataFrame, fitted: RiskPreparation, slack: float = 0.0) -> DataFrame:
     labelled = points.filter(f"{IS_TRAIN} AND label IS NOT NULL")
-    return nearest_labelled(rows, labelled, "row_id", "label", len(FEATURES), slack)
+    return nearest_labelled(rows, labelled, "row_id", "label", len(fitted.features), slack)
 
 
 def _ranked(found: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Preparing the panel of organisational units and years for modelling financial stress.
 
 The latest year is the test split, the year before it validation, and all earlier years training. Repeated
-rows count throughout, and labels never influence a feature.
+rows count throughout, and labels never influence a feature. Every numeric column but the id, year, label and
+unused share is a measure, and the models use whichever of the `FEATURES` the measures allow.
 """
 
 from collections.abc import Sequence
@@ -11,10 +12,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.errors import MissingColumnsError
 from ledgerlens.functions.finance import risk_feature_columns
-from ledgerlens.functions.numeric import binary_label, finite, is_binary
+from ledgerlens.functions.numeric import binary_label, count_true, finite, is_binary
 from ledgerlens.models.training import with_points
-from ledgerlens.operators.columns import drop_columns, gaps_to_null, select_columns, to_long
+from ledgerlens.operators.columns import drop_columns, gaps_to_null, numeric_columns, select_columns, to_long
 from ledgerlens.operators.imputation import KnnImputer
 from ledgerlens.operators.scaling import Scaler
 from ledgerlens.operators.splits import class_sizes, prevalence, stratified_fold, temporal_split, weight_of
@@ -45,6 +47,7 @@ FEATURES = (
 CASE_FEATURES = (*CASE_MEASURES, "tension_signal", "diversificacion")
 IS_TRAIN = "split = 'train'"
 
+_DESCRIPTORS = ("row_id", "anio", "unidad")
 _PARTITION_ROWS = (5_000, 1_000_000)
 
 
@@ -57,21 +60,23 @@ class RiskPreparation:
 
     @classmethod
     def fit_transform(cls, panel: DataFrame, leak_free: bool = False) -> tuple["RiskPreparation", DataFrame]:
-        """Fit on the panel and return its prepared rows too, each with its `split`.
+        """Fit on the panel and return its prepared rows too, each with its `split` and its `gaps_left`.
 
         The scaler sees the training years only. Rows of all years donate to the imputation, unless it is to
         be `leak_free`.
         """
-        spark = panel.sparkSession
+        spark, measures = panel.sparkSession, measures_of(panel)
 
         def fit_imputer() -> KnnImputer:
-            return KnnImputer.fit(training_years(panel) if leak_free else panel, "row_id", MEASURES)
+            return KnnImputer.fit(training_years(panel) if leak_free else panel, "row_id", measures)
 
         imputer, split, size = run_together(spark, fit_imputer, lambda: temporal_split(panel, "anio"), panel.count)
         filled = imputer.transform(split.withColumn("label", binary_label("label")), ["row_id"])
+        counted = filled.withColumn("gaps_left", count_true(*(F.isnull(finite(name)) for name in measures)))
+        derived = _derive(counted, measures)
         # Scoring costs far more per row than reading, so even a small panel is spread over the cores.
-        unscaled = checkpoint(_derive(filled).repartition(partitions_for(spark, size, *_PARTITION_ROWS), "row_id"))
-        preparation = cls(imputer, Scaler.robust(unscaled.filter(IS_TRAIN), FEATURES))
+        unscaled = checkpoint(derived.repartition(partitions_for(spark, size, *_PARTITION_ROWS), "row_id"))
+        preparation = cls(imputer, Scaler.robust(unscaled.filter(IS_TRAIN), features_of(unscaled)))
         return preparation, preparation._scale(unscaled)
 
     @classmethod
@@ -82,26 +87,50 @@ class RiskPreparation:
         self.imputer.save(f"{path}/imputer")
         self.scaler.save(spark, f"{path}/scaler.json")
 
+    @property
+    def features(self) -> list[str]:
+        return list(self.scaler.centres)
+
     def transform(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Replace the measures by `n_filled` and the finite `FEATURES`. No row influences another."""
-        return self._scale(_derive(self.imputer.transform(rows, keys)))
+        """Replace the measures by `n_filled` and the finite `features`. No row influences another.
+
+        A fitted measure that the rows lack is a gap in each of them.
+        """
+        measures = self.imputer.names
+        absent = {name: F.lit(None).cast("double") for name in measures if name not in rows.columns}
+        aligned = rows.withColumns(absent).drop(*(name for name in MEASURES if name not in measures))
+        return self._scale(_derive(self.imputer.transform(aligned, keys), measures))
 
     def _scale(self, unscaled: DataFrame) -> DataFrame:
         def feature(name: str) -> Column:
             # A feature that is still missing takes the training median, which is 0 on this scale.
             return F.coalesce(finite(self.scaler.scaled(name, F.expr(name))), F.lit(0.0))
 
-        return unscaled.withColumns({name: feature(name) for name in FEATURES})
+        return unscaled.withColumns({name: feature(name) for name in self.features})
+
+
+def _derive(filled: DataFrame, measures: Sequence[str]) -> DataFrame:
+    derived = filled.withColumns(risk_feature_columns(measures))
+    return select_columns(derived, [*(name for name in filled.columns if name not in measures), *features_of(derived)])
+
+
+def measures_of(panel: DataFrame) -> list[str]:
+    """The panel's measures: the usual ones in their usual order, then any others."""
+    found = numeric_columns(panel, exclude=[*_DESCRIPTORS, "label", UNUSED_SHARE])
+    return [name for name in MEASURES if name in found] + [name for name in found if name not in MEASURES]
 
 
-def _derive(filled: DataFrame) -> DataFrame:
-    carried = [name for name in filled.columns if name not in MEASURES]
-    return select_columns(filled.withColumns(risk_feature_columns(filled.columns)), [*carried, *FEATURES])
+def features_of(derived: DataFrame) -> list[str]:
+    """Those of the `FEATURES` that a table has. Fails if it has none."""
+    if features := [name for name in FEATURES if name in derived.columns]:
+        return features
+    raise MissingColumnsError(f"The panel's measures give no feature; the usual ones are {', '.join(MEASURES)}")
 
 
 def read_panel(spark: SparkSession, source: str) -> DataFrame:
-    """The panel's known columns. Gaps may still be NaN or infinite."""
-    return read_table(spark, source, UNIT_YEARS, UNIT_YEARS.columns).select(*UNIT_YEARS.columns)
+    """Each unit-year's id, year, unit, measures and label. Gaps may still be NaN or infinite."""
+    panel = read_table(spark, source, UNIT_YEARS, [*_DESCRIPTORS, "label"])
+    return select_columns(panel, [*_DESCRIPTORS, *measures_of(panel), "label"])
 
 
 def read_cases(spark: SparkSession, source: str) -> DataFrame:
@@ -117,7 +146,7 @@ def training_years(panel: DataFrame) -> DataFrame:
 def prepared_points(panel: DataFrame) -> tuple[RiskPreparation, DataFrame]:
     """The fitted preparation, and each unit-year's `row_id`, `split`, `label` and features as a `point`."""
     preparation, matrix = RiskPreparation.fit_transform(panel)
-    return preparation, with_points(matrix, FEATURES).select("row_id", "split", "label", "point")
+    return preparation, with_points(matrix, preparation.features).select("row_id", "split", "label", "point")
 
 
 def prepare_cases(cases: DataFrame) -> DataFrame:
@@ -136,7 +165,7 @@ def risk_feature_matrix(spark: SparkSession, source: str, output: str | None = N
     """Every unit-year's 17 imputed, derived and scaled features. Writes the fitted preparation."""
     preparation, matrix = RiskPreparation.fit_transform(read_panel(spark, source))
     preparation.save(spark, f"{output_folder(spark, output, 'risk_feature_matrix')}/preparation")
-    return matrix.select("row_id", "anio", "unidad", "split", "label", *FEATURES)
+    return matrix.select("row_id", "anio", "unidad", "split", "label", *preparation.features)
 
 
 def risk_cases_matrix(spark: SparkSession, source: str) -> DataFrame:
@@ -153,13 +182,13 @@ def risk_derived_features(spark: SparkSession, source: str) -> DataFrame:
 def scalers_fit_on_train(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Every cell on the standard, min-max and robust scales of the training years. Writes the scalers."""
     panel = read_panel(spark, source)
-    train = training_years(panel)
+    train, measures = training_years(panel), measures_of(panel)
     fits = {"standard": Scaler.standard, "minmax": Scaler.minmax, "robust": Scaler.robust}
-    scalers = dict(zip(fits, run_together(spark, *(partial(fit, train, MEASURES) for fit in fits.values()))))
+    scalers = dict(zip(fits, run_together(spark, *(partial(fit, train, measures) for fit in fits.values()))))
     folder = output_folder(spark, output, "panel_scalers")
     for kind, scaler in scalers.items():
         scaler.save(spark, f"{folder}/{kind}_scaler.json")
-    cells = to_long(panel, MEASURES, ["row_id"], name="measure")
+    cells = to_long(panel, measures, ["row_id"], name="measure")
     scaled = (scaler.scaled_long("measure").alias(f"{kind}_scaled") for kind, scaler in scalers.items())
     return cells.select("row_id", "measure", *scaled)
 

@@ -9,9 +9,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.names import column
-from ledgerlens.operators.columns import drop_columns, gaps_to_null, log_features, numeric_columns, to_long
-from ledgerlens.operators.correlation import correlation_matrix
+from ledgerlens.operators.columns import (
+    drop_columns,
+    gaps_to_null,
+    log_features,
+    numeric_columns,
+    select_columns,
+    to_long,
+)
+from ledgerlens.operators.correlation import correlation_matrix, indicator_correlations
 from ledgerlens.operators.distributions import (
     auto_bins,
     auto_histogram,
@@ -31,7 +37,7 @@ from ledgerlens.sources.csv_files import read_csv, write_csv
 from ledgerlens.sources.files import write_json
 from ledgerlens.sources.schemas import PASSENGER_RECORDS
 from ledgerlens.sources.tables import publish_all, read_table, write_table
-from ledgerlens.workspace import output_folder, run_together, spread
+from ledgerlens.workspace import checkpoint, output_folder, run_together, spread
 
 log = logging.getLogger(__name__)
 
@@ -90,9 +96,10 @@ class EncodedPassengers:
     def correlations(self) -> DataFrame:
         """The full matrix of all numeric columns, class bits and port flags, before any column is dropped."""
         rows = self.classes.transform(self.rows)
-        numbers = {name: column(name) for name in numeric_columns(rows)}
-        narrow = spread(rows.select(*numbers.values(), self.ports.name))
-        return correlation_matrix(narrow, numbers | self.ports.indicators())
+        numbers = numeric_columns(rows, exclude=[self.ports.name])
+        narrow = checkpoint(spread(select_columns(rows, [*numbers, self.ports.name])))
+        of_ports = indicator_correlations(narrow, numbers, self.ports.position(), self.ports.labels)
+        return correlation_matrix(narrow, numbers).unionByName(of_ports)
 
 
 def read_passengers(spark: SparkSession, source: str, *needed: str) -> DataFrame:

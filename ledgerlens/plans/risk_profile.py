@@ -1,12 +1,12 @@
 """The profile of both labelled risk tables, overall and by class. Nothing here is imputed first."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.functions.numeric import is_binary
-from ledgerlens.operators.columns import numeric_columns, stack_named, to_long
+from ledgerlens.operators.columns import numeric_columns, select_numeric, stack_named, to_long
 from ledgerlens.operators.correlation import correlation_matrix, target_correlation
 from ledgerlens.operators.distributions import box_summary, class_histogram
 from ledgerlens.operators.summaries import describe, null_counts, table_shape, value_counts
@@ -72,7 +72,8 @@ def _of_both(cases: DataFrame, panel: DataFrame, measure: Measure, of_panel: Mea
 
 
 def _summary(rows: DataFrame) -> DataFrame:
-    return describe(rows, numeric_columns(rows, exclude=[RISK_CASES.key, UNIT_YEARS.key]))
+    numbers = select_numeric(rows, exclude=[RISK_CASES.key, UNIT_YEARS.key])
+    return describe(numbers, numbers.columns)
 
 
 def _row_counts(cases: DataFrame, panel: DataFrame) -> DataFrame:
@@ -89,12 +90,13 @@ def _class_histograms(cases: DataFrame, panel: DataFrame) -> DataFrame:
         cases.filter(is_binary("label")),
         panel.filter(is_binary("label")),
         lambda rows: class_histogram(rows, CASE_MEASURES, "label", CASE_BINS),
-        lambda rows: class_histogram(rows, PANEL_HISTOGRAMS, "label", PANEL_BINS),
+        lambda rows: class_histogram(rows, _present(panel, PANEL_HISTOGRAMS), "label", PANEL_BINS),
     )
 
 
 def _class_boxes(panel: DataFrame) -> DataFrame:
-    return box_summary(to_long(panel.filter(is_binary("label")), PANEL_BOXES, ["label"]), ["variable", "label"])
+    values = to_long(panel.filter(is_binary("label")), _present(panel, PANEL_BOXES), ["label"])
+    return box_summary(values, ["variable", "label"])
 
 
 def _case_correlations(cases: DataFrame) -> DataFrame:
@@ -103,3 +105,7 @@ def _case_correlations(cases: DataFrame) -> DataFrame:
 
 def _label_correlations(panel: DataFrame) -> DataFrame:
     return target_correlation(panel, numeric_columns(panel, exclude=[UNIT_YEARS.key, "label"]), "label")
+
+
+def _present(rows: DataFrame, names: Sequence[str]) -> list[str]:
+    return [name for name in names if name in rows.columns]

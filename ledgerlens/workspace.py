@@ -83,7 +83,9 @@ def pin(df: DataFrame) -> DataFrame:
     fixed = checkpoint(df)
     is_small = (F.count("*") <= SMALL_TABLE_ROWS) & (_total_bytes(fixed) <= SMALL_TABLE_BYTES)
     rows = fixed.limit(SMALL_TABLE_ROWS + 1).agg(F.when(is_small, F.collect_list(F.struct("*")))).toArrow()[0][0]
-    return df.sparkSession.createDataFrame(pa.Table.from_struct_array(rows.values), df.schema) if rows.is_valid else fixed
+    if not rows.is_valid:
+        return fixed
+    return df.sparkSession.createDataFrame(pa.Table.from_struct_array(rows.values), df.schema)
 
 
 def fits_broadcast(fixed: DataFrame) -> bool:

@@ -12,6 +12,8 @@ from ledgerlens import cli
 from ledgerlens.catalog import QUERIES
 from ledgerlens.errors import MissingColumnsError
 from ledgerlens.functions.finance import RATIOS
+from ledgerlens.operators.encoding import BinaryEncoder, LabelEncoder, OneHotEncoder
+from ledgerlens.operators.scaling import Scaler
 from ledgerlens.plans import (
     company_profile,
     company_profile_sql,
@@ -47,6 +49,12 @@ SIDE_TABLES = {
         "scatter_points": passengers_sql.PASSENGER_SCATTER_POINTS,
         "encoded_correlations": passengers_sql.PASSENGER_ENCODED_CORRELATIONS,
     },
+    leverage_profile.leverage_profile_job: {
+        "ratio_summary": leverage_sql.LEVERAGE_RATIO_SUMMARY,
+        "feature_histograms": leverage_sql.LEVERAGE_FEATURE_HISTOGRAMS,
+        "feature_correlations": leverage_sql.LEVERAGE_FEATURE_CORRELATIONS,
+        "feature_density": leverage_sql.LEVERAGE_FEATURE_DENSITY,
+    },
     risk_profile.risk_profile_job: {
         "row_counts": risk_profile_sql.RISK_ROW_COUNTS,
         "class_histograms": risk_profile_sql.RISK_CLASS_HISTOGRAMS,
@@ -144,6 +152,42 @@ def test_sorted_files_follow_their_names(spark, as_if_huge, awkward_tables, tmp_
     assert exported.ingresos_operacionales.dropna().is_monotonic_decreasing
 
 
+def test_thousands_of_sectors_each_get_a_column(spark, tmp_path):
+    sectors = [f"s{number:04}" for number in range(5100)]
+    pd.DataFrame({"filing_id": range(5101), "macrosector": [*sectors, None]}).to_parquet(tmp_path / "all.parquet")
+    flags = frame_of(filings.sector_one_hot(spark, str(tmp_path / "all.parquet"), str(tmp_path)), "filing_id")
+    assert flags.sector_flags.str.find("1").tolist() == [*range(5100), -1]
+    assert set(flags.sector_flags.str.len()) == {5100}
+
+    written = pd.read_parquet(tmp_path / "encoded_filings").set_index("filing_id").sort_index()
+    assert list(written.columns) == [f"sector_{sector}" for sector in sectors]
+    assert (written.to_numpy() == np.eye(5101, 5100, dtype=bool)).all()
+    assert OneHotEncoder.load(spark, str(tmp_path / "vocabulary.json")).vocabulary == sectors
+
+
+def test_written_industry_bits_and_codes_match_the_result(spark, awkward_tables, tmp_path):
+    coded = filings.industry_binary_codes(spark, awkward_tables, str(tmp_path))
+    written = pd.read_parquet(tmp_path / "encoded_filings").sort_values("filing_id")
+    bits = written.filter(like="ciiu").astype(str).agg("".join, axis=1)
+    assert list(bits) == list(frame_of(coded, "filing_id").ciiu_bits)
+    saved = BinaryEncoder.load(spark, str(tmp_path / "codes"))
+    assert_same_rows(saved.with_codes(coded.select("filing_id", "ciiu"), "ciiu_code"), coded.drop("ciiu_bits"))
+
+
+def test_written_ticket_codes_give_the_result_again(spark, awkward_tables, tmp_path):
+    coded = passengers.ticket_label_codes(spark, awkward_tables, str(tmp_path))
+    again = LabelEncoder.load(spark, str(tmp_path / "codes")).transform(coded.drop("ticket_code"), "ticket_code")
+    assert_same_rows(again, run_sql(passengers_sql.TICKET_LABEL_CODES, awkward_tables))
+
+
+def test_written_scalers_give_the_result_again(spark, awkward_tables, tmp_path):
+    cells = panel.scalers_fit_on_train(spark, awkward_tables, str(tmp_path)).filter("measure = 'cfo'")
+    for kind in ("standard", "minmax", "robust"):
+        saved = Scaler.load(spark, str(tmp_path / f"{kind}_scaler.json"))
+        scaled = saved.transform(panel.read_panel(spark, awkward_tables))
+        assert_same_rows(scaled.select("row_id", "cfo"), cells.selectExpr("row_id", f"{kind}_scaled AS cfo"))
+
+
 def test_each_split_is_delivered(spark, small_tables, tmp_path):
     sizes = {row.split: row.n for row in panel.split_prevalence(spark, small_tables, str(tmp_path)).collect()}
     assert pd.read_parquet(tmp_path / "unit_years").split.value_counts().to_dict() == sizes
@@ -170,6 +214,8 @@ def test_leverage_profiles_are_settled_and_explain_half_the_spread(spark, medium
     np.testing.assert_allclose(found.distance, distances[np.arange(len(points)), found.cluster_id])
     assert (found.distance**2).sum() <= ((points - points.mean(axis=0)) ** 2).sum() / 2
     assert pd.read_parquet(tmp_path / "centres")["size"].sum() == len(points)
+    rerun = frame_of(leverage_profile.leverage_clusters(spark, medium_tables), "filing_id")
+    assert rerun.cluster_id.equals(found.cluster_id)
 
 
 def test_estimated_fences_and_scales_hold_their_rank_error(spark, medium_tables, tmp_path):
