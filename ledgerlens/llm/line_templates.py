@@ -81,14 +81,15 @@ class LineDeduplicator:
         lines = lines.withColumn("tokens", F.regexp_extract_all("line", F.lit(WORD), 0))
         leading = (F.get("tokens", position) for position in range(self.depth))
         path = F.xxhash64(F.size("tokens"), *(F.when(t.rlike(_VARIABLE), WILDCARD).otherwise(t) for t in leading))
-        paths = stage(lines.select("key", "number", F.size("tokens").alias("width"), path.alias("leaf"))).filter("width > 0")
+        paths = stage(lines.select("key", "number", F.size("tokens").alias("width"), path.alias("leaf")))
 
-        reach = paths.groupBy("leaf").agg(F.count_distinct("key.text_hash").alias("n_documents"))
+        reach = paths.filter("width > 0").groupBy("leaf").agg(F.count_distinct("key.text_hash").alias("n_documents"))
         busy = attach(paths, reach.filter(F.col("n_documents") >= self.min_documents), ["leaf"], "semi")
         wanted = busy.groupBy("key").agg(F.collect_set(F.struct("number", "leaf", "width")).alias("wanted"))
         revisited = attach(keyed, wanted, ["key"]).withColumn("lines", F.split("text", "\n"))
         picked = F.transform("wanted", lambda place: place.withField("line", F.get("lines", place.number)))
-        shaped = stage(revisited.select("key", F.inline(picked)).withColumn("shape", _shape(F.col("line"))).drop("line"))
+        busy_lines = revisited.select("key", F.inline(picked))
+        shaped = stage(busy_lines.withColumn("shape", _shape(F.col("line"))).drop("line"))
 
         templates = self._generalise(checkpoint(shaped.select("leaf", "width", "shape").distinct()))
         parsed = attach(shaped, templates, ["shape"], "left")
@@ -112,9 +113,10 @@ class LineDeduplicator:
         leaves = parsed.groupBy("leaf").agg(((F.max("run") > 0) & (halved | F.lit(not backwards))).alias("again"))
         unfinished = checkpoint(leaves.filter("again"))
         if unfinished.count():
-            again = attach(parsed, unfinished, ["leaf"], "semi").select("leaf", "width", F.col("template").alias("shape"))
+            again = attach(parsed, unfinished, ["leaf"], "semi").selectExpr("leaf", "width", "template AS shape")
             merged = self._generalise(checkpoint(again.distinct()), not backwards).toDF("template", "merged")
-            parsed = attach(parsed, merged, ["template"], "left").withColumn("template", F.coalesce("merged", "template"))
+            parsed = attach(parsed, merged, ["template"], "left")
+            parsed = parsed.withColumn("template", F.coalesce("merged", "template"))
         return parsed.filter("shape <> template").select("shape", "template")
 
     def _parse_runs(self, batches: Batches) -> Batches:

@@ -7,6 +7,8 @@ component.
 """
 
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -51,17 +53,18 @@ def link_buckets(members: DataFrame, texts: DataFrame, similarity: Similarity) -
     placed = checkpoint(_cells(members, around_pivots, texts))
     if not placed.count():
         return around_pivots
-    cells = attach(placed, texts, ["item"]).groupBy("cell").agg(F.collect_list(F.struct("root", "text")).alias("members"))
-    further = cells.select("members").mapInArrow(lambda batches: _cell_links(similarity, batches), "a binary, b binary")
+    cells = attach(placed, texts, ["item"]).groupBy("cell")
+    gathered = cells.agg(F.collect_list(F.struct("root", "text")).alias("members")).drop("cell")
+    further = gathered.mapInArrow(partial(_cell_links, similarity), "a binary, b binary")
     return connected_components(around_pivots.union(further))
 
 
 def _pivot_links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     pivots = members.groupBy("bucket").agg(F.min("item").alias("pivot"))
     pairs = checkpoint(attach(members, pivots, ["bucket"]).filter("item <> pivot").select("item", "pivot").distinct())
-    with_own = pairs.join(texts.hint("merge"), "item")
-    with_both = attach(with_own, texts.toDF("pivot", "pivot_text").join(pairs, "pivot", "semi"), ["pivot"])
-    return with_both.mapInArrow(lambda batches: _confirm(similarity, batches), "item binary, pivot binary")
+    pivot_texts = texts.toDF("pivot", "pivot_text").join(pairs.select("pivot").distinct(), "pivot", "semi")
+    with_both = attach(pairs.join(texts.hint("merge"), "item"), pivot_texts, ["pivot"])
+    return with_both.mapInArrow(partial(_confirm, similarity), "item binary, pivot binary")
 
 
 def _confirm(similarity: Similarity, batches: Batches) -> Batches:
@@ -75,7 +78,7 @@ def _confirm(similarity: Similarity, batches: Batches) -> Batches:
 
 def _cells(members: DataFrame, components: DataFrame, texts: DataFrame) -> DataFrame:
     """`cell`, `item` and `root` for the unsettled buckets. A cell is a pair of blocks that have to meet."""
-    weights = texts.select("item", F.greatest(F.octet_length("text"), F.lit(BLOCK_BYTES // BLOCK_TEXTS)).alias("weight"))
+    weights = texts.selectExpr("item", f"greatest(octet_length(text), {BLOCK_BYTES // BLOCK_TEXTS}) AS weight")
     items = weights.join(components, "item", "left").withColumn("root", F.coalesce("root", "item"))
     labelled = attach(members, items, ["item"])
     parts = labelled.groupBy("bucket", "root").agg(
@@ -112,7 +115,7 @@ def _cell_links(similarity: Similarity, batches: Batches) -> Batches:
     for batch in batches:
         members, offsets = batch["members"].values, batch["members"].offsets.to_numpy()
         leaders = np.arange(len(members))
-        for start, end in zip(offsets[:-1], offsets[1:], strict=True):
+        for start, end in pairwise(offsets):
             sets = similarity.sets(members.field("text")[start:end])
             linked = similarity.holds(_intersections(sets), sets.sizes[:, None], sets.sizes)
             leaders[start:end] = start + smallest_reachable(end - start, *np.nonzero(linked))

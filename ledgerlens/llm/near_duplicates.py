@@ -57,7 +57,7 @@ class ChosenPathJoin:
         return math.ceil(math.log(1 - self.recall) / math.log(1 - survival)) if survival < 1 else 1
 
     def cluster(self, docs: DataFrame) -> DataFrame:
-        """Per row: `doc_id`, `n_shingles`, `component_id` (the smallest id that it reaches) and `kept` (it has that id).
+        """Per row: `doc_id`, `n_shingles`, `component_id` (the smallest id in reach) and `kept` (it has that id).
 
         Texts without words, or null, link with nothing. Rows are linked by text alone, so repeated rows get the
         same result. A row without an id is kept only if its component has no id at all.
@@ -85,12 +85,13 @@ class ChosenPathJoin:
             return struct_of(n_shingles=sets.sizes, sketch=packed)
 
         described = text_function(sketches, "n_shingles long, sketch binary")("text").alias("of")
-        return stage(docs.select("doc_id", digest(whole_text()).alias("item"), described).select("doc_id", "item", "of.*"))
+        rows = docs.select("doc_id", digest(whole_text()).alias("item"), described)
+        return stage(rows.select("doc_id", "item", "of.*"))
 
     def _families(self, docs: DataFrame, rows: DataFrame) -> DataFrame:
         """For each text whose component has several rows: the id and the text of the component's first row."""
-        worded = rows.filter("n_shingles > 0").groupBy("item")
-        items = stage(worded.agg(F.first("sketch").alias("sketch"), F.min("doc_id").alias("id"), F.count("*").alias("rows")))
+        per_text = F.first("sketch").alias("sketch"), F.min("doc_id").alias("id"), F.count("*").alias("rows")
+        items = stage(rows.filter("n_shingles > 0").groupBy("item").agg(*per_text))
         texts = docs.select(digest(whole_text()).alias("item"), "text")
         roots = link_buckets(self._leaves(items.select("item", "sketch")), texts, self.similarity)
 
@@ -141,7 +142,7 @@ class ChosenPathJoin:
 
         def once_each(groups: DataFrame) -> DataFrame:
             different = groups.select(F.array_sort("items").alias("items")).distinct()
-            return different.withColumn("bucket", F.xxhash64("items")).select("bucket", F.explode("items").alias("item"))
+            return different.withColumn("bucket", F.xxhash64("items")).selectExpr("bucket", "explode(items) AS item")
 
         members = checkpoint(once_each(leaves.groupBy("node").agg(F.collect_list("item").alias("items"))))
         gathered = attach(members, sketches, ["item"]).groupBy("bucket").agg(F.collect_list(F.struct("item", "sketch")))

@@ -71,10 +71,8 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     """One row per `sequence_id`: its `ids` end to end, and the `doc_ids` and `offsets` of its pieces."""
     in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
-    sequences = pieces.groupBy("sequence_id").agg(in_order)
-    return sequences.select(
-        "sequence_id", ids.alias("ids"), F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.offset").alias("offsets")
-    )
+    sequences = pieces.groupBy("sequence_id").agg(in_order).withColumn("ids", ids)
+    return sequences.selectExpr("sequence_id", "ids", "pieces.doc_id AS doc_ids", "pieces.offset AS offsets")
 
 
 def _cut(encoder: TextEncoder, capacity: int, end_id: int, batches: Batches) -> Batches:

@@ -25,7 +25,8 @@ QUALITY_THRESHOLD = 0.3
 def packed_pieces(spark: SparkSession, source: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2,048 tokens, with a checksum of its ids."""
     pieces = pack_documents(_documents(spark, source), tokenizer_file(VOCABULARY, tokenizer_folder))
-    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
 
 
 def document_token_counts(

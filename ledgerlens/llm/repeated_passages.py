@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.numeric import holds
 from ledgerlens.llm.corpus import digest, row_key, text_function, unpack, whole_text, with_findings
 from ledgerlens.llm.linking import Similarity, link_buckets
 from ledgerlens.llm.ragged import Ragged, offsets_of, ranges, struct_of
@@ -91,7 +92,8 @@ class PassageDeduplicator:
         repeated = attach(items.drop("bands"), linked, ["item"], "left").filter("first < last OR root IS NOT NULL")
         repeated = checkpoint(repeated.withColumn("root", F.coalesce("root", "item")))
         owners = attach(repeated, repeated.groupBy("root").agg(F.min("first").alias("owner")), ["root"])
-        later = attach(paragraphs.drop("bands"), owners.select("item", "owner"), ["item"], "semi", F.expr("key.id > owner"))
+        is_later = F.expr("key.id > owner")
+        later = attach(paragraphs.drop("bands"), owners.select("item", "owner"), ["item"], "semi", is_later)
         return later.groupBy("key").agg(F.collect_set("number").alias("paragraphs"))
 
     def _bands(self, paragraphs: pa.Array) -> pa.Array:
@@ -117,7 +119,8 @@ class PassageDeduplicator:
         copies = marked.filter("is_copy").select("key").distinct().withColumn("word_spans", everything)
 
         held = marked.filter("NOT is_copy").select("key", F.explode("anchors").alias("anchor"))
-        starts = self._repeated_windows(texts, held).groupBy("key").agg(F.sort_array(F.collect_set("start")).alias("at"))
+        repeated = self._repeated_windows(texts, held)
+        starts = repeated.groupBy("key").agg(F.sort_array(F.collect_set("start")).alias("at"))
         return copies.unionByName(starts.select("key", self._merge_windows(F.col("at")).alias("word_spans")))
 
     def _repeated_windows(self, texts: DataFrame, held: DataFrame) -> DataFrame:
@@ -127,14 +130,15 @@ class PassageDeduplicator:
         """
         lots = F.ceil(F.count("*") / TEXTS_PER_LOT).alias("lots")
         shared = checkpoint(held.groupBy("anchor").agg(F.count("*").alias("n"), lots).filter("n > 1").drop("n"))
-        colliding = attach(held, shared, ["anchor"], "semi").groupBy("key").agg(F.collect_set("anchor").alias("anchors"))
+        colliding = attach(held, shared, ["anchor"], "semi").groupBy("key")
+        suspects = texts.join(broadcast_if_small(colliding.agg(F.collect_set("anchor").alias("anchors"))), "key")
         windows_at = text_function(self._windows_at, "array<struct<start: int, window: long, anchor: long>>")
-        windows = texts.join(broadcast_if_small(colliding), "key").select("key", F.inline(windows_at("text", "anchors")))
+        windows = suspects.select("key", F.inline(windows_at("text", "anchors")))
 
         dealt = attach(windows, shared.filter("lots > 1"), ["anchor"], "left")
         dealt = dealt.select("key", "start", "window", F.pmod(F.xxhash64("key"), "lots").alias("lot"))
-        judged = dealt.withColumn("is_later", F.col("key.id") > F.min("key.id").over(Window.partitionBy("window", "lot")))
-        judged = judged.filter("is_later OR lot IS NOT NULL")
+        first_in_lot = F.min("key.id").over(Window.partitionBy("window", "lot"))
+        judged = dealt.withColumn("is_later", F.col("key.id") > first_in_lot).filter("is_later OR lot IS NOT NULL")
         judged = stage(judged.selectExpr("key", "start", "if(is_later, NULL, window) AS undecided"))
 
         leaders = judged.filter("undecided IS NOT NULL")
@@ -162,12 +166,13 @@ class PassageDeduplicator:
         return starts.with_values(found).as_lists()
 
     def _merge_windows(self, starts: Column) -> Column:
-        def stands_clear(step: int) -> Column:
-            return F.filter(starts, lambda at, i: F.coalesce(F.abs(F.get(starts, i + step) - at) > self.min_words, F.lit(True)))
+        def clear_of_neighbour(step: int) -> Column:
+            return F.filter(starts, lambda at, i: ~holds(F.abs(F.get(starts, i + step) - at) <= self.min_words))
 
-        return F.zip_with(
-            stands_clear(-1), stands_clear(1), lambda a, b: F.struct(a.alias("start"), (b + self.min_words).alias("end"))
-        )
+        def span(first: Column, last: Column) -> Column:
+            return F.struct(first.alias("start"), (last + self.min_words).alias("end"))
+
+        return F.zip_with(clear_of_neighbour(-1), clear_of_neighbour(1), span)
 
     def _cut(self, texts: pa.Array, paragraphs: pa.Array, word_spans: pa.Array) -> pa.Array:
         results = []

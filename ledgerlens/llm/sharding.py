@@ -132,4 +132,8 @@ def _interval(value: Column, starts: Sequence[int]) -> Column:
     """The position of the last of the ascending `starts` that is at most `value`, or -1, by binary search."""
     steps = integers((1 << bit for bit in reversed(range(len(starts).bit_length()))), "int")
     bounds = integers(starts, "bigint")
-    return F.aggregate(steps, F.lit(-1), lambda at, step: F.when(F.get(bounds, at + step) <= value, at + step).otherwise(at))
+
+    def advance(at: Column, step: Column) -> Column:
+        return F.when(F.get(bounds, at + step) <= value, at + step).otherwise(at)
+
+    return F.aggregate(steps, F.lit(-1), advance)

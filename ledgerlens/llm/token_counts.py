@@ -68,7 +68,8 @@ def _cut(step: int, overlap: int, batches: Batches) -> Batches:
             text = cell.as_py()
             starts = range(0, max(len(text) - overlap, 1), step)
             chunks = pa.array([text[start : start + step + overlap] for start in starts], cell.type)
-            yield pa.record_batch({"document": batch["document"].take([row] * len(starts)), "text": chunks, "start": starts})
+            document = batch["document"].take([row] * len(starts))
+            yield pa.record_batch({"document": document, "text": chunks, "start": starts})
 
 
 def _encode(encoder: TextEncoder, step: int, overlap: int, chunks: pa.Array, starts: pa.Array) -> pa.Array:
@@ -105,7 +106,8 @@ def _splice(chunks: DataFrame) -> DataFrame:
     seams = chunks.withColumn("next_head", F.lead("head").over(Window.partitionBy("document").orderBy("start")))
     seams = seams.withColumn("splice", F.get(F.array_intersect("tail.pre_tokens", "next_head.pre_tokens"), 0))
     is_last = F.col("next_head").isNull()
-    gained = F.when(is_last, F.col("n_tokens")).otherwise(tokens_before_splice("tail") - tokens_before_splice("next_head"))
+    up_to_next = tokens_before_splice("tail") - tokens_before_splice("next_head")
+    gained = F.when(is_last, F.col("n_tokens")).otherwise(up_to_next)
     aligned = F.bool_and(is_last | F.col("splice").isNotNull())
     totals = seams.groupBy("document").agg(F.sum(gained).alias("n_tokens"), aligned.alias("aligned"))
     return totals.select("document.*", "n_tokens", "aligned")

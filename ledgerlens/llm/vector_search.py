@@ -5,7 +5,6 @@ Every block of queries meets every shard, and the shards' answers are merged by
 """
 
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -42,10 +41,13 @@ class GraphIndex:
 
         A query's cost grows with the number of shards, so make them as large as a task's memory allows.
         """
+
+        def build_shard(shard: pa.Table) -> pa.Table:
+            return _build_shard(shard, degree, beam, alpha)
+
         rows = stage(_usable(vectors))
-        sharded = rows.withColumn("shard", _lot(rows.count() // shard_rows + 1)).groupBy("width", "shard")
-        build = partial(_build_shard, degree, beam, alpha)
-        return cls(stage(sharded.applyInArrow(lambda table: build(table), _NODES)))
+        sharded = rows.withColumn("shard", _lot(rows.count() // shard_rows + 1))
+        return cls(stage(sharded.groupBy("width", "shard").applyInArrow(build_shard, _NODES)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "GraphIndex":
@@ -66,17 +68,19 @@ class GraphIndex:
         meeting = ["width", "shard", "block"]
         visitors = asked.withColumn("block", _lot(blocks)).withColumn("shard", _each_up_to(last_shard))
         hosts = self.nodes.withColumn("block", _each_up_to(blocks - 1))
-        search = partial(_search_shard, k, max(beam, 2 * k + 2))
-        answers = hosts.groupBy(meeting).cogroup(visitors.groupBy(meeting))
-        found = answers.applyInArrow(lambda left, right: search(left, right), "query_id long, vec_id long, score double")
 
+        def search_shard(nodes: pa.Table, block: pa.Table) -> pa.Table:
+            return _search_shard(nodes, block, k, max(beam, 2 * k + 2))
+
+        meetings = hosts.groupBy(meeting).cogroup(visitors.groupBy(meeting))
+        found = meetings.applyInArrow(search_shard, "query_id long, vec_id long, score double")
         best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return best.select("query_id", rank.alias("rank"), "vec_id", "score").filter(F.col("rank") <= k)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    rows = vectors.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast("array<double>").alias("vector"))
+    rows = vectors.selectExpr("bigint(vec_id) AS id", "cast(embedding AS array<double>) AS vector")
     is_finite = F.forall("vector", lambda value: F.abs(value) < float("inf"))
     usable = rows.filter(F.col("id").isNotNull() & is_finite & F.exists("vector", lambda value: value != 0))
     return usable.distinct().withColumn("width", F.size("vector"))
@@ -90,7 +94,7 @@ def _each_up_to(last: int) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(last)))
 
 
-def _build_shard(degree: int, beam: int, alpha: float, rows: pa.Table) -> pa.Table:
+def _build_shard(rows: pa.Table, degree: int, beam: int, alpha: float) -> pa.Table:
     rows = rows.sort_by("id")
     vectors, first, node, copies = np.unique(
         as_matrix(rows["vector"]), axis=0, return_index=True, return_inverse=True, return_counts=True
@@ -110,7 +114,7 @@ def _build_shard(degree: int, beam: int, alpha: float, rows: pa.Table) -> pa.Tab
     )
 
 
-def _search_shard(k: int, beam: int, nodes: pa.Table, queries: pa.Table) -> pa.Table:
+def _search_shard(nodes: pa.Table, queries: pa.Table, k: int, beam: int) -> pa.Table:
     if not len(nodes) or not len(queries):
         return _ANSWERS.empty_table()
     nodes = nodes.sort_by("node")

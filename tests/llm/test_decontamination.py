@@ -39,8 +39,8 @@ def benchmark(spark, items):
 
 
 def test_copies_and_consistent_variants_are_caught(spark, at_any_size):
-    docs = documents(spark, [(n, f"{prose(n, 30)} yy {case[0]} zz {prose(n + 50, 30)}") for n, case in enumerate(CASES)])
-    flagged = Decontaminator().flag(docs, benchmark(spark, ITEMS))
+    texts = [f"{prose(n, 30)} yy {case[0]} zz {prose(n + 50, 30)}" for n, case in enumerate(CASES)]
+    flagged = Decontaminator().flag(documents(spark, enumerate(texts)), benchmark(spark, ITEMS))
     assert rows_of(flagged.select("doc_id", "contaminated", "reparameterised")) == [
         (n, *case[1:]) for n, case in enumerate(CASES)
     ]
@@ -63,7 +63,7 @@ def test_an_empty_benchmark_drops_nothing(spark, odd_documents):
 
 def test_the_sample_corpus_is_searched_without_python_workers(spark, medium_tables, sample_texts, monkeypatch):
     monkeypatch.setattr("pyspark.sql.udf._wrap_function", lambda *_: pytest.fail("a Python function was shipped"))
-    found = {row.doc_id for row in queries.benchmark_contamination(spark, medium_tables).filter("contaminated").collect()}
+    found = {row.doc_id for row in queries.benchmark_contamination(spark, medium_tables).collect() if row.contaminated}
     items = pd.read_parquet(f"{medium_tables}/benchmark.parquet").text
     whole = {doc_id for doc_id, text in sample_texts.items() if any(item in text for item in items)}
     assert whole and whole <= found and len(found) <= 1.1 * len(whole)

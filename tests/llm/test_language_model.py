@@ -37,7 +37,7 @@ def test_exchange_finds_the_parts_of_speech(spark):
     used = [set(classes_of(model, split_words(part))) for part in PARTS_OF_SPEECH]
     assert sum(map(len, used)) == len(set.union(*used))
 
-    fluent, jumbled = frame_of(model.score(documents(spark, [(1, "a cat sees"), (2, "cat a sees")])), "doc_id").itertuples()
+    fluent, jumbled = sorted(model.score(documents(spark, [(1, "a cat sees"), (2, "cat a sees")])).collect())
     assert fluent.base_score == pytest.approx(jumbled.base_score)
     assert fluent.score > fluent.base_score > jumbled.score
 
@@ -52,10 +52,11 @@ def test_odd_rows_get_the_probabilities_of_a_plain_computation(spark, at_any_siz
     masses = sizes + 0.5 * (np.bincount(classes_of(model, list(counts)), minlength=5) + 1)
 
     def score(text: str | None) -> float:
-        return sum(
-            math.log10((steps[a, b] + 5 * masses[b] / masses.sum()) / (sizes[a] + 5) * (counts[token] + 0.5) / masses[b])
-            for token, (a, b) in zip(tokens(text), pairwise([0, *classes_of(model, tokens(text))]))
-        )
+        total = 0.0
+        for token, (a, b) in zip(tokens(text), pairwise([0, *classes_of(model, tokens(text))])):
+            transition = (steps[a, b] + 5 * masses[b] / masses.sum()) / (sizes[a] + 5)
+            total += math.log10(transition * (counts[token] + 0.5) / masses[b])
+        return total
 
     expected = in_order((key, *base_figures(text, counts, counts.total()), score(text)) for key, text in ODD_ROWS)
     assert rows_of(model.score(odd_documents).drop("perplexity")) == [pytest.approx(row) for row in expected]

@@ -44,7 +44,8 @@ def test_a_plan_for_billions_of_pieces_is_small_and_tight():
 
 
 def test_sequences_hold_the_documents_in_full(spark, at_any_size, vocabulary, encode):
-    texts = [prose(seed, seed) for seed in range(70)] + ["the same again"] * 60 + [" the" * n for n in (62, 63, 64, 127)]
+    texts = [prose(seed, seed) for seed in range(70)] + ["the same again"] * 60
+    texts += [" the" * n for n in (62, 63, 64, 127)]
     packed = pack_documents(documents(spark, enumerate(texts)), vocabulary, capacity=64, end_id=7, groups=6)
     pieces = frame_of(packed, "sequence_id", "offset")
     assert_gapless(pieces, 64)

@@ -25,7 +25,8 @@ def write_inputs(spark, folder, docs, labels) -> str:
 def test_only_clean_texts_are_packed(spark, encode, tmp_path):
     docs = documents(spark, [(n, f"{text}\n{FOOTER}") for n, text in (CLEAN | JUNK | PLANTED).items()])
     source = write_inputs(spark, tmp_path, docs, [(n, int(n in CLEAN)) for n in range(5, 50)])
-    packed = {row.doc_id: np.frombuffer(row.ids, "<u4").tolist() for row in corpus_pipeline.run(spark, source).collect()}
+    pieces = corpus_pipeline.run(spark, source).collect()
+    packed = {piece.doc_id: np.frombuffer(piece.ids, "<u4").tolist() for piece in pieces}
     assert packed == {n: [*encode(text if n else f"{text}\n{FOOTER}"), 0] for n, text in CLEAN.items()}
 
 
