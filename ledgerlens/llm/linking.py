@@ -1,9 +1,9 @@
 """From buckets of possibly similar texts to the components of their exactly confirmed links.
 
 The result is what comparing all pairs in every bucket would give, but those pairs are never listed. Each
-member is first compared with one pivot, which settles a family of near copies in linear time. A bucket that
-still spans several components is then compared in blocks of bounded size, skipping pairs inside its largest
-component.
+member is first compared with its bucket's most central one, which settles a family of near copies in linear
+time. Buckets that still span several components are merged where they overlap and compared in blocks of bounded
+size. That skips pairs inside the largest component, and pairs of texts that have too much of their own to match.
 """
 
 from dataclasses import dataclass
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.arrays import Batches
 from ledgerlens.llm.components import connected_components, smallest_reachable
-from ledgerlens.llm.corpus import byte_lengths, slices
+from ledgerlens.llm.corpus import byte_lengths, slices, text_function
 from ledgerlens.llm.ragged import Ragged
 from ledgerlens.llm.words import Words
 from ledgerlens.operators.joins import attach
@@ -27,6 +27,9 @@ BLOCK_BYTES = 1 << 20
 BLOCK_TEXTS = 512
 _MATRIX_COLUMNS = 4096
 
+# Two bits: whether a member is in its family's largest component, and whether it is one of the `_remote_texts`.
+_KIND = "int(root = main) + 2 * int(remote IS NOT NULL)"
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -48,11 +51,13 @@ def link_buckets(members: DataFrame, texts: DataFrame, similarity: Similarity) -
     `texts` is read once. It may repeat items, and hold others that are in no bucket.
     """
     members = checkpoint(members)
-    texts = stage(attach(texts, members.select("item").distinct(), ["item"], "semi").dropDuplicates(["item"]))
-    around_pivots = connected_components(_pivot_links(members, texts, similarity))
-    placed = checkpoint(_cells(members, around_pivots, texts))
-    if not placed.count():
+    centrality = checkpoint(members.groupBy("item").agg(F.count("*").alias("buckets")))
+    texts = stage(attach(texts, centrality, ["item"], "semi").dropDuplicates(["item"]))
+    around_pivots = connected_components(_pivot_links(attach(members, centrality, ["item"]), texts, similarity))
+    unsettled = checkpoint(_unsettled(members, around_pivots))
+    if not unsettled.count():
         return around_pivots
+    placed = _cells(_families(unsettled), texts, similarity)
     cells = attach(placed, texts, ["item"]).groupBy("cell")
     gathered = cells.agg(F.collect_list(F.struct("root", "text")).alias("members")).drop("cell")
     further = gathered.mapInArrow(partial(_cell_links, similarity), "a binary, b binary")
@@ -60,7 +65,7 @@ def link_buckets(members: DataFrame, texts: DataFrame, similarity: Similarity) -
 
 
 def _pivot_links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    pivots = members.groupBy("bucket").agg(F.min("item").alias("pivot"))
+    pivots = members.groupBy("bucket").agg(F.expr("max(struct(buckets, item)).item AS pivot"))
     pairs = checkpoint(attach(members, pivots, ["bucket"]).filter("item <> pivot").select("item", "pivot").distinct())
     pivot_texts = texts.toDF("pivot", "pivot_text").join(pairs.select("pivot").distinct(), "pivot", "semi")
     with_both = attach(pairs.join(texts.hint("merge"), "item"), pivot_texts, ["pivot"])
@@ -76,38 +81,64 @@ def _confirm(similarity: Similarity, batches: Batches) -> Batches:
             yield pairs.select(["item", "pivot"]).filter(similarity.holds(np.array(common), own.sizes, theirs.sizes))
 
 
-def _cells(members: DataFrame, components: DataFrame, texts: DataFrame) -> DataFrame:
-    """`cell`, `item` and `root` for the unsettled buckets. A cell is a pair of blocks that have to meet."""
-    weights = texts.selectExpr("item", f"greatest(octet_length(text), {BLOCK_BYTES // BLOCK_TEXTS}) AS weight")
-    items = weights.join(components, "item", "left").withColumn("root", F.coalesce("root", "item"))
-    labelled = attach(members, items, ["item"])
-    parts = labelled.groupBy("bucket", "root").agg(
-        F.count("*").alias("items"), F.sum("weight").alias("weight"), F.bit_xor(F.xxhash64("item")).alias("signature")
-    )
-    buckets = parts.groupBy("bucket").agg(
-        ((F.count("*") > 1) & (F.sum("items") > 2)).alias("unsettled"),
-        F.bit_xor("signature").alias("signature"),
-        F.max(F.struct("weight", "root")).alias("main"),
-        F.sum("weight").alias("total"),
-    )
-    unsettled = buckets.filter("unsettled").dropDuplicates(["signature", "main"]).select("bucket", "main", "total")
-
-    # The first blocks hold the outsiders and meet all blocks; the main component's blocks meet only those.
-    set_aside = F.when(F.col("total") > BLOCK_BYTES, F.col("main.weight")).otherwise(0)
-    outer, inner = _blocks_for(F.col("total") - set_aside), _blocks_for(set_aside)
-    is_inner = (inner > 0) & (F.col("root") == F.col("main.root"))
-    lot = F.xxhash64("item")
-    block = F.when(is_inner, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
-    partners = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
-    meetings = attach(labelled, unsettled, ["bucket"]).select(
-        "bucket", "item", "root", block.alias("block"), F.explode(partners).alias("partner")
-    )
-    cell = F.array("bucket", F.least("block", "partner"), F.greatest("block", "partner"))
-    return meetings.select(cell.alias("cell"), "item", "root")
+def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The members, with their `root`, of the buckets in which a pair of different components is still unjudged."""
+    labelled = attach(members, components, ["item"], "left").withColumn("root", F.coalesce("root", "item"))
+    buckets = labelled.groupBy("bucket").agg(F.expr("min(root) < max(root) AND count(*) > 2 AS is_open"))
+    return attach(labelled, buckets.filter("is_open"), ["bucket"], "semi")
+
 
+def _families(members: DataFrame) -> DataFrame:
+    """Merge each bucket into the lowest one that it overlaps, so that few pairs meet more than once."""
+    lowest = members.groupBy("item").agg(F.min("bucket").alias("lowest"))
+    merged = attach(members, lowest, ["item"]).groupBy("bucket").agg(F.min("lowest").alias("family"))
+    return attach(members, merged, ["bucket"]).select("family", "item", "root").distinct()
 
-def _blocks_for(weight: Column) -> Column:
-    return F.ceil(weight / BLOCK_BYTES)
+
+def _cells(families: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """`cell`, `item` and `root`. A cell is a small family, or two blocks of a large one that have to meet."""
+    weights = texts.selectExpr("item", f"greatest(octet_length(text), {BLOCK_BYTES // BLOCK_TEXTS}) AS weight")
+    members = checkpoint(families.join(weights, "item"))
+    parts = members.groupBy("family", "root").agg(F.sum("weight").alias("weight")).groupBy("family")
+    is_large = (F.sum("weight") > BLOCK_BYTES).alias("is_large")
+    members = attach(members, parts.agg(F.expr("max(struct(weight, root)).root AS main"), is_large), ["family"])
+    small = members.filter("NOT is_large").select(F.array("family").alias("cell"), "item", "root")
+    large = members.filter("is_large")
+    if not large.count():
+        return small
+    remote = _remote_texts(texts.join(large.select("item").distinct(), "item"), similarity)
+    marked = large.join(remote, F.xxhash64("item") == F.col("remote"), "left")
+    return small.union(_block_pairs(checkpoint(marked.selectExpr("*", f"{_KIND} AS kind"))))
+
+
+def _remote_texts(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The item hashes of texts of which no two are linked, because too many of their shingles are theirs alone.
+
+    Of two texts with similarity s, the smaller shares at least 2s / (1 + s) of its shingles.
+    """
+
+    def shingles(batch: pa.Array) -> pa.Array:
+        sets = similarity.sets(batch)
+        return sets.with_values(sets.values.view(np.int64)).as_lists()
+
+    sets = texts.select(F.xxhash64("item").alias("tag"), text_function(shingles, "array<long>")("text").alias("set"))
+    holders = checkpoint(sets).selectExpr("tag", "size(set) AS size", "explode(set) AS shingle").groupBy("shingle")
+    private = holders.agg(F.max("tag").alias("remote"), F.max("size").alias("size"), F.count("*").alias("n"))
+    shares = private.filter("n = 1").groupBy("remote", "size").agg(F.expr("size - count(*) AS shared"))
+    return shares.filter(f"shared * {100 + similarity.percent} < size * {2 * similarity.percent}L").select("remote")
+
+
+def _block_pairs(members: DataFrame) -> DataFrame:
+    """Deal each kind of member into blocks, and pair the blocks of all kinds that have no bit in common."""
+    needed = (F.ceil(F.sum(F.expr(f"if(kind = {kind}, weight, 0)")) / BLOCK_BYTES) for kind in range(4))
+    counted = attach(members, members.groupBy("family").agg(F.array(*needed).alias("blocks")), ["family"])
+    with_kinds = counted.selectExpr(
+        "*",
+        "4 * pmod(xxhash64(item), blocks[kind]) + kind AS block",
+        "explode(filter(sequence(0, 3), other -> other & kind = 0 AND blocks[other] > 0)) AS other",
+    )
+    with_blocks = with_kinds.selectExpr("*", "explode(sequence(other, 4 * blocks[other] - 1, 4)) AS partner")
+    return with_blocks.selectExpr("array(family, least(block, partner), greatest(block, partner))", "item", "root")
 
 
 def _cell_links(similarity: Similarity, batches: Batches) -> Batches:

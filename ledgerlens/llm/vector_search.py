@@ -17,6 +17,7 @@ from ledgerlens.llm.ragged import Ragged, offsets_of, ranges
 from ledgerlens.workspace import stage
 
 QUERIES_PER_BLOCK = 4096
+SEARCH_BEAM = 192
 
 _NODES = "width int, shard long, node long, ids array<long>, vector array<double>, edges array<int>, is_entry boolean"
 _ANSWERS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
@@ -56,11 +57,12 @@ class GraphIndex:
     def save(self, path: str) -> None:
         self.nodes.write.parquet(path)
 
-    def search(self, queries: DataFrame, k: int, beam: int = 192) -> DataFrame:
+    def search(self, queries: DataFrame, k: int, beam: int | None = SEARCH_BEAM) -> DataFrame:
         """`query_id`, `rank`, `vec_id` and `score` of the `k` nearest rows found, other than the query's own id.
 
         `score` is the cosine of the original vectors in double precision, and ties go to the smaller id. Where
-        several vectors have one id, the best score among them stands for it.
+        several vectors have one id, the best score among them stands for it. Without a `beam`, the graphs are
+        not used and every row is measured.
         """
         asked = stage(_usable(queries))
         blocks = asked.count() // QUERIES_PER_BLOCK + 1
@@ -70,7 +72,7 @@ class GraphIndex:
         hosts = self.nodes.withColumn("block", _each_up_to(blocks - 1))
 
         def search_shard(nodes: pa.Table, block: pa.Table) -> pa.Table:
-            return _search_shard(nodes, block, k, max(beam, 2 * k + 2))
+            return _search_shard(nodes, block, k, beam)
 
         meetings = hosts.groupBy(meeting).cogroup(visitors.groupBy(meeting))
         found = meetings.applyInArrow(search_shard, "query_id long, vec_id long, score double")
@@ -78,6 +80,12 @@ class GraphIndex:
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return best.select("query_id", rank.alias("rank"), "vec_id", "score").filter(F.col("rank") <= k)
 
+    def recall(self, queries: DataFrame, k: int, beam: int = SEARCH_BEAM) -> float:
+        """The share of the true `k` nearest, by brute force, that a search finds; 1 if there are none."""
+        found = self.search(queries, k, beam).select("query_id", "vec_id", F.lit(1).alias("hit"))
+        compared = self.search(queries, k, None).join(found, ["query_id", "vec_id"], "left")
+        return compared.agg(F.expr("coalesce(try_divide(count(hit), count(*)), 1)")).first()[0]
+
 
 def _usable(vectors: DataFrame) -> DataFrame:
     rows = vectors.selectExpr("bigint(vec_id) AS id", "cast(embedding AS array<double>) AS vector")
@@ -114,14 +122,15 @@ def _build_shard(rows: pa.Table, degree: int, beam: int, alpha: float) -> pa.Tab
     )
 
 
-def _search_shard(nodes: pa.Table, queries: pa.Table, k: int, beam: int) -> pa.Table:
+def _search_shard(nodes: pa.Table, queries: pa.Table, k: int, beam: int | None) -> pa.Table:
     if not len(nodes) or not len(queries):
         return _ANSWERS.empty_table()
     nodes = nodes.sort_by("node")
     vectors, targets = _rescaled(as_matrix(nodes["vector"])), _rescaled(as_matrix(queries["vector"]))
     graph = PrunedGraph(_directions(vectors), as_matrix(nodes["edges"]), np.flatnonzero(nodes["is_entry"]))
-    beams, norms = graph.nearest(_directions(targets), beam), np.linalg.norm(vectors, axis=1)
-    lists = nodes["ids"].combine_chunks()
+    everything = [np.arange(len(nodes))] * len(targets)
+    beams = graph.nearest(_directions(targets), max(beam, 2 * k + 2)) if beam else everything
+    norms, lists = np.linalg.norm(vectors, axis=1), nodes["ids"].combine_chunks()
     ids, first_id, n_ids = lists.values.to_numpy(), lists.offsets.to_numpy(), lists.value_lengths().to_numpy()
 
     answers = []

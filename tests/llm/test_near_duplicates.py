@@ -30,13 +30,23 @@ def test_long_chains_and_hubs_are_joined_across_tasks(spark, monkeypatch):
     assert rows_of(connected_components(local_table(spark, links, "a bigint, b bigint"))) == expected
 
 
-def test_blocks_find_every_link_that_the_pivot_misses(spark, monkeypatch):
-    monkeypatch.setattr(linking, "BLOCK_TEXTS", 8)
-    texts = [prose(99, 100)] + [edited(prose(n % 2, 100), n, 1 + n % 5 // 3) for n in range(70)]
+def roots_in_one_bucket(spark, texts: list[str]) -> dict[int, int]:
     items = local_table(spark, [(bytes([n]), text) for n, text in enumerate(texts)], "item binary, text string")
     roots = link_buckets(items.selectExpr("0L AS bucket", "item"), items, Similarity())
+    return {item[0]: root[0] for item, root in roots.collect()}
+
+
+def test_blocks_find_every_link_that_the_pivot_misses(spark, monkeypatch):
+    monkeypatch.setattr(linking, "BLOCK_TEXTS", 8)
+    texts = [edited(prose(n % 2, 100), n, 1 + n % 5 // 2) for n in range(90)] + [prose(0, 100), prose(99, 100)]
     expected = {n: first for n, first in enumerate(smallest_linked(texts, 5)) if first < n}
-    assert len(expected) > 30 and {item[0]: root[0] for item, root in roots.collect()} == expected
+    assert len(expected) > 30 and roots_in_one_bucket(spark, texts) == expected
+
+
+def test_texts_that_share_most_but_too_little_are_never_paired(spark, monkeypatch):
+    monkeypatch.setattr(linking, "BLOCK_TEXTS", 8)
+    monkeypatch.setattr(linking, "_intersections", None)
+    assert roots_in_one_bucket(spark, [f"{prose(999, 85)} {prose(n, 15)}" for n in range(100)]) == {}
 
 
 def test_large_families_and_shared_passages_match_all_pairs(spark, at_any_size):

@@ -63,6 +63,14 @@ def test_many_shards_with_copies_and_near_copies(spark, monkeypatch, tmp_path):
     assert found.vec_id[:5].tolist() == [3, 6, 9, 12, 15]
 
 
+def test_an_index_measures_its_own_recall(spark):
+    vectors = np.random.default_rng(2).normal(size=(600, 32))
+    table = embeddings(spark, enumerate(vectors.tolist()))
+    sparse = GraphIndex.build(table, degree=4)
+    expected = recall(frame_of(sparse.search(table, 5, beam=12), "query_id", "rank"), vectors)
+    assert expected < 0.9 and sparse.recall(table, 5, beam=12) == pytest.approx(expected)
+
+
 def test_odd_vectors_take_no_part_or_count_once(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [(1, [1.0, 0.0]), (2, [3e300, 4e300]), (2, [3e300, 4e300]), (3, [-1e-300, 0.0]), (4, [1.0, 2.0, 3.0])]
