@@ -4,6 +4,8 @@ Each stage takes the session, the documents that the stage before it kept, and t
 `labels` and `benchmark`. All but the last return the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,11 +13,12 @@ from ledgerlens.llm.corpus import read_corpus_table, unpack
 from ledgerlens.llm.decontamination import Decontaminator
 from ledgerlens.llm.line_templates import LineDeduplicator
 from ledgerlens.llm.near_duplicates import ChosenPathJoin
-from ledgerlens.llm.packing import pack_documents
+from ledgerlens.llm.packing import assemble_sequences, pack_documents
 from ledgerlens.llm.quality import QualityModel, keep_good_documents, measure
 from ledgerlens.llm.queries import QUALITY_THRESHOLD, VOCABULARY
 from ledgerlens.llm.tokenizer import tokenizer_file
 from ledgerlens.llm.words import WORD
+from ledgerlens.session import build_session
 from ledgerlens.workspace import stage
 
 
@@ -73,3 +76,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, step in STAGES:
         docs = stage(step(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("source", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the Parquet table of sequences")
+    parser.add_argument("--cores", type=int, help="run on this machine with so many cores")
+    options = parser.parse_args()
+    assemble_sequences(run(build_session(options.cores), options.source)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
