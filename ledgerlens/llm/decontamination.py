@@ -19,7 +19,7 @@ from ledgerlens.workspace import broadcast_if_small
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
 # Words, numbers with their separators, and signs of arithmetic and money. Other punctuation is ignored.
-TOKEN = r"[\p{L}\p{M}]+|[0-9]+(?:[.,][0-9]+)*+|[\p{Sc}%°+=×÷^]"
+TOKEN = r"[a-z\p{L}\p{M}]+|[0-9]+(?:[.,][0-9]+)*+|[\p{Sc}%°+=×÷^]"
 
 # English numerals, units of measure, and words that often open a sentence without being names.
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
@@ -74,7 +74,7 @@ class Decontaminator:
         return unpack(with_findings(docs, findings).filter(F.col("count").isNull()))
 
     def matches(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-        """Per document (`key`, its `row_key`) and `item_id`: `matched_tokens`, and the longest passage's `changed_slots`."""
+        """Per document's `key` and `item_id`: `matched_tokens`, and `changed_slots` of the longest passage."""
         texts = docs.select(row_key().alias("key"), "text")
         passages = self._passages(texts, benchmark).groupBy("key").agg(F.collect_list("passage").alias("passages"))
         suspects = _tokenised(texts.join(broadcast_if_small(passages), "key"))
@@ -89,25 +89,24 @@ class Decontaminator:
 
     def _windows(self, tokenised: DataFrame, *carried: str) -> DataFrame:
         """The `hash` of the window that starts `at` each token, in both forms."""
-        starts = F.sequence(F.lit(1), F.size("words") - self.window + 1)
-        long_enough = F.when(F.size("words") >= self.window, starts)
-
-        def hashes(form: int, tokens: str) -> Column:
-            return F.transform(long_enough, lambda start: F.xxhash64(F.lit(form), F.slice(tokens, start, self.window)))
-
-        both = F.array(hashes(_LITERAL, "words"), hashes(_TEMPLATE, "template"))
+        both = F.array(*(F.transform(tokens, lambda token: F.xxhash64(token)) for tokens in ("words", "template")))
         forms = tokenised.select(*carried, F.posexplode(both).alias("form", "hashes"))
-        return forms.select(*carried, "form", F.posexplode("hashes").alias("at", "hash"))
+        count = F.greatest(F.size("hashes") - self.window + 1, F.lit(0))
+        shifted = F.arrays_zip(*(F.slice("hashes", first + 1, count) for first in range(self.window)))
+        windows = forms.select(*carried, "form", F.posexplode(shifted).alias("at", "tokens"))
+        return windows.select(*carried, "form", "at", F.xxhash64("form", "tokens").alias("hash"))
 
     def _benchmark_windows(self, benchmark: DataFrame) -> DataFrame:
-        windows = self._windows(_tokenised(benchmark.select("item_id", "text").distinct()), "item_id", "words", "template")
+        items = _tokenised(benchmark.select("item_id", "text").distinct())
         tokens = F.transform(
             F.sequence("at", F.col("at") + self.window - 1),
             lambda at: F.struct(at.alias("at"), F.col("template")[at].alias("kind"), F.col("words")[at].alias("value")),
         )
         slots = F.filter(tokens, lambda token: (F.col("form") == _TEMPLATE) & (token.kind != token.value))
         needed = F.least(F.size("words"), F.lit(self.min_tokens))
-        described = windows.select("hash", "item_id", F.col("at").alias("item_at"), slots.alias("slots"), needed.alias("needed"))
+        described = self._windows(items, "item_id", "words", "template").select(
+            "hash", "item_id", F.col("at").alias("item_at"), slots.alias("slots"), needed.alias("needed")
+        )
         return described.filter(F.size("slots") <= self.window - self.min_fixed)
 
     def _passages(self, texts: DataFrame, benchmark: DataFrame) -> DataFrame:
