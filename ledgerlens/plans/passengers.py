@@ -28,7 +28,7 @@ from ledgerlens.operators.distributions import (
     scatter_points,
 )
 from ledgerlens.operators.encoding import BinaryEncoder, LabelEncoder, OneHotEncoder
-from ledgerlens.operators.fences import trim_upper_fence
+from ledgerlens.operators.fences import quartile_fences, trim_upper_fence
 from ledgerlens.operators.imputation import impute_median
 from ledgerlens.operators.joins import attach
 from ledgerlens.operators.key_figures import key_figures
@@ -116,9 +116,10 @@ def passenger_encoding_job(spark: SparkSession, source: str, output: str | None
     """Trim fare outliers, encode the categories, scale the numbers, and export an all-numeric CSV."""
     folder = output_folder(spark, output, "passenger_encoding")
     passengers = read_passengers(spark, source, *PASSENGER_RECORDS.columns)
-    trimmed = trim_upper_fence(passengers, "fare")
-    encoded, n_rows, n_kept = run_together(
-        spark, lambda: EncodedPassengers.of(trimmed), passengers.count, trimmed.count
+    is_kept = quartile_fences(passengers, ["fare"]).under("fare")
+    counts = passengers.agg(F.count("*"), F.count_if(is_kept))
+    encoded, (n_rows, n_kept) = run_together(
+        spark, lambda: EncodedPassengers.of(passengers.filter(is_kept)), counts.first
     )
     write_csv(encoded.export(), f"{folder}/passengers_encoded.csv")
     write_json(spark, f"{folder}/report.json", {"input_rows": n_rows, "removed_rows": n_rows - n_kept})
