@@ -15,6 +15,8 @@ from ledgerlens.workspace import broadcast_if_small
 SLICE_BYTES = 2 << 20
 LAST_ID = (1 << 63) - 1
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_corpus_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """The Parquet table `name` in the folder `source`."""
@@ -64,6 +66,15 @@ def byte_lengths(texts: pa.Array) -> np.ndarray:
     return pc.binary_length(texts).to_numpy().astype(np.int64)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Limit the bytes in a batch for Python, unless the session has a limit of its own. It changes no result.
+
+    Spark's default suits narrow rows. Batches of texts grow to tens of megabytes, held several times off the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 2 * SLICE_BYTES)
+
+
 def text_function(function: Callable[..., pa.Array], result_type: str, slice_bytes: int = SLICE_BYTES) -> Callable:
     """Make a column function from one on Arrow arrays, of which the first holds texts.
 
@@ -75,4 +86,5 @@ def text_function(function: Callable[..., pa.Array], result_type: str, slice_byt
         runs = slices(byte_lengths(texts), slice_bytes)
         return pa.concat_arrays([function(texts[run], *(other[run] for other in others)) for run in runs])
 
+    use_small_batches(SparkSession.active())
     return F.arrow_udf(over_slices, result_type)

@@ -7,6 +7,7 @@ alike. That also gives a class to words never seen, and lets a task find any wor
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.arrays import Batches
-from ledgerlens.llm.corpus import byte_lengths, slices, text_function, whole_text
+from ledgerlens.llm.corpus import byte_lengths, slices, text_function, use_small_batches, whole_text
 from ledgerlens.llm.ragged import Ragged, struct_of
 from ledgerlens.llm.word_classes import exchange_classes
 from ledgerlens.llm.words import Words, hash_strings
@@ -31,7 +32,7 @@ CACHED_WORDS = 1 << 18
 
 _CACHED_WORD_BYTES = 64
 _ENDING_CHARACTERS = 3
-_COUNTING_BYTES = 8 << 20
+_COUNTING_BYTES = 4 << 20
 _TALLY_ROWS = 1 << 20
 
 
@@ -86,6 +87,7 @@ class ClassBigramModel:
         Up to `clustered_words` words seen `min_count` times are clustered alone, and the rest in `endings`
         groups. Without any rows, all classes and words are equally likely.
         """
+        use_small_batches(docs.sparkSession)
         texts = docs.select(whole_text().alias("text"))
         tallies = texts.mapInArrow(partial(_tally, _count_words), "key string, n long")
         word_counts = stage(tallies.groupBy(F.col("key").alias("word")).agg(F.sum("n").alias("n")))
@@ -98,13 +100,13 @@ class ClassBigramModel:
         assigned, counts = exchange_classes(bigrams, lexicon.units, classes, rounds)
 
         class_of = text_function(lambda words: pa.array(assigned[shipped.value.look_up(words)[0]]), "long")
-        members = np.zeros(classes)
-        for number, size in word_counts.groupBy(F.when(F.col("word") == END, 0).otherwise(class_of("word"))).count().collect():
-            members[number] = size
+        sizes = dict(word_counts.groupBy(F.when(F.col("word") == END, 0).otherwise(class_of("word"))).count().collect())
+        members = np.array([sizes.get(number, 0) for number in range(classes)])
         # Each class has room for one more, unknown word, and a rarely seen class backs off to the classes' shares.
         masses = counts.sum(axis=0) + PSEUDO_COUNT * (members + 1)
         transitions = (counts + classes * masses / masses.sum()) / (counts.sum(axis=1, keepdims=True) + classes)
-        return cls(word_counts, shipped, assigned, np.log10(transitions / masses), int(counts.sum()), int(members.sum()))
+        steps = np.log10(transitions / masses)
+        return cls(word_counts, shipped, assigned, steps, int(counts.sum()), int(members.sum()))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row: `doc_id`, `n_tokens`, `n_known`, `base_score`, `score` and `perplexity`.
@@ -119,8 +121,8 @@ class ClassBigramModel:
 
         uncached = rows.select("row", F.explode("of.rare").alias("word"))
         count = F.coalesce("n", F.lit(0))
-        looked_up = attach(uncached, self.word_counts, ["word"], "left").groupBy("row")
-        rare = looked_up.agg(F.sum(F.log10(count + PSEUDO_COUNT)).alias("rare_part"), F.count_if(count == 0).alias("unknown"))
+        sums = F.sum(F.log10(count + PSEUDO_COUNT)).alias("rare_part"), F.count_if(count == 0).alias("unknown")
+        rare = attach(uncached, self.word_counts, ["word"], "left").groupBy("row").agg(*sums)
 
         ends = self.word_counts.filter(F.col("word") == END).agg(F.sum("n")).first()[0] or 0
         words = F.col("of.word_part") + _or_zero("rare_part") + math.log10(ends + PSEUDO_COUNT)
@@ -148,10 +150,11 @@ def _lexicon(word_counts: DataFrame, clustered_words: int, min_count: int, endin
     top = words.filter(level.isin([number for number, _ in levels[:fitting]])).toArrow()
     top = top.sort_by([("n", "descending"), ("word", "ascending")])
     counts = top["n"].to_numpy()
-    return Lexicon(top["word"].combine_chunks(), counts, min(clustered_words, int((counts >= min_count).sum())), endings)
+    clustered = min(clustered_words, int((counts >= min_count).sum()))
+    return Lexicon(top["word"].combine_chunks(), counts, clustered, endings)
 
 
-def _tally(count, batches: Batches) -> Batches:
+def _tally(count: Callable[[pa.Array], pa.Table], batches: Batches) -> Batches:
     """Add up what `count` finds in a partition's texts, in bounded memory, before anything is shuffled."""
 
     def merged(tables: list[pa.Table]) -> pa.Table:

@@ -14,11 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.arrays import Batches, as_matrix
+from ledgerlens.llm.ragged import Ragged, offsets_of
 from ledgerlens.workspace import checkpoint
 
 BLOCKS = 64
 
-_CONTEXT = np.dtype([("word", np.int32), ("other", np.int32), ("follows", np.int8), ("n", np.int64)])
+# A word's bigram with another one. `side` is twice that other word, plus 1 if it comes first.
+_CONTEXT = np.dtype([("side", np.int32), ("n", np.int64)])
+_BLOCKS_PER_TASK = 3
 _LEAST_GAIN_PER_TOKEN = 1e-3
 _FIRST_SHARE = 0.75
 
@@ -39,7 +42,7 @@ def exchange_classes(bigrams: DataFrame, words: int, classes: int, rounds: int)
     for _ in range(rounds):
         may_move = random.random(words) < share
         may_move[:_LEADING_WORDS], may_move[0] = True, False
-        moves = blocks.mapInArrow(partial(_exchange, assigned, counts, may_move), "word long, to long").toArrow()
+        moves = blocks.mapInArrow(partial(_exchange, assigned, counts, may_move), "word int, to long").toArrow()
         proposed = assigned.copy()
         proposed[moves["word"].to_numpy()] = moves["to"].to_numpy()
         recounted = _class_bigrams(blocks, proposed, classes)
@@ -61,27 +64,34 @@ def log_likelihood(counts: np.ndarray) -> float:
 def _blocks(bigrams: DataFrame) -> DataFrame:
     """One row per block. Its size is bounded by the number of words, whatever the size of the corpus."""
 
-    def pack(contexts: pa.Table) -> pa.Table:
-        columns = [figures.to_numpy() for figures in contexts.sort_by("word").select(_CONTEXT.names).columns]
-        return pa.table({"contexts": [np.rec.fromarrays(columns, dtype=_CONTEXT).tobytes()]})
+    def pack(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("word")
+        words, sizes = np.unique(rows["word"], return_counts=True)
+        contexts = np.rec.fromarrays([rows[name].to_numpy() for name in _CONTEXT.names], dtype=_CONTEXT)
+        return pa.table({"words": [words], "sizes": [sizes], "contexts": [contexts.tobytes()]})
 
-    both_ways = bigrams.selectExpr("stack(2, first, second, 0, second, first, 1) AS (word, other, follows)", "n")
-    tasks = min(BLOCKS, bigrams.sparkSession.sparkContext.defaultParallelism)
-    block = F.expr(f"int(if(word < {_LEADING_WORDS}, 0, 1 + word % {BLOCKS - 1}))")
-    dealt = both_ways.withColumn("block", block).repartitionById(tasks, "block")
-    return checkpoint(dealt.groupBy("block").applyInArrow(pack, "contexts binary"))
+    both_ways = "stack(2, int(first), int(2 * second), int(second), int(2 * first + 1)) AS (word, side)"
+    block = F.expr(f"if(word < {_LEADING_WORDS}, 0, 1 + word % {BLOCKS - 1})")
+    dealt = bigrams.selectExpr(both_ways, "n").withColumn("block", block)
+    blocks = dealt.repartitionById(BLOCKS // _BLOCKS_PER_TASK, "block").groupBy("block")
+    return checkpoint(blocks.applyInArrow(pack, "words array<int>, sizes array<long>, contexts binary"))
 
 
-def _unpack(batches: Batches) -> Iterator[np.ndarray]:
-    return (np.frombuffer(block.as_buffer(), _CONTEXT) for batch in batches for block in batch["contexts"])
+def _unpack(batches: Batches) -> Iterator[tuple[np.ndarray, Ragged]]:
+    """Each block's words and their contexts."""
+    for batch in batches:
+        for words, sizes, contexts in zip(*batch.columns, strict=True):
+            records = np.frombuffer(contexts.as_buffer(), _CONTEXT)
+            yield words.values.to_numpy(), Ragged(records, offsets_of(sizes.values))
 
 
 def _class_bigrams(blocks: DataFrame, assigned: np.ndarray, classes: int) -> np.ndarray:
     def count(batches: Batches) -> Batches:
-        for contexts in _unpack(batches):
-            forward = contexts[contexts["follows"] == 0]
-            cells = assigned[forward["word"]] * classes + assigned[forward["other"]]
-            yield pa.record_batch({"counts": [np.bincount(cells, forward["n"], classes**2).astype(float)]})
+        for words, contexts in _unpack(batches):
+            other, comes_first = np.divmod(contexts.values["side"], 2)
+            cells = np.repeat(assigned[words] * classes, contexts.sizes) + assigned[other]
+            counts = np.bincount(cells, contexts.values["n"] * (1 - comes_first), classes**2)
+            yield pa.record_batch({"counts": [counts]})
 
     per_block = blocks.mapInArrow(count, "counts array<double>").toArrow()["counts"]
     return as_matrix(per_block, classes**2).sum(axis=0).reshape(classes, classes)
@@ -89,20 +99,17 @@ def _class_bigrams(blocks: DataFrame, assigned: np.ndarray, classes: int) -> np.
 
 def _exchange(shared_classes: np.ndarray, shared_counts: np.ndarray, may_move: np.ndarray, batches: Batches) -> Batches:
     classes = len(shared_counts)
-    for contexts in _unpack(batches):
+    for words, contexts in _unpack(batches):
         assigned, counts = shared_classes.copy(), shared_counts.copy()
-        words, starts = np.unique(contexts["word"], return_index=True)
-        for word, own in zip(words, np.split(contexts, starts[1:]), strict=True):
-            if not may_move[word]:
-                continue
-            is_loop = own["other"] == word
-            sides = own["follows"].astype(int) * classes + assigned[own["other"]]
-            after, before = np.bincount(sides, own["n"] * ~is_loop, 2 * classes).reshape(2, classes)
-            loops = own["n"][is_loop].sum() / 2
+        for place in np.flatnonzero(may_move[words]):
+            word, own = words[place], contexts.row(place)
+            other, comes_first = np.divmod(own["side"], 2)
+            around = np.bincount(comes_first * classes + assigned[other], own["n"] * (other != word), 2 * classes)
+            (after, before), loops = around.reshape(2, classes), own["n"][other == word].sum() / 2
             _add(counts, assigned[word], -after, -before, -loops)
             assigned[word] = 1 + _gains(counts, after, before, loops)[1:].argmax()
             _add(counts, assigned[word], after, before, loops)
-        yield pa.record_batch({"word": words.astype(np.int64), "to": assigned[words]})
+        yield pa.record_batch({"word": words, "to": assigned[words]})
 
 
 def _add(counts: np.ndarray, to: int, after: np.ndarray, before: np.ndarray, loops: float) -> None:
