@@ -14,7 +14,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,7 +65,7 @@ class ClassBigramModel:
     """`steps[a, b]` is log10 of class b's probability after class a, less log10 of b's smoothed token count."""
 
     word_counts: DataFrame
-    lexicon: Broadcast
+    lexicon: Lexicon
     classes: np.ndarray
     steps: np.ndarray
     tokens: int
@@ -92,21 +91,20 @@ class ClassBigramModel:
         tallies = texts.mapInArrow(partial(_tally, _count_words), "key string, n long")
         word_counts = stage(tallies.groupBy(F.col("key").alias("word")).agg(F.sum("n").alias("n")))
         lexicon = _lexicon(word_counts, clustered_words, min_count, endings)
-        shipped = docs.sparkSession.sparkContext.broadcast(lexicon)
 
-        pairs = texts.mapInArrow(partial(_tally, partial(_count_bigrams, shipped)), "key long, n long")
+        pairs = texts.mapInArrow(partial(_tally, partial(_count_bigrams, lexicon)), "key long, n long")
         bigrams = pairs.groupBy("key").agg(F.sum("n").alias("n"))
         bigrams = bigrams.selectExpr(f"key DIV {lexicon.units} AS first", f"key % {lexicon.units} AS second", "n")
         assigned, counts = exchange_classes(bigrams, lexicon.units, classes, rounds)
 
-        class_of = text_function(lambda words: pa.array(assigned[shipped.value.look_up(words)[0]]), "long")
+        class_of = text_function(lambda words: pa.array(assigned[lexicon.look_up(words)[0]]), "long")
         sizes = dict(word_counts.groupBy(F.when(F.col("word") == END, 0).otherwise(class_of("word"))).count().collect())
         members = np.array([sizes.get(number, 0) for number in range(classes)])
         # Each class has room for one more, unknown word, and a rarely seen class backs off to the classes' shares.
         masses = counts.sum(axis=0) + PSEUDO_COUNT * (members + 1)
         transitions = (counts + classes * masses / masses.sum()) / (counts.sum(axis=1, keepdims=True) + classes)
         steps = np.log10(transitions / masses)
-        return cls(word_counts, shipped, assigned, steps, int(counts.sum()), int(members.sum()))
+        return cls(word_counts, lexicon, assigned, steps, int(counts.sum()), int(members.sum()))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row: `doc_id`, `n_tokens`, `n_known`, `base_score`, `score` and `perplexity`.
@@ -177,10 +175,10 @@ def _count_words(texts: pa.Array) -> pa.Table:
     return pa.table({"key": spelled, "n": np.append(np.bincount(words.codes.values), len(texts))})
 
 
-def _count_bigrams(lexicon: Broadcast, texts: pa.Array) -> pa.Table:
+def _count_bigrams(lexicon: Lexicon, texts: pa.Array) -> pa.Table:
     words = Words.of(texts)
-    before, after = _neighbours(words.codes, lexicon.value.look_up(words.vocabulary)[0])
-    keys, counts = np.unique(before * lexicon.value.units + after, return_counts=True)
+    before, after = _neighbours(words.codes, lexicon.look_up(words.vocabulary)[0])
+    keys, counts = np.unique(before * lexicon.units + after, return_counts=True)
     return pa.table({"key": keys, "n": counts})
 
 
@@ -190,10 +188,10 @@ def _neighbours(codes: Ragged, labels: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.insert(sequence, codes.offsets[:-1], 0), np.insert(sequence, codes.offsets[1:], 0)
 
 
-def _summarise(lexicon: Broadcast, classes: np.ndarray, steps: np.ndarray, texts: pa.Array) -> pa.Array:
+def _summarise(lexicon: Lexicon, classes: np.ndarray, steps: np.ndarray, texts: pa.Array) -> pa.Array:
     """All that a task can say about each text's score, and the words whose counts it lacks."""
     words = Words.of(texts)
-    codes, (units, counts) = words.codes, lexicon.value.look_up(words.vocabulary)
+    codes, (units, counts) = words.codes, lexicon.look_up(words.vocabulary)
     class_parts = Ragged(steps[_neighbours(codes, classes[units])], codes.offsets + np.arange(len(texts) + 1))
     word_parts = codes.with_values(np.where(counts > 0, np.log10(counts + PSEUDO_COUNT), 0)[codes.values])
     rare = codes.where((counts == 0)[codes.values])

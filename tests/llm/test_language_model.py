@@ -26,7 +26,7 @@ def base_figures(text: str | None, counts: Counter, total: int) -> tuple[int, in
 
 
 def classes_of(model: ClassBigramModel, words: list[bytes]) -> list[int]:
-    found = model.classes[model.lexicon.value.look_up(pa.array(words, pa.string()))[0]]
+    found = model.classes[model.lexicon.look_up(pa.array(words, pa.string()))[0]]
     return [int(number) if word else 0 for word, number in zip(words, found)]
 
 
