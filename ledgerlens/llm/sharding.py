@@ -89,12 +89,15 @@ def _divide(sizes: DataFrame, blocks: np.ndarray) -> np.ndarray:
     return np.rec.fromarrays([figures.to_numpy() for figures in totals.columns], dtype=_BLOCK)
 
 
-def _minimax_cuts(edges: np.ndarray, divisible: np.ndarray, shards: int) -> list[int]:
-    """The running sizes, from 0 to the total, at which the smallest feasible capacity cuts."""
+def _minimax_cuts(edges: np.ndarray, divisible: np.ndarray, shards: int, start: int = 0) -> list[int]:
+    """The running sizes, from `start` to the total, at which the smallest feasible capacity cuts.
+
+    Greedy cuts leave all spare room to the last shard, so the later half is cut again with its own capacity.
+    """
     total = int(edges[-1])
 
     def greedy_cuts(capacity: int) -> list[int]:
-        cuts = [0]
+        cuts = [start]
         while cuts[-1] < total and len(cuts) <= shards:
             reach = min(cuts[-1] + capacity, total)
             block = np.searchsorted(edges, reach, side="right") - 1
@@ -107,7 +110,10 @@ def _minimax_cuts(edges: np.ndarray, divisible: np.ndarray, shards: int) -> list
     while feasible - too_small > 1:
         capacity = (too_small + feasible) // 2
         too_small, feasible = (too_small, capacity) if greedy_cuts(capacity)[-1] == total else (capacity, feasible)
-    return greedy_cuts(feasible)
+    cuts, half = greedy_cuts(feasible), shards // 2
+    if not 0 < half < len(cuts) - 1:
+        return cuts
+    return cuts[:half] + _minimax_cuts(edges, divisible, shards - half, cuts[half])
 
 
 def _use_all_shards(cuts: list[int], edges: np.ndarray, divisible: np.ndarray, shards: int) -> list[int]:
