@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.arrays import Batches
-from ledgerlens.llm.corpus import byte_lengths, slices, whole_text
+from ledgerlens.llm.corpus import byte_lengths, slices, use_small_batches, whole_text
 from ledgerlens.llm.packing_plan import Run, plan_sequences
 from ledgerlens.llm.ragged import Ragged, offsets_of, ranges
 from ledgerlens.llm.tokenizer import TextEncoder
@@ -46,6 +46,7 @@ def pack_documents(
     other, and further columns are ignored. Pieces of equal length take their places in input order.
     """
     spark = docs.sparkSession
+    use_small_batches(spark)
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text"))
     pieces = stage(texts.mapInArrow(partial(_cut, TextEncoder(spark, tokenizer_path), capacity, end_id), _PIECES))
 

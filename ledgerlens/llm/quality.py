@@ -20,6 +20,7 @@ from ledgerlens.llm.ragged import Ragged
 from ledgerlens.llm.words import Words
 from ledgerlens.operators.joins import attach
 from ledgerlens.sources.files import SavedAsJson
+from ledgerlens.workspace import checkpoint
 
 # The kinds of character whose shares of a text are measured.
 CHARACTER_KINDS = {
@@ -75,7 +76,8 @@ class QualityModel(SavedAsJson):
         """
         usable = labels.filter(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
         verdicts = usable.groupBy("doc_id").agg(F.avg("quality").alias("label")).filter("label IN (0, 1)")
-        examples = attach(measured.select("doc_id", "statistics"), verdicts, ["doc_id"]).drop("doc_id")
+        # Measuring and summing in one stage would keep two Python workers per core alive.
+        examples = attach(checkpoint(measured).select("doc_id", "statistics"), verdicts, ["doc_id"]).drop("doc_id")
         partial_sums = examples.mapInArrow(_moment_sums, "cell long, total double")
         sums = np.zeros((2, _TERMS, _TERMS))
         for cell, total in partial_sums.groupBy("cell").sum("total").collect():
