@@ -18,12 +18,18 @@ def attach(
 ) -> DataFrame:
     """Join `rows` to a `lookup` that has few rows per key. Null keys match; `how` is inner, left, semi or anti.
 
-    The lookup is computed once, and broadcast if it measures small. Otherwise both sides are shuffled, and
-    the rows of frequent keys are salted over many tasks, each of which gets a copy of the key's entries.
+    The lookup is computed once, and broadcast if it measures small. Otherwise this is a `salted_join`.
     """
     lookup = lookup if lookup.isLocal() else checkpoint(lookup)
     if fits_broadcast(lookup):
         return _join(rows, F.broadcast(lookup), on, how, where)
+    return salted_join(rows, lookup, on, how, where)
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", where: Column | None = None
+) -> DataFrame:
+    """Like `attach`, but always by shuffle. A frequent key's rows go to many tasks, each with a copy of its entries."""
     key_hash = F.xxhash64(*quoted_all(on))
     salts = _salts(rows, key_hash)
     own_salt = F.pmod(F.xxhash64(*quoted_all(name for name, kind in rows.dtypes if "map<" not in kind)), salts)
