@@ -119,12 +119,12 @@ class PassageDeduplicator:
         copies = marked.filter("is_copy").select("key").distinct().withColumn("word_spans", everything)
 
         held = marked.filter("NOT is_copy").select("key", F.explode("anchors").alias("anchor"))
-        repeated = self._repeated_windows(texts, held)
+        repeated = self._repeated_windows(texts, held).select("key", F.explode("starts").alias("start"))
         starts = repeated.groupBy("key").agg(F.sort_array(F.collect_set("start")).alias("at"))
         return copies.unionByName(starts.select("key", self._merge_windows(F.col("at")).alias("word_spans")))
 
     def _repeated_windows(self, texts: DataFrame, held: DataFrame) -> DataFrame:
-        """`key` and `start` of the repeated windows, looking only at those whose anchor several texts hold.
+        """`key` and `starts` of the repeated windows, looking only at those whose anchor several texts hold.
 
         The holders of a common anchor are compared in lots, and then only each lot's first with the others'.
         """
@@ -132,14 +132,14 @@ class PassageDeduplicator:
         shared = checkpoint(held.groupBy("anchor").agg(F.count("*").alias("n"), lots).filter("n > 1").drop("n"))
         colliding = attach(held, shared, ["anchor"], "semi").groupBy("key")
         suspects = texts.join(broadcast_if_small(colliding.agg(F.collect_set("anchor").alias("anchors"))), "key")
-        windows_at = text_function(self._windows_at, "array<struct<start: int, window: long, anchor: long>>")
+        windows_at = text_function(self._windows_at, "array<struct<starts: array<int>, window: long, anchor: long>>")
         windows = suspects.select("key", F.inline(windows_at("text", "anchors")))
 
         dealt = attach(windows, shared.filter("lots > 1"), ["anchor"], "left")
-        dealt = dealt.select("key", "start", "window", F.pmod(F.xxhash64("key"), "lots").alias("lot"))
+        dealt = dealt.select("key", "starts", "window", F.pmod(F.xxhash64("key"), "lots").alias("lot"))
         first_in_lot = F.min("key.id").over(Window.partitionBy("window", "lot"))
         judged = dealt.withColumn("is_later", F.col("key.id") > first_in_lot).filter("is_later OR lot IS NOT NULL")
-        judged = stage(judged.selectExpr("key", "start", "if(is_later, NULL, window) AS undecided"))
+        judged = stage(judged.selectExpr("key", "starts", "if(is_later, NULL, window) AS undecided"))
 
         leaders = judged.filter("undecided IS NOT NULL")
         firsts = leaders.groupBy("undecided").agg(*_first_and_last()).filter("first < last")
@@ -157,13 +157,17 @@ class PassageDeduplicator:
         return Ragged(least[ranges(shingles.offsets[:-1], windows)].view(np.int64), offsets_of(windows))
 
     def _windows_at(self, texts: pa.Array, colliding: pa.Array) -> pa.Array:
+        """Each text's different windows whose anchor collides, with all the places where they start."""
         words = Words.of(texts)
-        anchors, windows = self._anchors(words), words.shingles(self.min_words)
-        wanted = pc.is_in(anchors.values, colliding.flatten()).to_numpy(zero_copy_only=False)
-        starts = anchors.with_values(ranges(np.zeros(len(texts), np.int64), anchors.sizes)).where(wanted)
-        hashes = windows.values[wanted].view(np.int64)
-        found = struct_of(start=starts.values.astype(np.int32), window=hashes, anchor=anchors.values[wanted])
-        return starts.with_values(found).as_lists()
+        anchors, windows = self._anchors(words), words.shingles(self.min_words).values
+        wanted = np.flatnonzero(pc.is_in(anchors.values, colliding.flatten()))
+        owners = anchors.owners[wanted]
+        distinct = pc.dictionary_encode(windows[wanted] ^ mix(owners)).indices.to_numpy()
+        order, offsets = np.argsort(distinct, kind="stable"), offsets_of(np.bincount(distinct))
+        starts = Ragged((wanted - anchors.offsets[owners])[order].astype(np.int32), offsets).as_lists()
+        first = wanted[order[offsets[:-1]]]
+        found = struct_of(starts=starts, window=windows[first].view(np.int64), anchor=anchors.values[first])
+        return Ragged(found, np.searchsorted(first, anchors.offsets)).as_lists()
 
     def _merge_windows(self, starts: Column) -> Column:
         def clear_of_neighbour(step: int) -> Column:

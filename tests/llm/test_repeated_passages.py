@@ -1,6 +1,6 @@
 import pytest
 
-from ledgerlens.llm import queries
+from ledgerlens.llm import queries, repeated_passages
 from ledgerlens.llm.repeated_passages import PassageDeduplicator, tune_bands
 from tests.llm.samples import ODD_ROWS, documents, edited, in_order, prose, split_words
 from tests.support import frame_of, rows_of
@@ -36,6 +36,13 @@ def test_similar_paragraphs_and_embedded_passages_go(spark, at_any_size):
         assert row.removed_words == sum(len(part.split()) for part in parts[1::2])
 
 
+def test_a_passage_that_most_texts_hold_stays_only_in_the_first(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "TEXTS_PER_LOT", 4)
+    texts = [f"own{n} {PASSAGE} mid{n} {'la ' * (55 + n)}end{n}" for n in range(30)]
+    cleaned = frame_of(PassageDeduplicator().remove_repeats(documents(spark, enumerate(texts))), "doc_id")
+    assert cleaned.text.tolist() == [texts[0], *(f"own{n} mid{n} end{n}" for n in range(1, 30))]
+
+
 def test_of_the_odd_rows_only_a_later_copy_changes(odd_documents, no_documents):
     cleaned = PassageDeduplicator().remove_repeats(odd_documents)
     expected = [(7, "", 90) if doc_id == 7 else (doc_id, text, 0) for doc_id, text in ODD_ROWS]
