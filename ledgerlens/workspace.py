@@ -82,7 +82,8 @@ def pin(df: DataFrame) -> DataFrame:
         return df
     fixed = checkpoint(df)
     is_small = (F.count("*") <= SMALL_TABLE_ROWS) & (_total_bytes(fixed) <= SMALL_TABLE_BYTES)
-    rows = fixed.limit(SMALL_TABLE_ROWS + 1).agg(F.when(is_small, F.collect_list(F.struct("*")))).toArrow()[0][0]
+    head = fixed.coalesce(1).limit(SMALL_TABLE_ROWS + 1)
+    rows = head.agg(F.when(is_small, F.collect_list(F.struct("*")))).toArrow()[0][0]
     if not rows.is_valid:
         return fixed
     return df.sparkSession.createDataFrame(pa.Table.from_struct_array(rows.values), df.schema)
