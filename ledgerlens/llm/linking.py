@@ -20,7 +20,7 @@ from ledgerlens.llm.components import connected_components, smallest_reachable
 from ledgerlens.llm.corpus import byte_lengths, slices, text_function
 from ledgerlens.llm.ragged import Ragged
 from ledgerlens.llm.words import Words
-from ledgerlens.operators.joins import attach
+from ledgerlens.operators.joins import attach, salted_join
 from ledgerlens.workspace import checkpoint, stage
 
 BLOCK_BYTES = 1 << 20
@@ -58,7 +58,7 @@ def link_buckets(members: DataFrame, texts: DataFrame, similarity: Similarity) -
     if not unsettled.count():
         return around_pivots
     placed = _cells(_families(unsettled), texts, similarity)
-    cells = attach(placed, texts, ["item"]).groupBy("cell")
+    cells = placed.join(texts.hint("merge"), "item").groupBy("cell")
     gathered = cells.agg(F.collect_list(F.struct("root", "text")).alias("members")).drop("cell")
     further = gathered.mapInArrow(partial(_cell_links, similarity), "a binary, b binary")
     return connected_components(around_pivots.union(further))
@@ -67,8 +67,8 @@ def link_buckets(members: DataFrame, texts: DataFrame, similarity: Similarity) -
 def _pivot_links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     pivots = members.groupBy("bucket").agg(F.expr("max(struct(buckets, item)).item AS pivot"))
     pairs = checkpoint(attach(members, pivots, ["bucket"]).filter("item <> pivot").select("item", "pivot").distinct())
-    pivot_texts = texts.toDF("pivot", "pivot_text").join(pairs.select("pivot").distinct(), "pivot", "semi")
-    with_both = attach(pairs.join(texts.hint("merge"), "item"), pivot_texts, ["pivot"])
+    pivot_texts = attach(texts.toDF("pivot", "pivot_text"), pairs.select("pivot").distinct(), ["pivot"], "semi")
+    with_both = salted_join(pairs.join(texts.hint("merge"), "item"), pivot_texts, ["pivot"])
     return with_both.mapInArrow(partial(_confirm, similarity), "item binary, pivot binary")
 
 
