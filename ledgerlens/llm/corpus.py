@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.names import quoted
-from ledgerlens.workspace import broadcast_if_small
+from ledgerlens.llm.sieve import sparse_join
 
 SLICE_BYTES = 2 << 20
 LAST_ID = (1 << 63) - 1
@@ -46,7 +46,7 @@ def in_fold(fold: int, folds: int) -> Column:
 def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Each document as the struct `doc`, beside the row of `findings` whose `key` is its `row_key`, or nulls."""
     keyed = docs.select(F.struct("*").alias("doc"), row_key().alias("key"))
-    return keyed.join(broadcast_if_small(findings), "key", "left")
+    return sparse_join(keyed, findings, "key", "left")
 
 
 def unpack(rows: DataFrame, **results: Column) -> DataFrame:

@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.corpus import row_key, unpack, whole_text, with_findings
-from ledgerlens.operators.joins import attach
-from ledgerlens.workspace import broadcast_if_small
+from ledgerlens.llm.sieve import sparse_join
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
@@ -77,7 +76,7 @@ class Decontaminator:
         """Per document's `key` and `item_id`: `matched_tokens`, and `changed_slots` of the longest passage."""
         texts = docs.select(row_key().alias("key"), "text")
         passages = self._passages(texts, benchmark).groupBy("key").agg(F.collect_list("passage").alias("passages"))
-        suspects = _tokenised(texts.join(broadcast_if_small(passages), "key"))
+        suspects = _tokenised(sparse_join(texts, passages, "key"))
         checked = suspects.select("key", F.inline(F.transform("passages", _check_slots)))
         items = checked.filter("consistent").groupBy("key", "item_id")
         covered = items.agg(
@@ -110,7 +109,8 @@ class Decontaminator:
         return described.filter(F.size("slots") <= self.window - self.min_fixed)
 
     def _passages(self, texts: DataFrame, benchmark: DataFrame) -> DataFrame:
-        hits = attach(self._windows(_tokenised(texts), "key"), self._benchmark_windows(benchmark), ["hash"])
+        windows = self._windows(_tokenised(texts), "key")
+        hits = sparse_join(windows, self._benchmark_windows(benchmark), "hash", hot_keys=True)
         aligned = hits.groupBy("key", "item_id", "form", (F.col("at") - F.col("item_at")).alias("shift")).agg(
             _union(F.sequence("item_at", F.col("item_at") + self.window - 1)).alias("covered"),
             _union("slots").alias("slots"),

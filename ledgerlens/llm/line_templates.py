@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.arrays import Batches
 from ledgerlens.llm.corpus import row_key, unpack, with_findings
+from ledgerlens.llm.sieve import sparse_join
 from ledgerlens.llm.words import WORD
 from ledgerlens.operators.joins import attach
 from ledgerlens.operators.ordering import number_rows
@@ -86,7 +87,7 @@ class LineDeduplicator:
         reach = paths.filter("width > 0").groupBy("leaf").agg(F.count_distinct("key.text_hash").alias("n_documents"))
         busy = attach(paths, reach.filter(F.col("n_documents") >= self.min_documents), ["leaf"], "semi")
         wanted = busy.groupBy("key").agg(F.collect_set(F.struct("number", "leaf", "width")).alias("wanted"))
-        revisited = attach(keyed, wanted, ["key"]).withColumn("lines", F.split("text", "\n"))
+        revisited = sparse_join(keyed, wanted, "key").withColumn("lines", F.split("text", "\n"))
         picked = F.transform("wanted", lambda place: place.withField("line", F.get("lines", place.number)))
         busy_lines = revisited.select("key", F.inline(picked))
         shaped = stage(busy_lines.withColumn("shape", _shape(F.col("line"))).drop("line"))

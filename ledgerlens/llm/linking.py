@@ -19,6 +19,7 @@ from ledgerlens.functions.arrays import Batches
 from ledgerlens.llm.components import connected_components, smallest_reachable
 from ledgerlens.llm.corpus import byte_lengths, slices, text_function
 from ledgerlens.llm.ragged import Ragged
+from ledgerlens.llm.sieve import sparse_join
 from ledgerlens.llm.words import Words
 from ledgerlens.operators.joins import attach, salted_join
 from ledgerlens.workspace import checkpoint, stage
@@ -52,7 +53,7 @@ def link_buckets(members: DataFrame, texts: DataFrame, similarity: Similarity) -
     """
     members = checkpoint(members)
     centrality = checkpoint(members.groupBy("item").agg(F.count("*").alias("buckets")))
-    texts = stage(attach(texts, centrality, ["item"], "semi").dropDuplicates(["item"]))
+    texts = stage(sparse_join(texts, centrality, "item", "semi", hot_keys=True).dropDuplicates(["item"]))
     around_pivots = connected_components(_pivot_links(attach(members, centrality, ["item"]), texts, similarity))
     unsettled = checkpoint(_unsettled(members, around_pivots))
     if not unsettled.count():

@@ -21,6 +21,7 @@ from ledgerlens.llm.components import smallest_reachable
 from ledgerlens.llm.corpus import digest, slices, text_function, unpack, whole_text
 from ledgerlens.llm.linking import Similarity, link_buckets
 from ledgerlens.llm.ragged import Ragged, offsets_of, ranges, struct_of
+from ledgerlens.llm.sieve import sparse_join
 from ledgerlens.llm.words import minhashes, mix
 from ledgerlens.operators.joins import attach
 from ledgerlens.workspace import checkpoint, stage
@@ -73,7 +74,7 @@ class ChosenPathJoin:
         """Exactly one unchanged row of each component, with its smallest id, and all rows that have no words."""
         families = checkpoint(self._families(docs, self._sketch(docs)))
         keyed = docs.select(F.struct("*").alias("doc"), "doc_id", digest(whole_text()).alias("item"))
-        placed = attach(keyed, families, ["item"], "left")
+        placed = sparse_join(keyed, families, "item", "left", hot_keys=True)
         firsts = placed.filter("item = first_item AND doc_id <=> first_id").dropDuplicates(["item"])
         return unpack(placed.filter("first_item IS NULL").unionByName(firsts))
 

@@ -20,9 +20,10 @@ from ledgerlens.functions.numeric import holds
 from ledgerlens.llm.corpus import digest, row_key, text_function, unpack, whole_text, with_findings
 from ledgerlens.llm.linking import Similarity, link_buckets
 from ledgerlens.llm.ragged import Ragged, offsets_of, ranges, struct_of
+from ledgerlens.llm.sieve import sparse_join
 from ledgerlens.llm.words import WORD, Words, minhashes, mix
 from ledgerlens.operators.joins import attach
-from ledgerlens.workspace import broadcast_if_small, checkpoint, stage
+from ledgerlens.workspace import checkpoint, stage
 
 TEXTS_PER_LOT = 2048
 
@@ -131,7 +132,7 @@ class PassageDeduplicator:
         lots = F.ceil(F.count("*") / TEXTS_PER_LOT).alias("lots")
         shared = checkpoint(held.groupBy("anchor").agg(F.count("*").alias("n"), lots).filter("n > 1").drop("n"))
         colliding = attach(held, shared, ["anchor"], "semi").groupBy("key")
-        suspects = texts.join(broadcast_if_small(colliding.agg(F.collect_set("anchor").alias("anchors"))), "key")
+        suspects = sparse_join(texts, colliding.agg(F.collect_set("anchor").alias("anchors")), "key")
         windows_at = text_function(self._windows_at, "array<struct<starts: array<int>, window: long, anchor: long>>")
         windows = suspects.select("key", F.inline(windows_at("text", "anchors")))
 
