@@ -20,6 +20,7 @@ from ledgerlens.operators.columns import drop_columns, gaps_to_null, numeric_col
 from ledgerlens.operators.imputation import KnnImputer
 from ledgerlens.operators.scaling import Scaler
 from ledgerlens.operators.splits import class_sizes, prevalence, stratified_fold, temporal_split, weight_of
+from ledgerlens.sources.files import replace_folder
 from ledgerlens.sources.schemas import CASE_MEASURES, MEASURES, RISK_CASES, UNIT_YEARS, UNUSED_SHARE
 from ledgerlens.sources.tables import read_table
 from ledgerlens.workspace import checkpoint, output_folder, partitions_for, run_together
@@ -197,7 +198,7 @@ def split_prevalence(spark: SparkSession, source: str, output: str | None = None
     """Each time split's years, size and rate of stress. Writes the panel, partitioned by split."""
     panel = temporal_split(read_table(spark, source, UNIT_YEARS, ["anio", "label"]), "anio")
     path = f"{output_folder(spark, output, 'panel_splits')}/unit_years"
-    panel.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("split").parquet(path)
+    replace_folder(spark, path, panel.write.partitionBy("split").parquet)
     return split_summary(panel)
 
 

@@ -18,7 +18,7 @@ from ledgerlens.operators.columns import gaps_to_null, to_long_text, values_to_n
 from ledgerlens.operators.joins import attach
 from ledgerlens.operators.ordering import number_rows
 from ledgerlens.sources.file_order import number_lines
-from ledgerlens.sources.files import decoded_path
+from ledgerlens.sources.files import decoded_path, replace_folder
 from ledgerlens.workspace import checkpoint, local_table, stage
 
 # A quote that stays open for more lines than this is taken for damage.
@@ -38,7 +38,7 @@ _FAULTS_SHOWN = 5
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Replace the folder `path` with CSV files. Missing values of every kind become empty fields."""
-    gaps_to_null(df).write.mode("overwrite").options(**_DIALECT).csv(path)
+    replace_folder(df.sparkSession, path, gaps_to_null(df).write.options(**_DIALECT).csv)
 
 
 def read_csv(

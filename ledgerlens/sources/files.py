@@ -2,12 +2,18 @@
 
 import json
 import re
+import time
+import uuid
+from collections.abc import Callable
 from dataclasses import asdict
 from typing import Any, Self
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+# The underscore hides this folder from Spark's readers.
+REPLACED = "_replaced"
+
 
 class SavedAsJson:
     """Gives a dataclass of plain fitted figures a JSON file to be kept in."""
@@ -42,6 +48,30 @@ def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
     file_system.deleteOnExit(location)
 
 
+def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Have `write` create a new folder, which ends up at `path`. Nothing is deleted.
+
+    Whatever is at `path` stays there until the write has succeeded. It then moves to a dated folder in `REPLACED`
+    beside it, for a retention policy to remove.
+    """
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        write(str(path))
+        return
+    stamp = f"{time.strftime('%Y%m%dT%H%M%SZ', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    attic = f"{file_system.makeQualified(location).getParent().toString().rstrip('/')}/{REPLACED}/{stamp}"
+    earlier = f"{attic}/{location.getName()}"
+    write(f"{earlier}.new")
+    _move(spark, path, earlier)
+    _move(spark, f"{earlier}.new", path)
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    file_system, location = _resolve(spark, source)
+    if not file_system.rename(location, _resolve(spark, target)[1]):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 def literal_path(path: str) -> str:
     """A glob pattern that matches exactly this path."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.errors import InputError
 from ledgerlens.operators.columns import require_columns
 from ledgerlens.sources.csv_files import read_csv
-from ledgerlens.sources.files import exists
+from ledgerlens.sources.files import exists, replace_folder
 from ledgerlens.sources.schemas import Table
 from ledgerlens.workspace import run_together
 
@@ -42,7 +42,7 @@ def _read_csv_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
 
 def write_table(df: DataFrame, path: str) -> None:
     """Replace the Parquet table at `path`."""
-    df.write.mode("overwrite").parquet(path)
+    replace_folder(df.sparkSession, path, df.write.parquet)
 
 
 def publish(df: DataFrame, path: str) -> DataFrame:

@@ -5,14 +5,16 @@ import gzip
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from ledgerlens.errors import InputError, MalformedRecordError
 from ledgerlens.functions.text import MISSING_TOKENS
 from ledgerlens.plans import deliveries, deliveries_sql
 from ledgerlens.sources.csv_files import read_csv, write_csv
 from ledgerlens.sources.deliveries import read_folder_lines
+from ledgerlens.sources.files import REPLACED
 from ledgerlens.sources.schemas import UNIT_YEARS
-from ledgerlens.sources.tables import read_table
+from ledgerlens.sources.tables import read_table, write_table
 from ledgerlens.workspace import local_table
 from tests.support import assert_same_rows, rows_of, run_sql
 
@@ -120,3 +122,22 @@ def test_rejected_lines_and_misfit_cells_are_reported(spark, awkward_tables, tmp
         ("odd quotes.csv", 4, "broken_quoting", '1,2,3,4,5,"6'),
     ]
     assert [cell[1:] for cell in misfits] == [(2, "liquidez", "88,5"), (3, "cfo", "inf"), (3, "label", "1.0")]
+
+
+@pytest.mark.parametrize(("write", "kind"), [(write_table, "parquet"), (write_csv, "csv")])
+def test_replacing_a_folder_deletes_nothing(spark, tmp_path, write, kind):
+    folder = tmp_path / "year 2024" / "table"
+    write(spark.range(3), str(folder))
+    (folder / "notes.txt").write_text("mine")
+    earlier = {file.name for file in folder.iterdir()}
+    write(spark.range(7, 8), f"{folder}/")
+    assert rows_of(spark.read.load(str(folder), kind, "id long", header=True)) == [(7,)]
+    assert {file.name for file in folder.parent.glob(f"{REPLACED}/*/table/*")} == earlier
+
+
+def test_a_failed_write_leaves_the_earlier_table_in_place(spark, tmp_path):
+    folder = str(tmp_path / "table")
+    write_table(spark.range(2), folder)
+    with pytest.raises(SparkRuntimeException, match="broken"):
+        write_table(spark.range(9).selectExpr("if(id = 5, raise_error('broken'), id) AS id"), folder)
+    assert rows_of(spark.read.parquet(folder)) == [(0,), (1,)]
