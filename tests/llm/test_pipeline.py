@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from ledgerlens.llm import sieve
 from ledgerlens.workspace import local_table, stage
 from tests.llm.samples import documents, edited, prose
 from tests.support import rows_of
@@ -22,7 +23,9 @@ def write_inputs(spark, folder, docs, labels) -> str:
     return str(folder)
 
 
-def test_only_clean_texts_are_packed(spark, encode, tmp_path):
+@pytest.mark.parametrize("findings_are_small", [True, False], ids=["broadcast", "sifted"])
+def test_only_clean_texts_are_packed(spark, encode, tmp_path, monkeypatch, findings_are_small):
+    monkeypatch.setattr(sieve, "fits_broadcast", lambda findings: findings_are_small)
     docs = documents(spark, [(n, f"{text}\n{FOOTER}") for n, text in (CLEAN | JUNK | PLANTED).items()])
     source = write_inputs(spark, tmp_path, docs, [(n, int(n in CLEAN)) for n in range(5, 50)])
     pieces = corpus_pipeline.run(spark, source).collect()
