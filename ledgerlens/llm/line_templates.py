@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.arrays import Batches
+from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.corpus import row_key, unpack, with_findings
 from ledgerlens.llm.sieve import sparse_join
 from ledgerlens.llm.words import WORD
@@ -92,34 +93,98 @@ class LineDeduplicator:
         busy_lines = revisited.select("key", F.inline(picked))
         shaped = stage(busy_lines.withColumn("shape", _shape(F.col("line"))).drop("line"))
 
-        templates = self._generalise(checkpoint(shaped.select("leaf", "width", "shape").distinct()))
+        templates = self._generalise(checkpoint(_unpaired(shaped).distinct()))
         parsed = attach(shaped, templates, ["shape"], "left")
         return parsed.select("key", "number", F.coalesce("template", "shape").alias("template"))
 
-    def _generalise(self, shapes: DataFrame, backwards: bool = False) -> DataFrame:
-        """The `template` of each distinct `shape` that gains wildcards.
+    def _generalise(self, shapes: DataFrame) -> DataFrame:
+        """The `template` of each distinct `shape` that gains wildcards. No two templates of a leaf could still join.
 
-        A leaf too large for one task is parsed in runs of lines that begin alike. Their templates are parsed
-        again in runs that end alike, and so on while that keeps halving the leaf.
+        A leaf too large for one task is parsed in runs of lines that begin alike, and their templates again while
+        that keeps halving the leaf. After that, the templates that can still join are regrouped into new leaves.
         """
-        order = F.reverse("shape") if backwards else F.col("shape")
-        run_lines = F.expr(f"greatest(2, least({RUN_LINES}, {RUN_TOKENS} DIV width))")
-        numbered = number_rows(shapes, [order], "number", by=["leaf"])
-        runs = numbered.groupBy("leaf", "width", F.floor((F.col("number") - 1) / run_lines).alias("run"))
+        order = ["partner", F.xxhash64("shape") != F.col("partner"), "shape"]
+        numbered = number_rows(shapes, order, "number", by=["leaf"])
+        runs = numbered.groupBy("leaf", "width", F.floor((F.col("number") - 1) / _run_lines()).alias("run"))
         gathered = runs.agg(F.sort_array(F.collect_list("shape")).alias("shapes"))
         layout = "leaf long, width int, run long, shape string, template string"
         parsed = checkpoint(gathered.mapInArrow(lambda batches: self._parse_runs(batches), layout))
 
         halved = 2 * F.count_distinct("template") <= F.count("*")
-        leaves = parsed.groupBy("leaf").agg(((F.max("run") > 0) & (halved | F.lit(not backwards))).alias("again"))
-        unfinished = checkpoint(leaves.filter("again"))
-        if unfinished.count():
-            again = attach(parsed, unfinished, ["leaf"], "semi").selectExpr("leaf", "width", "template AS shape")
-            merged = self._generalise(checkpoint(again.distinct()), not backwards).toDF("template", "merged")
-            parsed = attach(parsed, merged, ["template"], "left")
-            parsed = parsed.withColumn("template", F.coalesce("merged", "template"))
+        leaves = parsed.groupBy("leaf").agg(F.max("run").alias("last_run"), halved.alias("halved"))
+        unfinished = checkpoint(leaves.filter("last_run > 0"))
+        if outcomes := {row.halved for row in unfinished.select("halved").distinct().collect()}:
+            left = attach(parsed, unfinished, ["leaf"]).selectExpr("leaf", "width", "template AS shape", "halved")
+            left = checkpoint(left.distinct())
+            again = _unpaired(left.filter("halved"))
+            if not all(outcomes):
+                again = checkpoint(again.unionByName(self._regroup(left.filter("NOT halved"))))
+            if again.count():
+                merged = self._generalise(again).toDF("template", "merged")
+                parsed = attach(parsed, merged, ["template"], "left")
+                parsed = parsed.withColumn("template", F.coalesce("merged", "template"))
         return parsed.filter("shape <> template").select("shape", "template")
 
+    def _regroup(self, shapes: DataFrame) -> DataFrame:
+        """The shapes that can join another, with their component as `leaf` and the lowest hash around as `partner`.
+
+        Templates only lose constants, so no others can ever join. In the order of `partner`, a component begins
+        with two shapes that can join, so even one that needs several runs shrinks in every pass.
+        """
+        shapes = shapes.select("leaf", "width", "shape", F.xxhash64("shape").alias("item"))
+        cells = self._cells(shapes).join(shapes.select("item", "shape").hint("merge"), "item").groupBy("cell")
+        gathered = cells.agg(F.sort_array(F.collect_list(F.struct("item", "shape"))).alias("members")).drop("cell")
+        links = checkpoint(gathered.mapInArrow(lambda batches: self._link_cells(batches), "item long, partner long"))
+        if not links.count():
+            return _unpaired(shapes.limit(0))
+        ends = links.select(F.explode(F.array("item", "partner")).alias("item"), "partner")
+        linked = attach(shapes, ends.groupBy("item").agg(F.min("partner").alias("partner")), ["item"])
+        rooted = attach(linked, connected_components(links), ["item"], "left")
+        return rooted.select(F.coalesce("root", "item").alias("leaf"), "width", "shape", "partner")
+
+    def _cells(self, shapes: DataFrame) -> DataFrame:
+        """`cell` and `item`, such that any two shapes that can join meet in a cell of about two runs at most.
+
+        Of the constants that two such shapes share, the rarest is in neither among the `needed` - 1 commonest
+        (Chaudhuri, Ganti and Kaushik, 2006), so only the others make buckets. A large bucket is dealt into blocks
+        that meet in pairs. A leaf becomes one bucket if that takes fewer copies, as it does for very long lines.
+        """
+        tokens = shapes.select("leaf", "width", "item", F.posexplode(F.split("shape", " ")).alias("at", "token"))
+        constants = tokens.filter(F.col("token") != WILDCARD)
+        constants = constants.select("leaf", "width", "item", F.xxhash64("leaf", "at", "token").alias("bucket"))
+        shared = attach(constants, constants.groupBy("bucket").count().filter("count > 1"), ["bucket"])
+        by_rarity = F.sort_array(F.collect_list(F.struct("count", "bucket")))["bucket"]
+        ranked = shared.groupBy("leaf", "width", "item").agg(by_rarity.alias("buckets"))
+        needed = F.greatest(F.lit(self.min_constants), F.ceil(self.similarity * F.col("width")))
+        rarest = F.slice("buckets", 1, F.greatest(F.size("buckets") - needed + 1, F.lit(0)).cast("int"))
+        members = checkpoint(ranked.select("leaf", "width", "item", F.explode(rarest).alias("bucket")))
+
+        sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / F.min(_run_lines())).alias("blocks"))
+        members = attach(members, sizes, ["bucket"])
+        items = F.count_distinct("item")
+        blocks = F.ceil(items / F.min(_run_lines()))
+        leaves = members.groupBy("leaf").agg(F.when(items * blocks < F.sum("blocks"), blocks).alias("leaf_blocks"))
+        dealt = attach(members, leaves, ["leaf"]).selectExpr(
+            "item", "if(leaf_blocks IS NULL, bucket, leaf) AS bucket", "coalesce(leaf_blocks, blocks) AS blocks"
+        )
+        paired = dealt.distinct().selectExpr("*", "pmod(item, blocks) AS own", "explode(sequence(0, blocks - 1)) other")
+        return paired.selectExpr("array(bucket, least(own, other), greatest(own, other)) AS cell", "item")
+
+    def _link_cells(self, batches: Batches) -> Batches:
+        """Compare all shapes of each cell, and link each to the first that it can join in every component so far."""
+        for batch in batches:
+            for cell in batch["members"]:
+                items, (lines, _) = cell.values.field("item"), _encode(cell.values.field("shape"))
+                needed, labels, links = self._needed(lines.shape[1]), np.arange(len(lines)), []
+                for number, line in enumerate(lines):
+                    partners = np.flatnonzero(_shared_constants(lines[:number], line) >= needed)
+                    if len(partners):
+                        reached, firsts = np.unique(labels[partners], return_index=True)
+                        labels[np.isin(labels, reached)] = number
+                        links += [(number, partner) for partner in partners[firsts]]
+                if links:
+                    yield pa.record_batch([items.take(ends) for ends in np.transpose(links)], ["item", "partner"])
+
     def _parse_runs(self, batches: Batches) -> Batches:
         for batch in batches:
             templates = [template for run in batch["shapes"] for template in self._drain(run.values)]
@@ -131,22 +196,43 @@ class LineDeduplicator:
         """The final template of each of one leaf's lines."""
         if len(shapes) == 1:
             return shapes.to_pylist()
-        tokens = pc.split_pattern(shapes, " ").flatten()
-        encoded = pc.dictionary_encode(pa.concat_arrays([pa.array([WILDCARD], tokens.type), tokens]))
-        lines = encoded.indices.to_numpy()[1:].reshape(len(shapes), -1)
-        needed = max(self.min_constants, self.similarity * lines.shape[1])
+        lines, vocabulary = _encode(shapes)
+        needed = self._needed(lines.shape[1])
         templates, count, chosen = np.zeros_like(lines), 0, []
         for line in lines:
-            constants = np.count_nonzero(templates[:count] == np.where(line > 0, line, -1), axis=1)
+            constants = _shared_constants(templates[:count], line)
             if count and constants.max() >= needed:
                 chosen.append(constants.argmax())
                 templates[chosen[-1]] *= templates[chosen[-1]] == line
             else:
                 chosen.append(count)
                 templates[count], count = line, count + 1
-        spelled = [" ".join(words) for words in encoded.dictionary.to_numpy(zero_copy_only=False)[templates[:count]]]
+        spelled = [" ".join(words) for words in vocabulary.to_numpy(zero_copy_only=False)[templates[:count]]]
         return [spelled[number] for number in chosen]
 
+    def _needed(self, width: int) -> float:
+        return max(self.min_constants, self.similarity * width)
+
+
+def _run_lines() -> Column:
+    return F.expr(f"greatest(2, least({RUN_LINES}, {RUN_TOKENS} DIV width))")
+
+
+def _unpaired(shapes: DataFrame) -> DataFrame:
+    """Shapes without a known `partner`, which therefore fall into runs by their spelling alone."""
+    return shapes.selectExpr("leaf", "width", "shape", "0L AS partner")
+
+
+def _encode(shapes: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """Shapes of one width as rows of positions in a vocabulary, where the wildcard is 0."""
+    tokens = pc.split_pattern(shapes, " ").flatten()
+    encoded = pc.dictionary_encode(pa.concat_arrays([pa.array([WILDCARD], tokens.type), tokens]))
+    return encoded.indices.to_numpy()[1:].reshape(len(shapes), -1), encoded.dictionary
+
+
+def _shared_constants(lines: np.ndarray, line: np.ndarray) -> np.ndarray:
+    return np.count_nonzero(lines == np.where(line > 0, line, -1), axis=1)
+
 
 def _shape(line: Column) -> Column:
     """The line with single spaces and its variable tokens masked, unless that would leave nothing else."""

@@ -1,7 +1,11 @@
 """The boilerplate lines, names and addresses are made up for the tests."""
 
+import random
+from itertools import combinations
+from string import ascii_lowercase
+
 from ledgerlens.llm import line_templates, queries
-from ledgerlens.llm.line_templates import LineDeduplicator
+from ledgerlens.llm.line_templates import WILDCARD, LineDeduplicator
 from tests.llm.samples import ODD_ROWS, documents, in_order, prose, with_clashing_columns
 from tests.support import frame_of, rows_of
 
@@ -33,6 +37,30 @@ def test_a_leaf_too_large_for_one_task_is_parsed_in_runs(spark, as_if_huge, monk
     assert rows_of(cleaned) == [(number, "\n".join(page(number)[1]), 4) for number in range(40)]
 
 
+def test_bylines_scattered_over_a_crowded_leaf_go(spark):
+    chance = random.Random(0)
+    words = ["".join(chance.choices(ascii_lowercase, k=6)) for _ in range(3000)]
+    unrelated = [" ".join(["Posted by", *chance.choices(words, k=6)]) for _ in range(20_000)]
+    bylines = [f"Posted by {letter}na in the forum about te{letter}" for letter in ascii_lowercase[:24:2]]
+    own = ["\n".join(unrelated[number::12]) for number in range(12)]
+    docs = documents(spark, enumerate(map("\n".join, zip(bylines, own))))
+    cleaned = frame_of(LineDeduplicator().drop_recurring(docs), "doc_id")
+    assert cleaned.removed_lines.tolist() == [1] * 12
+    assert cleaned.text.tolist() == own
+
+
+def test_no_two_templates_of_a_split_leaf_could_still_join(spark, monkeypatch):
+    monkeypatch.setattr(line_templates, "RUN_LINES", 16)
+    chance = random.Random(1)
+    texts = [" ".join(["Posted by", *chance.choices("abcdefghijkl", k=5)]) for _ in range(300)]
+    parsed = LineDeduplicator()._parse(documents(spark, enumerate(texts))).collect()
+    assert len(parsed) == len(texts)
+    for row in parsed:
+        assert all(token in (word, WILDCARD) for token, word in zip(row.template.split(), texts[row.key.id].split()))
+    for one, other in combinations({row.template for row in parsed}, 2):
+        assert sum(a == b != WILDCARD for a, b in zip(one.split(), other.split())) < 5
+
+
 def test_copies_and_repeats_within_a_text_count_once(spark):
     texts = [prose(1, 30) + "\nthe end"] * 20 + ["again\n" * 30] + [f"{prose(n, 9)}\nnine times" for n in range(2, 11)]
     cleaned = LineDeduplicator().drop_recurring(documents(spark, enumerate(texts)))
