@@ -1,9 +1,10 @@
 """Removing passages that an earlier document already has.
 
 Paragraphs are compared by MinHash banding: those that collide in a band are confirmed by their exact Jaccard
-similarity, and of each component only the first document's paragraphs stay. That cannot see a passage which
-was pasted into the middle of a paragraph or runs over several, so literal repeats are also looked for wherever
-they start: every window of words gets a band of one minwise value, and colliding windows are compared whole.
+similarity, and of each component all but the first document's paragraphs are repeats. Adjacent repeats form a
+passage, however short each is. That cannot see a passage which was pasted into the middle of a paragraph or
+divided differently, so literal repeats are also looked for wherever they start: every window of words gets a
+band of one minwise value, and colliding windows are compared whole.
 """
 
 import math
@@ -78,13 +79,18 @@ class PassageDeduplicator:
         )
 
     def _similar_paragraphs(self, texts: DataFrame) -> DataFrame:
-        """Per `key`, the numbers of the `paragraphs` whose component begins in an earlier document."""
+        """Per `key`, the numbers of the `paragraphs` whose component begins in an earlier document.
+
+        Texts in which these have too few words in all to make a passage get no row.
+        """
         parts = texts.select("key", F.posexplode(F.split("text", re.escape(self.separator))).alias("number", "text"))
-        parts = parts.filter(F.octet_length("text") >= 2 * self.min_words - 1).withColumn("item", digest(F.col("text")))
-        banded = parts.select("key", "number", "item", text_function(self._bands, "array<long>")("text").alias("bands"))
-        paragraphs = stage(banded).filter(F.size("bands") > 0)
+        parts = parts.filter(F.col("text").rlike(WORD)).withColumn("item", digest(F.col("text")))
+        paragraphs = stage(parts.drop("text"))
 
-        items = stage(paragraphs.groupBy("item").agg(F.first("bands").alias("bands"), *_first_and_last()))
+        profile = text_function(self._profile, "words long, bands array<long>")
+        banded = parts.select("key", "item", profile("text").alias("profile")).groupBy("item")
+        items = banded.agg(F.first("profile").alias("profile"), *_first_and_last())
+        items = stage(items.select("item", "profile.*", "first", "last"))
         members = items.select(F.explode("bands").alias("bucket"), "item")
         colliding = attach(members, _keys_in_several_rows(members, "bucket"), ["bucket"], "semi")
         roots = link_buckets(colliding, parts.select("item", "text"), self.similarity)
@@ -94,18 +100,20 @@ class PassageDeduplicator:
         repeated = checkpoint(repeated.withColumn("root", F.coalesce("root", "item")))
         owners = attach(repeated, repeated.groupBy("root").agg(F.min("first").alias("owner")), ["root"])
         is_later = F.expr("key.id > owner")
-        later = attach(paragraphs.drop("bands"), owners.select("item", "owner"), ["item"], "semi", is_later)
-        return later.groupBy("key").agg(F.collect_set("number").alias("paragraphs"))
+        later = attach(paragraphs, owners.select("item", "owner", "words"), ["item"], "inner", is_later)
+        found = later.groupBy("key").agg(F.collect_set("number").alias("paragraphs"), F.sum("words").alias("words"))
+        return found.filter(F.col("words") >= self.min_words).drop("words")
 
-    def _bands(self, paragraphs: pa.Array) -> pa.Array:
+    def _profile(self, paragraphs: pa.Array) -> pa.Array:
+        """Each paragraph's number of `words` and the keys of its `bands`."""
         bands, rows = tune_bands(self.similarity.percent / 100, self.recall, self.hashes)
         words = Words.of(paragraphs)
-        is_long = words.codes.sizes >= self.min_words
-        values = minhashes(words.shingles(self.similarity.width).take(np.flatnonzero(is_long)), bands * rows)
+        values = minhashes(words.shingles(self.similarity.width), bands * rows)
         keys = mix(np.arange(bands))
         for row in range(rows):
             keys = mix(keys ^ values[:, row::rows])
-        return Ragged(keys.ravel().view(np.int64), offsets_of(is_long * bands)).as_lists()
+        banded = Ragged(keys.ravel().view(np.int64), bands * np.arange(len(paragraphs) + 1))
+        return struct_of(words=words.codes.sizes, bands=banded.as_lists())
 
     def _literal_repeats(self, texts: DataFrame) -> DataFrame:
         """Per `key`, the `word_spans` covered by windows of `min_words` words that an earlier document has too."""
@@ -198,12 +206,15 @@ class PassageDeduplicator:
         spans = [(before[n], before[n + 1]) for n in numbers] + [(span["start"], span["end"]) for span in word_spans]
         merged = []
         for first, last in sorted(spans):
-            start, end = word_starts[first] if first else 0, word_starts[min(last, len(word_starts) - 1)]
-            if merged and start <= merged[-1][1]:
-                merged[-1][1] = max(merged[-1][1], end)
+            if merged and first <= merged[-1][1]:
+                merged[-1][1] = max(merged[-1][1], last)
             else:
-                merged.append([start, end])
-        return merged
+                merged.append([first, last])
+        return [
+            [word_starts[first] if first else 0, word_starts[min(last, len(word_starts) - 1)]]
+            for first, last in merged
+            if last - first >= self.min_words
+        ]
 
 
 def _first_and_last() -> tuple[Column, Column]:

@@ -36,6 +36,19 @@ def test_similar_paragraphs_and_embedded_passages_go(spark, at_any_size):
         assert row.removed_words == sum(len(part.split()) for part in parts[1::2])
 
 
+def test_adjacent_short_paragraphs_go_if_together_they_make_a_passage(spark):
+    one, two, three = prose(1003, 24), prose(1004, 2), prose(1005, 22)
+    texts = [
+        f"{one}\n{two}\n{three}",
+        f"before\n{one} a\n\n{two}\n{three} b\nafter",
+        f"{one} c\n{two}\n{three}",
+        f"{one} d\n{two}\n{prose(1006, 10)}\n{three} e",
+    ]
+    cleaned = frame_of(PassageDeduplicator().remove_repeats(documents(spark, enumerate(texts))), "doc_id")
+    assert cleaned.text.tolist() == [texts[0], "before\nafter", *texts[2:]]
+    assert cleaned.removed_words.tolist() == [0, 50, 0, 0]
+
+
 def test_a_passage_that_most_texts_hold_stays_only_in_the_first(spark, monkeypatch):
     monkeypatch.setattr(repeated_passages, "TEXTS_PER_LOT", 4)
     texts = [f"own{n} {PASSAGE} mid{n} {'la ' * (55 + n)}end{n}" for n in range(30)]
