@@ -37,7 +37,7 @@ _TALLY_ROWS = 1 << 20
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The most frequent words by falling count, few enough for every task to hold.
+    """The words that every task holds, by falling count: all that are clustered alone, and a cache of rarer ones.
 
     The things that get clustered are numbered: 0 is the end of a text, then come `clustered` words, and then
     `endings` groups of all other words.
@@ -76,21 +76,20 @@ class ClassBigramModel:
         cls,
         docs: DataFrame,
         classes: int = 64,
-        clustered_words: int = 8192,
         min_count: int = 20,
         endings: int = 4096,
         rounds: int = 8,
     ) -> "ClassBigramModel":
         """Learn from every row's whole text; repeated rows count again, and a null text is just an end.
 
-        Up to `clustered_words` words seen `min_count` times are clustered alone, and the rest in `endings`
-        groups. Without any rows, all classes and words are equally likely.
+        Every word seen `min_count` times is clustered alone, and the rest in `endings` groups. Without any
+        rows, all classes and words are equally likely.
         """
         use_small_batches(docs.sparkSession)
         texts = docs.select(whole_text().alias("text"))
         tallies = texts.mapInArrow(partial(_tally, _count_words), "key string, n long")
         word_counts = stage(tallies.groupBy(F.col("key").alias("word")).agg(F.sum("n").alias("n")))
-        lexicon = _lexicon(word_counts, clustered_words, min_count, endings)
+        lexicon = _lexicon(word_counts, min_count, endings)
 
         pairs = texts.mapInArrow(partial(_tally, partial(_count_bigrams, lexicon)), "key long, n long")
         bigrams = pairs.groupBy("key").agg(F.sum("n").alias("n"))
@@ -139,16 +138,17 @@ def _or_zero(name: str) -> Column:
     return F.coalesce(name, F.lit(0))
 
 
-def _lexicon(word_counts: DataFrame, clustered_words: int, min_count: int, endings: int) -> Lexicon:
-    """Fetch the words above the lowest level of frequency that keeps them within `CACHED_WORDS`."""
-    words = word_counts.filter((F.col("word") != END) & (F.octet_length("word") <= _CACHED_WORD_BYTES))
+def _lexicon(word_counts: DataFrame, min_count: int, endings: int) -> Lexicon:
+    """Fetch all words seen `min_count` times, and rarer ones down to a level that keeps within `CACHED_WORDS`."""
+    words, is_short = word_counts.filter(F.col("word") != END), F.octet_length("word") <= _CACHED_WORD_BYTES
     level = F.floor(8 * F.log2("n"))
-    levels = sorted(words.groupBy(level).count().collect(), reverse=True)
+    levels = sorted(words.filter(is_short).groupBy(level).count().collect(), reverse=True)
     fitting = np.count_nonzero(np.cumsum([size for _, size in levels]) <= CACHED_WORDS)
-    top = words.filter(level.isin([number for number, _ in levels[:fitting]])).toArrow()
+    is_cached = is_short & level.isin([number for number, _ in levels[:fitting]])
+    top = words.filter((F.col("n") >= min_count) | is_cached).toArrow()
     top = top.sort_by([("n", "descending"), ("word", "ascending")])
     counts = top["n"].to_numpy()
-    clustered = min(clustered_words, int((counts >= min_count).sum()))
+    clustered = int((counts >= min_count).sum())
     return Lexicon(top["word"].combine_chunks(), counts, clustered, endings)
 
 

@@ -18,6 +18,7 @@ from ledgerlens.llm.ragged import Ragged, offsets_of
 from ledgerlens.workspace import checkpoint
 
 BLOCKS = 64
+BLOCK_WORDS = 512
 
 # A word's bigram with another one. `side` is twice that other word, plus 1 if it comes first.
 _CONTEXT = np.dtype([("side", np.int32), ("n", np.int64)])
@@ -36,7 +37,7 @@ def exchange_classes(bigrams: DataFrame, words: int, classes: int, rounds: int)
     Blocks cannot see each other's moves, so only some of the words may move in a round. If a round still lowers
     the likelihood, it is undone and fewer move in the next.
     """
-    blocks, random, share = _blocks(bigrams), np.random.default_rng(0), _FIRST_SHARE
+    blocks, random, share = _blocks(bigrams, words), np.random.default_rng(0), _FIRST_SHARE
     assigned = np.concatenate([[0], 1 + np.arange(words - 1) % (classes - 1)])
     counts = _class_bigrams(blocks, assigned, classes)
     for _ in range(rounds):
@@ -61,8 +62,8 @@ def log_likelihood(counts: np.ndarray) -> float:
     return _n_log_n(counts).sum() - 2 * _n_log_n(counts.sum(axis=1)).sum()
 
 
-def _blocks(bigrams: DataFrame) -> DataFrame:
-    """One row per block. Its size is bounded by the number of words, whatever the size of the corpus."""
+def _blocks(bigrams: DataFrame, n_words: int) -> DataFrame:
+    """One row per block. There are `BLOCKS` of them, or as many as keeps each to about `BLOCK_WORDS` words."""
 
     def pack(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("word")
@@ -71,9 +72,10 @@ def _blocks(bigrams: DataFrame) -> DataFrame:
         return pa.table({"words": [words], "sizes": [sizes], "contexts": [contexts.tobytes()]})
 
     both_ways = "stack(2, int(first), int(2 * second), int(second), int(2 * first + 1)) AS (word, side)"
-    block = F.expr(f"if(word < {_LEADING_WORDS}, 0, 1 + word % {BLOCKS - 1})")
+    n_blocks = max(BLOCKS, n_words // BLOCK_WORDS)
+    block = F.expr(f"if(word < {_LEADING_WORDS}, 0, 1 + word % {n_blocks - 1})")
     dealt = bigrams.selectExpr(both_ways, "n").withColumn("block", block)
-    blocks = dealt.repartitionById(BLOCKS // _BLOCKS_PER_TASK, "block").groupBy("block")
+    blocks = dealt.repartitionById(n_blocks // _BLOCKS_PER_TASK, "block").groupBy("block")
     return checkpoint(blocks.applyInArrow(pack, "words array<int>, sizes array<long>, contexts binary"))
 
 
@@ -87,14 +89,15 @@ def _unpack(batches: Batches) -> Iterator[tuple[np.ndarray, Ragged]]:
 
 def _class_bigrams(blocks: DataFrame, assigned: np.ndarray, classes: int) -> np.ndarray:
     def count(batches: Batches) -> Batches:
+        counts = np.zeros(classes**2)
         for words, contexts in _unpack(batches):
             other, comes_first = np.divmod(contexts.values["side"], 2)
             cells = np.repeat(assigned[words] * classes, contexts.sizes) + assigned[other]
-            counts = np.bincount(cells, contexts.values["n"] * (1 - comes_first), classes**2)
-            yield pa.record_batch({"counts": [counts]})
+            counts += np.bincount(cells, contexts.values["n"] * (1 - comes_first), classes**2)
+        yield pa.record_batch({"counts": [counts]})
 
-    per_block = blocks.mapInArrow(count, "counts array<double>").toArrow()["counts"]
-    return as_matrix(per_block, classes**2).sum(axis=0).reshape(classes, classes)
+    per_task = blocks.mapInArrow(count, "counts array<double>").toArrow()["counts"]
+    return as_matrix(per_task, classes**2).sum(axis=0).reshape(classes, classes)
 
 
 def _exchange(shared_classes: np.ndarray, shared_counts: np.ndarray, may_move: np.ndarray, batches: Batches) -> Batches:

@@ -42,6 +42,17 @@ def test_exchange_finds_the_parts_of_speech(spark):
     assert fluent.score > fluent.base_score > jumbled.score
 
 
+def test_every_frequent_word_is_clustered_alone(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "CACHED_WORDS", 40)
+    frequent = [*(f"w{number}ing" for number in range(34_000)), "long" * 20 + "ing"]
+    texts = [" ".join(frequent)] * 20 + ["fleeting passing"] * 19
+    model = ClassBigramModel.fit(documents(spark, enumerate(texts)), classes=4, rounds=1)
+    *own, fleeting, passing = model.lexicon.look_up(pa.array([*frequent, "fleeting", "passing"]))[0]
+    assert len(set(own)) == len(frequent)
+    assert fleeting == passing and passing not in own
+    assert model.tokens == sum(len(tokens(text)) for text in texts)
+
+
 def test_odd_rows_get_the_probabilities_of_a_plain_computation(spark, at_any_size, odd_documents, monkeypatch):
     monkeypatch.setattr(language_model, "CACHED_WORDS", 40)
     model = ClassBigramModel.fit(odd_documents.filter("NOT doc_id <=> 5"), classes=5, endings=16, rounds=2)
