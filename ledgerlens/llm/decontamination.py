@@ -17,8 +17,15 @@ from ledgerlens.llm.sieve import sparse_join
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
-# Words, numbers with their separators, and signs of arithmetic and money. Other punctuation is ignored.
-TOKEN = r"[a-z\p{L}\p{M}]+|[0-9]+(?:[.,][0-9]+)*+|[\p{Sc}%°+=×÷^]"
+# Scripts without spaces between words: Thai, Lao, Burmese, Khmer, kana and Chinese characters.
+_UNSPACED = (
+    r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3005}-\x{30FF}\x{31F0}-\x{9FFF}\x{F900}-\x{FAFF}"
+    r"\x{FF66}-\x{FF9F}\x{20000}-\x{3FFFF}"
+)
+
+# Words, single letters of those scripts, numbers with their separators, and signs of arithmetic and money. Other
+# punctuation is ignored.
+TOKEN = r"[a-z[\p{L}\p{M}&&[^" + _UNSPACED + r"]]]+|\p{L}\p{M}*|[0-9]+(?:[.,][0-9]+)*+|[\p{Sc}%°+=×÷^]"
 
 # English numerals, units of measure, and words that often open a sentence without being names.
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
@@ -41,7 +48,7 @@ class Decontaminator:
     """A document holds an item if consistent passages cover `min_tokens` of it, or all of a shorter item.
 
     Passages are at least `window` tokens long, and a template window needs `min_fixed` tokens that are not
-    placeholders. Items that are null or shorter than a window match nothing, and neither do such documents.
+    placeholders. An item shorter than a window must occur whole and literally. Texts without tokens match nothing.
     Items that share an id count as one, and so do items without an id.
     """
 
@@ -86,33 +93,39 @@ class Decontaminator:
         )
         return covered.filter("matched_tokens >= needed").drop("needed")
 
-    def _windows(self, tokenised: DataFrame, *carried: str) -> DataFrame:
-        """The `hash` of the window that starts `at` each token, in both forms."""
+    def _windows(self, tokenised: DataFrame, literal_lengths: Column, *carried: str) -> DataFrame:
+        """The `hash` and `length` of the windows that start `at` each token: the template's, and the literal ones."""
         both = F.array(*(F.transform(tokens, lambda token: F.xxhash64(token)) for tokens in ("words", "template")))
         forms = tokenised.select(*carried, F.posexplode(both).alias("form", "hashes"))
-        count = F.greatest(F.size("hashes") - self.window + 1, F.lit(0))
-        shifted = F.arrays_zip(*(F.slice("hashes", first + 1, count) for first in range(self.window)))
-        windows = forms.select(*carried, "form", F.posexplode(shifted).alias("at", "tokens"))
-        return windows.select(*carried, "form", "at", F.xxhash64("form", "tokens").alias("hash"))
-
-    def _benchmark_windows(self, benchmark: DataFrame) -> DataFrame:
-        items = _tokenised(benchmark.select("item_id", "text").distinct())
+        lengths = F.when(F.col("form") == _LITERAL, literal_lengths).otherwise(F.lit([self.window]))
+        forms, length = forms.withColumn("length", F.explode(lengths)), F.col("length")
+        count = F.greatest(F.size("hashes") - length + 1, F.lit(0))
+        # The places beyond a shorter window's end are filled with nulls, which do not enter the hash.
+        places = (F.slice("hashes", at + 1, F.when(length > at, count).otherwise(0)) for at in range(self.window))
+        windows = forms.select(*carried, "form", "length", F.posexplode(F.arrays_zip(*places)).alias("at", "tokens"))
+        return windows.select(*carried, "form", "length", "at", F.xxhash64("form", "tokens").alias("hash"))
+
+    def _benchmark_windows(self, items: DataFrame) -> DataFrame:
         tokens = F.transform(
-            F.sequence("at", F.col("at") + self.window - 1),
+            F.sequence("at", F.col("at") + F.col("length") - 1),
             lambda at: F.struct(at.alias("at"), F.col("template")[at].alias("kind"), F.col("words")[at].alias("value")),
         )
         slots = F.filter(tokens, lambda token: (F.col("form") == _TEMPLATE) & (token.kind != token.value))
         needed = F.least(F.size("words"), F.lit(self.min_tokens))
-        described = self._windows(items, "item_id", "words", "template").select(
+        windows = self._windows(items, F.array("literal_length"), "item_id", "words", "template", "literal_length")
+        described = windows.select(
             "hash", "item_id", F.col("at").alias("item_at"), slots.alias("slots"), needed.alias("needed")
         )
         return described.filter(F.size("slots") <= self.window - self.min_fixed)
 
     def _passages(self, texts: DataFrame, benchmark: DataFrame) -> DataFrame:
-        windows = self._windows(_tokenised(texts), "key")
-        hits = sparse_join(windows, self._benchmark_windows(benchmark), "hash", hot_keys=True)
+        items = _tokenised(benchmark.select("item_id", "text").distinct()).filter(F.size("words") > 0)
+        items = items.withColumn("literal_length", F.least(F.size("words"), F.lit(self.window)))
+        lengths = {self.window, *items.agg(F.collect_set("literal_length")).first()[0]}
+        windows = self._windows(_tokenised(texts), F.lit(sorted(lengths)), "key")
+        hits = sparse_join(windows, self._benchmark_windows(items), "hash", hot_keys=True)
         aligned = hits.groupBy("key", "item_id", "form", (F.col("at") - F.col("item_at")).alias("shift")).agg(
-            _union(F.sequence("item_at", F.col("item_at") + self.window - 1)).alias("covered"),
+            _union(F.sequence("item_at", F.col("item_at") + F.col("length") - 1)).alias("covered"),
             _union("slots").alias("slots"),
             F.min("needed").alias("needed"),
         )

@@ -27,7 +27,8 @@ CASES = [
     (SUM, True, False),
     ("1 2 3 4 5 6 7 8 9 10 11 12 13 14 15 Ann Bob Cy Di Ed Flo Gus Hal Ivy", False, False),
     (SHORT, True, False),
-    ("Why so?", False, False),
+    ("Why so?", True, False),
+    ("Why not so?", False, False),
     (" ".join(prose(77, 60).split()[20:33]), True, False),
     (" ".join(prose(77, 60).split()[20:32]), False, False),
     (" ".join([*prose(77, 60).split()[:10], "inserted", *prose(77, 60).split()[10:20]]), True, False),
@@ -46,6 +47,26 @@ def test_copies_and_consistent_variants_are_caught(spark, at_any_size):
     ]
 
 
+def test_short_items_and_scripts_without_spaces_are_caught(spark, at_any_size):
+    items = ["What is the capital of Australia?", "Photosynthesis", "澳大利亚的首都是哪一座城市？", "แมวกินอะไร", "?!"]
+    cases = [
+        ("Quiz: WHAT is the capital of australia, then?", 6),
+        (items[0], 6),
+        ("What is the capital of Austria?", 0),
+        ("What is the capital of", 0),
+        ("On photosynthesis.", 1),
+        ("请问澳大利亚的首都是哪一座城市呢", 13),
+        ("澳大利亚的首都很美", 0),
+        ("ถามว่าแมวกินอะไรบ้าง", 9),
+        ("?!", 0),
+    ]
+    docs = documents(spark, enumerate(text for text, _ in cases))
+    flagged = Decontaminator().flag(docs, benchmark(spark, enumerate(items)))
+    assert rows_of(flagged.select("doc_id", "contaminated", "matched_tokens")) == [
+        (n, matched > 0, matched) for n, (_, matched) in enumerate(cases)
+    ]
+
+
 def test_odd_rows_are_judged_by_their_own_text(spark, odd_documents, no_documents):
     items = benchmark(spark, [(seed, prose(seed, 20)) for seed in (900, 901, 902, 905)])
     flagged = Decontaminator().flag(odd_documents, items)
