@@ -12,7 +12,7 @@ from ledgerlens.sources.files import exists
 from ledgerlens.sources.schemas import AMOUNTS, COMPANY_FILINGS
 from ledgerlens.streaming.batch_tables import AppendTable, KeyedTable
 from ledgerlens.streaming.running import append_to, catch_up, read_stream, with_progress
-from ledgerlens.workspace import output_folder
+from ledgerlens.workspace import output_folder, stage_briefly
 
 STATEMENT_KEY = ("nit", "anio_corte")
 STATEMENT_COLUMNS = (*STATEMENT_KEY, "filing_id", "filed_at", "razon_social", "ciiu", "macrosector", *AMOUNTS)
@@ -34,9 +34,10 @@ def stream_filings_ingest(
     tables = [AppendTable(spark, f"{folder}/{name}", part.schema) for name, part in outputs]
 
     def append_batch(rows: DataFrame, batch: int) -> None:
-        for table, part in zip(tables, sort_out(rows.persist())):
-            table.append(part, batch)
-        rows.unpersist()
+        # Only the quarantine needs the text as it came. Parquet, unlike a cache, is read back in bounded splits.
+        with stage_briefly(rows.withColumn("raw", F.when(~is_readable, F.col("raw")))) as parsed:
+            for table, part in zip(tables, sort_out(parsed)):
+                table.append(part, batch)
 
     catch_up(with_progress(checked, folder, "filings").foreachBatch(append_batch))
     return tables[0].read()
