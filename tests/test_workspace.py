@@ -17,6 +17,20 @@ def test_checkpoints_and_default_outputs_go_to_the_configured_folder(spark):
     assert workspace.output_folder(spark, None, "job").startswith(f"{folder}/outputs/job-")
 
 
+def test_a_checkpoint_can_free_the_shuffle_files_behind_it(spark):
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files() -> set[Path]:
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    before, held, freed = shuffle_files(), *(spark.range(99).repartition(3).distinct() for _ in range(2))
+    stored = workspace.checkpoint_and_free(freed)
+    assert shuffle_files() <= before
+    assert sorted(stored.collect()) == sorted(workspace.checkpoint(held).collect())
+    assert shuffle_files() - before
+    assert len(freed.collect()) == 99
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
