@@ -1,6 +1,8 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from ledgerlens.functions.arrays import as_arrays
 from ledgerlens.operators.imputation import KnnImputer
 from ledgerlens.operators.neighbours import NeighbourIndex, join
 from ledgerlens.operators.neighbours.cell import Cell
@@ -64,6 +66,19 @@ def test_the_join_is_exact(spark, at_any_size, kind):
         assert [(neighbour.distance, neighbour.id) for neighbour in found[point_id].neighbours] == expected
 
 
+def test_a_task_answers_in_chunks_and_copies_no_whole_table(monkeypatch):
+    monkeypatch.setattr(join, "_CHUNK_ROWS", 500)
+    points, ids = np.random.default_rng(19).normal(size=(10_000, 4)), np.random.default_rng(6).permutation(10_000)
+    columns = {"id": ids, "point": as_arrays(points), "pool": ids % 2, "radius": np.full(10_000, np.inf)}
+    table = pa.Table.from_batches(pa.table(columns).to_batches(700))
+    before, answered = pa.total_allocated_bytes(), []
+    for chunk, found in join._match_block(table, np.argsort(ids), table, 5, Space(np.ones(4), True), 0.5):
+        assert pa.total_allocated_bytes() - before < points.nbytes
+        assert [nearest[0]["id"] for nearest in found.to_pylist()] == chunk["id"].to_pylist()
+        answered += chunk["id"].to_pylist()
+    assert answered == [*range(0, 10_000, 2), *range(1, 10_000, 2)]
+
+
 def test_a_source_without_the_leading_columns_gets_cells_of_its_own(spark, as_if_huge):
     points, ids = np.random.default_rng(15).normal(size=(300, 4)) * [1e11, 1e10, 1, 1], np.arange(300)
     points[::2, :2] = np.nan
