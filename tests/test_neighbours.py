@@ -79,6 +79,16 @@ def test_a_task_answers_in_chunks_and_copies_no_whole_table(monkeypatch):
     assert answered == [*range(0, 10_000, 2), *range(1, 10_000, 2)]
 
 
+def test_the_own_cell_and_the_route_from_it_take_one_python_worker(spark, as_if_huge, capsys):
+    points = np.random.default_rng(20).normal(size=(90, 4))
+    table = local_table(spark, enumerate(points.tolist()), "id bigint, point array<double>")
+    index = NeighbourIndex.build(table, [1.0] * 4, complete=True)
+    routed = index._at_home(table.selectExpr("*", "0 AS pool", "double('inf') AS radius", "0 AS cell"), ["id"], 0.0)
+    routed.select("route").explain()
+    assert capsys.readouterr().out.count("Arrow") == 1
+    assert rows_of(routed.select("id", "route")) == rows_of(index._with_route(routed).select("id", "route"))
+
+
 def test_a_source_without_the_leading_columns_gets_cells_of_its_own(spark, as_if_huge):
     points, ids = np.random.default_rng(15).normal(size=(300, 4)) * [1e11, 1e10, 1, 1], np.arange(300)
     points[::2, :2] = np.nan
