@@ -54,6 +54,16 @@ def test_a_needlessly_wide_radius_does_not_make_the_search_measure_all_pairs(mon
     assert sum(map(len, measured)) < 100 * 50
 
 
+def test_matches_are_sorted_once_however_often_the_radius_shrinks(monkeypatch):
+    points, ids, everyone = np.random.default_rng(21).normal(size=(8000, 8)), np.arange(8000), np.ones(8000, bool)
+    sorts, best = [], Cell._best
+    monkeypatch.setattr(Cell, "_best", lambda *arguments: sorts.append(1) or best(*arguments))
+    found = Cell.of(ids, points, Space(np.ones(8), True)).nearest(points[:200], np.full(200, np.inf), everyone, 5, 0.0)
+    assert len(sorts) == 1
+    expected = [match for point in points[:200] for match in brute_force.nearest(point, points, ids, everyone)]
+    assert list(zip(found.distance, found.candidate)) == expected
+
+
 @pytest.mark.parametrize("kind", ["copies", "gaps and copies", "lattice"])
 def test_the_join_is_exact(spark, at_any_size, kind):
     points, ids = make_points(kind, 450), np.random.default_rng(6).permutation(450)
