@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.arrays import Batches, as_matrix
 from ledgerlens.llm.ragged import Ragged, offsets_of
-from ledgerlens.workspace import checkpoint
+from ledgerlens.workspace import checkpoint, partitions_for
 
 BLOCKS = 64
 BLOCK_WORDS = 512
 
 # A word's bigram with another one. `side` is twice that other word, plus 1 if it comes first.
-_CONTEXT = np.dtype([("side", np.int32), ("n", np.int64)])
-_BLOCKS_PER_TASK = 3
+_CONTEXT = {"word": np.int32, "side": np.int32, "n": np.int64}
+_PARCEL_BIGRAMS = 1 << 18
+_BLOCKS_PER_TASK = (3, 12)
 _LEAST_GAIN_PER_TOKEN = 1e-3
 _FIRST_SHARE = 0.75
 
@@ -43,7 +44,8 @@ def exchange_classes(bigrams: DataFrame, words: int, classes: int, rounds: int)
     for _ in range(rounds):
         may_move = random.random(words) < share
         may_move[:_LEADING_WORDS], may_move[0] = True, False
-        moves = blocks.mapInArrow(partial(_exchange, assigned, counts, may_move), "word int, to long").toArrow()
+        exchange = partial(_exchange, _slots(assigned, classes), counts, may_move)
+        moves = blocks.mapInArrow(exchange, "word int, to long").toArrow()
         proposed = assigned.copy()
         proposed[moves["word"].to_numpy()] = moves["to"].to_numpy()
         recounted = _class_bigrams(blocks, proposed, classes)
@@ -65,70 +67,128 @@ def log_likelihood(counts: np.ndarray) -> float:
 def _blocks(bigrams: DataFrame, n_words: int) -> DataFrame:
     """One row per block. There are `BLOCKS` of them, or as many as keeps each to about `BLOCK_WORDS` words."""
 
-    def pack(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("word")
-        words, sizes = np.unique(rows["word"], return_counts=True)
-        contexts = np.rec.fromarrays([rows[name].to_numpy() for name in _CONTEXT.names], dtype=_CONTEXT)
-        return pa.table({"words": [words], "sizes": [sizes], "contexts": [contexts.tobytes()]})
+    def pack(parcels: pa.Table) -> pa.Table:
+        word, side, n = (np.frombuffer(b"".join(parcels[name].to_pylist()), kind) for name, kind in _CONTEXT.items())
+        order, (words, sizes) = np.argsort(word), np.unique(word, return_counts=True)
+        counts = n.astype(np.min_scalar_type(n.max()))[order].tobytes()
+        return pa.table({"words": [words], "sizes": [sizes], "sides": [side[order].tobytes()], "counts": [counts]})
 
-    both_ways = "stack(2, int(first), int(2 * second), int(second), int(2 * first + 1)) AS (word, side)"
     n_blocks = max(BLOCKS, n_words // BLOCK_WORDS)
-    block = F.expr(f"if(word < {_LEADING_WORDS}, 0, 1 + word % {n_blocks - 1})")
-    dealt = bigrams.selectExpr(both_ways, "n").withColumn("block", block)
-    blocks = dealt.repartitionById(n_blocks // _BLOCKS_PER_TASK, "block").groupBy("block")
-    return checkpoint(blocks.applyInArrow(pack, "words array<int>, sizes array<long>, contexts binary"))
+    dealt = bigrams.mapInArrow(partial(_parcels, n_blocks), "block int, word binary, side binary, n binary")
+    tasks = partitions_for(bigrams.sparkSession, n_blocks, *_BLOCKS_PER_TASK)
+    blocks = dealt.repartitionById(tasks, "block").groupBy("block")
+    return checkpoint(blocks.applyInArrow(pack, "words array<int>, sizes array<long>, sides binary, counts binary"))
+
+
+def _parcels(n_blocks: int, batches: Batches) -> Batches:
+    """Send every bigram to the blocks of both its words. Many share a row, since a shuffle's cost is per row."""
+    for bigrams in _gathered(batches, _PARCEL_BIGRAMS):
+        first, second, n = (bigrams[name].to_numpy() for name in ("first", "second", "n"))
+        contexts = {"word": np.r_[first, second], "side": np.r_[2 * second, 2 * first + 1], "n": np.r_[n, n]}
+        block = np.where(contexts["word"] < _LEADING_WORDS, 0, 1 + contexts["word"] % (n_blocks - 1))
+        order, sizes = np.argsort(block.astype(np.min_scalar_type(n_blocks)), kind="stable"), np.bincount(block)
+        parcels, offsets = {"block": np.flatnonzero(sizes).astype(np.int32)}, offsets_of(sizes[sizes > 0])
+        for name, kind in _CONTEXT.items():
+            parcels[name] = Ragged(contexts[name].astype(kind)[order], offsets).as_binaries()
+        yield pa.record_batch(parcels)
+
+
+def _gathered(batches: Batches, rows: int) -> Iterator[pa.Table]:
+    """The batches as tables of about so many rows."""
+    pending, size = [], 0
+    for batch in batches:
+        pending.append(batch)
+        size += len(batch)
+        if size >= rows:
+            yield pa.Table.from_batches(pending)
+            pending, size = [], 0
+    if size:
+        yield pa.Table.from_batches(pending)
 
 
-def _unpack(batches: Batches) -> Iterator[tuple[np.ndarray, Ragged]]:
-    """Each block's words and their contexts."""
+def _unpack(batches: Batches) -> Iterator[tuple[np.ndarray, Ragged, Ragged]]:
+    """Each block's words, with the sides and the counts of their bigrams."""
     for batch in batches:
-        for words, sizes, contexts in zip(*batch.columns, strict=True):
-            records = np.frombuffer(contexts.as_buffer(), _CONTEXT)
-            yield words.values.to_numpy(), Ragged(records, offsets_of(sizes.values))
+        for words, sizes, sides, counts in zip(*batch.columns, strict=True):
+            others = Ragged(np.frombuffer(sides.as_buffer(), np.int32), offsets_of(sizes.values))
+            n = np.frombuffer(counts.as_buffer(), f"u{len(counts.as_buffer()) // len(others.values)}")
+            yield words.values.to_numpy(), others, others.with_values(n)
+
+
+def _slots(assigned: np.ndarray, classes: int) -> np.ndarray:
+    """For each `side`, the other word's class, plus `classes` if that word comes first."""
+    return np.column_stack([assigned, assigned + classes]).astype(np.min_scalar_type(2 * classes)).ravel()
 
 
 def _class_bigrams(blocks: DataFrame, assigned: np.ndarray, classes: int) -> np.ndarray:
+    slots = _slots(assigned, classes)
+
     def count(batches: Batches) -> Batches:
-        counts = np.zeros(classes**2)
-        for words, contexts in _unpack(batches):
-            other, comes_first = np.divmod(contexts.values["side"], 2)
-            cells = np.repeat(assigned[words] * classes, contexts.sizes) + assigned[other]
-            counts += np.bincount(cells, contexts.values["n"] * (1 - comes_first), classes**2)
-        yield pa.record_batch({"counts": [counts]})
+        counts = np.zeros(2 * classes**2)
+        for words, sides, n in _unpack(batches):
+            cells = np.repeat(slots[2 * words].astype(np.int64) * 2 * classes, sides.sizes)
+            cells += slots.take(sides.values)
+            counts += np.bincount(cells, n.values, len(counts))
+        yield pa.record_batch({"counts": [counts.reshape(classes, -1)[:, :classes].ravel()]})
 
     per_task = blocks.mapInArrow(count, "counts array<double>").toArrow()["counts"]
     return as_matrix(per_task, classes**2).sum(axis=0).reshape(classes, classes)
 
 
-def _exchange(shared_classes: np.ndarray, shared_counts: np.ndarray, may_move: np.ndarray, batches: Batches) -> Batches:
+def _exchange(shared_slots: np.ndarray, shared_counts: np.ndarray, may_move: np.ndarray, batches: Batches) -> Batches:
     classes = len(shared_counts)
-    for words, contexts in _unpack(batches):
-        assigned, counts = shared_classes.copy(), shared_counts.copy()
-        for place in np.flatnonzero(may_move[words]):
-            word, own = words[place], contexts.row(place)
-            other, comes_first = np.divmod(own["side"], 2)
-            around = np.bincount(comes_first * classes + assigned[other], own["n"] * (other != word), 2 * classes)
-            (after, before), loops = around.reshape(2, classes), own["n"][other == word].sum() / 2
-            _add(counts, assigned[word], -after, -before, -loops)
-            assigned[word] = 1 + _gains(counts, after, before, loops)[1:].argmax()
-            _add(counts, assigned[word], after, before, loops)
-        yield pa.record_batch({"word": words, "to": assigned[words]})
-
-
-def _add(counts: np.ndarray, to: int, after: np.ndarray, before: np.ndarray, loops: float) -> None:
-    counts[to] += after
-    counts[:, to] += before
-    counts[to, to] += loops
-
-
-def _gains(counts: np.ndarray, after: np.ndarray, before: np.ndarray, loops: float) -> np.ndarray:
-    """For each class, how `log_likelihood` changes if a word that is in none joins it."""
-    now, totals = _n_log_n(counts), counts.sum(axis=1)
-    in_row, in_column = _n_log_n(counts + after) - now, _n_log_n(counts + before[:, None]) - now
-    off_diagonal = in_row.sum(axis=1) - in_row.diagonal() + in_column.sum(axis=0) - in_column.diagonal()
-    diagonal = _n_log_n(counts.diagonal() + after + before + loops) - now.diagonal()
-    return off_diagonal + diagonal - 2 * (_n_log_n(totals + after.sum() + loops) - _n_log_n(totals))
+    for words, sides, n in _unpack(batches):
+        slots, counts = shared_slots.copy(), _ClassCounts(shared_counts)
+        twice = np.flatnonzero(sides.values == np.repeat(2 * words, sides.sizes))
+        all_loops = np.bincount(np.searchsorted(sides.offsets, twice, "right") - 1, n.values[twice], len(words))
+        for place in np.flatnonzero(may_move[words]).tolist():
+            side, loops = 2 * int(words[place]), float(all_loops[place])
+            around, own = np.bincount(slots.take(sides.row(place)), n.row(place), 2 * classes), int(slots[side])
+            if loops:
+                around[own::classes] -= loops
+            size = around[:classes].sum() + loops
+            counts.add(own, -around, -loops, -size)
+            best = 1 + int(counts.gains(around, loops, size)[1:].argmax())
+            counts.add(best, around, loops, size)
+            slots[side], slots[side + 1] = best, best + classes
+        yield pa.record_batch({"word": words, "to": slots[2 * words].astype(np.int64)})
+
+
+class _ClassCounts:
+    """The class bigram counts as one block sees them: `by_slot[s, c]` is how often class c has the slot s beside it.
+
+    A word comes with its counts per slot `around`, its `loops` with itself, and its number of tokens `size`.
+    """
+
+    def __init__(self, counts: np.ndarray):
+        self.classes, self.totals = len(counts), counts.sum(axis=1)
+        self.by_slot = np.ascontiguousarray(np.vstack([counts.T, counts]))
+
+    def add(self, to: int, around: np.ndarray, loops: float, size: float) -> None:
+        self.by_slot[:, to] += around
+        self.by_slot[to] += around[self.classes :]
+        self.by_slot[to + self.classes] += around[: self.classes]
+        self.totals += around[self.classes :]
+        self.totals[to] += size
+        if loops:
+            self.by_slot[to :: self.classes, to] += loops
+
+    def gains(self, around: np.ndarray, loops: float, size: float) -> np.ndarray:
+        """For each class, how `log_likelihood` changes if a word that is in none joins it.
+
+        Only the slots that the word has count. They treat a class's own cell as two, which is then put right.
+        """
+        (used,), diagonal = around.nonzero(), self.by_slot.diagonal()
+        cells = self.by_slot.take(used, axis=0)
+        changes = _n_log_n(cells + around.take(used)[:, None])
+        changes -= _n_log_n(cells)
+        in_row, in_column = diagonal + around.reshape(2, -1)
+        in_both = in_row + around[self.classes :] + loops
+        own = _n_log_n(np.array([[in_both, diagonal, self.totals], [in_row, in_column, self.totals + size]]))
+        together, apart, share = own[0] - own[1]
+        return changes.sum(axis=0) + (together + apart) + 2 * share
 
 
 def _n_log_n(counts: np.ndarray) -> np.ndarray:
-    return counts * np.log(np.maximum(counts, 1))
+    terms = np.maximum(counts, 1.0)
+    return np.multiply(counts, np.log(terms, out=terms), out=terms)

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ledgerlens.llm import language_model, queries
+from ledgerlens.llm import language_model, queries, word_classes
 from ledgerlens.llm.language_model import ClassBigramModel
 from tests.llm.samples import ODD_ROWS, documents, in_order, split_words
 from tests.support import frame_of, rows_of
@@ -42,6 +42,32 @@ def test_exchange_finds_the_parts_of_speech(spark):
     assert fluent.score > fluent.base_score > jumbled.score
 
 
+def test_bigrams_travel_to_both_their_words_in_one_row_per_block():
+    first, second = np.divmod(np.arange(200 * 200), 200)
+    bigrams = pa.table({"first": first, "second": second, "n": first + (1 << 40)})
+    (parcels,) = word_classes._parcels(8, iter(bigrams.to_batches(1000)))
+    assert parcels["block"].to_pylist() == list(range(8))
+    sent = [np.frombuffer(b"".join(parcels[name].to_pylist()), kind) for name, kind in word_classes._CONTEXT.items()]
+    pairs = zip(*bigrams.to_pydict().values())
+    assert sorted(zip(*sent)) == sorted(way for a, b, n in pairs for way in [(a, 2 * b, n), (b, 2 * a + 1, n)])
+
+
+def test_gains_from_the_used_slots_equal_those_from_the_whole_table():
+    def n_log_n(counts) -> float:
+        return sum(n * math.log(n) for n in np.ravel(counts) if n)
+
+    counts = np.random.default_rng(1).integers(0, 30, (5, 5)).astype(float)
+    after, before, loops = np.array([0.0, 3, 0, 1, 2]), np.array([4.0, 2, 0, 0, 0]), 2
+    gains = word_classes._ClassCounts(counts).gains(np.r_[after, before], loops, after.sum() + loops)
+    for to, gain in enumerate(gains):
+        joined = counts.copy()
+        joined[to] += after
+        joined[:, to] += before
+        joined[to, to] += loops
+        growth = n_log_n(counts[to].sum() + after.sum() + loops) - n_log_n(counts[to].sum())
+        assert gain == pytest.approx(n_log_n(joined) - n_log_n(counts) - 2 * growth)
+
+
 def test_every_frequent_word_is_clustered_alone(spark, monkeypatch):
     monkeypatch.setattr(language_model, "CACHED_WORDS", 40)
     frequent = [*(f"w{number}ing" for number in range(34_000)), "long" * 20 + "ing"]
