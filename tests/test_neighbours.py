@@ -89,6 +89,22 @@ def test_a_task_answers_in_chunks_and_copies_no_whole_table(monkeypatch):
     assert answered == [*range(0, 10_000, 2), *range(1, 10_000, 2)]
 
 
+def test_a_task_lets_go_of_its_candidates_and_of_each_answer(spark, monkeypatch):
+    monkeypatch.setattr(join, "_CHUNK_ROWS", 500)
+    points, tasks = np.random.default_rng(22).normal(size=(20_000, 4)), []
+    table = spark.createDataFrame(pa.table({"id": np.arange(20_000), "point": as_arrays(points)}))
+    monkeypatch.setattr(type(table), "mapInArrow", lambda rows, task, _: tasks.append((task, rows.toArrow())))
+    NeighbourIndex.build(table, [1.0] * 4).search(table.filter("id < 10000").selectExpr("*", "0 AS pool"))
+    ((task, rows),) = tasks
+    mixed = rows.take(np.random.default_rng(23).permutation(len(rows))).to_batches(3000)
+    before, answered = pa.total_allocated_bytes(), []
+    for answer in task(iter(mixed)):
+        assert pa.total_allocated_bytes() - before < 1.5 * points.nbytes
+        assert [nearest[0]["id"] for nearest in answer["neighbours"].to_pylist()] == answer["id"].to_pylist()
+        answered += answer["id"].to_pylist()
+    assert sorted(answered) == list(range(10_000))
+
+
 def test_the_own_cell_and_the_route_from_it_take_one_python_worker(spark, as_if_huge, capsys):
     points = np.random.default_rng(20).normal(size=(90, 4))
     table = local_table(spark, enumerate(points.tolist()), "id bigint, point array<double>")
