@@ -1,3 +1,5 @@
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -6,7 +8,7 @@ from ledgerlens.functions.arrays import as_arrays
 from ledgerlens.operators.imputation import KnnImputer
 from ledgerlens.operators.neighbours import NeighbourIndex, join
 from ledgerlens.operators.neighbours.cell import Cell
-from ledgerlens.operators.neighbours.regions import Space
+from ledgerlens.operators.neighbours.regions import Regions, Space
 from ledgerlens.plans import neighbours, panel_sql
 from ledgerlens.workspace import local_table
 from tests import brute_force
@@ -105,6 +107,26 @@ def test_a_task_lets_go_of_its_candidates_and_of_each_answer(spark, monkeypatch)
     assert sorted(answered) == list(range(10_000))
 
 
+def test_routes_through_many_cells_are_planned_in_little_memory():
+    places, size = np.arange(256.0)[:, None], 10_000
+    regions = Regions.fit(places, 1)
+    boxes = np.full((regions.count, 2, 1), np.nan)
+    boxes[regions.locate(places)] = places[:, None]
+    first_cell = np.r_[0, np.isfinite(boxes[:, 0, 0]).cumsum()]
+    cells = join._CellMap(Space(np.ones(1), False), regions, first_cell, boxes)
+    random = np.random.default_rng(24)
+    points, radius = random.uniform(0, 255, (size, 1)), random.choice([0.1, 30, np.inf], size, p=[0.1, 0.1, 0.8])
+    tracemalloc.start()
+    try:
+        routes = cells.in_reach(as_arrays(points), pa.array(radius))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    for route, gaps, limit in zip(routes, np.abs(points - places.T), radius, strict=True):
+        assert np.array_equal(route.values, np.argsort(gaps)[: (gaps <= limit).sum()])
+    assert peak < 20 << 20
+
+
 def test_the_own_cell_and_the_route_from_it_take_one_python_worker(spark, as_if_huge, capsys):
     points = np.random.default_rng(20).normal(size=(90, 4))
     table = local_table(spark, enumerate(points.tolist()), "id bigint, point array<double>")
